@@ -1,0 +1,111 @@
+"""Reducing a change log to its effect on each key, by aggregation alone.
+
+Applied one at a time, an insert adds its row only if the key is absent, an update overwrites the
+assigned columns only if it is present, and a delete removes it. Whatever the history, three things
+then decide a key's final row:
+
+* its last delete,
+* its first insert after that delete,
+* for each column, the last update that assigns it.
+
+All three are maxima or minima over log positions. They are combined before any shuffle, so a hot
+key costs no more than any other, and repeated or late changes need no special care.
+
+An *effect row* holds the key, ``_deleted_at``, ``_inserted`` as (at, row), and under the name of
+each non-key column an (at, value) pair. Any of them may be null, and a key may have many rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rowrelay.functions.sql import named_struct, quoted, struct_of
+from rowrelay.operators.changelog import HAS_KNOWN_OP, ChangeLog
+from rowrelay.operators.frames import aggregate, extend, union_all
+from rowrelay.operators.joins import lookup_join
+from rowrelay.spec import TableSpec
+
+
+def effects_of(log: ChangeLog) -> DataFrame:
+    """One effect row for each change with a known operation."""
+    spec, at = log.spec, f"{log.position} AS at"
+    identity = quoted(spec.identity)
+    presence = [
+        f"IF(op = 'D', {log.position}, NULL) AS _deleted_at",
+        f"IF(op = 'I', struct({at}, {struct_of(spec.columns)} AS row), NULL) AS _inserted",
+    ]
+    cells = [
+        f"IF(op = 'U' AND assigned.`{c}`, struct({at}, `{c}` AS value), NULL) AS `{c}`"
+        for c in spec.values
+    ]
+    if log.layouts is None:
+        return log.rows.where(HAS_KNOWN_OP).selectExpr(*identity, *presence, *cells)
+    return union_all(
+        [
+            log.rows.where("op IN ('I', 'D')").selectExpr(*identity, *presence),
+            log.updates().decoded().selectExpr(*identity, *cells),
+        ]
+    )
+
+
+def condense(effects: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merge each key's updates and deletes into one row, in a way that stays open to late changes.
+
+    Inserts keep a row each, because a late delete can make any of them the one that counts.
+    """
+    by_insert = extend(effects, _inserted_at="_inserted.at")
+    merged = aggregate(by_insert, [*spec.identity, "_inserted_at"], **_merging(spec))
+    return merged.drop("_inserted_at")
+
+
+def drop_deleted_inserts(effects: DataFrame, spec: TableSpec) -> DataFrame:
+    """Leave out the inserts that come before their key's last delete."""
+    deletes = effects.where("_deleted_at IS NOT NULL")
+    last_deletes = aggregate(deletes, spec.identity, _last_delete="max(_deleted_at)")
+    inserts = effects.where("_inserted IS NOT NULL").select(*spec.identity, "_inserted")
+    surviving = lookup_join(inserts, last_deletes, spec.identity, "left").where(
+        "_last_delete IS NULL OR _inserted.at > _last_delete"
+    )
+    return union_all([effects.where("_inserted IS NULL"), surviving.drop("_last_delete")])
+
+
+def net_changes(effects: DataFrame, spec: TableSpec, name: str = "_net") -> DataFrame:
+    """One row per touched key, with a struct that says what becomes of any row with that key.
+
+    Unless ``deleted``, an existing row takes the ``updated`` values of its ``assigned`` columns.
+    Otherwise, and if there is no row, the result is ``inserted``, which is null for no row.
+    """
+    merged = aggregate(drop_deleted_inserts(effects, spec), spec.identity, **_merging(spec))
+    inserted = {c: f"_inserted.row.`{c}`" for c in spec.columns} | {
+        c: f"IF(`{c}`.at > _inserted.at, `{c}`.value, _inserted.row.`{c}`)" for c in spec.values
+    }
+    net = {
+        "deleted": "_deleted_at IS NOT NULL",
+        "inserted": f"IF(_inserted IS NULL, NULL, {named_struct(inserted)})",
+        "assigned": named_struct({c: f"`{c}` IS NOT NULL" for c in spec.values}),
+        "updated": named_struct({c: f"`{c}`.value" for c in spec.values}),
+    }
+    return merged.selectExpr(*quoted(spec.identity), f"{named_struct(net)} AS {name}")
+
+
+def is_present_after(row: str, net: str) -> str:
+    """Whether the key exists once a net change has met a row struct. Either may be null."""
+    return f"({_survives(row, net)} OR {net}.inserted IS NOT NULL)"
+
+
+def values_after(row: str, net: str, spec: TableSpec) -> dict[str, str]:
+    """The non-key values once a net change has met a row struct. Either may be null."""
+    return {
+        c: f"CASE WHEN NOT {_survives(row, net)} THEN {net}.inserted.`{c}`"
+        f" WHEN {net}.assigned.`{c}` THEN {net}.updated.`{c}` ELSE {row}.`{c}` END"
+        for c in spec.values
+    }
+
+
+def _survives(row: str, net: str) -> str:
+    return f"({row} IS NOT NULL AND {net}.deleted IS NOT TRUE)"
+
+
+def _merging(spec: TableSpec) -> dict[str, str]:
+    presence = {"_deleted_at": "max(_deleted_at)", "_inserted": "min(_inserted)"}
+    return presence | {c: f"max(`{c}`)" for c in spec.values}
