@@ -49,6 +49,10 @@ class ChangeLog:
     def where(self, condition: Column | str) -> ChangeLog:
         return replace(self, rows=self.rows.where(condition))
 
+    def only(self, *values: str) -> ChangeLog:
+        """The same changes, to the table cut down to its key and ``values``."""
+        return replace(self, spec=self.spec.only(*values))
+
     def updates(self) -> ChangeLog:
         return self.where("op = 'U'")
 

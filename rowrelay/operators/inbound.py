@@ -161,7 +161,7 @@ def validate(
 
 
 def shred(judged: DataFrame, spec: TableSpec) -> ChangeLog:
-    """The typed changes of the table's accepted messages."""
+    """The typed changes of the accepted messages about one of the specs they were judged by."""
     header = quoted([*spec.scope, *(c for c in LOG_ORDER if c in judged.columns), "op", "mask"])
     accepted = judged.where(f"reason IS NULL AND handler = {literal(spec.name)}")
     elements = with_assigned(accepted, spec, spec.values).selectExpr(

@@ -42,9 +42,10 @@ _FINDINGS = ("handler", "op", "header_defect", "row_defect")
 
 def new_messages(snapshot: Snapshot, queue: DataFrame, seen: str = INBOX) -> DataFrame:
     """The first delivery of each message that the stored table ``seen`` does not hold yet."""
+    columns = queue.columns
     if snapshot.has(seen):
         queue = not_yet_in(queue, snapshot.read(seen), inbound.message_key(queue))
-    return inbound.first_deliveries(queue)
+    return inbound.first_deliveries(queue).select(*columns)
 
 
 @dataclass(frozen=True)

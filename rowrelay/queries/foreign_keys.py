@@ -11,7 +11,7 @@ from rowrelay.operators import inbound, integrity
 from rowrelay.operators.apply import apply_changes
 from rowrelay.operators.frames import union_all
 from rowrelay.queries.common import scratch_store
-from rowrelay.sales import BACKORDERS, FOREIGN_KEYS, INVOICES, ORDERS, PUBLISHED
+from rowrelay.sales import BACKORDERS, FOREIGN_KEYS, ORDERS, PUBLISHED
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.tables import COPY_FILES, Inputs
 from rowrelay.spec import TableSpec
@@ -32,10 +32,11 @@ def orphans_after_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = checkpoint(judged.where("reason IS NULL").drop("payload"))
 
     def links_after(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, checkpoint(apply_changes(before[spec.name], inbound.shred(accepted, spec)))
+        columns = [key.column for key in FOREIGN_KEYS if key.child is spec]
+        log = inbound.shred(accepted, spec).only(*columns)
+        return spec.name, checkpoint(apply_changes(before[spec.name], log))
 
-    linking = [INVOICES.only("order_id"), ORDERS.only("backorder_order_id")]
-    after = before | dict(in_parallel(spark, [partial(links_after, spec) for spec in linking]))
+    after = before | dict(in_parallel(spark, [partial(links_after, spec) for spec in PUBLISHED]))
     found = integrity.explain_orphans(before, after, FOREIGN_KEYS)
     found = found.replace(COPY_FILES, subset=["child_table"])
     return found.select("child_table", "child_key", "missing_key", "cause")
