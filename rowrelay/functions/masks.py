@@ -4,20 +4,20 @@ Column id ``c`` is bit ``(c - 1) mod 8``, lowest first, of byte ``(c - 1) div 8`
 """
 
 
-def readable(mask: str) -> str:
-    """The mask with one character per byte, the form in which Spark can pick out a byte's value."""
-    return f"decode({mask}, 'ISO-8859-1')"
+def byte_values(mask: str) -> str:
+    """The mask as an array of numbers from 0 to 255, by way of one character per byte."""
+    return f"transform(split(decode({mask}, 'ISO-8859-1'), ''), _byte -> ascii(_byte))"
 
 
-def has_id(readable_mask: str, column_id: str) -> str:
-    """Whether the id's bit is set. False past the mask's end, and if either argument is null."""
-    byte = f"ascii(substr({readable_mask}, shiftright({column_id} - 1, 3) + 1, 1))"
-    return f"(getbit({byte}, ({column_id} - 1) & 7) <=> 1Y)"
+def has_id(mask_bytes: str, column_id: str) -> str:
+    """Whether ``byte_values`` set an id. False past the mask's end, and if either is null."""
+    byte = f"get({mask_bytes}, shiftright({column_id} - 1, 3))"
+    return f"(shiftright({byte}, ({column_id} - 1) & 7) & 1 <=> 1)"
 
 
-def possible_ids(readable_mask: str) -> str:
-    """An array of all ids that a mask of this width could set."""
-    return f"sequence(1, greatest(1, 8 * length({readable_mask})))"
+def possible_ids(mask_bytes: str) -> str:
+    """An array of all ids that so many ``byte_values`` could set."""
+    return f"sequence(1, 8 * size({mask_bytes}))"
 
 
 def encode(column_ids: str, greatest_id: str) -> str:

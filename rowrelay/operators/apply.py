@@ -1,4 +1,16 @@
-"""Applying changes to a table: insert if absent, masked update if present, delete."""
+"""Applying a change log to a table, by aggregation alone.
+
+Applied one at a time, an insert adds its row only if the key is absent, an update overwrites the
+assigned columns only if it is present, and a delete removes it. Whatever the history, three things
+then decide a key's final row:
+
+* its last delete,
+* its first insert after that delete,
+* for each column, the last update that assigns it.
+
+All three are maxima or minima over log positions. They are combined before any shuffle, so a hot
+key costs no more than any other, and repeated or late changes need no special care.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +20,33 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from rowrelay.functions import compare
-from rowrelay.functions.sql import all_labels, any_of, case, named_struct, quoted, struct_of
+from rowrelay.functions.sql import all_labels, any_of, named_struct, quoted, struct_of
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.effects import effects_of, is_present_after, net_changes, values_after
-from rowrelay.operators.frames import aggregate, extend
+from rowrelay.operators.frames import aggregate, extend, union_all
+from rowrelay.operators.joins import lookup_join
 from rowrelay.sources.store import DELETED
 from rowrelay.spec import TableSpec
 
 
 def apply_changes(table: DataFrame, log: ChangeLog) -> DataFrame:
-    """The table after all changes, as if they were applied one at a time in log order."""
-    return apply_effects(table, effects_of(log), log.spec)
-
+    """The table after all changes, as if they were applied one at a time in log order.
 
-def apply_effects(table: DataFrame, effects: DataFrame, spec: TableSpec) -> DataFrame:
-    """The whole table after the changes that the effect rows stand for."""
-    met = as_structs(table, spec, "_row").join(net_changes(effects, spec), spec.identity, "full")
-    return met.where(is_present_after("_row", "_net")).selectExpr(*_columns_after(spec))
+    While the touched keys are few enough to broadcast, the rest of the table is not shuffled.
+    """
+    spec, keys = log.spec, log.keys()
+    touched = touched_rows(table.join(keys, spec.identity, "left_semi"), log)
+    untouched = table.select(*spec.scope, *spec.columns).join(keys, spec.identity, "left_anti")
+    return touched.where(f"NOT {DELETED}").drop(DELETED).unionByName(untouched)
 
 
-def touched_rows(table: DataFrame, effects: DataFrame, spec: TableSpec) -> DataFrame:
-    """Only the keys that the effect rows touch, with their final values or marked ``DELETED``."""
-    met = net_changes(effects, spec).join(as_structs(table, spec, "_row"), spec.identity, "left")
-    is_deleted = f"NOT {is_present_after('_row', '_net')} AS {DELETED}"
-    return met.selectExpr(*_columns_after(spec), is_deleted)
+def touched_rows(rows: DataFrame, log: ChangeLog) -> DataFrame:
+    """What becomes of each key of ``rows`` or the log: its final values, or the mark ``DELETED``."""
+    spec = log.spec
+    decided = _decide(log, starting_rows=rows)
+    origin = "IF(_start IS NULL OR _was_deleted, _inserted, _start)"
+    return extend(decided, _origin=origin).selectExpr(
+        *_in_table_order(spec, _updated("_origin", spec)), f"_origin IS NULL AS {DELETED}"
+    )
 
 
 def apply_inserts(table: DataFrame, log: ChangeLog) -> DataFrame:
@@ -46,38 +61,33 @@ def apply_inserts(table: DataFrame, log: ChangeLog) -> DataFrame:
 def apply_updates(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Give each column of each existing row its last assigned value. Other ops are ignored."""
     spec = log.spec
-    last_assigned = {
-        c: f"max(IF(assigned.`{c}`, struct({log.position} AS at, `{c}` AS value), NULL))"
-        for c in spec.values
-    }
-    updates = aggregate(log.updates().decoded(), spec.identity, _last=named_struct(last_assigned))
-    updated = {c: f"IF(_last.`{c}` IS NULL, `{c}`, _last.`{c}`.value)" for c in spec.values}
-    return table.join(updates, spec.identity, "left").selectExpr(*_in_table_order(spec, updated))
+    updates = extend(log.updates().decoded(), _at=log.position)
+    last = aggregate(updates, spec.identity, **_last_assignments(spec))
+    values = {c: f"IF(`_last_{c}` IS NULL, `{c}`, `_last_{c}`.value)" for c in spec.values}
+    return table.join(last, spec.identity, "left").selectExpr(*_in_table_order(spec, values))
 
 
 def apply_deletes(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Remove every key that is deleted anywhere in the log. Other operations are ignored."""
-    identity = log.spec.identity
-    deleted = log.rows.where("op = 'D'").select(*identity).distinct()
-    return table.join(deleted, identity, "left_anti").select(*table.columns)
+    deleted = log.where("op = 'D'").keys()
+    return table.join(deleted, log.spec.identity, "left_anti").select(*table.columns)
 
 
 def compact(log: ChangeLog) -> ChangeLog:
     """At most two changes per key, a D or a U and then an I, with the same effect on any table."""
     spec = log.spec
-    is_updated = any_of(f"_net.assigned.`{c}`" for c in spec.values)
+    is_assigned = {c: f"`_last_{c}` IS NOT NULL" for c in spec.values}
     needed = {
-        "D": "_net.deleted",
-        "U": f"NOT _net.deleted AND {is_updated}",
-        "I": "_net.inserted IS NOT NULL",
+        "D": "_was_deleted",
+        "U": f"NOT _was_deleted AND {any_of(is_assigned.values())}",
+        "I": "_inserted IS NOT NULL",
     }
-    changes = extend(net_changes(effects_of(log), spec), op=f"explode({all_labels(needed)})")
-    assigned = {c: f"op = 'I' OR (op = 'U' AND _net.assigned.`{c}`)" for c in spec.values}
+    assigned = {c: f"op = 'I' OR (op = 'U' AND {is_assigned[c]})" for c in spec.values}
     values = {
-        c: case("op", {"I": f"_net.inserted.`{c}`", "U": f"_net.updated.`{c}`"})
-        for c in spec.values
+        c: f"CASE op WHEN 'I' THEN {inserted} WHEN 'U' THEN `_last_{c}`.value END"
+        for c, inserted in _updated("_inserted", spec).items()
     }
-    rows = changes.selectExpr(
+    rows = extend(_decide(log), op=f"explode({all_labels(needed)})").selectExpr(
         "IF(op = 'I', 1, 0) AS part",
         "op",
         f"{named_struct(assigned)} AS assigned",
@@ -86,24 +96,36 @@ def compact(log: ChangeLog) -> ChangeLog:
     return ChangeLog(spec, rows)
 
 
+def prune(log: ChangeLog) -> ChangeLog:
+    """Only the changes that can still decide a row, whatever changes arrive late.
+
+    Those are a key's last change, its last delete, the last update of each column, and all inserts
+    after that delete, since a late delete can make any of them the first.
+    """
+    spec, rows = log.spec, log.self_contained().rows
+    roles = ["true", "op = 'D'", *(f"op = 'U' AND assigned.`{c}`" for c in spec.values)]
+    last = ", ".join(f"max(IF({role}, _at, NULL))" for role in roles)
+    changes = extend(rows, _at=log.position)
+    deciding = aggregate(changes, spec.identity, _last=f"array({last})")
+    kept = lookup_join(changes, deciding, spec.identity).where(
+        "array_contains(_last, _at) OR (op = 'I' AND (_at < _last[1]) IS NOT TRUE)"
+    )
+    return ChangeLog(spec, kept.select(*rows.columns).distinct(), order=log.order)
+
+
 def reordering_damage(table: DataFrame, log: ChangeLog, wrong_order: Sequence[str]) -> DataFrame:
     """The keys that end up wrong if the log is applied in ``wrong_order``, and what is wrong."""
-    spec = log.spec
-    right = net_changes(effects_of(log), spec, "_right")
-    wrong = net_changes(effects_of(replace(log, order=wrong_order)), spec, "_wrong")
-    suspects = right.join(wrong, spec.identity).where("NOT (_right <=> _wrong)")
-
-    def row_after(net: str) -> str:
-        values = named_struct(values_after("_row", net, spec))
-        return f"IF({is_present_after('_row', net)}, {values}, NULL)"
-
-    outcomes = suspects.join(as_structs(table, spec, "_row"), spec.identity, "left").selectExpr(
-        *quoted(spec.identity),
-        f"{row_after('_right')} AS _expected",
-        f"{row_after('_wrong')} AS _found",
+    spec, identity = log.spec, quoted(log.spec.identity)
+    start = table.join(log.keys(), spec.identity, "left_semi")
+    expected, found = (
+        touched_rows(start, ordered).selectExpr(
+            *identity, f"IF({DELETED}, NULL, {struct_of(spec.columns)}) AS {name}"
+        )
+        for name, ordered in (("_expected", log), ("_found", replace(log, order=wrong_order)))
     )
-    return outcomes.where("NOT (_expected <=> _found)").selectExpr(
-        *quoted(spec.identity),
+    damaged = expected.join(found, spec.identity).where("NOT (_expected <=> _found)")
+    return damaged.selectExpr(
+        *identity,
         f"{compare.verdict('_expected', '_found')} AS verdict",
         f"{compare.differing_columns('_expected', '_found', spec)} AS differing_columns",
     )
@@ -114,8 +136,51 @@ def as_structs(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     return table.selectExpr(*quoted(spec.identity), f"{struct_of(spec.columns)} AS {name}")
 
 
-def _columns_after(spec: TableSpec) -> list[str]:
-    return _in_table_order(spec, values_after("_row", "_net", spec))
+def _decide(log: ChangeLog, starting_rows: DataFrame | None = None) -> DataFrame:
+    """One row per key with all that decides its fate.
+
+    That is ``_was_deleted``, the first insert after the last delete as ``_inserted`` (at, row), and
+    each column's last assignment as ``_last_<column>`` (at, value). A starting row is ``_start``,
+    shaped like an insert at a position of nulls, which sorts before every change.
+    """
+    spec = log.spec
+    last_deletes = aggregate(
+        log.rows.where("op = 'D'"), spec.identity, _deleted_at=f"max({log.position})"
+    )
+    columns = [*quoted([*spec.identity, *spec.values]), f"{log.position} AS _at", "op"]
+    inserts = log.rows.where("op = 'I'").selectExpr(*columns)
+    others = log.where("op IN ('U', 'D')").decoded()
+    parts = [
+        others.selectExpr(*columns, "IF(op = 'U', assigned, NULL) AS assigned"),
+        lookup_join(inserts, last_deletes, spec.identity, "left")
+        .where("_deleted_at IS NULL OR _at > _deleted_at")
+        .drop("_deleted_at"),
+    ]
+    row = f"{struct_of(spec.columns)} AS row"
+    measures = {
+        "_was_deleted": "bool_or(op <=> 'D')",
+        "_inserted": f"min(IF(op = 'I', struct(_at AS at, {row}), NULL))",
+    }
+    if starting_rows is not None:
+        parts.append(starting_rows.select(*spec.identity, *spec.values))
+        nulls = named_struct({name: f"_at.{name}" for name in log.order_columns or ["seq"]})
+        measures["_start"] = f"first(IF(op IS NULL, struct({nulls} AS at, {row}), NULL), true)"
+    return aggregate(union_all(parts), spec.identity, **measures, **_last_assignments(spec))
+
+
+def _last_assignments(spec: TableSpec) -> dict[str, str]:
+    return {
+        f"_last_{c}": f"max(IF(assigned.`{c}`, struct(_at AS at, `{c}` AS value), NULL))"
+        for c in spec.values
+    }
+
+
+def _updated(origin: str, spec: TableSpec) -> dict[str, str]:
+    """The non-key values of an (at, row) pair after the assignments that follow it."""
+    return {
+        c: f"IF(`_last_{c}`.at > {origin}.at, `_last_{c}`.value, {origin}.row.`{c}`)"
+        for c in spec.values
+    }
 
 
 def _in_table_order(spec: TableSpec, values: dict[str, str]) -> list[str]:

@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 
 from rowrelay.functions import envelope
-from rowrelay.functions.sql import literals, quoted, struct_of
-from rowrelay.operators.frames import extend, union_all
+from rowrelay.functions.sql import first_label, literals, quoted, struct_of
+from rowrelay.operators.frames import extend
 from rowrelay.operators.layouts import Layouts, column_ids_of, layout_of, with_assigned
 from rowrelay.operators.ordered import Ordering, group_total, running_sum
 from rowrelay.spec import TableSpec
@@ -56,6 +56,10 @@ class ChangeLog:
     def updates(self) -> ChangeLog:
         return self.where("op = 'U'")
 
+    def keys(self) -> DataFrame:
+        """The distinct keys that the changes are about."""
+        return self.rows.select(*self.spec.identity).distinct()
+
     def distinct(self, with_values: bool = True) -> ChangeLog:
         """Each change once. Leaving out the values first makes that a much smaller shuffle."""
         rows = self.rows if with_values else self.rows.drop(*self.spec.values)
@@ -69,16 +73,20 @@ class ChangeLog:
         rows = with_assigned(rows, self.spec, self.spec.values if columns is None else columns)
         return extend(rows, has_layout="column_ids IS NOT NULL").drop("column_ids")
 
+    def self_contained(self) -> ChangeLog:
+        """The changes that can be applied, with just the columns it takes and no need of layouts."""
+        columns = [*self.spec.scope, *self.order_columns, "op", "assigned", *self.spec.columns]
+        return replace(self, rows=self.where(HAS_KNOWN_OP).decoded().select(*columns), layouts=None)
+
 
 def unusable_changes(log: ChangeLog) -> DataFrame:
     """The distinct changes that cannot be applied, with the ``reason``."""
-    found = [extend(log.rows.where(f"NOT {HAS_KNOWN_OP}"), reason="'unknown_operation'")]
+    rows, reasons = log.rows, {"unknown_operation": f"NOT {HAS_KNOWN_OP}"}
     if log.layouts is not None:
-        has_layout = f"{layout_of(log.spec)} IS NOT NULL"
-        updates = log.layouts.attach(log.updates().rows, has_layout=has_layout)
-        without_layout = updates.where("has_layout IS NOT TRUE").drop("has_layout")
-        found.append(extend(without_layout, reason="'no_schema'"))
-    return union_all(found).distinct()
+        rows = log.layouts.attach(rows, has_layout=f"{layout_of(log.spec)} IS NOT NULL")
+        reasons["no_schema"] = "op = 'U' AND has_layout IS NOT TRUE"
+    unusable = extend(rows, reason=first_label(reasons)).where("reason IS NOT NULL")
+    return unusable.drop("has_layout").distinct()
 
 
 def stamp(rows: DataFrame, spec: TableSpec) -> DataFrame:

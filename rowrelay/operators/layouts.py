@@ -89,11 +89,11 @@ def with_assigned(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> D
     The rows have a ``mask``, and ``column_ids`` as given by ``column_ids_of(spec)``.
     """
     flags = {
-        column: masks.has_id("_readable_mask", f"column_ids[{spec.columns.index(column)}]")
+        column: masks.has_id("_mask_bytes", f"column_ids[{spec.columns.index(column)}]")
         for column in columns
     }
-    rows = extend(rows, _readable_mask=masks.readable("mask"))
-    return extend(rows, assigned=named_struct(flags)).drop("_readable_mask")
+    rows = extend(rows, _mask_bytes=masks.byte_values("mask"))
+    return extend(rows, assigned=named_struct(flags)).drop("_mask_bytes")
 
 
 def ids_for(layout: str, names: str) -> str:

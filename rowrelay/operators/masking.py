@@ -26,10 +26,10 @@ def decode_masks(log: ChangeLog) -> DataFrame:
     change = _change_key(log)
     updates = log.layouts.attach(_distinct_updates(log).rows, _layout=layout_of(log.spec))
     return (
-        extend(updates, _readable_mask=masks.readable("mask"))
-        .selectExpr(*change, "_readable_mask", "explode(_layout) AS (column_name, column_id)")
-        .where(masks.has_id("_readable_mask", "column_id"))
-        .drop("_readable_mask")
+        extend(updates, _mask_bytes=masks.byte_values("mask"))
+        .selectExpr(*change, "_mask_bytes", "explode(_layout) AS (column_name, column_id)")
+        .where(masks.has_id("_mask_bytes", "column_id"))
+        .drop("_mask_bytes")
     )
 
 
@@ -71,9 +71,9 @@ def unmapped_bits(log: ChangeLog) -> DataFrame:
             "not_in_replica": "NOT array_contains(_replica_ids, column_id)",
         }
     )
-    bits = extend(updates, _readable_mask=masks.readable("mask"))
-    bits = extend(bits, column_id=f"explode({masks.possible_ids('_readable_mask')})")
-    lost = extend(bits.where(masks.has_id("_readable_mask", "column_id")), cause=cause)
+    bits = extend(updates, _mask_bytes=masks.byte_values("mask"))
+    bits = extend(bits, column_id=f"explode({masks.possible_ids('_mask_bytes')})")
+    lost = extend(bits.where(masks.has_id("_mask_bytes", "column_id")), cause=cause)
     return aggregate(
         lost.where("cause IS NOT NULL"),
         ["publisher_id", "column_id", "cause"],

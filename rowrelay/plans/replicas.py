@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import quoted
-from rowrelay.operators.apply import apply_changes, touched_rows
+from rowrelay.operators.apply import apply_changes, prune, touched_rows
 from rowrelay.operators.changelog import ChangeLog, unusable_changes
-from rowrelay.operators.effects import condense, drop_deleted_inserts, effects_of
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
-from rowrelay.sources.store import MAX_PATCHES, Snapshot, Store, Transaction
+from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.spec import TableSpec
 
+APPENDS_BETWEEN_PRUNINGS = 8
+
 
 def set_aside_table(spec: TableSpec) -> str:
     """The stored table with the changes that could not be applied to this one."""
@@ -75,19 +76,18 @@ def store_as_of(store: Store, table: DataFrame, log: ChangeLog, cutoff: datetime
 def merge_in_order(transaction: Transaction, table: str, log: ChangeLog) -> None:
     """Apply changes that come after all that a stored table holds, writing only touched rows."""
     spec = log.spec
-    current = _with_keys_of(transaction.read(table), log.rows, spec)
-    rows = touched_rows(current, effects_of(log), spec)
-    transaction.upsert(table, _computed(rows, spec), spec.identity)
+    current = transaction.read(table).join(log.keys(), spec.identity, "left_semi")
+    transaction.upsert(table, _computed(touched_rows(current, log), spec), spec.identity)
 
 
 @dataclass(frozen=True)
 class LiveReplica:
     """A stored replica that takes changes in any order, and any number of times.
 
-    Beside its rows it keeps the starting copy and the condensed effects of all changes so far,
-    which grow with the number of keys and not with the length of the log. A merge adds to the
-    effects and works out again only the rows that it touches, so a late change takes its proper
-    place.
+    Beside its rows it keeps the starting copy and a journal of changes. A merge appends to the
+    journal and works out again only the rows that it touches, so a late change takes its proper
+    place. The journal is pruned regularly, and so grows with the number of keys and not with the
+    length of the log.
     """
 
     spec: TableSpec
@@ -97,8 +97,8 @@ class LiveReplica:
         return f"{self.spec.name}.start"
 
     @property
-    def _effects(self) -> str:
-        return f"{self.spec.name}.effects"
+    def _journal(self) -> str:
+        return f"{self.spec.name}.journal"
 
     def is_seeded(self, snapshot: Snapshot) -> bool:
         return snapshot.has(self._start)
@@ -109,48 +109,48 @@ class LiveReplica:
         rows = _computed(table.select(*spec.scope, *spec.columns), spec)
         transaction.replace(spec.name, rows, partition_by=spec.scope)
         transaction.duplicate(spec.name, self._start)
-        transaction.forget(self._effects)
+        transaction.forget(self._journal)
 
     def rows(self, snapshot: Snapshot) -> DataFrame:
         return self._widened(snapshot.read(self.spec.name))
 
     def touched_keys(self, snapshot: Snapshot) -> DataFrame:
         """The keys that any change so far was about."""
-        if not snapshot.has(self._effects):
+        if not snapshot.has(self._journal):
             return self.rows(snapshot).select(*self.spec.identity).where("false")
-        return snapshot.read(self._effects).select(*self.spec.identity).distinct()
+        return snapshot.read(self._journal).select(*self.spec.identity).distinct()
 
     def merge(self, transaction: Transaction, log: ChangeLog) -> DataFrame:
         """Merge changes, and return the touched rows as they are now, or marked ``DELETED``."""
-        return self._merge_effects(transaction, effects_of(log))
+        new = transaction.append(self._journal, log.self_contained().rows)
+        return self._work_out(transaction, new.select(*self.spec.identity))
 
     def merge_again(self, transaction: Transaction, log: ChangeLog, key_hashes: DataFrame) -> None:
         """Take back all that was merged for some keys, and merge a log with their whole history.
 
         The keys are given by the ``xxhash64`` of their columns, in a column ``key_hash``.
         """
-        effects = effects_of(log)
-        if transaction.has(self._effects):
-            key_hash = f"xxhash64({', '.join(quoted(self.spec.key))})"
-            known = extend(transaction.read(self._effects), _hash=key_hash)
-            hashes = key_hashes.selectExpr("key_hash AS _hash").distinct()
-            kept = known.join(hashes, "_hash", "left_anti").drop("_hash")
-            transaction.replace(self._effects, kept)
-            # Rows without any effect make sure that keys left with no change are worked out again.
-            emptied = known.join(hashes, "_hash", "left_semi").select(*self.spec.identity)
-            effects = effects.unionByName(emptied, allowMissingColumns=True)
-        self._merge_effects(transaction, effects)
-
-    def _merge_effects(self, transaction: Transaction, effects: DataFrame) -> DataFrame:
-        spec = self.spec
-        new = transaction.append(self._effects, condense(effects, spec))
-        appends = len(transaction.folders(self._effects))
-        if appends > MAX_PATCHES:
-            everything = drop_deleted_inserts(transaction.read(self._effects), spec)
-            transaction.replace(self._effects, condense(everything, spec))
-        known = new if appends == 1 else _with_keys_of(transaction.read(self._effects), new, spec)
-        start = _with_keys_of(self._widened(transaction.read(self._start)), new, spec)
-        rows = _computed(touched_rows(start, known, spec), spec)
+        if not transaction.has(self._journal):
+            self.merge(transaction, log)
+            return
+        identity, hashes = self.spec.identity, key_hashes.selectExpr("key_hash AS _hash").distinct()
+        key_hash = f"xxhash64({', '.join(quoted(self.spec.key))})"
+        journal = extend(transaction.read(self._journal), _hash=key_hash)
+        void, kept = (lookup_join(journal, hashes, ["_hash"], how) for how in ("semi", "anti"))
+        transaction.replace(self._journal, kept.drop("_hash"))
+        new = transaction.append(self._journal, log.self_contained().rows)
+        self._work_out(transaction, new.select(*identity).union(void.select(*identity)))
+
+    def _work_out(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
+        spec, keys = self.spec, keys.distinct()
+        journal, appends = transaction.read(self._journal), len(transaction.folders(self._journal))
+        if appends > APPENDS_BETWEEN_PRUNINGS:
+            journal = transaction.replace(self._journal, prune(ChangeLog(spec, journal)).rows)
+        if appends > 1:
+            journal = lookup_join(journal, keys, spec.identity, "left_semi")
+        start = self._widened(transaction.read(self._start))
+        start = lookup_join(start, keys, spec.identity, "left_semi")
+        rows = _computed(touched_rows(start, ChangeLog(spec, journal)), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 
     def _widened(self, rows: DataFrame) -> DataFrame:
@@ -160,10 +160,5 @@ class LiveReplica:
         return extend(rows, **{c.name: f"CAST(NULL AS {c.dataType.simpleString()})" for c in gained})
 
 
-def _with_keys_of(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cut a large table down first, so that it is not shuffled while the other keys are few."""
-    return lookup_join(rows, others.select(*spec.identity).distinct(), spec.identity, "left_semi")
-
-
 def _computed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows if spec.compute is None else spec.compute(rows)
