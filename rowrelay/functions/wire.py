@@ -6,6 +6,8 @@ text the base64 of its UTF-16LE bytes. No encoded value contains a character tha
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import types as T
 
 from rowrelay.functions.sql import matches
@@ -17,9 +19,10 @@ _FLOAT = rf"{_DECIMAL}|NaN|-?Infinity"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SECOND = rf"{_DAY}T\d\d:\d\d:[0-5]\d"
 _INSTANT = rf"{_SECOND}(?:\.\d{{1,7}})?"
-_BASE64 = r"[A-Za-z0-9+/]*+={0,2}"
-# Over bytes: any run of code units that are no surrogate, and of whole surrogate pairs.
-_UTF16LE = r"(?s)(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
+# Java tests a class of listed characters by table lookup, which is far quicker than by ranges.
+_BASE64 = f"[{string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/]*={{0,2}}"
+# Over bytes: none that could start a surrogate, or else plain code units and whole pairs.
+_UTF16LE = r"[^\xD8-\xDF]*|(?s:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
 
 
 def encode(value: str, kind: T.DataType) -> str:
@@ -61,10 +64,10 @@ def is_valid(text: str, kind: T.DataType, max_length: int | None = None) -> str:
     """Whether text is the wire form of a value of this type. No text makes the test fail."""
     match kind:
         case T.StringType():
+            size = f"(3L * octet_length(trim(TRAILING '=' FROM {text})) DIV 4)"
+            fits = f"{size} % 2 = 0" + (f" AND {size} <= {2 * max_length}" if max_length else "")
             units = matches(f"decode(unbase64({text}), 'ISO-8859-1')", _UTF16LE)
-            if max_length is not None:
-                units += f" AND length(unbase64({text})) <= {2 * max_length}"
-            return f"CASE {is_valid(text, T.BinaryType())} WHEN true THEN {units} ELSE false END"
+            return f"IF({is_valid(text, T.BinaryType())} AND {fits}, {units}, false)"
         case T.BinaryType():
             return f"(octet_length({text}) % 4 = 0 AND {matches(text, _BASE64)})"
         case T.BooleanType():

@@ -82,13 +82,14 @@ def compact(log: ChangeLog) -> ChangeLog:
         "U": f"NOT _was_deleted AND {any_of(is_assigned.values())}",
         "I": "_inserted IS NOT NULL",
     }
-    assigned = {c: f"op = 'I' OR (op = 'U' AND {is_assigned[c]})" for c in spec.values}
+    changes = extend(_decide(log), op=f"explode({all_labels(needed)})")
+    assigned = {c: f"_is_insert OR (_is_update AND {is_assigned[c]})" for c in spec.values}
     values = {
-        c: f"CASE op WHEN 'I' THEN {inserted} WHEN 'U' THEN `_last_{c}`.value END"
+        c: f"IF(_is_insert, {inserted}, IF(_is_update, `_last_{c}`.value, NULL))"
         for c, inserted in _updated("_inserted", spec).items()
     }
-    rows = extend(_decide(log), op=f"explode({all_labels(needed)})").selectExpr(
-        "IF(op = 'I', 1, 0) AS part",
+    rows = extend(changes, _is_insert="op = 'I'", _is_update="op = 'U'").selectExpr(
+        "IF(_is_insert, 1, 0) AS part",
         "op",
         f"{named_struct(assigned)} AS assigned",
         *_in_table_order(spec, values),

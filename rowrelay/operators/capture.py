@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from rowrelay.functions import compare, masks
 from rowrelay.functions.sql import first_label, literal, literals, named_struct, quoted, struct_of
 from rowrelay.operators.apply import as_structs
-from rowrelay.operators.changelog import ChangeLog
+from rowrelay.operators.changelog import ChangeLog, all_assigned
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts, ids_for, layout_of
@@ -86,15 +86,17 @@ def diff(before: DataFrame, after: DataFrame, spec: TableSpec) -> ChangeLog:
     """The fewest changes that turn one snapshot into another. Only here is assigned changed."""
     old, new = as_structs(before, spec, "_old"), as_structs(after, spec, "_new")
     differing = old.join(new, spec.identity, "full").where("NOT (_old <=> _new)")
-    assigned = {
-        c: f"_new IS NOT NULL AND (_old IS NULL OR NOT (_old.`{c}` <=> _new.`{c}`))"
-        for c in spec.values
-    }
+    changed = named_struct({c: f"NOT (_old.`{c}` <=> _new.`{c}`)" for c in spec.values})
+    assigned = (
+        f"CASE WHEN _old IS NULL THEN {all_assigned(spec)}"
+        f" WHEN _new IS NULL THEN {all_assigned(spec, False)} ELSE {changed} END"
+    )
+    # With assigned ahead of the values it mentions, Spark would derive 2^columns constraints.
     changes = differing.selectExpr(
         f"{first_label({'I': '_old IS NULL', 'D': '_new IS NULL', 'U': 'true'})} AS op",
-        f"{named_struct(assigned)} AS assigned",
         *quoted(spec.identity),
         *(f"_new.`{c}` AS `{c}`" for c in spec.values),
+        f"{assigned} AS assigned",
     )
     rows = changes.selectExpr(*quoted(spec.scope), "op", "assigned", *assigned_values(spec))
     return ChangeLog(spec, rows)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 
 from rowrelay.functions import envelope
-from rowrelay.functions.sql import first_label, literals, quoted, struct_of
+from rowrelay.functions.sql import first_label, literals, named_struct, quoted, struct_of
 from rowrelay.operators.frames import extend
 from rowrelay.operators.layouts import Layouts, column_ids_of, layout_of, with_assigned
 from rowrelay.operators.ordered import Ordering, group_total, running_sum
@@ -79,6 +79,11 @@ class ChangeLog:
         return replace(self, rows=self.where(HAS_KNOWN_OP).decoded().select(*columns), layouts=None)
 
 
+def all_assigned(spec: TableSpec, value: bool = True) -> str:
+    """The ``assigned`` of an insert, or with False that of a delete."""
+    return named_struct(dict.fromkeys(spec.values, str(value)))
+
+
 def unusable_changes(log: ChangeLog) -> DataFrame:
     """The distinct changes that cannot be applied, with the ``reason``."""
     rows, reasons = log.rows, {"unknown_operation": f"NOT {HAS_KNOWN_OP}"}

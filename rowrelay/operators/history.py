@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowrelay.functions import times
 from rowrelay.functions.sql import any_of, first_label, literal, named_struct, quoted
-from rowrelay.operators.changelog import HAS_KNOWN_OP, ChangeLog
+from rowrelay.operators.changelog import HAS_KNOWN_OP, ChangeLog, all_assigned
 from rowrelay.operators.frames import extend, union_all
 from rowrelay.operators.ordered import Ordering, following, previous, running_sum
 from rowrelay.sources.scratch import checkpoint
@@ -40,15 +43,17 @@ def change_outcomes(table: DataFrame, log: ChangeLog) -> DataFrame:
 def row_versions(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Every version of every row, numbered per key, with the span of commit times it held for."""
     spec, ordering = log.spec, _by_key(log)
-    alters = any_of(_alters(c) for c in spec.values)
-    values = [f"IF({_writes(c)}, `{c}`, `_old_{c}`.value) AS `{c}`" for c in spec.values]
-    events = (
-        _effective_steps(table, log, ordering)
-        .where(f"op != 'U' OR {alters}")
-        .selectExpr(*quoted(spec.identity), "_at", "op", *values)
+    new = {c: f"IF(assigned.`{c}`, `{c}`, `_old_{c}`.value)" for c in spec.values}
+    alters = any_of(f"assigned.`{c}` AND NOT (`{c}` <=> `_old_{c}`.value)" for c in spec.values)
+    states = _effective_steps(table, log, ordering).selectExpr(
+        *quoted(spec.identity),
+        *(f"{value} AS `{c}`" for c, value in new.items()),
+        "_at",
+        "op",
+        f"{alters} AS _alters",
     )
     numbered = ordering.scan(
-        checkpoint(events),
+        checkpoint(states).where("op != 'U' OR _alters").drop("_alters"),
         version_number=running_sum("IF(op = 'D', 0, 1)"),
         _next=following("struct(_at.commit_ts AS commit_ts, op)"),
     )
@@ -64,42 +69,27 @@ def row_versions(table: DataFrame, log: ChangeLog) -> DataFrame:
 def audit_trail(table: DataFrame, log: ChangeLog) -> DataFrame:
     """One row per update and column whose value it altered, with the old and new value as text."""
     spec = log.spec
-    entries = {
-        _alters(c): {
-            "column_name": literal(spec.source_name(c)),
-            "old_value": _as_text(f"`_old_{c}`.value", spec.type_of(c)),
-            "new_value": _as_text(f"`{c}`", spec.type_of(c)),
-        }
-        for c in spec.values
-    }
     updates = _effective_steps(table, log, _by_key(log)).where("op = 'U'")
-    return _one_row_per_entry(updates, spec, entries)
+    cells = _assigned_cells(updates, spec, old_value="`_old_{}`.value", new_value="`{}`")
+    return cells.where("NOT (old_value <=> new_value)").select(
+        *spec.identity, "_at.*", "column_name", "old_value", "new_value"
+    )
 
 
 def write_conflicts(log: ChangeLog, within_seconds: int = 60) -> DataFrame:
     """Updates that replace a value which another publisher assigned just before, per column."""
     spec, updates = log.spec, log.updates()
-    rows = updates.distinct().decoded()
-    rows = rows.selectExpr(
-        *quoted([*spec.identity, *spec.values]), "assigned", f"{log.position} AS _at"
+    cells = _assigned_cells(extend(updates.decoded(), _at=log.position), spec, _value="`{}`")
+    cell = [*spec.identity, "column_name"]
+    cells = replace(_by_key(updates), group=cell).scan(
+        cells.distinct(), _old=previous("struct(_at, _value)")
     )
-    earlier = {
-        f"_old_{c}": previous(f"IF(assigned.`{c}`, struct(_at AS at, `{c}` AS value), NULL)")
-        for c in spec.values
-    }
-
-    def conflicts(c: str) -> str:
-        return (
-            f"{_alters(c)} AND `_old_{c}`.at.publisher_id != _at.publisher_id"
-            f" AND _at.commit_ts - `_old_{c}`.at.commit_ts <= INTERVAL '{within_seconds}' SECOND"
-        )
-
-    entries = {
-        conflicts(c): {"column_name": literal(spec.source_name(c))}
-        | {f"overwritten_{name}": f"`_old_{c}`.at.{name}" for name in log.order_columns}
-        for c in spec.values
-    }
-    return _one_row_per_entry(_by_key(updates).scan(rows, **earlier), spec, entries)
+    conflicts = cells.where(
+        "_old._at.publisher_id != _at.publisher_id AND NOT (_old._value <=> _value)"
+        f" AND _at.commit_ts - _old._at.commit_ts <= INTERVAL '{within_seconds}' SECOND"
+    )
+    overwritten = [f"_old._at.{name} AS overwritten_{name}" for name in log.order_columns]
+    return conflicts.selectExpr(*quoted(cell), "_at.*", *overwritten)
 
 
 def _by_key(log: ChangeLog) -> Ordering:
@@ -123,38 +113,30 @@ def _effective_steps(table: DataFrame, log: ChangeLog, ordering: Ordering) -> Da
     """The steps that were not ignored, with each column's last written value as ``_old_<name>``."""
     changes = log.where(HAS_KNOWN_OP).distinct().decoded()
     effective = _steps(table, changes, log, ordering).where("_existed != (op = 'I')")
+    written = f"CASE op WHEN 'I' THEN {all_assigned(log.spec)} WHEN 'U' THEN assigned END"
+    effective = effective.withColumn("assigned", F.expr(written))
     last_written = {
-        f"_old_{c}": previous(f"IF({_writes(c)}, struct(`{c}` AS value), NULL)")
+        f"_old_{c}": previous(f"IF(assigned.`{c}`, struct(`{c}` AS value), NULL)")
         for c in log.spec.values
     }
     return ordering.scan(effective, **last_written)
 
 
-def _one_row_per_entry(
-    steps: DataFrame, spec: TableSpec, entries: dict[str, dict[str, str]]
-) -> DataFrame:
-    """Each step's key and position, once for each entry whose condition holds, with its fields."""
-    candidates = ", ".join(
-        f"IF({condition}, {named_struct(fields)}, NULL)" for condition, fields in entries.items()
-    )
-    identity = quoted(spec.identity)
-    return (
-        steps.selectExpr(*identity, "_at", f"explode(array({candidates})) AS _entry")
-        .where("_entry IS NOT NULL")
-        .selectExpr(*identity, "_at.*", "_entry.*")
-    )
-
-
-def _assigns_anything(spec: TableSpec) -> str:
-    return any_of(f"assigned.`{c}`" for c in spec.values)
+def _assigned_cells(updates: DataFrame, spec: TableSpec, /, **values: str) -> DataFrame:
+    """One row per update and assigned column, with ``values`` (templates of its name) as text."""
 
+    def cell(column: str) -> str:
+        kind = spec.type_of(column)
+        texts = {name: _as_text(value.format(column), kind) for name, value in values.items()}
+        fields = named_struct({"column_name": literal(spec.source_name(column))} | texts)
+        return f"IF(assigned.`{column}`, {fields}, NULL)"
 
-def _writes(column: str) -> str:
-    return f"(op = 'I' OR (op = 'U' AND assigned.`{column}`))"
+    cells = f"inline(array({', '.join(map(cell, spec.values))}))"
+    return updates.selectExpr(*quoted(spec.identity), "_at", cells).where("column_name IS NOT NULL")
 
 
-def _alters(column: str) -> str:
-    return f"(assigned.`{column}` AND NOT (`{column}` <=> `_old_{column}`.value))"
+def _assigns_anything(spec: TableSpec) -> str:
+    return any_of(f"assigned.`{c}`" for c in spec.values)
 
 
 def _as_text(value: str, kind: T.DataType) -> str:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.sql import quoted
 from rowrelay.operators.frames import aggregate, extend
-from rowrelay.operators.ordered import MAX_SLICES, Ordering, following
+from rowrelay.operators.ordered import MAX_SLICE_ROWS, Ordering, following
 
 MAX_BROADCAST_ROWS = 500_000
 
 # Up to this many versions, a row is simply tested against all versions of its key.
-MAX_SCANNED_VERSIONS = 2_000
+MAX_SCANNED_VERSIONS = 100
+MAX_BROADCAST_VERSIONS = 100_000
 
 
 def lookup_join(
@@ -38,15 +39,6 @@ def lookup_join(
     return rows.join(lookup, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key a much larger table lacks.
-
-    The table is first cut down to the rows' keys, so it is not shuffled while those are few.
-    """
-    known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti")
-
-
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,
@@ -63,7 +55,7 @@ def as_of_join(
     Without a count they are taken to be configuration, which Spark broadcasts if it is small.
     """
     if version_count is not None and version_count > MAX_SCANNED_VERSIONS:
-        return _binned_as_of_join(rows, versions, on, position, start)
+        return _binned_as_of_join(rows, versions, on, position, start, version_count)
     window = f"PARTITION BY {', '.join(quoted(on))} ORDER BY {start}"
     spans = extend(versions, _end=f"lead({start}) OVER ({window})")
     if version_count is not None:
@@ -72,25 +64,29 @@ def as_of_join(
 
 
 def _binned_as_of_join(
-    rows: DataFrame, versions: DataFrame, on: Sequence[str], position: str, start: str
+    rows: DataFrame, versions: DataFrame, on: Sequence[str], position: str, start: str, count: int
 ) -> DataFrame:
-    grid_columns = {
+    """Each key's range of starts is cut into as many bins as it has versions."""
+    grid = {
         "_low": f"CAST(min({start}) AS DOUBLE)",
         "_high": f"CAST(max({start}) AS DOUBLE)",
-        "_last_bin": f"CAST(least(count(*), {MAX_SLICES * 64}) AS INT)",
+        "_last_bin": f"CAST(least(count(*), {MAX_SLICE_ROWS}) AS INT)",
     }
-    grids = aggregate(versions, on, **grid_columns)
+    grids = aggregate(versions, on, **grid)
 
     def bin_of(value: str) -> str:
         share = f"least(1D, greatest(0D, (({value}) - _low) / (_high - _low + 1)))"
         return f"CAST({share} * _last_bin AS INT)"
 
-    spans = Ordering(on, start, bin_of(start)).scan(
-        lookup_join(versions, grids, on), _end=following(start)
+    is_small = count <= MAX_BROADCAST_VERSIONS
+    spans = Ordering(on, start, [] if is_small else [bin_of(start)]).scan(
+        lookup_join(versions, grids, on, lookup_rows=count), _end=following(start)
     )
     bins = f"sequence({bin_of(start)}, IF(_end IS NULL, _last_bin, {bin_of('_end')}))"
     spans = spans.selectExpr(*quoted(versions.columns), "_end", f"explode({bins}) AS _bin")
-    rows = extend(lookup_join(rows, grids, on, "left"), _bin=bin_of(position)).drop(*grid_columns)
+    rows = lookup_join(rows, grids, on, "left", lookup_rows=count)
+    rows = extend(rows, _bin=bin_of(position)).drop(*grid)
+    spans = F.broadcast(spans) if is_small else spans
     return _join_spans(rows, spans, [*on, "_bin"], position, start).drop("_bin")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowrelay.functions.sql import literal, quoted
 from rowrelay.operators.frames import aggregate, extend
@@ -89,19 +90,20 @@ class Ordering:
     Attributes:
         group: The grouping columns. They are never null.
         order: The column, often a struct, that orders a group.
-        slice: A number that never falls along a group's order, or None to cut nothing.
+        slicing: Expressions, each of which sees the one before as ``_slice``. The last numbers a
+            row's slice and never falls along a group's order. Without any, nothing is cut.
         is_cut: A condition on the group that holds at least where it has several slices.
     """
 
     group: Sequence[str]
     order: str
-    slice: str | None = None
+    slicing: Sequence[str] = ()
     is_cut: str = "true"
 
     @classmethod
     def of_distinct_numbers(cls, group: Sequence[str], order: str) -> Ordering:
         """For an order of distinct integers, where a fixed width bounds every slice."""
-        return cls(group, order, f"`{order}` DIV {MIN_SLICE_ROWS * 16}")
+        return cls(group, order, [f"`{order}` DIV {MIN_SLICE_ROWS * 16}"])
 
     @classmethod
     def sampled(
@@ -132,10 +134,8 @@ class Ordering:
 
         large = ", ".join(sorted({f"{cut['group_hash']}L" for cut in cuts}))
         is_cut = f"{group_hash} IN ({large})"
-        kind = f"array<{points.schema['point'].dataType.simpleString()}>"
-        cut_array = f"from_json({literal(json.dumps(cuts))}, '{kind}', {_EXACT_TIMES})"
-        slice_number = _binary_search(cut_array, len(cuts), point)
-        return cls(group, order, f"IF({is_cut}, {slice_number}, 0)", is_cut)
+        kind = points.schema["point"].dataType.simpleString()
+        return cls(group, order, _binary_search(cuts, kind, point, only_if=is_cut), is_cut)
 
     def scan(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
         """Add running columns. Scanning the result again needs no further shuffle of the rows."""
@@ -151,12 +151,15 @@ class Ordering:
             }
 
         rows = extend(rows, **{inputs[name]: running.value for name, running in columns.items()})
-        if self.slice is None:
+        if not self.slicing:
             return extend(rows, **render("own", self.group, self.order)).drop(*inputs.values())
 
         slice_column = f"_slice_by_{self.order}"
         if slice_column not in rows.columns:
-            rows = extend(rows, **{slice_column: self.slice})
+            rows = extend(rows, _slice="0")
+            for step in self.slicing:
+                rows = rows.withColumn("_slice", F.expr(step))
+            rows = rows.withColumnRenamed("_slice", slice_column)
         slices = [*self.group, slice_column]
         summary = render("summary", slices, self.order)
         summaries = aggregate(
@@ -176,9 +179,11 @@ class Ordering:
         return extend(scanned.join(carried, slices, "left"), **merged).drop(*helpers)
 
 
-def _binary_search(sorted_array: str, length: int, value: str) -> str:
-    """How many elements of the array are at most ``value``."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(length.bit_length())))
-    reached = f"get({sorted_array}, _passed + _step - 1) <= {value}"
-    advance = f"(_passed, _step) -> IF({reached}, _passed + _step, _passed)"
-    return f"aggregate(array({steps}), 0, {advance})"
+def _binary_search(cuts: list[dict], kind: str, point: str, only_if: str) -> list[str]:
+    """Steps that count the sorted cuts up to a point, each deciding one bit of the number."""
+    steps = []
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+        middle = f"get(from_json({literal(middles)}, 'array<{kind}>', {_EXACT_TIMES}), _slice)"
+        steps.append(f"2 * _slice + IF({only_if} AND {middle} <= {point}, 1, 0)")
+    return steps

@@ -96,7 +96,8 @@ def pack_statements(
         _element=payloads.row_element(spec),
     )
     header = ["publisher_id", "seq", "commit_ts", "statement_id", "part", "op", "mask"]
-    return _as_messages(aggregate(elements, header, _elements="collect_list(_element)"), spec)
+    by_message = elements.repartition("statement_id", "part")
+    return _as_messages(aggregate(by_message, header, _elements="collect_list(_element)"), spec)
 
 
 def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: int) -> DataFrame:

@@ -36,22 +36,21 @@ def assigned_versus_changed(
         ["statement_id"],
     )
 
-    def assignment(c: str) -> str:
-        name = literal(spec.source_name(c))
+    def cell(c: str) -> str:
         fields = {
-            "column_name": name,
+            "column_name": literal(spec.source_name(c)),
             "changed": f"NOT (_deleted.`{c}` <=> _inserted.`{c}`)",
-            "cleared": f"_deleted.`{c}` IS NOT NULL AND _inserted.`{c}` IS NULL",
+            "is_null": f"_inserted.`{c}` IS NULL",
         }
-        return f"IF(array_contains(set_columns, {name}), {named_struct(fields)}, NULL)"
+        return named_struct(fields)
 
-    assignments = pairs.selectExpr(f"inline(array({', '.join(map(assignment, spec.values))}))")
+    cells = pairs.selectExpr("set_columns", f"inline(array({', '.join(map(cell, spec.values))}))")
     counts = aggregate(
-        assignments.where("column_name IS NOT NULL"),
+        cells.where("array_contains(set_columns, column_name)"),
         ["column_name"],
         assigned_rows="count(*)",
         changed_rows="count_if(changed)",
-        cleared_rows="count_if(cleared)",
+        cleared_rows="count_if(changed AND is_null)",
     )
     return counts.selectExpr(
         f"{literal(spec.name)} AS table_name",

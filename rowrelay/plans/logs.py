@@ -8,7 +8,7 @@ from rowrelay.functions.times import COMMIT_DATE
 from rowrelay.operators.acknowledgements import mark_confirmed
 from rowrelay.operators.changelog import ChangeLog, stamp
 from rowrelay.operators.frames import aggregate, extend
-from rowrelay.operators.joins import not_yet_in
+from rowrelay.operators.lookups import not_yet_in
 from rowrelay.sources.store import Store
 
 CHANGE_LOG = "change_log"

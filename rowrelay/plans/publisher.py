@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowrelay.operators import outbound
 from rowrelay.operators.frames import union_all
-from rowrelay.operators.joins import not_yet_in
+from rowrelay.operators.lookups import not_yet_in
 from rowrelay.operators.layouts import Layouts
 from rowrelay.sources.store import Store
 from rowrelay.spec import TableSpec

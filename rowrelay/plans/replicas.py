@@ -15,6 +15,7 @@ from rowrelay.operators.apply import apply_changes, prune, touched_rows
 from rowrelay.operators.changelog import ChangeLog, unusable_changes
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
+from rowrelay.operators.lookups import with_keys
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.spec import TableSpec
 
@@ -76,7 +77,7 @@ def store_as_of(store: Store, table: DataFrame, log: ChangeLog, cutoff: datetime
 def merge_in_order(transaction: Transaction, table: str, log: ChangeLog) -> None:
     """Apply changes that come after all that a stored table holds, writing only touched rows."""
     spec = log.spec
-    current = transaction.read(table).join(log.keys(), spec.identity, "left_semi")
+    current = with_keys(transaction.read(table), log.keys())
     transaction.upsert(table, _computed(touched_rows(current, log), spec), spec.identity)
 
 
@@ -145,11 +146,11 @@ class LiveReplica:
         spec, keys = self.spec, keys.distinct()
         journal, appends = transaction.read(self._journal), len(transaction.folders(self._journal))
         if appends > APPENDS_BETWEEN_PRUNINGS:
-            journal = transaction.replace(self._journal, prune(ChangeLog(spec, journal)).rows)
+            pruned = prune(ChangeLog(spec, journal)).rows.sortWithinPartitions(*spec.identity)
+            journal = transaction.replace(self._journal, pruned)
         if appends > 1:
-            journal = lookup_join(journal, keys, spec.identity, "left_semi")
-        start = self._widened(transaction.read(self._start))
-        start = lookup_join(start, keys, spec.identity, "left_semi")
+            journal = with_keys(journal, keys)
+        start = with_keys(self._widened(transaction.read(self._start)), keys)
         rows = _computed(touched_rows(start, ChangeLog(spec, journal)), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 

@@ -12,6 +12,7 @@ from rowrelay.functions.times import week_start
 from rowrelay.operators.apply import as_structs
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import union_all
+from rowrelay.operators.lookups import with_keys
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.sources.store import DELETED, Store
 
@@ -40,7 +41,7 @@ def merge_run(store: Store, run: date, log: ChangeLog) -> None:
         new = touched.selectExpr(
             *quoted(spec.identity), f"IF({DELETED}, NULL, {struct_of(spec.columns)}) AS _new"
         )
-        old = replica.rows(before).join(touched.select(*spec.identity), spec.identity, "left_semi")
+        old = with_keys(replica.rows(before), touched.select(*spec.identity))
         outcomes = new.join(as_structs(old, spec, "_old"), spec.identity, "left").selectExpr(
             "_old IS NULL AND _new IS NOT NULL AS rows_added",
             "_old IS NOT NULL AND _new IS NULL AS rows_removed",

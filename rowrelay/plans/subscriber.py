@@ -22,7 +22,8 @@ from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import literal, quoted
 from rowrelay.operators import inbound
 from rowrelay.operators.frames import extend, union_all
-from rowrelay.operators.joins import lookup_join, not_yet_in
+from rowrelay.operators.joins import lookup_join
+from rowrelay.operators.lookups import not_yet_in, with_keys
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.registry import current_registry
 from rowrelay.plans.publisher import QUEUE
@@ -42,10 +43,10 @@ _FINDINGS = ("handler", "op", "header_defect", "row_defect")
 
 def new_messages(snapshot: Snapshot, queue: DataFrame, seen: str = INBOX) -> DataFrame:
     """The first delivery of each message that the stored table ``seen`` does not hold yet."""
-    columns = queue.columns
-    if snapshot.has(seen):
-        queue = not_yet_in(queue, snapshot.read(seen), inbound.message_key(queue))
-    return inbound.first_deliveries(queue).select(*columns)
+    messages = inbound.first_deliveries(queue)
+    if not snapshot.has(seen):
+        return messages
+    return not_yet_in(messages, snapshot.read(seen), inbound.message_key(queue))
 
 
 @dataclass(frozen=True)
@@ -199,5 +200,5 @@ class Subscriber:
             void_keys = outdated.where("_was_applied").selectExpr(*per_key).drop(*key).distinct()
             neighbours = lookup_join(inbox.selectExpr(*per_key), void_keys, ["handler", "key_hash"])
             wanted = wanted.unionByName(neighbours.select(*key))
-        messages = inbox.join(wanted.distinct(), key, "left_semi").drop(*_FINDINGS, "key_hashes")
+        messages = with_keys(inbox, wanted.distinct()).drop(*_FINDINGS, "key_hashes")
         return _Reopened(checkpoint(inbound.inspect(messages, self.specs)), void_keys)

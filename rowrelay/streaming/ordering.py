@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from rowrelay.functions.sql import quoted
 from rowrelay.operators.frames import aggregate, extend
-from rowrelay.operators.joins import lookup_join, not_yet_in
+from rowrelay.operators.joins import lookup_join
+from rowrelay.operators.lookups import not_yet_in
 from rowrelay.operators.ordered import Ordering, running_max, running_sum
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.streaming.service import Service
@@ -35,11 +36,11 @@ def release_status(snapshot: Snapshot) -> DataFrame:
 
 
 def _release(transaction: Transaction, batch: DataFrame) -> None:
-    numbered = batch.where("message_number >= 0")
-    if transaction.has(ARRIVED):
-        numbered = not_yet_in(numbered, transaction.read(ARRIVED), _MESSAGE)
     firsts = {c: f"min_by(`{c}`, queue_id)" for c in batch.columns if c not in _MESSAGE}
-    new = transaction.append(ARRIVED, aggregate(numbered, _MESSAGE, **firsts)).select(*_MESSAGE)
+    messages = aggregate(batch.where("message_number >= 0"), _MESSAGE, **firsts)
+    if transaction.has(ARRIVED):
+        messages = not_yet_in(messages, transaction.read(ARRIVED), _MESSAGE)
+    new = transaction.append(ARRIVED, messages).select(*_MESSAGE)
 
     unblocked = new.where("message_number = 0").selectExpr(
         *_MESSAGE, "CAST(NULL AS TIMESTAMP_NTZ) AS released_at"

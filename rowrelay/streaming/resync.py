@@ -71,16 +71,17 @@ class Resync:
     def _handle(self, transaction: Transaction, batch: DataFrame) -> None:
         progress = transaction.progress
         reloaded = progress.setdefault("reloaded_ranges", [])
-        is_contained = any_of(
-            f"({keys} AND commit_ts < TIMESTAMP_NTZ'{cutoff}')" for keys, cutoff in reloaded
-        )
-        changes = [batch.where(f"NOT {is_contained}")]
+        changes = []
         if progress.get("ranges_to_reload"):
             keys = progress["ranges_to_reload"].pop(0)
             newest = batch.selectExpr("max(commit_ts)").first()[0] or datetime(1970, 1, 1)
             cutoff = max([newest, *(datetime.fromisoformat(time) for _, time in reloaded)])
             changes.append(self._reload(transaction, keys, cutoff))
             reloaded.append([keys, cutoff.isoformat()])
+        is_contained = any_of(
+            f"({keys} AND commit_ts < TIMESTAMP_NTZ'{cutoff}')" for keys, cutoff in reloaded
+        )
+        changes.append(batch.where(f"NOT {is_contained}"))
         log = ChangeLog(self.spec, union_all(changes), self.layouts)
         LiveReplica(self.spec).merge(transaction, log)
 

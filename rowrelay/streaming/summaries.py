@@ -13,6 +13,7 @@ from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts
+from rowrelay.operators.lookups import with_keys
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.sources.scratch import checkpoint_counted
 from rowrelay.sources.store import DELETED, Store, Transaction
@@ -51,7 +52,7 @@ class LiveSummary:
         replica, by, identity = LiveReplica(self.spec), list(self.by), self.spec.identity
         before = replica.rows(transaction)
         touched = replica.merge(transaction, ChangeLog(self.spec, batch, layouts))
-        left = before.join(touched.select(*identity), identity, "left_semi").select(*by)
+        left = with_keys(before, touched.select(*identity)).select(*by)
         groups, count = checkpoint_counted(touched.select(*by).union(left).dropna().distinct())
         members = lookup_join(replica.rows(transaction), groups, by, "left_semi", lookup_rows=count)
         totals = groups.join(aggregate(members, by, **self.measures, _rows="count(*)"), by, "left")
