@@ -30,7 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:28}{query.__doc__}")
         return
-    result = options.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
+    result = options.run(
+        SparkSession.getActiveSession() or session_builder().getOrCreate(), options
+    )
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -63,7 +65,9 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send new statements to all subscribers and apply them there."""
-    topology.replicate(Inputs(spark, options.source).subscriptions(), options.source, options.target)
+    topology.replicate(
+        Inputs(spark, options.source).subscriptions(), options.source, options.target
+    )
 
 
 def _subscribe(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from rowrelay.functions.sql import quoted
@@ -25,6 +27,13 @@ def mark_confirmed(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def pending(log: ChangeLog, subscriptions: DataFrame) -> ChangeLog:
+    """For each ``subscriber_id``, the changes of its publishers that it has not confirmed."""
+    addressed = lookup_join(log.rows, positions(subscriptions), ["publisher_id"])
+    unconfirmed = addressed.where("(seq <= acked_seq) IS NOT TRUE").drop("acked_seq")
+    return replace(log, spec=log.spec.per("subscriber_id"), rows=unconfirmed)
+
+
 def backlog(log: ChangeLog, subscriptions: DataFrame) -> DataFrame:
     """Per publisher and subscriber, the changes, statements and keys past its position.
 
@@ -41,7 +50,9 @@ def backlog(log: ChangeLog, subscriptions: DataFrame) -> DataFrame:
     keys = aggregate(log.rows, ["publisher_id", *key], seq="max(seq)").drop(*key)
 
     # The bitwise complement reverses the order of seq, which turns "latest before" into "next".
-    ends = pairs.where("acked_seq IS NOT NULL").selectExpr("publisher_id", "~acked_seq AS _reversed")
+    ends = pairs.where("acked_seq IS NOT NULL").selectExpr(
+        "publisher_id", "~acked_seq AS _reversed"
+    )
     placed = as_of_join(
         union_all([statements, keys]), ends.distinct(), ["publisher_id"], "~seq", "_reversed"
     )

@@ -40,7 +40,7 @@ def apply_changes(table: DataFrame, log: ChangeLog) -> DataFrame:
 
 
 def touched_rows(rows: DataFrame, log: ChangeLog) -> DataFrame:
-    """What becomes of each key of ``rows`` or the log: its final values, or the mark ``DELETED``."""
+    """Each key of ``rows`` or of the log, with its final values or marked ``DELETED``."""
     spec = log.spec
     decided = _decide(log, starting_rows=rows)
     origin = "IF(_start IS NULL OR _was_deleted, _inserted, _start)"

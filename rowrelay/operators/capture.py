@@ -15,9 +15,11 @@ from rowrelay.functions import compare, masks
 from rowrelay.functions.sql import first_label, literal, literals, named_struct, quoted, struct_of
 from rowrelay.operators.apply import as_structs
 from rowrelay.operators.changelog import ChangeLog, all_assigned
-from rowrelay.operators.frames import aggregate, extend
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts, ids_for, layout_of
+from rowrelay.operators.ordered import Ordering, previous
+from rowrelay.sources.scratch import checkpoint_counted
 from rowrelay.spec import TableSpec
 
 STATEMENT_POSITION = "struct(commit_ts, publisher_id, seq, statement_id)"
@@ -106,16 +108,9 @@ def undo_since(
     statements: DataFrame, transitions: DataFrame, spec: TableSpec, since: datetime
 ) -> DataFrame:
     """Per key touched from ``since`` on, whether to ``restore`` its old row or ``remove`` it."""
-    undone = on_table(statements, spec).where(f"commit_ts >= TIMESTAMP_NTZ'{since}'")
-    touches = lookup_join(
-        transitions.where("side IN ('deleted', 'inserted')"),
-        undone.selectExpr("statement_id", f"{STATEMENT_POSITION} AS _at"),
-        ["statement_id"],
-    )
-    old_row = f"IF(side = 'deleted', {struct_of(spec.columns)}, NULL)"
-    per_statement = aggregate(touches, [*spec.key, "_at"], _old=f"first({old_row}, true)")
+    undone = statements.where(f"commit_ts >= TIMESTAMP_NTZ'{since}'")
     per_key = aggregate(
-        per_statement,
+        _images(undone, transitions, spec),
         spec.key,
         first_statement_id="min(_at).statement_id",
         statement_count="count(*)",
@@ -129,6 +124,28 @@ def undo_since(
     )
 
 
+def uncaptured_changes(
+    start: DataFrame, statements: DataFrame, transitions: DataFrame, spec: TableSpec
+) -> DataFrame:
+    """Where a statement did not find a row as the one before it, or the starting copy, left it.
+
+    Something changed the row unseen in between, such as a bulk load with capture switched off, and
+    replicas have missed that. The verdict is ``missing``, ``extra`` or ``differs``.
+    """
+    images = union_all([_images(statements, transitions, spec), as_structs(start, spec, "_new")])
+    images, count = checkpoint_counted(images)
+    steps = Ordering.sampled(images, spec.key, "_at", count).scan(
+        images, _earlier=previous("struct(_at.statement_id AS statement_id, _new AS row)")
+    )
+    return steps.where("_at IS NOT NULL AND NOT (_earlier.row <=> _old)").selectExpr(
+        *quoted(spec.key),
+        "_at.statement_id",
+        "_earlier.statement_id AS previous_statement_id",
+        f"{compare.verdict('_earlier.row', '_old')} AS verdict",
+        f"{compare.differing_columns('_earlier.row', '_old', spec)} AS differing_columns",
+    )
+
+
 def listing_assigned(log: ChangeLog, *leading: str, name: str = "assigned_columns") -> DataFrame:
     """Changes for people to read: ``op``, the source names of what is assigned, and the row."""
     names = compare.flagged_names("assigned", log.spec)
@@ -145,3 +162,17 @@ def assigned_values(spec: TableSpec) -> list[str]:
         f"`{c}`" if c in spec.key else f"IF(assigned.`{c}`, `{c}`, NULL) AS `{c}`"
         for c in spec.columns
     ]
+
+
+def _images(statements: DataFrame, transitions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key and statement position ``_at``, the ``_old`` and the ``_new`` row, or null."""
+    touches = lookup_join(
+        transitions.where("side IN ('deleted', 'inserted')"),
+        on_table(statements, spec).selectExpr("statement_id", f"{STATEMENT_POSITION} AS _at"),
+        ["statement_id"],
+    )
+    sides = {
+        name: f"first(IF(side = '{side}', {struct_of(spec.columns)}, NULL), true)"
+        for name, side in (("_old", "deleted"), ("_new", "inserted"))
+    }
+    return aggregate(touches, [*spec.key, "_at"], **sides)

@@ -74,7 +74,7 @@ class ChangeLog:
         return extend(rows, has_layout="column_ids IS NOT NULL").drop("column_ids")
 
     def self_contained(self) -> ChangeLog:
-        """The changes that can be applied, with just the columns it takes and no need of layouts."""
+        """The changes that can be applied, decoded and cut down to the columns that it takes."""
         columns = [*self.spec.scope, *self.order_columns, "op", "assigned", *self.spec.columns]
         return replace(self, rows=self.where(HAS_KNOWN_OP).decoded().select(*columns), layouts=None)
 

@@ -44,7 +44,9 @@ def daily_health(queue: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Per publisher and commit date: rejects, redeliveries, overtaken messages and exact lags."""
     day = ["publisher_id", "commit_date"]
     messages = inbound.first_deliveries(queue, redeliveries="count(*) - 1")
-    judged = inbound.judge(inbound.inspect(messages, specs), inbound.announced_layouts(queue), specs)
+    judged = inbound.judge(
+        inbound.inspect(messages, specs), inbound.announced_layouts(queue), specs
+    )
     facts, count = checkpoint_counted(
         judged.selectExpr(
             "publisher_id",

@@ -14,6 +14,7 @@ from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import extend, union_all
 from rowrelay.operators.ordered import Ordering, running_sum
 from rowrelay.sources.scratch import checkpoint_counted
+from rowrelay.sources.store import DELETED
 from rowrelay.spec import TableSpec
 
 
@@ -26,6 +27,18 @@ class Statement:
     inserted: DataFrame | None = None
     set_columns: Sequence[str] = ()
 
+    def outcome(self) -> DataFrame:
+        """Each touched key with its row after the statement, or marked ``DELETED``."""
+        columns, parts = self.spec.columns, []
+        if self.inserted is not None:
+            parts.append(extend(self.inserted.select(*columns), **{DELETED: "false"}))
+        if self.deleted is not None:
+            gone = self.deleted
+            if self.inserted is not None:
+                gone = gone.join(self.inserted, list(self.spec.key), "left_anti")
+            parts.append(extend(gone.select(*columns), **{DELETED: "true"}))
+        return union_all(parts)
+
     def changes(self) -> ChangeLog:
         """What to send: keys and assigned columns only, and for a key change a D and then an I."""
         is_update = self.deleted is not None and self.inserted is not None
@@ -38,7 +51,9 @@ class Statement:
             if rows is not None:
                 assigned = named_struct({c: str(c in columns) for c in self.spec.values})
                 marked = extend(rows, part=str(part), op=f"'{op}'", assigned=assigned)
-                parts.append(marked.selectExpr("part", "op", "assigned", *assigned_values(self.spec)))
+                parts.append(
+                    marked.selectExpr("part", "op", "assigned", *assigned_values(self.spec))
+                )
         return ChangeLog(self.spec, union_all(parts))
 
 
@@ -69,7 +84,9 @@ def clone_rows(table: DataFrame, spec: TableSpec, condition: Column | str) -> Da
     key = spec.sole_key
     greatest = table.agg(F.max(key)).scalar()
     sources, count = checkpoint_counted(
-        table.where(condition).withColumnRenamed(key, "source_key").withColumn("_greatest", greatest)
+        table.where(condition).withColumnRenamed(key, "source_key").withColumn(
+            "_greatest", greatest
+        )
     )
     ordering = Ordering.sampled(sources, ["_greatest"], "source_key", count)
     numbered = ordering.scan(sources, _number=running_sum("1"))

@@ -55,7 +55,9 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 "jump.label",
             )
         walks, measured = checkpoint_measured(walks, **counts)
-    results = [f"IF(done, {column}, NULL) AS {column}" for column in ("last_node", "steps", "label")]
+    results = [
+        f"IF(done, {column}, NULL) AS {column}" for column in ("last_node", "steps", "label")
+    ]
     return union_all([*finished, walks]).selectExpr(*kept, "node", *results)
 
 

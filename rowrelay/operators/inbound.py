@@ -196,7 +196,7 @@ def keyed_elements(inspected: DataFrame, specs: Sequence[TableSpec]) -> DataFram
 
 
 def key_hashes(specs: Sequence[TableSpec]) -> str:
-    """For an inspected message without defects, an array with the ``xxhash64`` of each row's key."""
+    """For an inspected message without defects, the ``xxhash64`` of each row's key."""
     hashes = {
         spec.name: f"transform(rows, _row -> xxhash64({_key_values('_row', spec)}))"
         for spec in specs

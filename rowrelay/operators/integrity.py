@@ -66,7 +66,9 @@ def cascade(
         ``depth``, the fewest links to a matching row.
     """
     matching = tables[root.name].where(condition)
-    doomed = {root.name: _Doomed.of(matching.selectExpr(f"`{root.sole_key}` AS row_key", "0 depth"))}
+    doomed = {
+        root.name: _Doomed.of(matching.selectExpr(f"`{root.sole_key}` AS row_key", "0 depth"))
+    }
     pending = _keys_into(root, foreign_keys)
     while pending:
         foreign_key = pending.pop(0)
@@ -102,7 +104,10 @@ class _Doomed:
     @classmethod
     def of(cls, rows: DataFrame) -> _Doomed:
         saved, measured = checkpoint_measured(
-            rows, count="count(*)", depth_sum="sum(depth)", has_one_depth="min(depth) <=> max(depth)"
+            rows,
+            count="count(*)",
+            depth_sum="sum(depth)",
+            has_one_depth="min(depth) <=> max(depth)",
         )
         return cls(saved, **measured)
 

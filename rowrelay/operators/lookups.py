@@ -49,7 +49,9 @@ def _covering_ranges(keys: DataFrame) -> str:
     number = f"`{numbers[0]}`"
     cells = extend(keys, _bits=f"explode(array{_RANGE_BITS})")
     cells = extend(cells, _cell=f"shiftright(CAST({number} AS BIGINT), _bits)")
-    bounds = aggregate(cells, [*names, "_bits", "_cell"], _low=f"min({number})", _high=f"max({number})")
+    bounds = aggregate(
+        cells, [*names, "_bits", "_cell"], _low=f"min({number})", _high=f"max({number})"
+    )
     ranges = bounds.orderBy(F.desc("_bits")).take(MAX_KEY_RANGES + 1)
     widths = {row["_bits"] for row in ranges}
     if len(ranges) > MAX_KEY_RANGES:

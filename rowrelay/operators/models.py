@@ -79,7 +79,9 @@ class LagModel:
         effect = f"CAST(round(percentile(_log_lag - _fitted, 0.5, _weight) * {trust}) AS INT)"
         cells, effects = extend(cells, _fitted=str(baseline)), []
         for factor in _LAG_FACTORS:
-            effects.append(_Effect(factor, *checkpoint_counted(aggregate(cells, factor, _effect=effect))))
+            effects.append(
+                _Effect(factor, *checkpoint_counted(aggregate(cells, factor, _effect=effect)))
+            )
             cells = effects[-1].added_to(cells)
         return cls(baseline, effects)
 
@@ -103,7 +105,9 @@ def forecast_volume(
     hour = f"({hour_start('commit_ts')} - TIMESTAMP_NTZ'{start}') DIV INTERVAL 1 HOUR"
     last_hour = history_hours + horizon_hours - 1
     in_range = extend(changes, _hour=hour).where(f"_hour BETWEEN 0 AND {last_hour}")
-    volumes = checkpoint(aggregate(in_range, ["publisher_id", "_hour"], _seen="count(DISTINCT seq)"))
+    volumes = checkpoint(
+        aggregate(in_range, ["publisher_id", "_hour"], _seen="count(DISTINCT seq)")
+    )
     is_past = f"_hour < {history_hours}"
     publishers = aggregate(volumes.where(is_past), ["publisher_id"], _total="sum(_seen)")
     grid = extend(publishers, _hour=f"explode(sequence(0L, {last_hour}))")

@@ -98,7 +98,7 @@ def drift_by_column(copies: Copies) -> DataFrame:
         for c in spec.values
     )
     # Every pair gives one row without a name, which is counted, and one per differing column.
-    entries = f"IF(expected <=> found OR expected IS NULL, array(), array_compact(array({drifted})))"
+    entries = f"IF(expected != found, array_compact(array({drifted})), array())"
     differences = copies.paired_rows("right").selectExpr(
         "site",
         f"IF(expected IS NULL, NULL, `{spec.sole_key}`) AS shared_key",
@@ -159,7 +159,9 @@ def drill_down(copies: Copies, widths: Sequence[int]) -> DataFrame:
     # The halves of the checksums are summed apart, so that the sums cannot overflow.
     summary = "struct(count(*) AS rows, sum(shiftright(checksum, 32)), sum(checksum & 4294967295))"
     summaries = checkpoint(aggregate(keyed, ["site", "low"], summary=summary))
-    ranges = extend(copies.paired(summaries, ["low"], "summary"), differs="NOT (expected <=> found)")
+    ranges = extend(
+        copies.paired(summaries, ["low"], "summary"), differs="NOT (expected <=> found)"
+    )
 
     levels = extend(ranges, range_width=f"explode(array({', '.join(f'{w}L' for w in widths)}))")
     wide = aggregate(

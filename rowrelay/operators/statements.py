@@ -60,7 +60,7 @@ def assigned_versus_changed(
 
 
 def key_lineage(statements: DataFrame, transitions: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each single-row key change, with the key its row ends at and the number of moves till then."""
+    """Each single-row key change, with the key its row ends at and the moves until then."""
     moves, count = checkpoint_counted(
         union_all(_moves(statements, rows, spec) for spec, rows in transitions.items())
     )
@@ -98,7 +98,9 @@ def independent_groups(log: ChangeLog) -> DataFrame:
     components = connected_components(edges, ["commit_date"])
 
     keys = touches.select("commit_date", "node").distinct()
-    members = lookup_join(union_all([statements, keys]), components, ["commit_date", "node"], "left")
+    members = lookup_join(
+        union_all([statements, keys]), components, ["commit_date", "node"], "left"
+    )
     members = checkpoint(members.selectExpr(*statement, "coalesce(component, node) AS group_key"))
     sizes = aggregate(
         members, group, group_statements="count(seq)", group_keys="count_if(seq IS NULL)"

@@ -74,13 +74,6 @@ def store_as_of(store: Store, table: DataFrame, log: ChangeLog, cutoff: datetime
         transaction.progress["continue_from"] = cutoff.isoformat()
 
 
-def merge_in_order(transaction: Transaction, table: str, log: ChangeLog) -> None:
-    """Apply changes that come after all that a stored table holds, writing only touched rows."""
-    spec = log.spec
-    current = with_keys(transaction.read(table), log.keys())
-    transaction.upsert(table, _computed(touched_rows(current, log), spec), spec.identity)
-
-
 @dataclass(frozen=True)
 class LiveReplica:
     """A stored replica that takes changes in any order, and any number of times.
@@ -158,7 +151,9 @@ class LiveReplica:
         """Add the columns that the table has gained since the rows were stored."""
         stored = rows.columns
         gained = [column for column in self.spec.schema if column.name not in stored]
-        return extend(rows, **{c.name: f"CAST(NULL AS {c.dataType.simpleString()})" for c in gained})
+        return extend(
+            rows, **{c.name: f"CAST(NULL AS {c.dataType.simpleString()})" for c in gained}
+        )
 
 
 def _computed(rows: DataFrame, spec: TableSpec) -> DataFrame:

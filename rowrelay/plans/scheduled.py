@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import quoted, struct_of
 from rowrelay.functions.times import week_start
 from rowrelay.operators.apply import as_structs
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.lookups import with_keys
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.sources.store import DELETED, Store
+from rowrelay.spec import TableSpec
 
 _FIGURES = ("new_changes", "row_count", "rows_added", "rows_removed", "rows_changed")
 
@@ -32,28 +34,21 @@ def merge_run(store: Store, run: date, log: ChangeLog) -> None:
 
     The rows and the record are one commit. A run that is already recorded is skipped.
     """
-    before, spec, replica = store.snapshot(), log.spec, LiveReplica(log.spec)
+    before, replica = store.snapshot(), LiveReplica(log.spec)
     runs = before.progress.get("runs", {})
     if run.isoformat() in runs:
         return
+
+    def rows_before() -> int:
+        return list(runs.values())[-1]["row_count"] if runs else replica.rows(before).count()
+
     with store.transaction() as transaction:
-        touched = replica.merge(transaction, log)
-        new = touched.selectExpr(
-            *quoted(spec.identity), f"IF({DELETED}, NULL, {struct_of(spec.columns)}) AS _new"
-        )
-        old = with_keys(replica.rows(before), touched.select(*spec.identity))
-        outcomes = new.join(as_structs(old, spec, "_old"), spec.identity, "left").selectExpr(
-            "_old IS NULL AND _new IS NOT NULL AS rows_added",
-            "_old IS NOT NULL AND _new IS NULL AS rows_removed",
-            "_old != _new AS rows_changed",
-        )
-        counted = [outcomes, log.distinct(with_values=False).rows.selectExpr("true AS new_changes")]
-        if not runs:
-            counted.append(replica.rows(before).selectExpr("true AS row_count"))
-        flags = union_all(counted)
-        figures = flags.selectExpr(*(f"count_if({c}) AS {c}" for c in flags.columns)).first().asDict()
-        rows_before = list(runs.values())[-1]["row_count"] if runs else figures["row_count"]
-        figures["row_count"] = rows_before + figures["rows_added"] - figures["rows_removed"]
+        merge = partial(replica.merge, transaction, log)
+        count_changes = log.distinct(with_values=False).rows.count
+        touched, changes, rows = in_parallel(store.spark, [merge, count_changes, rows_before])
+        figures = _compare(replica.rows(before), touched, log.spec)
+        rows += figures["rows_added"] - figures["rows_removed"]
+        figures |= {"new_changes": changes, "row_count": rows}
         transaction.progress["runs"] = runs | {run.isoformat(): figures}
 
 
@@ -66,3 +61,16 @@ def recorded_runs(store: Store) -> DataFrame:
     ]
     schema = ", ".join(["run DATE", *(f"{name} BIGINT" for name in _FIGURES)])
     return store.spark.createDataFrame(rows, schema)
+
+
+def _compare(before: DataFrame, touched: DataFrame, spec: TableSpec) -> dict[str, int]:
+    old = as_structs(with_keys(before, touched.select(*spec.identity)), spec, "_old")
+    new = touched.selectExpr(
+        *quoted(spec.identity), f"IF({DELETED}, NULL, {struct_of(spec.columns)}) AS _new"
+    )
+    counts = new.join(old, spec.identity, "left").selectExpr(
+        "count_if(_old IS NULL AND _new IS NOT NULL) AS rows_added",
+        "count_if(_old IS NOT NULL AND _new IS NULL) AS rows_removed",
+        "count_if(_old != _new) AS rows_changed",
+    )
+    return counts.first().asDict()

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.operators import dml, integrity, reconcile
+from rowrelay.operators.apply import touched_rows
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.frames import copy_for_each
+from rowrelay.operators.frames import copy_for_each, extend, union_all
+from rowrelay.operators.lookups import with_keys
 from rowrelay.operators.reconcile import PUBLISHER, Copies
-from rowrelay.plans.replicas import merge_in_order
 from rowrelay.sources.scratch import checkpoint
-from rowrelay.sources.store import Store, Transaction
+from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.spec import ForeignKey, TableSpec
 
 
@@ -98,17 +99,22 @@ class Sites:
         with self.store.transaction() as transaction:
             stored = transaction.replace(repairs_table(spec), needed.rows, partition_by=["site"])
             repairs = replace(needed, rows=stored)
-            merge_in_order(transaction, spec.name, repairs)
+            transaction.upsert(spec.name, _touched_by(repairs, transaction), repairs.spec.identity)
             repaired = replace(copies, rows=transaction.read(spec.name))
             if left := reconcile.compare_checksums(repaired).where("verdict != 'match'").count():
                 raise RepairFailed(f"{left} rows of {spec.name} still differ")
         return repairs
 
     def _run(self, transaction: Transaction, statement: dml.Statement) -> None:
-        spec = statement.spec
-        changes = statement.changes().rows.selectExpr(f"{transaction.version}L AS seq", "*")
-        captured = transaction.append(sent_table(spec), changes)
-        is_published = any(table.name == spec.name for table in self.published)
-        sites = [PUBLISHER, *self.subscribers] if is_published else [PUBLISHER]
-        delivered = ChangeLog(spec.per("site"), copy_for_each(captured, "site", sites))
-        merge_in_order(transaction, spec.name, delivered)
+        spec = statement.spec.per("site")
+        touched = [extend(statement.outcome(), site=f"'{PUBLISHER}'")]
+        if any(table.name == spec.name for table in self.published):
+            changes = extend(statement.changes().rows, seq=f"{transaction.version}L")
+            sent = transaction.append(sent_table(spec), changes)
+            delivered = ChangeLog(spec, copy_for_each(sent, "site", self.subscribers))
+            touched.append(_touched_by(delivered, transaction))
+        transaction.upsert(spec.name, union_all(touched), spec.identity)
+
+
+def _touched_by(log: ChangeLog, snapshot: Snapshot) -> DataFrame:
+    return touched_rows(with_keys(snapshot.read(log.spec.name), log.keys()), log)

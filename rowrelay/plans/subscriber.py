@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import literal, quoted
 from rowrelay.operators import inbound
-from rowrelay.operators.frames import extend, union_all
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
-from rowrelay.operators.lookups import not_yet_in, with_keys
 from rowrelay.operators.layouts import Layouts
+from rowrelay.operators.lookups import not_yet_in, with_keys
 from rowrelay.operators.registry import current_registry
 from rowrelay.plans.publisher import QUEUE
 from rowrelay.plans.replicas import LiveReplica
@@ -37,6 +37,8 @@ SCHEMAS = "schemas"
 REGISTRY = "registry"
 DEAD_LETTERS = "dead_letters"
 
+_HIGH_WATER = "high_water"
+
 # What the inbox keeps of an inspection, to find a message again without parsing any.
 _FINDINGS = ("handler", "op", "header_defect", "row_defect")
 
@@ -51,10 +53,10 @@ def new_messages(snapshot: Snapshot, queue: DataFrame, seen: str = INBOX) -> Dat
 
 @dataclass(frozen=True)
 class _Reopened:
-    """Earlier messages that must be handled again, and the keys whose merged changes are void."""
+    """Earlier messages to handle again, and per table the keys whose merged changes are void."""
 
     inspected: DataFrame
-    void_keys: DataFrame | None
+    void_keys: Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -101,41 +103,64 @@ class Subscriber:
 
     def handle(self, transaction: Transaction, queue: DataFrame, reread: str | None = None) -> None:
         """Add queue rows to the state. ``reread`` picks inbox messages to handle once more."""
+        messages = self._mark_late(transaction, new_messages(transaction, queue))
         inspected, found = checkpoint_measured(
-            inbound.inspect(new_messages(transaction, queue), self.specs),
+            inbound.inspect(messages, self.specs),
             handlers="collect_set(handler)",
             schemas=f"count_if({inbound.IS_ANNOUNCEMENT})",
+            late_schemas=f"count_if({inbound.IS_ANNOUNCEMENT} AND _is_late)",
         )
-        has_history = transaction.has(INBOX)
-        outdated, writes = [], []
-        if has_history and reread is not None:
-            outdated.append(extend(transaction.read(INBOX).where(reread), _was_applied="true"))
-        if found["schemas"] or not has_history:
-            earlier_layouts = self.layouts(transaction) if has_history else None
+        inspected = inspected.drop("_is_late")
+
+        writes, outdated = [], []
+        earlier_layouts = self.layouts(transaction) if found["late_schemas"] else None
+        if found["schemas"] or not transaction.has(SCHEMAS):
             transaction.append(SCHEMAS, inbound.announcements(inspected, self.scope))
             known = transaction.progress.get("schema_count", 0)
             transaction.progress["schema_count"] = known + found["schemas"]
-            registry = current_registry(self.layouts(transaction))
-            writes.append(partial(transaction.replace, REGISTRY, registry, self.scope))
-            if earlier_layouts is not None:
-                outdated.append(self._misread_updates(transaction, earlier_layouts))
+            writes.append(partial(self._store_registry, transaction))
+        if earlier_layouts is not None:
+            outdated.append(self._misread_updates(transaction, earlier_layouts))
+        if reread is not None and transaction.has(INBOX):
+            outdated.append(extend(transaction.read(INBOX).where(reread), _was_applied="true"))
         reopened = self._reopen(transaction, union_all(outdated)) if outdated else None
 
-        received = inspected.selectExpr(
-            *quoted(queue.columns), *_FINDINGS, f"{inbound.key_hashes(self.specs)} AS key_hashes"
-        )
-        writes += [
-            partial(transaction.append, INBOX, received),
-            partial(self._store_dead_letters, transaction, inspected, reopened),
-        ]
         merges = [
             partial(self._merge, transaction, spec, inspected, reopened)
             for spec in self.specs
             if LiveReplica(spec).is_seeded(transaction)
             and (reopened is not None or spec.name in found["handlers"])
         ]
+        writes += [
+            partial(self._store_dead_letters, transaction, inspected, reopened),
+            partial(self._store_inbox, transaction, inspected, queue.columns),
+            partial(self._store_high_water, transaction, inspected),
+        ]
         in_parallel(self.store.spark, [*merges, *writes])
 
+    def _mark_late(self, snapshot: Snapshot, messages: DataFrame) -> DataFrame:
+        """A message is late if an earlier batch had a greater seq from its publisher."""
+        if not snapshot.has(_HIGH_WATER):
+            return extend(messages, _is_late="false")
+        marks = snapshot.read(_HIGH_WATER).withColumnRenamed("seq", "_greatest_seq")
+        marked = lookup_join(messages, marks, ["publisher_id"], "left")
+        return extend(marked, _is_late="seq <= _greatest_seq").drop("_greatest_seq")
+
+    def _store_high_water(self, transaction: Transaction, inspected: DataFrame) -> None:
+        seqs = inspected.select("publisher_id", "seq")
+        if transaction.has(_HIGH_WATER):
+            seqs = seqs.unionByName(transaction.read(_HIGH_WATER))
+        transaction.replace(_HIGH_WATER, aggregate(seqs, ["publisher_id"], seq="max(seq)"))
+
+    def _store_registry(self, transaction: Transaction) -> None:
+        transaction.replace(REGISTRY, current_registry(self.layouts(transaction)), self.scope)
+
+    def _store_inbox(
+        self, transaction: Transaction, inspected: DataFrame, columns: Sequence[str]
+    ) -> None:
+        key_hashes = f"{inbound.key_hashes(self.specs)} AS key_hashes"
+        transaction.append(INBOX, inspected.selectExpr(*quoted(columns), *_FINDINGS, key_hashes))
+
     def _merge(
         self,
         transaction: Transaction,
@@ -145,11 +170,10 @@ class Subscriber:
     ) -> None:
         messages = inspected if reopened is None else inspected.unionByName(reopened.inspected)
         log = inbound.shred(inbound.judge(messages, self.layouts(transaction), [spec]), spec)
-        if reopened is None or reopened.void_keys is None:
-            LiveReplica(spec).merge(transaction, log)
+        if reopened is not None and spec.name in reopened.void_keys:
+            LiveReplica(spec).merge_again(transaction, log, reopened.void_keys[spec.name])
         else:
-            void_keys = reopened.void_keys.where(f"handler = {literal(spec.name)}")
-            LiveReplica(spec).merge_again(transaction, log, void_keys)
+            LiveReplica(spec).merge(transaction, log)
 
     def _store_dead_letters(
         self, transaction: Transaction, inspected: DataFrame, reopened: _Reopened | None
@@ -180,7 +204,9 @@ class Subscriber:
         updates = transaction.read(INBOX).where("op = 'U' AND header_defect IS NULL")
         before = inbound.judge(updates, earlier_layouts, self.specs)
         before = extend(before, _was_applied="reason IS NULL", _earlier_ids="column_ids")
-        now = inbound.judge(before.drop("reason", "column_ids"), self.layouts(transaction), self.specs)
+        now = inbound.judge(
+            before.drop("reason", "column_ids"), self.layouts(transaction), self.specs
+        )
         return now.where("NOT (column_ids <=> _earlier_ids)")
 
     def _reopen(self, transaction: Transaction, outdated: DataFrame) -> _Reopened | None:
@@ -190,15 +216,18 @@ class Subscriber:
         outdated, found = checkpoint_measured(
             outdated.select(*key, "handler", "key_hashes", "_was_applied"),
             messages="count(*)",
-            applied="count_if(_was_applied)",
+            tables="collect_set(IF(_was_applied, handler, NULL))",
         )
         if not found["messages"]:
             return None
-        wanted, void_keys = outdated.select(*key), None
-        if found["applied"]:
-            per_key = [*key, "handler", "explode(key_hashes) AS key_hash"]
-            void_keys = outdated.where("_was_applied").selectExpr(*per_key).drop(*key).distinct()
-            neighbours = lookup_join(inbox.selectExpr(*per_key), void_keys, ["handler", "key_hash"])
+        per_key = [*key, "handler", "explode(key_hashes) AS key_hash"]
+        void = outdated.where("_was_applied").selectExpr(*per_key).drop(*key).distinct()
+        wanted = outdated.select(*key)
+        if found["tables"]:
+            neighbours = lookup_join(inbox.selectExpr(*per_key), void, ["handler", "key_hash"])
             wanted = wanted.unionByName(neighbours.select(*key))
         messages = with_keys(inbox, wanted.distinct()).drop(*_FINDINGS, "key_hashes")
-        return _Reopened(checkpoint(inbound.inspect(messages, self.specs)), void_keys)
+        return _Reopened(
+            checkpoint(inbound.inspect(messages, self.specs)),
+            {table: void.where(f"handler = {literal(table)}") for table in found["tables"]},
+        )

@@ -1,18 +1,18 @@
 """The results of ``applying`` in DuckDB SQL."""
 
 from rowrelay.queries.common_sql import (
+    ASSIGNS_ANY,
     CHANGES,
+    LAST_ASSIGNED,
     LOG_ORDER,
     ORDER_COLUMNS,
+    compacted,
     each_value,
     names_where,
     replay,
 )
 from rowrelay.sales import ORDERS
 
-_ASSIGNS = "list_contains(names, '{name}')"
-_ASSIGNS_ANY = f"({each_value(ORDERS, _ASSIGNS, ' OR ')})"
-_LAST_ASSIGNED = f"arg_max([{{c}}], ({LOG_ORDER})) FILTER ({_ASSIGNS})"
 _ROW = f"struct_pack({ORDER_COLUMNS})"
 _AS_TEXT = (
     "CASE WHEN typeof({c}) = 'TIMESTAMP'"
@@ -35,7 +35,7 @@ APPLY_UPDATE = f"""
 WITH {CHANGES}
 SELECT order_id, {each_value(ORDERS, "coalesce(u.{c}, [o.{c}])[1] AS {c}")}
 FROM sales_orders o LEFT JOIN (
-  SELECT order_id, {each_value(ORDERS, _LAST_ASSIGNED + " AS {c}")}
+  SELECT order_id, {each_value(ORDERS, LAST_ASSIGNED + " AS {c}")}
   FROM changes WHERE op = 'U' GROUP BY order_id
 ) u USING (order_id)"""
 
@@ -71,7 +71,7 @@ SELECT publisher_id, seq, order_id, op,
          WHEN 'D' THEN if(existed, 'deleted', 'key_missing')
          WHEN 'U' THEN CASE WHEN NOT has_layout THEN 'no_schema'
                             WHEN NOT existed THEN 'key_missing'
-                            WHEN {_ASSIGNS_ANY} THEN 'updated'
+                            WHEN {ASSIGNS_ANY} THEN 'updated'
                             ELSE 'nothing_assigned' END
          ELSE 'unknown_operation'
        END AS outcome
@@ -101,17 +101,7 @@ SELECT publisher_id, seq, order_id, column_name, commit_ts,
 FROM (SELECT *, {_CELLS} FROM states)
 QUALIFY op = 'U' AND old_value IS DISTINCT FROM new_value"""
 
-CHANGELOG_COMPACT = f"""
-WITH {CHANGES}, {replay(start="(FROM sales_orders WHERE false)")}
-SELECT 'I' AS op, {names_where(ORDERS, "true")} AS assigned_columns, * FROM final
-UNION ALL BY NAME
-SELECT DISTINCT op, []::VARCHAR[] AS assigned_columns, order_id FROM changes WHERE op = 'D'
-UNION ALL BY NAME
-SELECT op, {names_where(ORDERS, f"bool_or({_ASSIGNS})")} AS assigned_columns, order_id,
-       {each_value(ORDERS, f"({_LAST_ASSIGNED})[1] AS {{c}}")}
-FROM changes ANTI JOIN (FROM changes WHERE op = 'D') USING (order_id)
-WHERE op = 'U' AND {_ASSIGNS_ANY}
-GROUP BY op, order_id"""
+CHANGELOG_COMPACT = f"WITH {CHANGES}, {compacted(ORDERS, 'changes')}"
 
 WRITE_CONFLICTS = f"""
 WITH {CHANGES}

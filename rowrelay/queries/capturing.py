@@ -81,6 +81,13 @@ def undo_statements(
     return capture.undo_since(inputs.statements(), inputs.transitions(INVOICES), INVOICES, since)
 
 
+def uncaptured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that changed between two statements without being captured, and how."""
+    inputs = Inputs(spark, data_dir)
+    start, transitions = inputs.starting_copy(INVOICES), inputs.transitions(INVOICES)
+    return capture.uncaptured_changes(start, inputs.statements(), transitions, INVOICES)
+
+
 def assigned_versus_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how much update traffic is spent on values that did not change."""
     inputs = Inputs(spark, data_dir)
@@ -105,7 +112,7 @@ def schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each statement as one message to all its publisher's subscribers; return their queues."""
+    """Send each statement as one message to its publisher's subscribers; return their queues."""
     inputs = Inputs(spark, data_dir)
     publisher = Publisher(scratch_store(spark), inputs.subscriptions())
     publisher.publish(

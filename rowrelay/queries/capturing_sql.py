@@ -1,6 +1,7 @@
 """The results of ``capturing`` in DuckDB SQL."""
 
 from rowrelay.queries.common_sql import (
+    BOTH_HOLD_AND_DIFFER,
     INVOICE_COLUMNS,
     INVOICES_DIFFER,
     IS_SENT,
@@ -21,7 +22,8 @@ WITH {captured(spec, transitions)}
 SELECT statement_id, publisher_id, table_name, kind AS op, deleted_rows, inserted_rows,
        key_assigned, 1 AS version, '{spec.row_tag}' || word AS message_type,
        word || 'Contract' AS contract_name
-FROM classified JOIN (VALUES ('Insert'), ('Update'), ('Delete')) AS words(word) ON word[1] = kind)"""
+FROM classified
+JOIN (VALUES ('Insert'), ('Update'), ('Delete')) AS words(word) ON word[1] = kind)"""
     for spec, transitions in _TABLES
 )
 
@@ -60,6 +62,28 @@ WHERE table_name = 'Sales.Invoices' AND commit_ts >= '2025-03-24'
   AND side IN ('deleted', 'inserted')
 QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY {LOG_ORDER}, statement_id, side) = 1"""
 
+UNCAPTURED_CHANGES = f"""
+WITH touches AS (
+  SELECT invoice_id, statement_id,
+         lag(statement_id) OVER (PARTITION BY invoice_id ORDER BY {LOG_ORDER}, statement_id)
+           AS previous_statement_id
+  FROM dml_statements JOIN (
+    SELECT DISTINCT statement_id, invoice_id FROM invoice_transitions
+    WHERE side IN ('deleted', 'inserted')
+  ) USING (statement_id)
+  WHERE table_name = 'Sales.Invoices'
+)
+SELECT t.*,
+       CASE WHEN s.invoice_id IS NULL THEN 'missing' WHEN p.invoice_id IS NULL THEN 'extra'
+            ELSE 'differs' END AS verdict,
+       {names_where(INVOICES, BOTH_HOLD_AND_DIFFER)} AS differing_columns
+FROM touches t
+LEFT JOIN (FROM invoice_transitions WHERE side = 'inserted' UNION ALL BY NAME FROM invoices) p
+  ON p.invoice_id = t.invoice_id AND p.statement_id IS NOT DISTINCT FROM previous_statement_id
+LEFT JOIN invoice_transitions s
+  ON s.invoice_id = t.invoice_id AND s.statement_id = t.statement_id AND s.side = 'deleted'
+WHERE {INVOICES_DIFFER}"""
+
 ASSIGNED_VERSUS_CHANGED = _UNION.join(
     f"""
 SELECT table_name, column_name, count(*) AS assigned_rows,

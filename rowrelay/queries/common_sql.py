@@ -11,7 +11,7 @@ INVOICE_COLUMNS = ", ".join(INVOICES.columns)
 
 
 def each_value(spec: TableSpec, template: str, separator: str = ", ") -> str:
-    """The template once per non-key column, with ``{c}`` its name and ``{name}`` its source name."""
+    """The template for each non-key column ``{c}``, whose source name is ``{name}``."""
     return separator.join(template.format(c=c, name=spec.source_name(c)) for c in spec.values)
 
 
@@ -106,8 +106,30 @@ final AS (
 )"""
 
 
+_ASSIGNS = "list_contains(names, '{name}')"
+ASSIGNS_ANY = f"({each_value(ORDERS, _ASSIGNS, ' OR ')})"
+LAST_ASSIGNED = f"arg_max([{{c}}], ({LOG_ORDER})) FILTER ({_ASSIGNS})"
+
+
+def compacted(spec: TableSpec, changes: str) -> str:
+    """The end of a WITH query that gives the I, D and U which stand for each key's changes."""
+    key = ", ".join(spec.identity)
+    return f"""{replay(spec, "(FROM sales_orders WHERE false)", changes)}
+SELECT {", ".join([*spec.scope, "'I' AS op"])}, {names_where(spec, "true")} AS assigned_columns,
+       {ORDER_COLUMNS}
+FROM final
+UNION ALL BY NAME
+SELECT DISTINCT op, []::VARCHAR[] AS assigned_columns, {key} FROM {changes} WHERE op = 'D'
+UNION ALL BY NAME
+SELECT op, {names_where(spec, f"bool_or({_ASSIGNS})")} AS assigned_columns, {key},
+       {each_value(spec, f"({LAST_ASSIGNED})[1] AS {{c}}")}
+FROM {changes} ANTI JOIN (FROM {changes} WHERE op = 'D') USING ({key})
+WHERE op = 'U' AND {ASSIGNS_ANY}
+GROUP BY op, {key}"""
+
+
 def captured(spec: TableSpec, transitions: str) -> str:
-    """Defines ``classified`` (statements with rows) and ``sent`` (their whole rows, with ``op``)."""
+    """Defines ``classified`` (statements with rows) and ``sent`` (their rows, with ``op``)."""
     key_name = spec.source_name(spec.sole_key)
     return f"""
 classified AS (
@@ -140,6 +162,7 @@ SITE_PAIRS = """
 LEFT JOIN site_invoices p ON p.site = 'publisher' AND p.invoice_id = k.invoice_id
 LEFT JOIN site_invoices s ON s.site = k.site AND s.invoice_id = k.invoice_id"""
 
+BOTH_HOLD_AND_DIFFER = "p.invoice_id = s.invoice_id AND p.{c} IS DISTINCT FROM s.{c}"
 INVOICES_DIFFER = " OR ".join(f"p.{c} IS DISTINCT FROM s.{c}" for c in INVOICES.columns)
 
 

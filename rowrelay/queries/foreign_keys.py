@@ -54,7 +54,10 @@ def cascade_delete_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed = integrity.cascade(tables, FOREIGN_KEYS, ORDERS, "picking_completed_when IS NULL")
     with scratch_store(spark).transaction() as transaction:
         transaction.replace_all(
-            {name: integrity.without_keys(tables[name], _SPECS[name], doomed[name]) for name in tables}
+            {
+                name: integrity.without_keys(tables[name], _SPECS[name], doomed[name])
+                for name in tables
+            }
         )
     return union_all(
         rows.selectExpr(f"'{COPY_FILES[name]}' AS table_name", "row_key", "depth")

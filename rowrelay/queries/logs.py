@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowrelay.operators import acknowledgements, inbound, outbound, statements
-from rowrelay.operators.changelog import assign_lanes
+from rowrelay.operators import acknowledgements, apply, capture, inbound, outbound, statements
+from rowrelay.operators.changelog import assign_lanes, stamp
 from rowrelay.plans.logs import CHANGE_LOG, append_changes, purge_confirmed
 from rowrelay.plans.publisher import QUEUE
 from rowrelay.plans.scheduled import by_week_received
@@ -14,6 +14,12 @@ from rowrelay.sales import ORDERS
 from rowrelay.sources.tables import Inputs
 
 
+def envelope_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct change with the version, message type and contract that it is sent under."""
+    changes = order_log(spark, data_dir).rows.select("publisher_id", "seq", "order_id", "op")
+    return stamp(changes.distinct(), ORDERS)
+
+
 def changelog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stamped changes to a durable log, week by week and each once, and return it."""
     store, log = scratch_store(spark), order_log(spark, data_dir)
@@ -67,6 +73,13 @@ def subscriber_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return acknowledgements.backlog(order_log(spark, data_dir), subscriptions)
 
 
+def subscriber_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each subscriber, at most two changes per key that stand for all it has not confirmed."""
+    subscriptions = Inputs(spark, data_dir).subscriptions()
+    unconfirmed = acknowledgements.pending(order_log(spark, data_dir), subscriptions)
+    return capture.listing_assigned(apply.compact(unconfirmed), "subscriber_id")
+
+
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, purge what every subscriber has confirmed, and say what went and stayed."""
     store = scratch_store(spark)

@@ -1,6 +1,7 @@
 """The results of ``logs`` in DuckDB SQL."""
 
-from rowrelay.queries.common_sql import MESSAGES, ORDER_COLUMNS
+from rowrelay.queries.common_sql import CHANGES, MESSAGES, ORDER_COLUMNS, compacted
+from rowrelay.sales import ORDERS
 
 _POSITIONS = """
 positions AS (
@@ -14,6 +15,10 @@ SELECT DISTINCT publisher_id, seq, commit_ts, received_at, 1 AS version,
 FROM order_changes
 LEFT JOIN (VALUES ('Insert'), ('Update'), ('Delete')) AS words(word) ON word[1] = op"""
 
+ENVELOPE_STAMP = f"""
+SELECT publisher_id, seq, order_id, op, version, message_type, contract_name
+FROM ({CHANGELOG_PUBLISH})"""
+
 CHANGELOG_FANOUT = f"""
 WITH {MESSAGES}, {_POSITIONS}
 SELECT subscriber_id, publisher_id, seq, commit_ts, contract_name, message_type, payload
@@ -50,6 +55,13 @@ FROM positions p LEFT JOIN (SELECT DISTINCT * FROM order_changes) c
   ON c.publisher_id = p.publisher_id AND (acked_seq IS NULL OR seq > acked_seq)
 GROUP BY ALL"""
 
+SUBSCRIBER_CATCH_UP = f"""
+WITH {CHANGES}, {_POSITIONS},
+pending AS (
+  FROM changes JOIN positions USING (publisher_id) WHERE acked_seq IS NULL OR seq > acked_seq
+),
+{compacted(ORDERS.per("subscriber_id"), "pending")}"""
+
 LOG_RETENTION = f"""
 WITH {_POSITIONS}
 SELECT publisher_id, commit_ts::DATE AS commit_date, count(*) FILTER (purged) AS purged_changes,

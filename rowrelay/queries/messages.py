@@ -73,7 +73,7 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retry the updates that lacked a schema with their publisher's next one, and say how it went."""
+    """Retry the updates that lacked a schema with their publisher's next one, and report."""
     inputs = Inputs(spark, data_dir)
     subscriber = new_subscriber(inputs)
     subscriber.receive(inputs.queue())

@@ -68,7 +68,9 @@ def unusual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every statement against its publisher's habits, and flag the odd ones with reasons."""
     inputs = Inputs(spark, data_dir)
     classified = checkpoint(
-        union_all(capture.classify(inputs.statements(), inputs.transitions(s), s) for s in PUBLISHED)
+        union_all(
+            capture.classify(inputs.statements(), inputs.transitions(s), s) for s in PUBLISHED
+        )
     )
     return extend(models.score_statements(classified, classified), is_unusual="size(reasons) > 0")
 

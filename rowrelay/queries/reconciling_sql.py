@@ -1,6 +1,7 @@
 """The results of ``reconciling`` in DuckDB SQL."""
 
 from rowrelay.queries.common_sql import (
+    BOTH_HOLD_AND_DIFFER,
     INVOICES_DIFFER,
     SITE_PAIRS,
     each_value,
@@ -9,13 +10,11 @@ from rowrelay.queries.common_sql import (
 )
 from rowrelay.sales import INVOICES
 
-_DIFFERS = "p.invoice_id = s.invoice_id AND p.{c} IS DISTINCT FROM s.{c}"
-
 RECONCILE_VALUES = f"""
 SELECT k.site, k.invoice_id,
        CASE WHEN s.invoice_id IS NULL THEN 'missing' WHEN p.invoice_id IS NULL THEN 'extra'
             WHEN {INVOICES_DIFFER} THEN 'differs' ELSE 'match' END AS verdict,
-       {names_where(INVOICES, _DIFFERS)} AS differing_columns
+       {names_where(INVOICES, BOTH_HOLD_AND_DIFFER)} AS differing_columns
 FROM {SITE_PAIRS}"""
 
 RECONCILE_COUNTS = """
@@ -51,7 +50,7 @@ SELECT site, column_name, count(shared_key) AS compared_rows,
 FROM (
   SELECT k.site, p.invoice_id AS shared_key,
          unnest([{each_value(INVOICES, "'{name}'")}]) AS column_name,
-         unnest([{each_value(INVOICES, _DIFFERS)}]) AS differs,
+         unnest([{each_value(INVOICES, BOTH_HOLD_AND_DIFFER)}]) AS differs,
          unnest([{each_value(INVOICES, "s.{c} IS NULL")}]) AS null_here,
          unnest([{each_value(INVOICES, "p.{c} IS NULL")}]) AS null_there
   FROM {SITE_PAIRS}

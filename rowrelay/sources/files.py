@@ -44,7 +44,10 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def set_modified(self, name: str, epoch_ms: int) -> None:
-        self._fs.setTimes(self._child(name), epoch_ms, -1)
+        file = self._child(name)
+        self._fs.setTimes(file, epoch_ms, -1)
+        if self._fs.getFileStatus(file).getModificationTime() != epoch_ms:
+            raise OSError(f"the file system of {self.path} cannot set modification times")
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""

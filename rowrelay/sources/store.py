@@ -105,7 +105,9 @@ class Transaction(Snapshot):
         }
         return written
 
-    def replace_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
         """``replace`` several tables side by side."""
         writes = [partial(self.replace, name, rows, partition_by) for name, rows in tables.items()]
         in_parallel(self.spark, writes)
@@ -138,9 +140,13 @@ class Transaction(Snapshot):
         entry["patches"].append(folder)
         entry.update(key=list(key), schema=rows.drop(DELETED).schema.jsonValue())
         if len(entry["patches"]) >= MAX_PATCHES:
-            self.replace(table, self.read(table), entry["partition_by"])
+            self.rewrite(table)
         return written
 
+    def rewrite(self, table: str) -> None:
+        """Write the table anew as one folder, so that it is quick to read after many writes."""
+        self.replace(table, self.read(table), self._tables[table]["partition_by"])
+
     def duplicate(self, table: str, new_table: str) -> None:
         """Keep the table's present content under a second name, without copying any file."""
         self._tables[new_table] = copy.deepcopy(self._tables[table])

@@ -10,38 +10,45 @@ from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.frames import aggregate, extend
-from rowrelay.operators.joins import lookup_join
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.lookups import with_keys
-from rowrelay.plans.replicas import LiveReplica
-from rowrelay.sources.scratch import checkpoint_counted
+from rowrelay.plans.replicas import APPENDS_BETWEEN_PRUNINGS, LiveReplica
 from rowrelay.sources.store import DELETED, Store, Transaction
 from rowrelay.spec import TableSpec
 from rowrelay.streaming.service import Service
 
 SUMMARY = "summary"
 
+_TALLIES = "tallies"
+
 
 @dataclass(frozen=True)
 class LiveSummary:
-    """``measures`` of a replica's rows for each non-null value of the ``by`` columns.
+    """Keeps the table ``summary``, with a row for each non-null value of the ``by`` columns.
+
+    Within a group, rows are tallied by their ``traits``. A batch adds one for each touched row as
+    it is now and takes one off for what it was, so the replica is never aggregated again, and even
+    a minimum is taken back exactly.
 
-    A batch aggregates again only the groups that a touched row has left or joined. That takes back
-    any aggregate exactly, also a minimum, which cannot be subtracted.
+    Attributes:
+        traits: Expressions over a replica row that hold all the measures need to know of it.
+        measures: Aggregates over the traits and ``row_count``, the number of rows that have them.
     """
 
     store: Store
     spec: TableSpec
     by: Sequence[str]
+    traits: Mapping[str, str]
     measures: Mapping[str, str]
 
     def seed(self, table: DataFrame) -> None:
-        summary = aggregate(table.dropna(subset=list(self.by)), self.by, **self.measures)
+        """Start the replica and the summary from this copy."""
         with self.store.transaction() as transaction:
+            transaction.reset()
             writes = [
                 partial(LiveReplica(self.spec).seed, transaction, table),
-                partial(transaction.replace, SUMMARY, summary),
+                partial(self._count, transaction, extend(table, row_count="1L")),
             ]
             in_parallel(self.store.spark, writes)
 
@@ -49,11 +56,24 @@ class LiveSummary:
         return Service("summarize", self.store, partial(self._handle, layouts))
 
     def _handle(self, layouts: Layouts, transaction: Transaction, batch: DataFrame) -> None:
-        replica, by, identity = LiveReplica(self.spec), list(self.by), self.spec.identity
+        replica = LiveReplica(self.spec)
         before = replica.rows(transaction)
         touched = replica.merge(transaction, ChangeLog(self.spec, batch, layouts))
-        left = with_keys(before, touched.select(*identity)).select(*by)
-        groups, count = checkpoint_counted(touched.select(*by).union(left).dropna().distinct())
-        members = lookup_join(replica.rows(transaction), groups, by, "left_semi", lookup_rows=count)
-        totals = groups.join(aggregate(members, by, **self.measures, _rows="count(*)"), by, "left")
-        transaction.upsert(SUMMARY, extend(totals, **{DELETED: "_rows IS NULL"}).drop("_rows"), by)
+        old = extend(with_keys(before, touched.select(*self.spec.identity)), row_count="-1L")
+        new = extend(touched.where(f"NOT {DELETED}"), row_count="1L")
+        self._count(transaction, union_all([old, new]))
+
+    def _count(self, transaction: Transaction, signed_rows: DataFrame) -> None:
+        by = list(self.by)
+        described = extend(signed_rows.dropna(subset=by), **self.traits)
+        groups = transaction.append(_TALLIES, self._tally(described)).select(*by).distinct()
+        if len(transaction.folders(_TALLIES)) > APPENDS_BETWEEN_PRUNINGS:
+            transaction.replace(_TALLIES, self._tally(transaction.read(_TALLIES)))
+        tallies = self._tally(with_keys(transaction.read(_TALLIES), groups))
+        totals = groups.join(aggregate(tallies, by, **self.measures, _found="true"), by, "left")
+        rows = extend(totals, **{DELETED: "_found IS NULL"}).drop("_found")
+        transaction.upsert(SUMMARY, rows, by)
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        summed = aggregate(rows, [*self.by, *self.traits], row_count="sum(row_count)")
+        return summed.where("row_count != 0")

@@ -7,10 +7,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.operators import ordered
+from rowrelay.session import session_builder
 from rowrelay.sources.store import Store
 from tests.support import odd_tables
 from tests.support.datasets import Dataset, rows_of, write_tables
@@ -20,16 +20,17 @@ from tests.support.datasets import Dataset, rows_of, write_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # This zone's clocks jump within the logs' four weeks. No result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     with pytest.MonkeyPatch.context() as patch:
         # Small slices make the hot groups of small tables take the path of large ones.

@@ -105,7 +105,9 @@ def replica(data: Dataset, spec: TableSpec, messages: list[dict] | None = None)
 def registry(messages: list[dict]) -> list[dict]:
     latest = {m["publisher_id"]: m for m in accepted(messages, None)}
     return [
-        pick(m, "publisher_id", table_name=table, column_name=name, column_id=i, schema_seq=m["seq"])
+        pick(
+            m, "publisher_id", table_name=table, column_name=name, column_id=i, schema_seq=m["seq"]
+        )
         for m in latest.values()
         for table, layout in m["tables"].items()
         for name, i in layout.items()

@@ -31,7 +31,9 @@ SCHEMAS = {
     "queue_messages": tables.QUEUE,
     "column_catalog": tables.CATALOG,
     "subscriptions": tables.SUBSCRIPTIONS,
-    "orders": schema_of(o_orderkey=BIGINT, o_orderstatus=TEXT, o_totalprice=DOUBLE, o_orderdate=TIME),
+    "orders": schema_of(
+        o_orderkey=BIGINT, o_orderstatus=TEXT, o_totalprice=DOUBLE, o_orderdate=TIME
+    ),
     "documents": schema_of(doc_id=BIGINT, text=TEXT, lang=TEXT, source=TEXT, n_chars=BIGINT),
 }
 

@@ -37,7 +37,9 @@ def schema_xml(tables: Mapping[str, Mapping[str, int]]) -> str:
         listed = "".join(f'<Column id="{i}" name={quoteattr(name)}/>' for name, i in layout.items())
         return f"<Columns>{listed}</Columns>" if layout else ""
 
-    listed = "".join(f"<Table name={quoteattr(t)}>{columns(ids)}</Table>" for t, ids in tables.items())
+    listed = "".join(
+        f"<Table name={quoteattr(t)}>{columns(ids)}</Table>" for t, ids in tables.items()
+    )
     return f'<Tables PublisherID="p">{listed}</Tables>'
 
 

@@ -89,7 +89,9 @@ def build(seed: int) -> dict[str, list[dict]]:
     return {
         "sales_orders": draw.table(ORDERS) + _chain(1_000, 70) + _chain(2_000, 9, loops=True),
         "invoices": invoices,
-        "invoice_lines": [row for row in draw.table(INVOICE_LINES) if row["invoice_id"] is not None],
+        "invoice_lines": [
+            row for row in draw.table(INVOICE_LINES) if row["invoice_id"] is not None
+        ],
         "ledger_entries": [row | {"ledger": "stock"} for row in draw.table(LEDGER_ENTRIES)],
         "site_invoices": draw.sites(invoices),
         "order_changes": draw.changes(),
@@ -238,7 +240,9 @@ class _Draw(random.Random):
             kept = self.choice([(old, new)] * 6 + [(old, []), ([], new), ([], []), (old[1:], new)])
             tables[TRANSITION_FILES[spec.name]] += [
                 row | {"statement_id": statement_id, "side": side}
-                for side, rows in zip(("deleted", "inserted", "other"), (*kept, old[2:]), strict=True)
+                for side, rows in zip(
+                    ("deleted", "inserted", "other"), (*kept, old[2:]), strict=True
+                )
                 for row in rows
             ]
             if self.random() < 0.97:
@@ -313,4 +317,6 @@ class _Draw(random.Random):
             {"payload": payload.replace('"', "'")},
         ]
         message = {"contract_name": f"{word}Contract", "message_type": spec.row_tag + word}
-        return message | {"payload": payload} | (self.choice(faults) if self.random() < 0.12 else {})
+        return message | {"payload": payload} | (
+            self.choice(faults) if self.random() < 0.12 else {}
+        )

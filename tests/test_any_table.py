@@ -75,7 +75,9 @@ def test_shifting_keys_onto_each_other_strands_no_row(sites, spec, table):
 
 
 def test_a_repair_is_committed_only_if_it_heals(sites, spec, table, monkeypatch):
-    sites.load({spec.name: sites.copies(spec).rows.where("site != 'north' AND (site != 'south' OR `row`)")})
+    sites.load(
+        {spec.name: sites.copies(spec).rows.where("site != 'north' AND (site != 'south' OR `row`)")}
+    )
     damaged = sites.store.snapshot().version
     with monkeypatch.context() as patch, pytest.raises(RepairFailed, match="11 rows"):
         repairs = reconcile.repairs

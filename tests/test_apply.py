@@ -23,7 +23,9 @@ LOG = schema_of(
 )
 
 # As (op, assigned columns, whether the values are null). Only an update's assigned columns count.
-KINDS = [("I", "a", False), ("U", "a", False), ("U", "ab", True), ("D", "b", False), ("X", "a", False)]
+KINDS = [
+    ("I", "a", False), ("U", "a", False), ("U", "ab", True), ("D", "b", False), ("X", "a", False)
+]
 HISTORIES = [
     (starts_present, history)
     for length in range(6)

@@ -60,7 +60,8 @@ def test_lag_quantiles(results):
         groups = grouped(data.sql(f"WITH {MESSAGES} FROM messages ORDER BY lag_ms"), route)
         assert Counter(map(route, found)) == dict.fromkeys(groups, 3)
         for row in found:
-            lags, point = [message["lag_ms"] for message in groups[route(row)]], row["percent_point"]
+            lags = [message["lag_ms"] for message in groups[route(row)]]
+            point = row["percent_point"]
             low = max(1, math.floor((point - 0.5) * len(lags) / 100))
             high = min(len(lags), math.ceil((point + 0.5) * len(lags) / 100) + 1)
             assert lags[low - 1] <= row["lag_ms"] <= lags[high - 1]
@@ -180,7 +181,9 @@ def test_every_statement_with_rows_is_scored(results):
 
 def test_only_planted_statements_are_unusual(spark, tmp_path):
     # A made-up history of one-row comment edits in office hours, with three that stand out.
-    usual = {"publisher_id": "p", "seq": 0, "table_name": "Sales.Orders", "set_columns": ["Comments"]}
+    usual = {
+        "publisher_id": "p", "seq": 0, "table_name": "Sales.Orders", "set_columns": ["Comments"]
+    }
     statements = [
         usual | {"statement_id": number, "commit_ts": datetime(2025, 3, 3, 9 + number % 8)}
         for number in range(2000)

@@ -37,7 +37,9 @@ def test_components_of_shuffled_paths_and_a_star(spark):
     paths, star = [nodes[:100], nodes[100:102]], [2000, *nodes[102:]]
     pairs = [pair for path in paths for pair in zip(path, path[1:], strict=False)]
     pairs += [(star[0], leaf) for leaf in star]
-    edges = frame(spark, [{"node": a, "next": b} for a, b in pairs], schema_of(node=BIGINT, next=BIGINT))
+    edges = frame(
+        spark, [{"node": a, "next": b} for a, b in pairs], schema_of(node=BIGINT, next=BIGINT)
+    )
     expected = [{"node": n, "component": min(group)} for group in (*paths, star) for n in group]
     assert_same_rows(rows_of(connected_components(edges)), expected)
 

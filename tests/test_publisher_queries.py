@@ -21,7 +21,9 @@ def _unpacked(message, spec):
     header = wire.attributes(root)
     assert root.tagName == spec.root_tag
     assert wire.decode(header.pop("__mask__", None), BINARY) == message["mask"]
-    assert header == {"v": "1", "__operation__": message["op"], "PublisherID": message["publisher_id"]}
+    assert header == {
+        "v": "1", "__operation__": message["op"], "PublisherID": message["publisher_id"]
+    }
     rows = [wire.typed_row(spec, wire.attributes(row)) for row in wire.children(root, spec.row_tag)]
     return message | {"payload": sorted(rows, key=lambda row: row[spec.sole_key])}
 
@@ -104,7 +106,9 @@ def test_schema_messages_read_back_exactly(results):
                 if row["is_published"] and row["from_seq"] == message["from_seq"]
             )
             tables, root = message["published_tables"], wire.parse(message["payload"])
-            assert [(t["name"], c["id"], c["name"]) for t in tables for c in t["columns"]] == expected
+            assert [
+                (t["name"], c["id"], c["name"]) for t in tables for c in t["columns"]
+            ] == expected
             assert sorted((t, int(i), name) for t, name, i in wire.schema_columns(root)) == expected
             assert wire.attributes(root) == {"PublisherID": message["publisher_id"]}
             assert message["message_type"] == message["contract_name"] == "SchemaSync"

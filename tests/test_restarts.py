@@ -55,7 +55,9 @@ def assert_subscriber_state(store, data, queue):
     letters = snapshot.read(DEAD_LETTERS).select(*brute_force.DEAD_LETTER)
     assert_same_rows(rows_of(letters), brute_force.dead_letters(messages))
     assert_same_rows(rows_of(snapshot.read(REGISTRY)), brute_force.registry(messages))
-    assert_same_rows(rows_of(snapshot.read(ORDERS.name)), brute_force.replica(data, ORDERS, messages))
+    assert_same_rows(
+        rows_of(snapshot.read(ORDERS.name)), brute_force.replica(data, ORDERS, messages)
+    )
 
 
 def test_the_subscriber_service_is_right_after_every_batch_and_crash(spark, odd, tmp_path):
@@ -83,7 +85,9 @@ def test_receiving_the_same_queue_again_alters_nothing(spark, odd):
     assert_same_rows(rows_of(subscriber.store.read(DEAD_LETTERS)), letters)
 
 
-def test_the_change_stream_is_right_after_every_batch_and_rewrite(spark, odd, tmp_path, monkeypatch):
+def test_the_change_stream_is_right_after_every_batch_and_rewrite(
+    spark, odd, tmp_path, monkeypatch
+):
     monkeypatch.setattr(replicas, "APPENDS_BETWEEN_PRUNINGS", 1)
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     store, log = common.seeded_order_store(spark, odd.folder), common.order_log(spark, odd.folder)
@@ -92,8 +96,8 @@ def test_the_change_stream_is_right_after_every_batch_and_rewrite(spark, odd, tm
         replication.applying(store, ORDERS, log.layouts).drain(stream)
         assert_same_rows(rows_of(store.read(ORDERS.name)), brute_force.orders_after(odd, so_far))
     expected = odd.sql(
-        f"SELECT publisher_id, seq, order_id, outcome AS reason FROM ({applying_sql.APPLY_OUTCOMES})"
-        " WHERE outcome IN ('no_schema', 'unknown_operation')"
+        "SELECT publisher_id, seq, order_id, outcome AS reason"
+        f" FROM ({applying_sql.APPLY_OUTCOMES}) WHERE outcome IN ('no_schema', 'unknown_operation')"
     )
     set_aside = store.read(replicas.set_aside_table(ORDERS))
     assert_same_rows(rows_of(set_aside.select(*expected[0])), expected)
@@ -108,7 +112,9 @@ def test_the_change_stream_is_right_after_every_batch_and_rewrite(spark, odd, tm
     ],
     ids=["inbox", "throughput", "silences"],
 )
-def test_queue_services_survive_a_crash_in_every_batch(spark, odd, store, tmp_path, service, table, sql):
+def test_queue_services_survive_a_crash_in_every_batch(
+    spark, odd, store, tmp_path, service, table, sql
+):
     for stream, _ in deliveries(spark, odd, "queue_messages", "queue_id", tmp_path / "queue", 2):
         with crash_at_commit():
             service(store).drain(stream)
@@ -126,7 +132,9 @@ def test_a_batch_that_is_offered_again_is_skipped(spark, odd, store):
 
 def test_no_message_is_released_ahead_of_a_lower_number(spark, odd, store, tmp_path):
     mostly_in_order = "message_number + hash(queue_id) % 30"
-    for stream, so_far in deliveries(spark, odd, "queue_messages", mostly_in_order, tmp_path / "q", 3):
+    for stream, so_far in deliveries(
+        spark, odd, "queue_messages", mostly_in_order, tmp_path / "q", 3
+    ):
         ordering.releasing_in_order(Store(spark, store.root)).drain(stream)
         expected = []
         for conversation, rows in grouped(so_far, lambda row: row["conversation_id"]).items():
@@ -152,7 +160,9 @@ def test_scheduled_runs_can_be_interrupted_and_repeated(spark, odd):
 
 def test_a_subscriber_can_go_on_from_a_stored_snapshot(spark, odd, store):
     log = common.order_log(spark, odd.folder)
-    replicas.store_as_of(store, common.starting_orders(spark, odd.folder), log, datetime(2025, 3, 17))
+    replicas.store_as_of(
+        store, common.starting_orders(spark, odd.folder), log, datetime(2025, 3, 17)
+    )
     rest = log.where(f"commit_ts >= TIMESTAMP_NTZ'{store.snapshot().progress['continue_from']}'")
     final = apply_changes(store.read(ORDERS.name), rest)
     assert_same_rows(rows_of(final), odd.sql(applying_sql.APPLY_CHANGES))
@@ -210,6 +220,8 @@ def test_replication_resumes_after_a_stop_and_an_install_starts_it_afresh(spark,
     assert_same_rows(replica, [pick(row, "subscriber_id", *INVOICES.columns) for row in present])
 
     subscriber = topology.install(*job)
-    fresh = odd.sql(f"FROM ({topologies_sql.INSTALL_REPLICATION}) WHERE table_name = 'Sales.Invoices'")
+    fresh = odd.sql(
+        f"FROM ({topologies_sql.INSTALL_REPLICATION}) WHERE table_name = 'Sales.Invoices'"
+    )
     assert_same_rows(rows_of(topology.describe_install(subscriber, subscriptions)), fresh)
     assert subscriber.store.read(DEAD_LETTERS).isEmpty()

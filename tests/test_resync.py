@@ -14,13 +14,16 @@ from tests.support.datasets import assert_same_rows, pick, rows_of
 
 def test_missing_extra_and_stale_rows_are_healed(spark, odd, tmp_path):
     spec = ORDERS.only("customer_id", "comments")
-    orders, log = starting_orders(spark, odd.folder), order_log(spark, odd.folder).only(*spec.values)
+    orders, log = starting_orders(spark, odd.folder), order_log(spark, odd.folder)
 
     def read_publisher(keys, cutoff):
-        return apply_changes(orders, log.where(f"commit_ts < TIMESTAMP_NTZ'{cutoff}'")).where(keys)
+        committed = log.only(*spec.values).where(f"commit_ts < TIMESTAMP_NTZ'{cutoff}'")
+        return apply_changes(orders, committed).where(keys)
 
     # Damage made up for the test: every row sits under a wrong key.
-    [store] = seed_replicas(orders.withColumn("order_id", orders.order_id + 3), spec, [str(tmp_path)])
+    [store] = seed_replicas(
+        orders.withColumn("order_id", orders.order_id + 3), spec, [str(tmp_path)]
+    )
     resync = Resync(store, spec, log.layouts, read_publisher)
     resync.begin(key_ranges(orders, spec, count=3))
     resync.service().drain(play_back(log.rows, ["received_at"], batches=2))

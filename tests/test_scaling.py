@@ -90,10 +90,11 @@ def test_every_way_of_joining_as_of_finds_the_version_in_force(spark, count):
         "id % 4 AS owner", f"IF(id < 12, {extremes}[id % 3], id * 100 - 3000) AS seq"
     )
     starts = versions.collect()
-    expected = [
-        row | {"start": max((s for o, s in starts if o == row["owner"] and s <= row["seq"]), default=None)}
-        for row in rows_of(rows)
-    ]
+
+    def in_force(owner, seq):
+        return max((start for who, start in starts if who == owner and start <= seq), default=None)
+
+    expected = [row | {"start": in_force(**row)} for row in rows_of(rows)]
     found = joins.as_of_join(rows, versions, ["owner"], "seq", "start", count)
     assert_same_rows(rows_of(found), expected)
 

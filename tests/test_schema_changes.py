@@ -18,7 +18,9 @@ from tests.support.messages import change_xml, mask_of, schema_xml
 PETS = TableSpec("pets", schema_of(id=BIGINT, name=TEXT, age=INT), ("id",))
 # The same table as a publisher with further columns sends it.
 WIDE = TableSpec(
-    "pets", schema_of(id=BIGINT, name=TEXT, age=INT, years=INT, leg_count=INT, op_code=TEXT), ("id",)
+    "pets", schema_of(
+        id=BIGINT, name=TEXT, age=INT, years=INT, leg_count=INT, op_code=TEXT
+    ), ("id",)
 )
 WORDS = {"I": "Insert", "U": "Update"}
 
@@ -83,7 +85,9 @@ def test_replicas_follow_added_renamed_and_dropped_columns(subscriber, store):
     ]
     renamed = schema(4, ID=1, Name=2, Years=3, LegCount=4, OpCode=5)
     dropped = schema(6, ID=1, Years=2, LegCount=3, OpCode=4)
-    updates = [change(5, "U", [3, 4], id=1, years=9, leg_count=3), change(7, "U", [2], id=2, years=2)]
+    updates = [
+        change(5, "U", [3, 4], id=1, years=9, leg_count=3), change(7, "U", [2], id=2, years=2)
+    ]
     assert after(evolving, store, renamed, dropped, *updates) == [
         {"id": 1, "name": "Rex", "age": 9, "leg_count": 3, "op_code": None},
         {"id": 2, "name": "Tom", "age": 2, "leg_count": 4, "op_code": "QQA="},
