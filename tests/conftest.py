@@ -24,8 +24,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
-        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # This zone's clocks jump within the logs' four weeks. No result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
