@@ -10,6 +10,7 @@ from rowrelay.functions.sql import quoted
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import as_of_join, lookup_join
+from rowrelay.sources.scratch import checkpoint_counted
 
 
 def positions(subscriptions: DataFrame) -> DataFrame:
@@ -50,12 +51,11 @@ def backlog(log: ChangeLog, subscriptions: DataFrame) -> DataFrame:
     keys = aggregate(log.rows, ["publisher_id", *key], seq="max(seq)").drop(*key)
 
     # The bitwise complement reverses the order of seq, which turns "latest before" into "next".
-    ends = pairs.where("acked_seq IS NOT NULL").selectExpr(
-        "publisher_id", "~acked_seq AS _reversed"
-    )
-    placed = as_of_join(
-        union_all([statements, keys]), ends.distinct(), ["publisher_id"], "~seq", "_reversed"
+    ends, count = checkpoint_counted(
+        pairs.selectExpr("publisher_id", "~acked_seq AS _reversed").dropna().distinct()
     )
+    events = union_all([statements, keys])
+    placed = as_of_join(events, ends, ["publisher_id"], "~seq", "_reversed", count)
     stretches = aggregate(
         placed,
         ["publisher_id", "_reversed"],

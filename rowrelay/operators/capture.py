@@ -124,20 +124,20 @@ def undo_since(
     )
 
 
-def uncaptured_changes(
+def check_continuity(
     start: DataFrame, statements: DataFrame, transitions: DataFrame, spec: TableSpec
 ) -> DataFrame:
-    """Where a statement did not find a row as the one before it, or the starting copy, left it.
+    """Whether each statement found its rows as the one before, or the starting copy, left them.
 
-    Something changed the row unseen in between, such as a bulk load with capture switched off, and
-    replicas have missed that. The verdict is ``missing``, ``extra`` or ``differs``.
+    Any verdict but ``match`` means that the row changed unseen in between, as in a bulk load with
+    capture switched off, and that replicas have missed the change.
     """
     images = union_all([_images(statements, transitions, spec), as_structs(start, spec, "_new")])
     images, count = checkpoint_counted(images)
     steps = Ordering.sampled(images, spec.key, "_at", count).scan(
         images, _earlier=previous("struct(_at.statement_id AS statement_id, _new AS row)")
     )
-    return steps.where("_at IS NOT NULL AND NOT (_earlier.row <=> _old)").selectExpr(
+    return steps.where("_at IS NOT NULL").selectExpr(
         *quoted(spec.key),
         "_at.statement_id",
         "_earlier.statement_id AS previous_statement_id",

@@ -27,7 +27,7 @@ class ChangeLog:
     Attributes:
         rows: The table's columns, ``op`` (I, U or D) and the columns that order the log.
         layouts: Reads each update's ``mask`` by its ``publisher_id`` and ``seq``. Without them,
-            rows must have ``assigned``, a struct with a boolean for each non-key column.
+            updates are read by ``assigned``, a struct with a boolean for each non-key column.
         order: The order in which changes take effect.
     """
 

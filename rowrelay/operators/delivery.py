@@ -25,7 +25,7 @@ def conversation_gaps(queue: DataFrame) -> DataFrame:
         next_queue_id="min(queue_id)",
         publisher_id="min_by(publisher_id, queue_id)",
     )
-    ordering = Ordering.of_distinct_numbers(["conversation_id"], "message_number")
+    ordering = Ordering.sampled(queue, ["conversation_id"], "message_number")
     numbers = ordering.scan(numbers, _previous=previous("message_number"))
     gaps = extend(
         numbers, first_missing="coalesce(_previous + 1, 0)", last_missing="message_number - 1"

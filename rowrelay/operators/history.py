@@ -19,10 +19,11 @@ from rowrelay.spec import TableSpec
 
 def change_outcomes(table: DataFrame, log: ChangeLog) -> DataFrame:
     """The ``outcome`` of each distinct change: whether it took effect, and if not, why."""
+    log, ordering = _by_key(log)
     spec = log.spec
-    changes = log.distinct(with_values=False).decoded()
-    changes = extend(changes, _assigns=_assigns_anything(spec)).drop("assigned", "mask")
-    steps = _steps(table.select(*spec.identity), changes, log, _by_key(log))
+    changes = extend(log.decoded(), _assigns=any_of(f"assigned.`{c}`" for c in spec.values))
+    changes = changes.select(*spec.identity, *log.order_columns, "op", "has_layout", "_assigns")
+    steps = _steps(table.select(*spec.identity), changes, log, ordering)
     outcome = first_label(
         {
             "unknown_operation": f"NOT {HAS_KNOWN_OP}",
@@ -42,7 +43,8 @@ def change_outcomes(table: DataFrame, log: ChangeLog) -> DataFrame:
 
 def row_versions(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Every version of every row, numbered per key, with the span of commit times it held for."""
-    spec, ordering = log.spec, _by_key(log)
+    log, ordering = _by_key(log)
+    spec = log.spec
     new = {c: f"IF(assigned.`{c}`, `{c}`, `_old_{c}`.value)" for c in spec.values}
     alters = any_of(f"assigned.`{c}` AND NOT (`{c}` <=> `_old_{c}`.value)" for c in spec.values)
     states = _effective_steps(table, log, ordering).selectExpr(
@@ -69,7 +71,7 @@ def row_versions(table: DataFrame, log: ChangeLog) -> DataFrame:
 def audit_trail(table: DataFrame, log: ChangeLog) -> DataFrame:
     """One row per update and column whose value it altered, with the old and new value as text."""
     spec = log.spec
-    updates = _effective_steps(table, log, _by_key(log)).where("op = 'U'")
+    updates = _effective_steps(table, *_by_key(log)).where("op = 'U'")
     cells = _assigned_cells(updates, spec, old_value="`_old_{}`.value", new_value="`{}`")
     return cells.where("NOT (old_value <=> new_value)").select(
         *spec.identity, "_at.*", "column_name", "old_value", "new_value"
@@ -78,12 +80,12 @@ def audit_trail(table: DataFrame, log: ChangeLog) -> DataFrame:
 
 def write_conflicts(log: ChangeLog, within_seconds: int = 60) -> DataFrame:
     """Updates that replace a value which another publisher assigned just before, per column."""
-    spec, updates = log.spec, log.updates()
+    updates, ordering = _by_key(log.updates())
+    spec = log.spec
     cells = _assigned_cells(extend(updates.decoded(), _at=log.position), spec, _value="`{}`")
     cell = [*spec.identity, "column_name"]
-    cells = replace(_by_key(updates), group=cell).scan(
-        cells.distinct(), _old=previous("struct(_at, _value)")
-    )
+    # A repeated change follows itself, which is no conflict.
+    cells = replace(ordering, group=cell).scan(cells, _old=previous("struct(_at, _value)"))
     conflicts = cells.where(
         "_old._at.publisher_id != _at.publisher_id AND NOT (_old._value <=> _value)"
         f" AND _at.commit_ts - _old._at.commit_ts <= INTERVAL '{within_seconds}' SECOND"
@@ -92,12 +94,13 @@ def write_conflicts(log: ChangeLog, within_seconds: int = 60) -> DataFrame:
     return conflicts.selectExpr(*quoted(cell), "_at.*", *overwritten)
 
 
-def _by_key(log: ChangeLog) -> Ordering:
-    return Ordering.sampled(extend(log.rows, _at=log.position), log.spec.identity, "_at")
+def _by_key(log: ChangeLog) -> tuple[ChangeLog, Ordering]:
+    ordering = Ordering.sampled(extend(log.rows, _at=log.position), log.spec.identity, "_at")
+    return replace(log, rows=ordering.thin(log.rows)), ordering
 
 
 def _steps(table: DataFrame, changes: DataFrame, log: ChangeLog, ordering: Ordering) -> DataFrame:
-    """The table's rows, as inserts that sort first, and the changes, each with ``_existed``.
+    """The table's rows, as inserts that sort first, and the distinct changes, with ``_existed``.
 
     A key exists after any insert, ignored or not, so only the last insert or delete matters.
     """
@@ -105,13 +108,13 @@ def _steps(table: DataFrame, changes: DataFrame, log: ChangeLog, ordering: Order
         [extend(changes, _is_change="true"), extend(table, _is_change="false", op="'I'")]
     )
     exists_after = "CASE op WHEN 'I' THEN true WHEN 'D' THEN false END"
-    steps = ordering.scan(extend(steps, _at=log.position), _exists=previous(exists_after))
+    steps = ordering.scan_distinct(extend(steps, _at=log.position), _exists=previous(exists_after))
     return extend(steps, _existed="_exists IS TRUE")
 
 
 def _effective_steps(table: DataFrame, log: ChangeLog, ordering: Ordering) -> DataFrame:
     """The steps that were not ignored, with each column's last written value as ``_old_<name>``."""
-    changes = log.where(HAS_KNOWN_OP).distinct().decoded()
+    changes = log.where(HAS_KNOWN_OP).decoded()
     effective = _steps(table, changes, log, ordering).where("_existed != (op = 'I')")
     written = f"CASE op WHEN 'I' THEN {all_assigned(log.spec)} WHEN 'U' THEN assigned END"
     effective = effective.withColumn("assigned", F.expr(written))
@@ -135,10 +138,6 @@ def _assigned_cells(updates: DataFrame, spec: TableSpec, /, **values: str) -> Da
     return updates.selectExpr(*quoted(spec.identity), "_at", cells).where("column_name IS NOT NULL")
 
 
-def _assigns_anything(spec: TableSpec) -> str:
-    return any_of(f"assigned.`{c}`" for c in spec.values)
-
-
 def _as_text(value: str, kind: T.DataType) -> str:
     match kind:
         case T.TimestampNTZType():

@@ -15,7 +15,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 # Up to this many versions, a row is simply tested against all versions of its key.
 MAX_SCANNED_VERSIONS = 100
-MAX_BROADCAST_VERSIONS = 100_000
+MAX_BROADCAST_VERSIONS = 20_000
 
 
 def lookup_join(
@@ -40,27 +40,22 @@ def lookup_join(
 
 
 def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    on: Sequence[str],
-    position: str,
-    start: str,
-    version_count: int | None = None,
+    rows: DataFrame, versions: DataFrame, on: Sequence[str], position: str, start: str, count: int
 ) -> DataFrame:
     """Give each row the columns of its key's version with the greatest ``start`` <= ``position``.
 
     ``position`` is an integer expression over the rows, and ``start`` a column of the versions
-    that is unique per key. Versions that grow with the data must come with their count: few are
-    broadcast, and many are spread over bins so that a row meets only those near its position.
-    Without a count they are taken to be configuration, which Spark broadcasts if it is small.
+    that is unique per key. There are at most ``count`` versions. Few are broadcast as they are, and
+    many are spread over bins, so that a row meets only those near its position.
     """
-    if version_count is not None and version_count > MAX_SCANNED_VERSIONS:
-        return _binned_as_of_join(rows, versions, on, position, start, version_count)
+    if count <= MAX_BROADCAST_VERSIONS:
+        # So few rows are grouped and ordered more quickly in one task than through a shuffle.
+        versions = versions.coalesce(1)
+    if count > MAX_SCANNED_VERSIONS:
+        return _binned_as_of_join(rows, versions, on, position, start, count)
     window = f"PARTITION BY {', '.join(quoted(on))} ORDER BY {start}"
     spans = extend(versions, _end=f"lead({start}) OVER ({window})")
-    if version_count is not None:
-        spans = F.broadcast(spans)
-    return _join_spans(rows, spans, on, position, start)
+    return _join_spans(rows, F.broadcast(spans), on, position, start)
 
 
 def _binned_as_of_join(

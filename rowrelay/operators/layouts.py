@@ -11,8 +11,11 @@ from rowrelay.functions import masks
 from rowrelay.functions.sql import literal, named_struct, quoted
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import as_of_join
+from rowrelay.sources.scratch import checkpoint_measured
 from rowrelay.spec import TableSpec
 
+_USUAL_COLUMNS_PER_VERSION = 50
+
 _IDS_BY_NAME = (
     "map_from_entries(transform(filter(columns, _c -> _c.table_name = _table),"
     " _c -> struct(_c.column_name, _c.column_id)))"
@@ -30,21 +33,23 @@ class Layouts:
     Attributes:
         versions: One row per ``publisher_id`` and ``from_seq``. Its ``columns``, an array of
             (table_name, column_name, column_id), replace all earlier ones from that seq on.
-        count: The number of versions if they come from messages, and so grow with the log.
+        count: The number of versions, or more if they are wide. It decides how they are joined.
         scope: Further columns that versions and rows must share, such as a subscriber.
     """
 
     versions: DataFrame
-    count: int | None = None
+    count: int
     scope: Sequence[str] = ()
 
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> Layouts:
         """The published columns of every catalog version, which may be none."""
         published = "IF(is_published, struct(table_name, column_name, column_id), NULL)"
-        by_publisher = catalog.repartition("publisher_id")
-        version = ["publisher_id", "from_seq"]
-        return cls(aggregate(by_publisher, version, columns=f"collect_list({published})"))
+        versions, size = checkpoint_measured(
+            aggregate(catalog, ["publisher_id", "from_seq"], columns=f"collect_list({published})"),
+            count=f"greatest(count(*), sum(size(columns)) DIV {_USUAL_COLUMNS_PER_VERSION})",
+        )
+        return cls(versions, size["count"])
 
     @property
     def owner(self) -> list[str]:

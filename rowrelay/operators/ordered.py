@@ -11,6 +11,7 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,17 +94,14 @@ class Ordering:
         slicing: Expressions, each of which sees the one before as ``_slice``. The last numbers a
             row's slice and never falls along a group's order. Without any, nothing is cut.
         is_cut: A condition on the group that holds at least where it has several slices.
+        has_heavy_ties: Whether one place of one group has more rows than a slice should.
     """
 
     group: Sequence[str]
     order: str
     slicing: Sequence[str] = ()
     is_cut: str = "true"
-
-    @classmethod
-    def of_distinct_numbers(cls, group: Sequence[str], order: str) -> Ordering:
-        """For an order of distinct integers, where a fixed width bounds every slice."""
-        return cls(group, order, [f"`{order}` DIV {MIN_SLICE_ROWS * 16}"])
+    has_heavy_ties: bool = False
 
     @classmethod
     def sampled(
@@ -128,14 +126,29 @@ class Ordering:
         spaced = f"filter(sort_array(collect_list(point)), (_, i) -> i % {step} = 0)"
         cuts = json.loads(points.selectExpr(f"to_json({spaced}, {_EXACT_TIMES})").first()[0])
         cuts_per_group = Counter(cut["group_hash"] for cut in cuts)
-        cuts = [cut for cut in cuts if cuts_per_group[cut["group_hash"]] > 1]
-        if not cuts:
+        large = {hashed for hashed, number in cuts_per_group.items() if number > 1}
+        if not large:
             return cls(group, order)
 
-        large = ", ".join(sorted({f"{cut['group_hash']}L" for cut in cuts}))
-        is_cut = f"{group_hash} IN ({large})"
+        cuts = [cut for cut in cuts if cut["group_hash"] in large]
+        is_large = f"{group_hash} IN ({', '.join(f'{hashed}L' for hashed in sorted(large))})"
         kind = points.schema["point"].dataType.simpleString()
-        return cls(group, order, _binary_search(cuts, kind, point, only_if=is_cut), is_cut)
+        return cls(
+            group,
+            order,
+            slicing=_binary_search(cuts, kind, point, only_if=is_large),
+            is_cut=is_large if len(large) < len(cuts_per_group) else "true",
+            has_heavy_ties=any(first == second for first, second in pairwise(cuts)),
+        )
+
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """Merge copies of a row, which no cut can part, if there are enough to overload a slice."""
+        return rows.distinct() if self.has_heavy_ties else rows
+
+    def scan_distinct(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
+        """``scan``, then keep the first row of each place. That spares ``distinct`` its shuffle."""
+        scanned = self.scan(rows, _earlier_place=previous(f"`{self.order}`"), **columns)
+        return scanned.where(f"NOT (_earlier_place <=> `{self.order}`)").drop("_earlier_place")
 
     def scan(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
         """Add running columns. Scanning the result again needs no further shuffle of the rows."""

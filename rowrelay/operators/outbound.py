@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.functions import envelope, payloads
@@ -40,11 +42,12 @@ def pack_changes(log: ChangeLog, max_rows: int) -> DataFrame:
     sent = [
         f"IF(op = 'I' OR (op = 'U' AND assigned.`{c}`), `{c}`, NULL) AS `{c}`" for c in spec.values
     ]
-    changes = extend(log.distinct().decoded(), **placement).selectExpr(
+    log = replace(log, rows=ordering.thin(log.rows))
+    changes = extend(log.decoded(), **placement).selectExpr(
         *group, "mask", "_key", *quoted(spec.key), *sent
     )
     elements = extend(
-        ordering.scan(changes, _number=running_sum("1")),
+        ordering.scan(ordering.scan_distinct(changes), _number=running_sum("1")),
         chunk_number=f"CAST((_number - 1) DIV {max_rows} + 1 AS INT)",
         _element=payloads.row_element(spec),
     )
@@ -90,14 +93,13 @@ def pack_statements(
         _first_part=f"IF(key_assigned AND op = 'I', {messages_for('deleted_rows')}, 0)",
         _parts=messages_for("IF(op = 'D', deleted_rows, inserted_rows)"),
     )
-    elements = extend(
+    rows = extend(
         capture.change_rows(sent, transitions, spec).rows,
         part=f"_first_part + pmod(xxhash64({', '.join(quoted(spec.key))}), _parts)",
-        _element=payloads.row_element(spec),
     )
+    elements = extend(rows.repartition("statement_id", "part"), _element=payloads.row_element(spec))
     header = ["publisher_id", "seq", "commit_ts", "statement_id", "part", "op", "mask"]
-    by_message = elements.repartition("statement_id", "part")
-    return _as_messages(aggregate(by_message, header, _elements="collect_list(_element)"), spec)
+    return _as_messages(aggregate(elements, header, _elements="collect_list(_element)"), spec)
 
 
 def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: int) -> DataFrame:

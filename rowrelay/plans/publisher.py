@@ -33,7 +33,7 @@ _MESSAGE_COLUMNS = {
     "row_count": ("BIGINT", "NULL"),
     "payload": ("STRING", "NULL"),
 }
-_MESSAGE_KEY = ["publisher_id", "seq", "statement_id", "part"]
+_COPY_KEY = ["subscriber_id", "publisher_id", "seq", "statement_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -59,24 +59,24 @@ class Publisher:
         if snapshot.has(QUEUE):
             sent = snapshot.read(QUEUE).where("commit_ts IS NOT NULL")
             statements = not_yet_in(statements, sent, ["statement_id"])
-        self._append(
-            union_all(
-                outbound.pack_statements(statements, rows, spec, layouts, rows_per_message)
-                for spec, rows in transitions.items()
-            )
+        messages = union_all(
+            outbound.pack_statements(statements, rows, spec, layouts, rows_per_message)
+            for spec, rows in transitions.items()
         )
+        self._append(self._copies(messages))
 
     def send(self, messages: DataFrame) -> None:
-        """Send those of any packed messages that have not been sent."""
-        snapshot, messages = self.store.snapshot(), _as_queue_rows(messages)
+        """Send packed messages of any kind to the subscribers that have not had them."""
+        snapshot, copies = self.store.snapshot(), self._copies(messages)
         if snapshot.has(QUEUE):
-            messages = not_yet_in(messages, snapshot.read(QUEUE), _MESSAGE_KEY)
-        self._append(messages)
+            copies = not_yet_in(copies, snapshot.read(QUEUE), _COPY_KEY)
+        self._append(copies)
 
-    def _append(self, messages: DataFrame) -> None:
-        copies = outbound.fan_out(_as_queue_rows(messages), self.subscriptions).selectExpr(
-            f"xxhash64(subscriber_id, {', '.join(_MESSAGE_KEY)}) AS queue_id", "*"
-        )
+    def _copies(self, messages: DataFrame) -> DataFrame:
+        copies = outbound.fan_out(_as_queue_rows(messages), self.subscriptions)
+        return copies.selectExpr(f"xxhash64({', '.join(_COPY_KEY)}) AS queue_id", "*")
+
+    def _append(self, copies: DataFrame) -> None:
         with self.store.transaction() as transaction:
             transaction.append(QUEUE, copies, partition_by=["subscriber_id"])
 

@@ -73,10 +73,11 @@ class Subscriber:
     def scope(self) -> Sequence[str]:
         return self.specs[0].scope
 
-    def install(self, copies: Mapping[str, DataFrame]) -> None:
-        """Drop all state, and seed a replica from each copy. Copies go by spec name."""
+    def install(self, copies: Mapping[str, DataFrame], **progress: object) -> None:
+        """Drop all state, seed a replica from each copy, by spec name, and note any progress."""
         with self.store.transaction() as transaction:
             transaction.reset()
+            transaction.progress.update(progress)
             seeds = [
                 partial(LiveReplica(spec).seed, transaction, copies[spec.name])
                 for spec in self.specs

@@ -73,19 +73,24 @@ def replicate(
     """Bring every subscriber's replicas up to date with the statements in the source folder.
 
     Each step is a commit that skips what was done before, so the job can be stopped at any point
-    and run again, also after more statements have come.
+    and run again, also after more statements have come. A subscriber that is added later has missed
+    what was sent before, and needs a new ``install``.
     """
     inputs = Inputs(subscriptions.sparkSession, source)
     publisher, subscriber = _open(subscriptions, target, specs)
-    layouts = Layouts.from_catalog(inputs.catalog())
+    installed = subscriber.store.snapshot().progress.get("subscribers")
+    if installed is not None:
+        if added := set(names_in(subscriptions, "subscriber_id")) - set(installed):
+            raise ValueError(f"the subscribers {sorted(added)} are not installed in {target}")
 
     def send() -> None:
+        layouts = Layouts.from_catalog(inputs.catalog())
         publisher.announce(layouts.versions)
         transitions = {spec: inputs.transitions(spec) for spec in specs}
         publisher.publish(inputs.statements(), transitions, layouts)
 
     jobs = [send]
-    if not LiveReplica(specs[0]).is_seeded(subscriber.store.snapshot()):
+    if installed is None:
         jobs.append(partial(_seed, subscriber, subscriptions, inputs))
     in_parallel(inputs.spark, jobs)
     subscriber.follow(publisher.store)
@@ -123,9 +128,8 @@ def _open(
 
 def _seed(subscriber: Subscriber, subscriptions: DataFrame, inputs: Inputs) -> None:
     names = names_in(subscriptions, "subscriber_id")
-    subscriber.install(
-        {
-            spec.name: copy_for_each(inputs.starting_copy(spec), "subscriber_id", names)
-            for spec in subscriber.specs
-        }
-    )
+    copies = {
+        spec.name: copy_for_each(inputs.starting_copy(spec), "subscriber_id", names)
+        for spec in subscriber.specs
+    }
+    subscriber.install(copies, subscribers=names)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rowrelay.operators import apply, capture, history
 from rowrelay.operators.changelog import LOG_ORDER
 from rowrelay.plans import replicas, scheduled
-from rowrelay.queries.common import order_log, scratch_store, seeded_order_store, starting_orders
+from rowrelay.queries.common import (
+    order_changes,
+    order_log,
+    scratch_store,
+    seeded_order_store,
+    starting_orders,
+)
 from rowrelay.sales import ORDERS
 
 
@@ -22,7 +28,7 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders plus the first insert of each key that they lack."""
-    return apply.apply_inserts(starting_orders(spark, data_dir), order_log(spark, data_dir))
+    return apply.apply_inserts(starting_orders(spark, data_dir), order_changes(spark, data_dir))
 
 
 def apply_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def apply_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders without the keys that any publisher has deleted."""
-    return apply.apply_deletes(starting_orders(spark, data_dir), order_log(spark, data_dir))
+    return apply.apply_deletes(starting_orders(spark, data_dir), order_changes(spark, data_dir))
 
 
 def apply_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

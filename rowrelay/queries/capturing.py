@@ -81,11 +81,11 @@ def undo_statements(
     return capture.undo_since(inputs.statements(), inputs.transitions(INVOICES), INVOICES, since)
 
 
-def uncaptured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices that changed between two statements without being captured, and how."""
+def capture_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that no invoice changed between two statements without being captured."""
     inputs = Inputs(spark, data_dir)
     start, transitions = inputs.starting_copy(INVOICES), inputs.transitions(INVOICES)
-    return capture.uncaptured_changes(start, inputs.statements(), transitions, INVOICES)
+    return capture.check_continuity(start, inputs.statements(), transitions, INVOICES)
 
 
 def assigned_versus_changed(spark: SparkSession, data_dir: str) -> DataFrame:

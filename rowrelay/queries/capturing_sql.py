@@ -62,7 +62,7 @@ WHERE table_name = 'Sales.Invoices' AND commit_ts >= '2025-03-24'
   AND side IN ('deleted', 'inserted')
 QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY {LOG_ORDER}, statement_id, side) = 1"""
 
-UNCAPTURED_CHANGES = f"""
+CAPTURE_CONTINUITY = f"""
 WITH touches AS (
   SELECT invoice_id, statement_id,
          lag(statement_id) OVER (PARTITION BY invoice_id ORDER BY {LOG_ORDER}, statement_id)
@@ -74,15 +74,14 @@ WITH touches AS (
   WHERE table_name = 'Sales.Invoices'
 )
 SELECT t.*,
-       CASE WHEN s.invoice_id IS NULL THEN 'missing' WHEN p.invoice_id IS NULL THEN 'extra'
-            ELSE 'differs' END AS verdict,
+       CASE WHEN NOT ({INVOICES_DIFFER}) THEN 'match' WHEN s.invoice_id IS NULL THEN 'missing'
+            WHEN p.invoice_id IS NULL THEN 'extra' ELSE 'differs' END AS verdict,
        {names_where(INVOICES, BOTH_HOLD_AND_DIFFER)} AS differing_columns
 FROM touches t
 LEFT JOIN (FROM invoice_transitions WHERE side = 'inserted' UNION ALL BY NAME FROM invoices) p
   ON p.invoice_id = t.invoice_id AND p.statement_id IS NOT DISTINCT FROM previous_statement_id
 LEFT JOIN invoice_transitions s
-  ON s.invoice_id = t.invoice_id AND s.statement_id = t.statement_id AND s.side = 'deleted'
-WHERE {INVOICES_DIFFER}"""
+  ON s.invoice_id = t.invoice_id AND s.statement_id = t.statement_id AND s.side = 'deleted'"""
 
 ASSIGNED_VERSUS_CHANGED = _UNION.join(
     f"""

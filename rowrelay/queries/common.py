@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,15 @@ from rowrelay.sources.tables import Inputs
 from rowrelay.spec import TableSpec
 
 
+def order_changes(spark: SparkSession, data_dir: str) -> ChangeLog:
+    """The flat change log of the orders, for jobs that read no masks."""
+    return ChangeLog(ORDERS, Inputs(spark, data_dir).order_changes())
+
+
 def order_log(spark: SparkSession, data_dir: str) -> ChangeLog:
     """The flat change log of the orders, with the layouts of the column catalog."""
-    inputs = Inputs(spark, data_dir)
-    return ChangeLog(ORDERS, inputs.order_changes(), Layouts.from_catalog(inputs.catalog()))
+    layouts = Layouts.from_catalog(Inputs(spark, data_dir).catalog())
+    return replace(order_changes(spark, data_dir), layouts=layouts)
 
 
 def starting_orders(spark: SparkSession, data_dir: str) -> DataFrame:

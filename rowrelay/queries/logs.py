@@ -9,20 +9,20 @@ from rowrelay.operators.changelog import assign_lanes, stamp
 from rowrelay.plans.logs import CHANGE_LOG, append_changes, purge_confirmed
 from rowrelay.plans.publisher import QUEUE
 from rowrelay.plans.scheduled import by_week_received
-from rowrelay.queries.common import order_log, scratch_store
+from rowrelay.queries.common import order_changes, order_log, scratch_store
 from rowrelay.sales import ORDERS
 from rowrelay.sources.tables import Inputs
 
 
 def envelope_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change with the version, message type and contract that it is sent under."""
-    changes = order_log(spark, data_dir).rows.select("publisher_id", "seq", "order_id", "op")
+    changes = order_changes(spark, data_dir).rows.select("publisher_id", "seq", "order_id", "op")
     return stamp(changes.distinct(), ORDERS)
 
 
 def changelog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stamped changes to a durable log, week by week and each once, and return it."""
-    store, log = scratch_store(spark), order_log(spark, data_dir)
+    store, log = scratch_store(spark), order_changes(spark, data_dir)
     for changes in [week for _, week in by_week_received(log)] or [log]:
         append_changes(store, changes)
     return store.read(CHANGE_LOG).select(
@@ -51,7 +51,7 @@ def changelog_fanout(spark: SparkSession, data_dir: str, only_to: str | None = N
 
 def changelog_partition(spark: SparkSession, data_dir: str, lanes: int = 5) -> DataFrame:
     """The log in ordered lanes that can be applied in parallel without reordering any key."""
-    return assign_lanes(order_log(spark, data_dir), lanes).select(
+    return assign_lanes(order_changes(spark, data_dir), lanes).select(
         "publisher_id", "seq", "order_id", "commit_ts", "op", "lane", "lane_position", "lane_size"
     )
 
@@ -64,13 +64,13 @@ def messages_pack(spark: SparkSession, data_dir: str, max_rows: int = 25) -> Dat
 
 def independent_apply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's statements in groups that share no key, and so can be applied in parallel."""
-    return statements.independent_groups(order_log(spark, data_dir))
+    return statements.independent_groups(order_changes(spark, data_dir))
 
 
 def subscriber_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each subscriber is behind each of its publishers."""
     subscriptions = Inputs(spark, data_dir).subscriptions()
-    return acknowledgements.backlog(order_log(spark, data_dir), subscriptions)
+    return acknowledgements.backlog(order_changes(spark, data_dir), subscriptions)
 
 
 def subscriber_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +83,5 @@ def subscriber_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, purge what every subscriber has confirmed, and say what went and stayed."""
     store = scratch_store(spark)
-    append_changes(store, order_log(spark, data_dir))
+    append_changes(store, order_changes(spark, data_dir))
     return purge_confirmed(store, Inputs(spark, data_dir).subscriptions())

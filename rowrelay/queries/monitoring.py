@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowrelay.functions.times import LAG_MS
 from rowrelay.operators import capture, delivery, inbound, models, sketches
 from rowrelay.operators.frames import extend, union_all
-from rowrelay.queries.common import order_log
+from rowrelay.queries.common import order_changes
 from rowrelay.sales import PUBLISHED
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.tables import Inputs
@@ -32,12 +32,12 @@ def messages_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different orders each publisher touches per day and week."""
-    return sketches.changed_keys(order_log(spark, data_dir))
+    return sketches.changed_keys(order_changes(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that take a hundredth of a week's changes, and would overload one lane."""
-    return sketches.hot_keys(order_log(spark, data_dir), share=0.01)
+    return sketches.hot_keys(order_changes(spark, data_dir), share=0.01)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ from rowrelay.sources.files import Folder
 
 DELETED = "_deleted"
 
+# The progress entry with the version at which a store was last reset.
+STARTED_AT = "started_at"
+
 # A table is rewritten once it has this many patches, which bounds the work of reading it.
 MAX_PATCHES = 16
 
@@ -159,6 +162,7 @@ class Transaction(Snapshot):
         """Start again without tables or progress. The files of earlier commits stay."""
         self._tables.clear()
         self.progress.clear()
+        self.progress[STARTED_AT] = self.version
 
     def manifest(self) -> dict[str, Any]:
         return {"version": self.version, "progress": self.progress, "tables": self._tables}

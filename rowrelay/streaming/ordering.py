@@ -2,68 +2,80 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from rowrelay.functions.sql import quoted
-from rowrelay.operators.frames import aggregate, extend
+from rowrelay.concurrency import in_parallel
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
-from rowrelay.operators.lookups import not_yet_in
+from rowrelay.operators.lookups import with_keys
 from rowrelay.operators.ordered import Ordering, running_max, running_sum
+from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.streaming.service import Service
 
-ARRIVED = "arrived"
 RELEASED = "released"
+HELD = "held"
 
+_PARKED = "parked"
 _CURSORS = "cursors"
 _MESSAGE = ["conversation_id", "message_number"]
+_TICKET = [*_MESSAGE, "queue_id", "enqueued_at"]
 
 
 def releasing_in_order(store: Store) -> Service:
     """Append a message to ``released`` once all lower numbers of its conversation have come.
 
-    Every message is stored once in ``arrived``, and a cursor per conversation names the number
-    that is due. Held messages are looked at again only when that number arrives.
+    A cursor per conversation names the number that is due. A message that must wait is parked once,
+    and until its release only a small ticket for it, in ``held``, is looked at again.
     """
     return Service("release", store, _release)
 
 
 def release_status(snapshot: Snapshot) -> DataFrame:
     """Every message that has arrived, with ``is_released`` and ``released_at``."""
-    released = snapshot.read(RELEASED).select(*_MESSAGE, "released_at")
-    arrived = snapshot.read(ARRIVED).join(released, _MESSAGE, "left")
-    return extend(arrived, is_released="released_at IS NOT NULL")
+    released = snapshot.read(RELEASED).select(*_TICKET, "released_at")
+    return extend(union_all([released, snapshot.read(HELD)]), is_released="released_at IS NOT NULL")
 
 
 def _release(transaction: Transaction, batch: DataFrame) -> None:
-    firsts = {c: f"min_by(`{c}`, queue_id)" for c in batch.columns if c not in _MESSAGE}
-    messages = aggregate(batch.where("message_number >= 0"), _MESSAGE, **firsts)
-    if transaction.has(ARRIVED):
-        messages = not_yet_in(messages, transaction.read(ARRIVED), _MESSAGE)
-    new = transaction.append(ARRIVED, messages).select(*_MESSAGE)
-
-    unblocked = new.where("message_number = 0").selectExpr(
-        *_MESSAGE, "CAST(NULL AS TIMESTAMP_NTZ) AS released_at"
+    tickets = checkpoint(_decide(transaction, batch))
+    held = tickets.where("released_at IS NULL").drop("released_at")
+    due = tickets.where("released_at IS NOT NULL")
+    messages = batch
+    if transaction.has(_PARKED):
+        messages = batch.unionByName(with_keys(transaction.read(_PARKED), due.select("queue_id")))
+    released = messages.join(due.select("queue_id", "released_at"), "queue_id")
+    cursors = aggregate(
+        due, ["conversation_id"], due="max(message_number) + 1", last_release="max(released_at)"
     )
-    if transaction.has(_CURSORS):
-        unblocked = unblocked.unionByName(transaction.read(_CURSORS).join(new, _MESSAGE))
-    waiting = lookup_join(
-        transaction.read(ARRIVED),
-        unblocked.toDF("conversation_id", "_due", "_last_release"),
-        ["conversation_id"],
+    writes = [
+        partial(transaction.append, RELEASED, released),
+        partial(transaction.append, _PARKED, batch.join(held, "queue_id", "left_semi")),
+        partial(transaction.replace, HELD, held),
+        partial(transaction.upsert, _CURSORS, cursors, ["conversation_id"]),
+    ]
+    in_parallel(transaction.spark, writes)
+
+
+def _decide(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The tickets of all messages not released before, with ``released_at`` if they are now."""
+    tickets = batch.where("message_number >= 0").select(*_TICKET)
+    if snapshot.has(HELD):
+        tickets = tickets.unionByName(snapshot.read(HELD))
+    ordering = Ordering.sampled(tickets, ["conversation_id"], "message_number")
+    firsts = aggregate(
+        tickets, _MESSAGE, queue_id="min(queue_id)", enqueued_at="min_by(enqueued_at, queue_id)"
     )
-    waiting = Ordering.of_distinct_numbers(["conversation_id"], "message_number").scan(
-        waiting.where("message_number >= _due"),
+    if snapshot.has(_CURSORS):
+        firsts = lookup_join(firsts, snapshot.read(_CURSORS), ["conversation_id"], "left")
+    else:
+        firsts = extend(firsts, due="0L", last_release="NULL")
+    waiting = ordering.scan(
+        extend(firsts, _ahead="message_number - coalesce(due, 0)").where("_ahead >= 0"),
         _count=running_sum("1"),
         _last_arrival=running_max("enqueued_at"),
     )
-    unbroken = waiting.where("message_number - _due = _count - 1").selectExpr(
-        *quoted(batch.columns), "greatest(_last_arrival, _last_release) AS released_at"
-    )
-    cursors = aggregate(
-        transaction.append(RELEASED, unbroken),
-        ["conversation_id"],
-        message_number="max(message_number) + 1",
-        released_at="max(released_at)",
-    )
-    transaction.upsert(_CURSORS, cursors, ["conversation_id"])
+    released_at = "IF(_ahead = _count - 1, greatest(_last_arrival, last_release), NULL)"
+    return waiting.selectExpr(*_TICKET, f"{released_at} AS released_at")

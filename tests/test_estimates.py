@@ -107,9 +107,11 @@ def test_lag_model_predicts_every_later_message(results):
         assert all(0 <= row["predicted_lag_ms"] < math.inf for row in found)
 
 
-def test_lag_model_beats_the_training_median(spark, large):
-    found = rows_of(monitoring.lag_model(spark, large.folder))
-    training = large.sql(f"WITH {MESSAGES} FROM messages WHERE commit_ts < '{HELD_OUT_FROM}'")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_lag_model_beats_the_training_median(spark, data_root, scale):
+    data = Dataset(str(data_root / scale))
+    found = rows_of(monitoring.lag_model(spark, data.folder))
+    training = data.sql(f"WITH {MESSAGES} FROM messages WHERE commit_ts < '{HELD_OUT_FROM}'")
     usual = median(max(0, message["lag_ms"]) for message in training)
 
     def error(predict):

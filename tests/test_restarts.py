@@ -122,6 +122,15 @@ def test_queue_services_survive_a_crash_in_every_batch(
     assert_same_rows(rows_of(store.read(table)), odd.sql(sql))
 
 
+def test_a_store_that_was_reset_reads_its_stream_from_the_start(spark, odd, store, tmp_path):
+    [(stream, _)] = deliveries(spark, odd, "queue_messages", "queue_id", tmp_path / "queue", 1)
+    for _ in range(2):
+        with store.transaction() as transaction:
+            transaction.reset()
+        replication.receiving(store).drain(stream)
+    assert_same_rows(rows_of(store.read(INBOX)), odd.sql(streaming_sql.STREAM_RECEIVE))
+
+
 def test_a_batch_that_is_offered_again_is_skipped(spark, odd, store):
     inputs, layouts = Inputs(spark, odd.folder), common.order_log(spark, odd.folder).layouts
     service = replication.publishing(store, ORDERS, inputs.transitions(ORDERS), layouts)
@@ -219,6 +228,8 @@ def test_replication_resumes_after_a_stop_and_an_install_starts_it_afresh(spark,
     present = [row for row in expected.values() if row["is_present"]]
     assert_same_rows(replica, [pick(row, "subscriber_id", *INVOICES.columns) for row in present])
 
+    with pytest.raises(ValueError, match="newcomer"):
+        topology.replicate(subscriptions.replace("007", "newcomer"), *job[1:])
     subscriber = topology.install(*job)
     fresh = odd.sql(
         f"FROM ({topologies_sql.INSTALL_REPLICATION}) WHERE table_name = 'Sales.Invoices'"

@@ -10,7 +10,9 @@ from rowrelay.operators import joins, lookups, ordered
 from rowrelay.operators.frames import aggregate
 from rowrelay.operators.ordered import Ordering
 from rowrelay.queries import applying, capturing, logs, masks, monitoring, reconciling
-from tests.support.datasets import assert_same_rows, rows_of
+from rowrelay.queries.applying_sql import APPLY_OUTCOMES
+from rowrelay.sources.tables import Inputs
+from tests.support.datasets import assert_same_rows, rows_of, write_tables
 
 
 @contextmanager
@@ -66,6 +68,16 @@ def test_sliced_scans_equal_plain_windows(skewed):
     assert slices.where(f"count > {30_000 // (2 * cores)}").isEmpty()
 
 
+def test_a_third_of_the_log_may_be_copies_of_one_change(spark, odd, tmp_path):
+    tables = {name: odd.table(name) for name in ("order_changes", "sales_orders", "column_catalog")}
+    tables["order_changes"] += tables["order_changes"][:1] * (len(tables["order_changes"]) // 2)
+    data = write_tables(tmp_path, tables)
+    changes = Inputs(spark, data.folder).order_changes()
+    assert Ordering.sampled(changes, ["order_id"], "seq").has_heavy_ties
+    outcomes = applying.apply_outcomes(spark, data.folder)
+    assert_same_rows(rows_of(outcomes), data.sql(APPLY_OUTCOMES))
+
+
 def test_a_hot_key_of_a_shuffled_lookup_is_split(spark, skewed, capsys):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,7 +92,7 @@ def test_a_hot_key_of_a_shuffled_lookup_is_split(spark, skewed, capsys):
         assert "skew=true" in plan_of(regrouped, capsys)
 
 
-@pytest.mark.parametrize("count", [None, 1, 600, 10**9], ids=["unknown", "few", "binned", "huge"])
+@pytest.mark.parametrize("count", [1, 600, 10**9], ids=["few", "binned", "huge"])
 def test_every_way_of_joining_as_of_finds_the_version_in_force(spark, count):
     extremes = "array(-9223372036854775808L, 9223372036854775807L, 0L)"
     versions = spark.range(600).selectExpr(
@@ -133,10 +145,13 @@ def test_lookups_in_many_files_skip_by_key_range(spark, store, monkeypatch, caps
         reconciling.reconcile_values,
     ],
 )
-def test_plans_stay_distributed_and_in_the_jvm(spark, sample, capsys, query):
+def test_plans_stay_distributed_and_in_the_jvm(spark, sample, capsys, monkeypatch, query):
+    """When nothing is small enough, nothing is broadcast or gathered in one task."""
+    for limit in ("MAX_BROADCAST_ROWS", "MAX_BROADCAST_VERSIONS", "MAX_SCANNED_VERSIONS"):
+        monkeypatch.setattr(joins, limit, 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query(spark, sample.folder), capsys)
-    for unwanted in ("CartesianProduct", "NestedLoop", "SinglePartition", "Python", "Broadcast"):
+    for unwanted in ("Cartesian", "Broadcast", "SinglePartition", "Coalesce", "Python"):
         assert unwanted not in plan
 
 
