@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StringType
 from rowrelay.functions.sql import any_of, literal
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
+from rowrelay.sources.files import file_count
 
 # A table of up to this many files is quicker to read whole than to work out what to skip.
 MAX_FILES_READ_WHOLE = 256
@@ -26,7 +27,7 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     The stored table is not shuffled while the keys are few. A filter on the ranges in which they
     lie reaches the Parquet reader, which skips the row groups and pages outside them.
     """
-    if len(stored.inputFiles()) > MAX_FILES_READ_WHOLE:
+    if file_count(stored) > MAX_FILES_READ_WHOLE:
         stored = stored.where(_covering_ranges(keys))
     return lookup_join(stored, keys, keys.columns, "left_semi")
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from rowrelay.operators import outbound
 from rowrelay.operators.frames import union_all
 from rowrelay.operators.layouts import Layouts
-from rowrelay.operators.lookups import not_yet_in
+from rowrelay.operators.lookups import not_yet_in, with_keys
+from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.store import Store
 from rowrelay.spec import TableSpec
 
@@ -55,31 +56,31 @@ class Publisher:
         rows_per_message: int | None = ROWS_PER_MESSAGE,
     ) -> None:
         """Send the statements that have not been sent, on all tables in one commit."""
-        snapshot = self.store.snapshot()
-        if snapshot.has(QUEUE):
-            sent = snapshot.read(QUEUE).where("commit_ts IS NOT NULL")
-            statements = not_yet_in(statements, sent, ["statement_id"])
-        messages = union_all(
-            outbound.pack_statements(statements, rows, spec, layouts, rows_per_message)
-            for spec, rows in transitions.items()
-        )
-        self._append(self._copies(messages))
+        with self.store.transaction() as transaction:
+            if transaction.progress.get("has_published"):
+                sent = transaction.read(QUEUE).where("commit_ts IS NOT NULL")
+                statements = checkpoint(not_yet_in(statements, sent, ["statement_id"]))
+                ids = statements.select("statement_id")
+                transitions = {spec: with_keys(rows, ids) for spec, rows in transitions.items()}
+            messages = union_all(
+                outbound.pack_statements(statements, rows, spec, layouts, rows_per_message)
+                for spec, rows in transitions.items()
+            )
+            transaction.append(QUEUE, self._copies(messages), partition_by=["subscriber_id"])
+            transaction.progress["has_published"] = True
 
     def send(self, messages: DataFrame) -> None:
         """Send packed messages of any kind to the subscribers that have not had them."""
-        snapshot, copies = self.store.snapshot(), self._copies(messages)
-        if snapshot.has(QUEUE):
-            copies = not_yet_in(copies, snapshot.read(QUEUE), _COPY_KEY)
-        self._append(copies)
+        copies = self._copies(messages)
+        with self.store.transaction() as transaction:
+            if transaction.has(QUEUE):
+                copies = not_yet_in(copies, transaction.read(QUEUE), _COPY_KEY)
+            transaction.append(QUEUE, copies, partition_by=["subscriber_id"])
 
     def _copies(self, messages: DataFrame) -> DataFrame:
         copies = outbound.fan_out(_as_queue_rows(messages), self.subscriptions)
         return copies.selectExpr(f"xxhash64({', '.join(_COPY_KEY)}) AS queue_id", "*")
 
-    def _append(self, copies: DataFrame) -> None:
-        with self.store.transaction() as transaction:
-            transaction.append(QUEUE, copies, partition_by=["subscriber_id"])
-
 
 def _as_queue_rows(messages: DataFrame) -> DataFrame:
     present = messages.columns

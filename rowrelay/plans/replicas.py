@@ -19,8 +19,6 @@ from rowrelay.operators.lookups import with_keys
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.spec import TableSpec
 
-APPENDS_BETWEEN_PRUNINGS = 8
-
 
 def set_aside_table(spec: TableSpec) -> str:
     """The stored table with the changes that could not be applied to this one."""
@@ -137,23 +135,24 @@ class LiveReplica:
 
     def _work_out(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
         spec, keys = self.spec, keys.distinct()
-        journal, appends = transaction.read(self._journal), len(transaction.folders(self._journal))
-        if appends > APPENDS_BETWEEN_PRUNINGS:
-            pruned = prune(ChangeLog(spec, journal)).rows.sortWithinPartitions(*spec.identity)
-            journal = transaction.replace(self._journal, pruned)
-        if appends > 1:
+        is_first = len(transaction.folders(self._journal)) == 1
+        transaction.tidy(self._journal, self._pruned)
+        journal = transaction.read(self._journal)
+        if not is_first:
             journal = with_keys(journal, keys)
         start = with_keys(self._widened(transaction.read(self._start)), keys)
         rows = _computed(touched_rows(start, ChangeLog(spec, journal)), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 
+    def _pruned(self, journal: DataFrame) -> DataFrame:
+        return prune(ChangeLog(self.spec, journal)).rows.sortWithinPartitions(*self.spec.identity)
+
     def _widened(self, rows: DataFrame) -> DataFrame:
         """Add the columns that the table has gained since the rows were stored."""
         stored = rows.columns
         gained = [column for column in self.spec.schema if column.name not in stored]
-        return extend(
-            rows, **{c.name: f"CAST(NULL AS {c.dataType.simpleString()})" for c in gained}
-        )
+        nulls = {c.name: f"CAST(NULL AS {c.dataType.simpleString()})" for c in gained}
+        return extend(rows, **nulls)
 
 
 def _computed(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -138,6 +138,8 @@ class Subscriber:
             partial(self._store_high_water, transaction, inspected),
         ]
         in_parallel(self.store.spark, [*merges, *writes])
+        for table in (INBOX, SCHEMAS, DEAD_LETTERS):
+            transaction.tidy(table)
 
     def _mark_late(self, snapshot: Snapshot, messages: DataFrame) -> DataFrame:
         """A message is late if an earlier batch had a greater seq from its publisher."""

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from, without fetching each name as ``inputFiles`` does."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:
     """A folder on whatever file system its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -25,6 +29,10 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -9,12 +9,13 @@ DataFrame that was read earlier stays valid. A store has one writer at a time.
 from __future__ import annotations
 
 import copy
+import itertools
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,22 @@ DELETED = "_deleted"
 # The progress entry with the version at which a store was last reset.
 STARTED_AT = "started_at"
 
-# A table is rewritten once it has this many patches, which bounds the work of reading it.
-MAX_PATCHES = 16
+# Beyond this many folders, ``Transaction.tidy`` merges the newer ones of a table.
+MAX_FOLDERS = 16
 
 _COMMIT = "_commit"
 
 
+class _Entry(TypedDict):
+    """A table in a manifest: the rows of its ``folders``, overlaid by its ``patches`` by key."""
+
+    schema: dict[str, Any]
+    partition_by: list[str]
+    key: list[str]
+    folders: list[str]
+    patches: list[str]
+
+
 class Snapshot:
     """The tables of a store and its jobs' ``progress``, as of one commit."""
 
@@ -43,7 +54,7 @@ class Snapshot:
         self.root = root
         self.version: int = manifest["version"]
         self.progress: dict[str, Any] = manifest["progress"]
-        self._tables: dict[str, dict[str, Any]] = manifest["tables"]
+        self._tables: dict[str, _Entry] = manifest["tables"]
 
     def has(self, table: str) -> bool:
         return table in self._tables
@@ -57,36 +68,35 @@ class Snapshot:
         if table not in self._tables:
             raise LookupError(f"{self.root} has no committed table {table!r}")
         entry = self._tables[table]
-        schema, partition_by = StructType.fromJson(entry["schema"]), entry["partition_by"]
-        rows = self._scan(entry["folders"], schema, partition_by).drop(_COMMIT)
+        rows = self._scan(entry, entry["folders"]).drop(_COMMIT)
         if not entry["patches"]:
             return rows
-        key = entry["key"]
-        patch_schema = StructType([*schema]).add(DELETED, BOOLEAN)
-        patches = newest = self._scan(entry["patches"], patch_schema, partition_by)
-        if len(entry["patches"]) > 1:
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT)))
-            newest = patches.withColumn("_age", age).where("_age = 1")
-        patched = newest.where(f"NOT {DELETED}").drop("_age", DELETED, _COMMIT)
-        return patched.unionByName(rows.join(patches.select(*key), key, "left_anti"))
+        patched_keys = self._scan(entry, entry["patches"]).select(*entry["key"])
+        patched = self._newest(entry, entry["patches"]).where(f"NOT {DELETED}").drop(DELETED)
+        return patched.unionByName(rows.join(patched_keys, entry["key"], "left_anti"))
 
     def appended_since(self, table: str, version: int) -> DataFrame | None:
-        """The rows that an append-only table has gained after a commit, or None."""
+        """The rows that a table which is only ever appended to has gained after a commit."""
         new = [name for name in self.folders(table) if name >= _folder_prefix(table, version + 1)]
-        if not new:
-            return None
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        return self._scan(new, schema, entry["partition_by"]).drop(_COMMIT)
+        return self._scan(self._tables[table], new).drop(_COMMIT) if new else None
+
+    def _newest(self, entry: _Entry, patches: Sequence[str]) -> DataFrame:
+        """Each key's row or deletion from the last of the patches that has it."""
+        rows = self._scan(entry, patches, with_deletions=True)
+        if len(patches) > 1:
+            age = F.row_number().over(Window.partitionBy(*entry["key"]).orderBy(F.desc(_COMMIT)))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_age", _COMMIT)
 
     def _scan(
-        self, folders: Sequence[str], schema: StructType, partition_by: Sequence[str]
+        self, entry: _Entry, folders: Sequence[str], with_deletions: bool = False
     ) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"]).add(_COMMIT, TEXT)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(StructType([*schema]).add(_COMMIT, TEXT))
+        reader = self.spark.read.schema(schema.add(DELETED, BOOLEAN) if with_deletions else schema)
         rows = reader.option("basePath", paths[0].rsplit("/", 1)[0]).parquet(*paths)
         # Partition columns hold names, never null, but Spark reads an empty name back as null.
-        for column in partition_by:
+        for column in entry["partition_by"]:
             rows = rows.withColumn(column, F.expr(f"coalesce(`{column}`, '')"))
         return rows
 
@@ -97,15 +107,15 @@ class Transaction(Snapshot):
     Each write runs at once and returns the written rows as read back from their files.
     """
 
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+        super().__init__(spark, root, manifest)
+        self._write_numbers = itertools.count()
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
-        folder, written = self._write(table, rows, partition_by)
-        self._tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "folders": [folder],
-            "patches": [],
-        }
+        entry = _Entry(schema={}, partition_by=list(partition_by), key=[], folders=[], patches=[])
+        written = self._write(table, entry, rows)
+        self._tables[table] = entry
         return written
 
     def replace_all(
@@ -122,10 +132,7 @@ class Transaction(Snapshot):
         entry = self._tables[table]
         if entry["patches"]:
             return self.upsert(table, rows, entry["key"]).drop(DELETED)
-        folder, written = self._write(table, rows, entry["partition_by"])
-        entry["folders"].append(folder)
-        entry["schema"] = rows.schema.jsonValue()
-        return written
+        return self._write(table, entry, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put rows in the place of those with the same key, writing nothing but these rows.
@@ -138,17 +145,35 @@ class Transaction(Snapshot):
         if not self.has(table):
             first_rows = rows.where(f"NOT {DELETED}").drop(DELETED)
             return self.replace(table, first_rows).withColumn(DELETED, F.lit(False))
-        entry = self._tables[table]
-        folder, written = self._write(table, rows, entry["partition_by"])
-        entry["patches"].append(folder)
-        entry.update(key=list(key), schema=rows.drop(DELETED).schema.jsonValue())
-        if len(entry["patches"]) >= MAX_PATCHES:
-            self.rewrite(table)
+        self._tables[table]["key"] = list(key)
+        written = self._write(table, self._tables[table], rows)
+        self.tidy(table)
         return written
 
-    def rewrite(self, table: str) -> None:
-        """Write the table anew as one folder, so that it is quick to read after many writes."""
-        self.replace(table, self.read(table), self._tables[table]["partition_by"])
+    def tidy(
+        self, table: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Once a table has many folders, merge the newer ones, and ``shrink`` their appended rows.
+
+        An older folder joins in only if it is not much larger than all newer ones together. So a
+        row is rewritten a few times at most, and a large table not for the sake of small changes.
+        """
+        folders = self.folders(table)
+        if len(folders) <= MAX_FOLDERS:
+            return
+        sizes = list(map(Folder(self.spark, self.root).size_of, folders))
+        count = MAX_FOLDERS // 2 + 1
+        while count < len(folders) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        entry, newer = self._tables[table], folders[-count:]
+        if not entry["patches"]:
+            self._write(table, entry, shrink(self._scan(entry, newer).drop(_COMMIT)))
+            del entry["folders"][-count - 1 : -1]
+        elif count <= len(entry["patches"]):
+            self._write(table, entry, self._newest(entry, newer))
+            del entry["patches"][-count - 1 : -1]
+        else:
+            self.replace(table, self.read(table), entry["partition_by"])
 
     def duplicate(self, table: str, new_table: str) -> None:
         """Keep the table's present content under a second name, without copying any file."""
@@ -167,14 +192,15 @@ class Transaction(Snapshot):
     def manifest(self) -> dict[str, Any]:
         return {"version": self.version, "progress": self.progress, "tables": self._tables}
 
-    def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> tuple[str, DataFrame]:
-        number = len(self.folders(table))
-        folder = f"{_folder_prefix(table, self.version)}-{number:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: str, entry: _Entry, rows: DataFrame) -> DataFrame:
+        """Add a folder to the entry, as a patch if the rows have the column ``DELETED``."""
+        number, is_patch = next(self._write_numbers), DELETED in rows.columns
+        folder = f"{_folder_prefix(table, self.version)}-{number:04d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return folder, self._scan([folder], rows.schema, partition_by).drop(_COMMIT)
+        writer.partitionBy(*entry["partition_by"]).parquet(f"{self.root}/{folder}")
+        entry["patches" if is_patch else "folders"].append(folder)
+        entry["schema"] = StructType([c for c in rows.schema if c.name != DELETED]).jsonValue()
+        return self._scan(entry, [folder], with_deletions=is_patch).drop(_COMMIT)
 
 
 class Store:

@@ -28,6 +28,7 @@ def throughput(store: Store) -> Service:
             hours = figures[0].select(*key).distinct()
             figures.append(transaction.read(THROUGHPUT).join(hours, key, "left_semi"))
         transaction.upsert(THROUGHPUT, delivery.total_throughput(union_all(figures)), key)
+        transaction.tidy(_COUNTED)
 
     return Service("throughput", store, handle)
 

@@ -57,6 +57,7 @@ def _release(transaction: Transaction, batch: DataFrame) -> None:
         partial(transaction.upsert, _CURSORS, cursors, ["conversation_id"]),
     ]
     in_parallel(transaction.spark, writes)
+    transaction.tidy(_PARKED)
 
 
 def _decide(snapshot: Snapshot, batch: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.lookups import with_keys
-from rowrelay.plans.replicas import APPENDS_BETWEEN_PRUNINGS, LiveReplica
+from rowrelay.plans.replicas import LiveReplica
 from rowrelay.sources.store import DELETED, Store, Transaction
 from rowrelay.spec import TableSpec
 from rowrelay.streaming.service import Service
@@ -67,8 +67,7 @@ class LiveSummary:
         by = list(self.by)
         described = extend(signed_rows.dropna(subset=by), **self.traits)
         groups = transaction.append(_TALLIES, self._tally(described)).select(*by).distinct()
-        if len(transaction.folders(_TALLIES)) > APPENDS_BETWEEN_PRUNINGS:
-            transaction.replace(_TALLIES, self._tally(transaction.read(_TALLIES)))
+        transaction.tidy(_TALLIES, self._tally)
         tallies = self._tally(with_keys(transaction.read(_TALLIES), groups))
         totals = groups.join(aggregate(tallies, by, **self.measures, _found="true"), by, "left")
         rows = extend(totals, **{DELETED: "_found IS NULL"}).drop("_found")

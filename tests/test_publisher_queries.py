@@ -6,11 +6,12 @@ from itertools import batched
 
 from rowrelay.functions.types import BINARY
 from rowrelay.queries import capturing, logs
+from rowrelay.queries.logs_sql import CHANGELOG_FANOUT
 from rowrelay.sales import ORDERS, PUBLISHED
 from rowrelay.sources.tables import TRANSITION_FILES
 from tests.support import brute_force
 from tests.support import messages as wire
-from tests.support.datasets import assert_same_rows, grouped, pick
+from tests.support.datasets import assert_same_rows, grouped, pick, rows_of
 
 WORDS = {"I": "Insert", "U": "Update", "D": "Delete"}
 
@@ -114,6 +115,12 @@ def test_schema_messages_read_back_exactly(results):
             assert message["message_type"] == message["contract_name"] == "SchemaSync"
 
 
+def test_messages_can_be_sent_to_one_subscriber(spark, odd):
+    found = rows_of(logs.changelog_fanout(spark, odd.folder, only_to="007"))
+    assert found
+    assert_same_rows(found, odd.sql(f"{CHANGELOG_FANOUT} WHERE subscriber_id = '007'"))
+
+
 def test_lanes_keep_each_key_together_and_in_order(results):
     change = ("commit_ts", "publisher_id", "seq", "order_id", "op")
     for data, found in results(logs.changelog_partition):

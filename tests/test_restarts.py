@@ -13,6 +13,7 @@ from rowrelay.plans import logs, recovery, replicas, scheduled, topology
 from rowrelay.plans.publisher import QUEUE
 from rowrelay.plans.subscriber import DEAD_LETTERS, INBOX, REGISTRY, Subscriber
 from rowrelay.queries import applying_sql, common, streaming_sql, topologies_sql
+from rowrelay.queries.streaming import stream_customer_totals
 from rowrelay.sales import INVOICES, ORDERS, PUBLISHED
 from rowrelay.sources import store as store_module
 from rowrelay.sources.files import Folder
@@ -60,7 +61,8 @@ def assert_subscriber_state(store, data, queue):
     )
 
 
-def test_the_subscriber_service_is_right_after_every_batch_and_crash(spark, odd, tmp_path):
+def test_the_subscriber_is_right_after_every_batch_and_crash(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     root = common.new_subscriber(Inputs(spark, odd.folder), [ORDERS]).store.root
 
     def restarted():
@@ -88,8 +90,7 @@ def test_receiving_the_same_queue_again_alters_nothing(spark, odd):
 def test_the_change_stream_is_right_after_every_batch_and_rewrite(
     spark, odd, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(replicas, "APPENDS_BETWEEN_PRUNINGS", 1)
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
     store, log = common.seeded_order_store(spark, odd.folder), common.order_log(spark, odd.folder)
     scattered = "hash(row_number() OVER ())"
     for stream, so_far in deliveries(spark, odd, "order_changes", scattered, tmp_path / "log", 3):
@@ -152,6 +153,22 @@ def test_no_message_is_released_ahead_of_a_lower_number(spark, odd, store, tmp_p
         assert_same_rows(rows_of(store.read(ordering.RELEASED).select(*expected[0])), expected)
 
 
+def test_a_summary_stays_right_when_its_tallies_are_merged(spark, odd, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    totals = stream_customer_totals(spark, odd.folder)
+    assert_same_rows(rows_of(totals), odd.sql(streaming_sql.STREAM_CUSTOMER_TOTALS))
+
+
+def test_seeding_again_replaces_one_replica_and_leaves_the_other(spark, odd, tmp_path):
+    orders = common.starting_orders(spark, odd.folder)
+    one, other = replicas.seed_replicas(orders, ORDERS, [f"{tmp_path}/one", f"{tmp_path}/other"])
+    with crash_at_commit():
+        replicas.seed_replicas(orders.where("false"), ORDERS, [other.root])
+    replicas.seed_replicas(orders.where("order_id < 9"), ORDERS, [one.root])
+    assert_same_rows(rows_of(one.read(ORDERS.name)), rows_of(orders.where("order_id < 9")))
+    assert_same_rows(rows_of(other.read(ORDERS.name)), rows_of(orders))
+
+
 def test_scheduled_runs_can_be_interrupted_and_repeated(spark, odd):
     store = common.seeded_order_store(spark, odd.folder)
     weeks = list(scheduled.by_week_received(common.order_log(spark, odd.folder)))[:2]
