@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,33 +76,50 @@ def pack_statements(
     transitions: DataFrame,
     spec: TableSpec,
     layouts: Layouts,
-    rows_per_message: int | None,
+    rows_per_message: int,
 ) -> DataFrame:
     """The stamped messages of the table's statements that have rows and a layout in force.
 
-    A large statement is split by key hash into messages of about ``rows_per_message`` rows. With
-    None it stays one message, which must then fit in a task's memory. ``part`` orders a
-    statement's messages, the deletes of a key change before its inserts.
+    A large statement ``is_split`` by key hash into messages of about ``rows_per_message`` rows.
+    ``part`` orders a statement's messages, the deletes of a key change before its inserts.
     """
-
-    def messages_for(rows: str) -> str:
-        return "1" if rows_per_message is None else f"ceil({rows} / {rows_per_message})"
-
     sent = capture.operations(capture.classify(statements, transitions, spec), spec)
     sent = extend(
         capture.with_masks(sent, layouts, spec),
-        _first_part=f"IF(key_assigned AND op = 'I', {messages_for('deleted_rows')}, 0)",
-        _parts=messages_for("IF(op = 'D', deleted_rows, inserted_rows)"),
+        _first_part=f"IF(key_assigned AND op = 'I', ceil(deleted_rows / {rows_per_message}), 0)",
+        _parts=f"ceil(IF(op = 'D', deleted_rows, inserted_rows) / {rows_per_message})",
     )
     rows = extend(
         capture.change_rows(sent, transitions, spec).rows,
         part=f"_first_part + pmod(xxhash64({', '.join(quoted(spec.key))}), _parts)",
+        is_split="_parts > 1",
     )
     elements = extend(rows.repartition("statement_id", "part"), _element=payloads.row_element(spec))
-    header = ["publisher_id", "seq", "commit_ts", "statement_id", "part", "op", "mask"]
+    header = ["publisher_id", "seq", "commit_ts", "statement_id", "part", "is_split", "op", "mask"]
     return _as_messages(aggregate(elements, header, _elements="collect_list(_element)"), spec)
 
 
+def join_parts(messages: DataFrame, header: Sequence[str]) -> DataFrame:
+    """One whole message for all parts that agree in the ``header`` columns.
+
+    For readers that need a statement as a single payload, which must then fit in a task's memory.
+    Only split statements are shuffled, and only to put their finished parts end to end.
+    """
+    opening, closing = "substring_index(payload, '>', 1)", "substring_index(payload, '<', -1)"
+    parts = extend(
+        messages.where("is_split"), _open=f"{opening} || '>'", _close=f"'<' || {closing}"
+    )
+    rows = "substr(payload, length(_open) + 1, length(payload) - length(_open) - length(_close))"
+    joined = aggregate(
+        parts,
+        [*header, "_open", "_close"],
+        row_count="sum(row_count)",
+        payload=f"concat_ws('', _open, sort_array(collect_list({rows})), _close)",
+    )
+    whole = messages.where("NOT is_split").select(*header, "row_count", "payload")
+    return whole.unionByName(joined.drop("_open", "_close"))
+
+
 def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: int) -> DataFrame:
     """All rows of a table as insert messages of at most ``max_rows`` rows, for an initial load.
 

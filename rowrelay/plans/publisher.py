@@ -27,6 +27,7 @@ _MESSAGE_COLUMNS = {
     "commit_ts": ("TIMESTAMP_NTZ", "NULL"),
     "statement_id": ("BIGINT", "0"),
     "part": ("BIGINT", "-1"),
+    "is_split": ("BOOLEAN", "false"),
     "contract_name": ("STRING", "NULL"),
     "message_type": ("STRING", "NULL"),
     "op": ("STRING", "NULL"),
@@ -53,7 +54,7 @@ class Publisher:
         statements: DataFrame,
         transitions: Mapping[TableSpec, DataFrame],
         layouts: Layouts,
-        rows_per_message: int | None = ROWS_PER_MESSAGE,
+        rows_per_message: int = ROWS_PER_MESSAGE,
     ) -> None:
         """Send the statements that have not been sent, on all tables in one commit."""
         with self.store.transaction() as transaction:

@@ -96,7 +96,7 @@ class Subscriber:
         with self.store.transaction() as transaction:
             queue = sent.appended_since(QUEUE, transaction.progress.get("followed_version", 0))
             if queue is not None:
-                self.handle(transaction, queue.drop("op", "mask", "row_count"))
+                self.handle(transaction, queue.drop("is_split", "op", "mask", "row_count"))
             transaction.progress["followed_version"] = sent.version
 
     def layouts(self, snapshot: Snapshot) -> Layouts:

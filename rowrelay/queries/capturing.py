@@ -13,7 +13,7 @@ from rowrelay.operators.frames import union_all
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.reconcile import PUBLISHER
 from rowrelay.operators.registry import latest_versions
-from rowrelay.plans.publisher import QUEUE, Publisher
+from rowrelay.plans.publisher import QUEUE, ROWS_PER_MESSAGE, Publisher
 from rowrelay.queries.common import scratch_store
 from rowrelay.sales import INVOICES, PUBLISHED
 from rowrelay.sources.tables import Inputs
@@ -111,27 +111,21 @@ def schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         return transaction.append("messages", outbound.schema_messages(latest_versions(layouts)))
 
 
-def publish_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each statement as one message to its publisher's subscribers; return their queues."""
+def publish_statements(
+    spark: SparkSession, data_dir: str, rows_per_message: int = ROWS_PER_MESSAGE
+) -> DataFrame:
+    """Send every statement to its publisher's subscribers, and show each as one whole message."""
     inputs = Inputs(spark, data_dir)
     publisher = Publisher(scratch_store(spark), inputs.subscriptions())
     publisher.publish(
         inputs.statements(),
         {spec: inputs.transitions(spec) for spec in PUBLISHED},
         Layouts.from_catalog(inputs.catalog()),
-        rows_per_message=None,
-    )
-    return publisher.store.read(QUEUE).select(
-        "subscriber_id",
-        "statement_id",
-        "op",
-        "publisher_id",
-        "message_type",
-        "contract_name",
-        "mask",
-        "row_count",
-        "payload",
+        rows_per_message,
     )
+    envelope = ["publisher_id", "message_type", "contract_name", "mask"]
+    header = ["subscriber_id", "statement_id", "op", *envelope]
+    return outbound.join_parts(publisher.store.read(QUEUE), header)
 
 
 def _captured(inputs: Inputs, spec: TableSpec, op: str) -> ChangeLog:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import batched
 
+import pytest
+
 from rowrelay.functions.types import BINARY
 from rowrelay.queries import capturing, logs
 from rowrelay.queries.logs_sql import CHANGELOG_FANOUT
@@ -80,8 +83,9 @@ def _statement_messages(data, spec):
                 }
 
 
-def test_published_statements_read_back_exactly(results):
-    for data, found in results(capturing.publish_statements):
+@pytest.mark.parametrize("size", [2, 500])
+def test_published_statements_read_back_exactly(results, size):
+    for data, found in results(partial(capturing.publish_statements, rows_per_message=size)):
         routes = data.sql("SELECT DISTINCT publisher_id, subscriber_id FROM subscriptions")
         expected = [
             message | route
