@@ -112,6 +112,9 @@ class LiveReplica:
             return self.rows(snapshot).select(*self.spec.identity).where("false")
         return snapshot.read(self._journal).select(*self.spec.identity).distinct()
 
+    def starting_rows(self, snapshot: Snapshot) -> DataFrame:
+        return self._widened(snapshot.read(self._start))
+
     def merge(self, transaction: Transaction, log: ChangeLog) -> DataFrame:
         """Merge changes, and return the touched rows as they are now, or marked ``DELETED``."""
         new = transaction.append(self._journal, log.self_contained().rows)
@@ -140,7 +143,7 @@ class LiveReplica:
         journal = transaction.read(self._journal)
         if not is_first:
             journal = with_keys(journal, keys)
-        start = with_keys(self._widened(transaction.read(self._start)), keys)
+        start = with_keys(self.starting_rows(transaction), keys)
         rows = _computed(touched_rows(start, ChangeLog(spec, journal)), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
@@ -55,12 +56,9 @@ def merge_run(store: Store, run: date, log: ChangeLog) -> None:
 def recorded_runs(store: Store) -> DataFrame:
     """One row per finished run, with its distinct changes and their effect on the replica."""
     runs = store.snapshot().progress.get("runs", {})
-    rows = [
-        (date.fromisoformat(run), *(figures[name] for name in _FIGURES))
-        for run, figures in runs.items()
-    ]
-    schema = ", ".join(["run DATE", *(f"{name} BIGINT" for name in _FIGURES)])
-    return store.spark.createDataFrame(rows, schema)
+    rows = [{"run": date.fromisoformat(run)} | figures for run, figures in runs.items()]
+    schema = pa.schema({"run": pa.date32()} | dict.fromkeys(_FIGURES, pa.int64()))
+    return store.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _compare(before: DataFrame, touched: DataFrame, spec: TableSpec) -> dict[str, int]:

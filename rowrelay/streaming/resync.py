@@ -88,7 +88,8 @@ class Resync:
     def _reload(self, snapshot: Snapshot, keys: str, cutoff: datetime) -> DataFrame:
         """The reload as changes. With no publisher, they sort first among those at the cut-off."""
         replica = LiveReplica(self.spec)
-        known = replica.rows(snapshot).select(*self.spec.key).union(replica.touched_keys(snapshot))
+        starting_keys = replica.starting_rows(snapshot).select(*self.spec.key)
+        known = starting_keys.union(replica.touched_keys(snapshot))
         deletes = extend(known.where(keys), op="'D'", seq="0L")
         inserts = extend(self.read_publisher(keys, cutoff), op="'I'", seq="1L")
         return extend(union_all([deletes, inserts]), commit_ts=f"TIMESTAMP_NTZ'{cutoff}'")
