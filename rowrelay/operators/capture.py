@@ -79,9 +79,9 @@ def change_rows(sent: DataFrame, transitions: DataFrame, spec: TableSpec) -> Cha
 
 
 def capture(statements: DataFrame, transitions: DataFrame, spec: TableSpec) -> ChangeLog:
-    """The changes that repeat the table's statements on a copy."""
+    """The changes that repeat the table's statements on a copy, a key change's deletes first."""
     sent = operations(classify(statements, transitions, spec), spec)
-    return change_rows(sent, transitions, spec)
+    return change_rows(extend(sent, part="IF(op = 'D', 0, 1)"), transitions, spec)
 
 
 def diff(before: DataFrame, after: DataFrame, spec: TableSpec) -> ChangeLog:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from rowrelay.sources.files import file_count
 
 # A table of up to this many files is quicker to read whole than to work out what to skip.
 MAX_FILES_READ_WHOLE = 256
-MAX_KEY_RANGES = 256
+
+# With more ranges, testing every row that cannot be skipped costs more than skipping saves.
+MAX_KEY_RANGES = 32
 
 # Key ranges are tried at widths of 2 to the power of each of these.
 _RANGE_BITS = (63, 48, 40, 32, 28, 24, 20, 16, 12)
@@ -53,12 +57,12 @@ def _covering_ranges(keys: DataFrame) -> str:
     bounds = aggregate(
         cells, [*names, "_bits", "_cell"], _low=f"min({number})", _high=f"max({number})"
     )
-    ranges = bounds.orderBy(F.desc("_bits")).take(MAX_KEY_RANGES + 1)
-    widths = {row["_bits"] for row in ranges}
-    if len(ranges) > MAX_KEY_RANGES:
-        widths.remove(ranges[-1]["_bits"])
-        if not widths:
-            return "true"
+    # Narrower ranges are never fewer, so every width that has few enough is fetched completely.
+    ranges = bounds.orderBy(F.desc("_bits")).take(MAX_KEY_RANGES * len(_RANGE_BITS) + 1)
+    counts = Counter(row["_bits"] for row in ranges)
+    widths = list(takewhile(lambda bits: counts[bits] <= MAX_KEY_RANGES, _RANGE_BITS))
+    if not widths:
+        return "true"
 
     def covers(row: Row) -> str:
         same_names = [f"`{name}` = {literal(row[name])}" for name in names]

@@ -15,7 +15,7 @@ from rowrelay.sales import INVOICES
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.tables import Inputs
 from tests.support.brute_force import apply_one_by_one
-from tests.support.datasets import assert_same_rows, frame, rows_of
+from tests.support.datasets import assert_same_rows, frame, pick, rows_of
 
 SPEC = TableSpec("pairs", schema_of(id=BIGINT, a=BIGINT, b=BIGINT), ("id",))
 LOG = schema_of(
@@ -79,3 +79,20 @@ def test_applying_a_diff_gives_the_later_snapshot(spark, odd):
     after = inputs.site_invoices().where("site = 'publisher'").drop("site")
     changes = capture.diff(before, after, INVOICES)
     assert_same_rows(rows_of(apply_changes(before, changes)), rows_of(after))
+
+
+def test_applying_captured_statements_gives_the_publishers_table(spark, sample):
+    table = {row["invoice_id"]: row for row in sample.table("invoices")}
+    for row in sample.sql(
+        "FROM invoice_transitions JOIN dml_statements USING (statement_id)"
+        " ORDER BY commit_ts, publisher_id, seq, statement_id, side"
+    ):
+        if row["side"] == "deleted":
+            del table[row["invoice_id"]]
+        else:
+            table[row["invoice_id"]] = pick(row, *INVOICES.columns)
+
+    inputs = Inputs(spark, sample.folder)
+    changes = capture.capture(inputs.statements(), inputs.transitions(INVOICES), INVOICES)
+    replica = apply_changes(inputs.starting_copy(INVOICES), changes)
+    assert_same_rows(rows_of(replica), table.values())

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowrelay.operators import lookups
 from rowrelay.operators.apply import apply_changes
 from rowrelay.plans import logs, recovery, replicas, scheduled, topology
 from rowrelay.plans.publisher import QUEUE
@@ -63,6 +64,7 @@ def assert_subscriber_state(store, data, queue):
 
 def test_the_subscriber_is_right_after_every_batch_and_crash(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(lookups, "MAX_FILES_READ_WHOLE", 0)
     root = common.new_subscriber(Inputs(spark, odd.folder), [ORDERS]).store.root
 
     def restarted():

@@ -111,7 +111,7 @@ def test_every_way_of_joining_as_of_finds_the_version_in_force(spark, count):
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("max_ranges", [1, 30, 256])
+@pytest.mark.parametrize("max_ranges", [1, 6, 32])
 def test_lookups_in_many_files_skip_by_key_range(spark, store, monkeypatch, capsys, max_ranges):
     monkeypatch.setattr(lookups, "MAX_FILES_READ_WHOLE", 1)
     monkeypatch.setattr(lookups, "MAX_KEY_RANGES", max_ranges)
