@@ -30,9 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:28}{query.__doc__}")
         return
-    result = options.run(
-        SparkSession.getActiveSession() or session_builder().getOrCreate(), options
-    )
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    result = options.run(spark, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -69,6 +69,7 @@ class LagModel:
 
     @classmethod
     def fit(cls, messages: DataFrame) -> LagModel:
+        """Learn from delivered messages, which need ``payload_bytes`` instead of their payload."""
         log_lag = f"CAST(round({_STEPS_PER_LOG} * log1p(greatest(0, {LAG_MS}))) AS INT)"
         observed = extend(messages, _log_lag=log_lag, **_LAG_FEATURES)
         cells = checkpoint(
@@ -79,9 +80,8 @@ class LagModel:
         effect = f"CAST(round(percentile(_log_lag - _fitted, 0.5, _weight) * {trust}) AS INT)"
         cells, effects = extend(cells, _fitted=str(baseline)), []
         for factor in _LAG_FACTORS:
-            effects.append(
-                _Effect(factor, *checkpoint_counted(aggregate(cells, factor, _effect=effect)))
-            )
+            medians, count = checkpoint_counted(aggregate(cells, factor, _effect=effect))
+            effects.append(_Effect(factor, medians, count))
             cells = effects[-1].added_to(cells)
         return cls(baseline, effects)
 

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries, whose size does not depend on the number of rows."""
+"""Estimates from small summaries that tasks build apart and then merge."""
 
 from __future__ import annotations
 
@@ -53,10 +53,8 @@ def hot_keys(log: ChangeLog, share: float) -> DataFrame:
         week_rows="count(*)",
         top=f"approx_top_k(`{key}`, {math.ceil(2 / share)}, {math.ceil(80 / share)})",
     )
-    return (
-        weeks.selectExpr("week_start", f"inline(top) AS (`{key}`, estimated_rows)", "week_rows")
-        .where(f"estimated_rows >= {0.75 * share}D * week_rows")
-    )
+    top = weeks.selectExpr("week_start", f"inline(top) AS (`{key}`, estimated_rows)", "week_rows")
+    return top.where(f"estimated_rows >= {0.75 * share}D * week_rows")
 
 
 def lag_quantiles(messages: DataFrame, percent_points: Sequence[int]) -> DataFrame:

@@ -97,10 +97,9 @@ def independent_groups(log: ChangeLog) -> DataFrame:
     edges = lookup_join(touches, linking, statement).select("commit_date", "node", "next")
     components = connected_components(edges, ["commit_date"])
 
-    keys = touches.select("commit_date", "node").distinct()
-    members = lookup_join(
-        union_all([statements, keys]), components, ["commit_date", "node"], "left"
-    )
+    # A group's members are its statements and, with a null seq, its keys.
+    members = union_all([statements, touches.select("commit_date", "node").distinct()])
+    members = lookup_join(members, components, ["commit_date", "node"], "left")
     members = checkpoint(members.selectExpr(*statement, "coalesce(component, node) AS group_key"))
     sizes = aggregate(
         members, group, group_statements="count(seq)", group_keys="count_if(seq IS NULL)"
