@@ -20,7 +20,6 @@ _HLL_LOG_REGISTERS = 14
 # A Bloom filter block is 8 words of 64 bits plus its number: 72 bytes, or 1.8 bytes per key.
 _WORDS_PER_BLOCK = 8
 _KEYS_PER_BLOCK = 40
-_SPARE_BLOCKS = 4
 
 
 def changed_keys(log: ChangeLog) -> DataFrame:
@@ -76,7 +75,7 @@ def summary_sizes(copies: Copies) -> dict[str, int]:
     """The number of blocks in each site's key summary."""
     counts = dict.fromkeys([PUBLISHER, *copies.subscribers], 0)
     counts.update(copies.rows.groupBy("site").count().collect())
-    return {site: count // _KEYS_PER_BLOCK + _SPARE_BLOCKS for site, count in counts.items()}
+    return {site: count // _KEYS_PER_BLOCK + 1 for site, count in counts.items()}
 
 
 def key_summaries(copies: Copies, sizes: Mapping[str, int]) -> DataFrame:

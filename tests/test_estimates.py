@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import fmean, median
 
 import pytest
 
+from rowrelay.operators import sketches
+from rowrelay.operators.reconcile import Copies
 from rowrelay.queries import monitoring, reconciling
 from rowrelay.queries.common_sql import MESSAGES
 from rowrelay.queries.reconciling_sql import RECONCILE_VALUES
+from rowrelay.sales import INVOICES
+from rowrelay.sources.tables import Inputs
 from tests.support.datasets import Dataset, assert_same_rows, grouped, pick, rows_of, write_tables
 
 HELD_OUT_FROM = datetime(2025, 3, 24)
@@ -97,6 +102,16 @@ def test_missing_keys(spark, results, large):
             assert unreported <= max(3, 0.05 * per_site[site])
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_a_stored_key_summary_has_two_bytes_per_key_and_a_kilobyte(spark, store, data_root, scale):
+    copies = Copies.of(INVOICES, Inputs(spark, str(data_root / scale)).site_invoices())
+    summaries = sketches.key_summaries(copies, sketches.summary_sizes(copies))
+    store.save("summaries", summaries, partition_by=["site"])
+    for site, keys in copies.rows.groupBy("site").count().collect():
+        files = list(Path(store.root.removeprefix("file:")).glob(f"**/site={site}/*.parquet"))
+        assert 0 < sum(file.stat().st_size for file in files) <= 2 * keys + 1024
+
+
 def test_lag_model_predicts_every_later_message(results):
     for data, found in results(monitoring.lag_model):
         expected = data.sql(
