@@ -29,6 +29,8 @@ _EXACT_TIMES = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 _BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _WHOLE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+# The struct keeps a row with a null place, which sorts first, from being skipped.
+_VALUE_BY_PLACE = "({x}, IF({x} IS NULL, NULL, struct({order})))"
 _NEAREST = "coalesce({own}, {others})"
 _ADDED = "{own} + coalesce({others}, 0)"
 
@@ -54,13 +56,13 @@ class Running:
 def previous(value: str) -> Running:
     """The nearest value before this row that is not null."""
     last = "last({x}, true) " + _BEFORE
-    return Running(value, last, "max_by({x}, IF({x} IS NULL, NULL, {order}))", last, _NEAREST)
+    return Running(value, last, "max_by" + _VALUE_BY_PLACE, last, _NEAREST)
 
 
 def following(value: str) -> Running:
     """The nearest value after this row that is not null."""
     lead = "lead({x}) IGNORE NULLS OVER ({window})"
-    return Running(value, lead, "min_by({x}, IF({x} IS NULL, NULL, {order}))", lead, _NEAREST)
+    return Running(value, lead, "min_by" + _VALUE_BY_PLACE, lead, _NEAREST)
 
 
 def running_sum(value: str) -> Running:

@@ -68,6 +68,13 @@ def test_sliced_scans_equal_plain_windows(skewed):
     assert slices.where(f"count > {30_000 // (2 * cores)}").isEmpty()
 
 
+def test_a_null_place_alone_in_its_slice_is_carried_on(spark):
+    rows = spark.range(3).selectExpr("id * 0 AS key", "nullif(id, 0) AS place", "id")
+    ordering = Ordering(["key"], "place", slicing=["coalesce(place, 0)"])
+    scanned = ordering.scan(rows, earlier=ordered.previous("id"))
+    assert {row.id: row.earlier for row in scanned.collect()} == {0: None, 1: 0, 2: 1}
+
+
 def test_a_third_of_the_log_may_be_copies_of_one_change(spark, odd, tmp_path):
     tables = {name: odd.table(name) for name in ("order_changes", "sales_orders", "column_catalog")}
     tables["order_changes"] += tables["order_changes"][:1] * (len(tables["order_changes"]) // 2)
