@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Where a block stands: in nothing telling, in the marked main content, or in the page's furniture.
@@ -29,6 +29,22 @@ FURNITURE_WORDS = frozenset(
     " sponsored subscribe widget".split()
 )
 
+# Whatever is left open runs to the end of the page, so that no text is searched twice.
+_MARKUP = re.compile(
+    r"""<(?:
+          !--(?:-?>|.*?(?:-->|\Z))
+        | (?P<slash>/)?(?P<tag>[A-Za-z][^\s/>]*+)
+          (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+        | [!?/][^>]*+>?
+    )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("iframe", "noscript", "script", "style", "textarea", "title")
+}
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_LABEL = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -60,17 +76,25 @@ class _Element(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks in page order. Unclosed and stray tags are tolerated as browsers do."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    """The blocks in page order, in linear time. Unclosed, stray and cut-off tags are tolerated."""
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            reader.end_tag(tag)
+        elif tag:
+            is_empty = tag in VOID_TAGS or (tag not in BLOCK_TAGS and markup[0].endswith("/>"))
+            reader.start_tag(tag, markup["attributes"], is_empty)
+            if tag in _RAW_TEXT_ENDS and not is_empty:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element("", PLAIN, 0, False)]
         self._open_tags: Counter[str] = Counter()
@@ -78,7 +102,7 @@ class _BlockReader(HTMLParser):
         self._markup: list[str] = []
         self._link_chars = self._containers = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str, is_empty: bool) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
             self._close("p")
@@ -86,21 +110,24 @@ class _BlockReader(HTMLParser):
             self._close(tag)
         self._markup.append(f"<{tag}>")
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in VOID_TAGS:
-            self._open.append(self._element(tag, dict(attrs)))
+            self.add_text(" ")
+        if not is_empty:
+            listed = _ATTRIBUTE.findall(attributes)
+            values = {name.lower(): value.strip("\"'") for name, value in listed}
+            self._open.append(self._element(tag, values))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         self._markup.append(f"</{tag}>")
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_invisible:
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_invisible:
+            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+            self._texts.append(text)
+            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
@@ -119,25 +146,27 @@ class _BlockReader(HTMLParser):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         _, zone, container, is_invisible = self._open[-1]
         if tag in CONTAINER_TAGS:
             container = self._containers = self._containers + 1
         if tag in BLOCK_TAGS and tag not in ("html", "body"):
-            zone = max(zone, _zone_of(tag, attributes, zone))
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        return _Element(tag, zone, container, bool(is_invisible or is_hidden or tag in INVISIBLE_TAGS))
+            zone = _zone_of(tag, attributes, zone)
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        is_invisible = is_invisible or tag in INVISIBLE_TAGS or bool(is_hidden)
+        return _Element(tag, zone, container, is_invisible)
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], around: int) -> int:
+def _zone_of(tag: str, attributes: dict[str, str], around: int) -> int:
+    # The main content is never furniture, even if a form or a layout wrapper lies around it.
+    if "main" in (tag, attributes.get("role")):
+        return ARTICLE if tag == "article" or around == ARTICLE else MAIN
     marks = FURNITURE_TAGS & {tag}
     if attributes:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = _LABEL_WORD.findall(_STATE_LABEL.sub("", labels))
         marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
     # The header of an article holds its title.
     if marks and not (around == ARTICLE and marks == {"header"}):
         return FURNITURE
-    if tag == "article":
-        return ARTICLE
-    return MAIN if "main" in (tag, attributes.get("role")) else PLAIN
+    return max(around, ARTICLE) if tag == "article" else around
