@@ -61,6 +61,7 @@ def assign_shards(
             document_key(),
             F.monotonically_increasing_id().alias("row_number"),
             (F.length(encoded).cast("long") + 1).alias("size"),
+            F.lit(0).alias("shard"),
             F.crc32(encoded).alias("text_crc32"),
             F.array(*(F.when(F.abs(x) < float("inf"), x) for x in values)).alias("point"),
         ),
@@ -74,9 +75,9 @@ def assign_shards(
         for axis, extent in enumerate(ranges)
     ]
     bundle_bytes = int(BUNDLE_SHARE * corpus["bytes"] / leaves)
-    rows = extend(rows, shard="0", leaves=str(leaves))
+    rows = extend(rows, leaves=str(leaves))
     for level in range((leaves - 1).bit_length()):
-        rows = checkpoint(_split_nodes(rows, widths, bundle_bytes, corpus["count"], nodes=1 << level))
+        rows = checkpoint(_split_nodes(rows, widths, bundle_bytes, corpus["count"], 2**level))
     rows = extend(rows, place="struct(key, row_number)")
     by_id = Ordering.sampled(rows, ["shard"], "place", corpus["count"])
     return by_id.scan(rows, rank=running_sum("1L")).selectExpr(
@@ -85,7 +86,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write a new folder with one Parquet file per shard, ``shard=N``, of ``slot`` and ``document``.
+    """Write a new folder with a Parquet file of ``slot`` and ``document`` in each ``shard=N``.
 
     Rows that are equal in id and text are written as copies of one of them.
     """
@@ -98,7 +99,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
 def _split_nodes(
     rows: DataFrame, widths: Sequence[str], bundle_bytes: int, count: int, nodes: int
 ) -> DataFrame:
-    """One level of the tree. A node is named by its first ``shard`` and its number of ``leaves``."""
+    """One level of the tree. A node is its first ``shard`` and its number of ``leaves``."""
     spans = f"array({', '.join(widths)})"
     measures = aggregate(
         rows,
