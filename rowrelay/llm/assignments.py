@@ -108,7 +108,7 @@ def _read_value(
 
 
 def _is_bare_literal(text: str, target: re.Match[str], word: re.Match[str]) -> bool:
-    """Whether an unquoted word is a value, and not a call, a variable or the start of a sentence."""
+    """Whether an unquoted word is a value, and not a call, a variable or part of a sentence."""
     if word.start() != target.end() or text.startswith(("(", "["), word.end()):
         return False
     if target["element"]:

@@ -1,4 +1,4 @@
-"""Bin packing by minimum bin slack: fill one bin at a time as fully as the remaining items allow."""
+"""Bin packing by minimum bin slack: fill one bin at a time as fully as the items left allow."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ class ChainCrf:
 
     def decode(self, features: np.ndarray) -> list[bool]:
         """The best labelling of one sequence, by the Viterbi algorithm. Ties go to label 0."""
-        stay_0, rise, fall, stay_1 = self.transitions
+        stay_0, rise, fall, stay_1 = map(float, self.transitions)
         emissions = (features @ self.weights).tolist()
         if not emissions:
             return []

@@ -73,7 +73,7 @@ def near_duplicate_classes(vectors: DataFrame, index: PivotIndex = PivotIndex())
 
     Returns:
         For each row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
-        (the least id that links lead to, null only if all are) and ``kept``, whether it has that id.
+        (the least id that links lead to, null only if all are) and ``kept``, if it has that id.
     """
     rows = vectors.selectExpr(
         "vec_id", "label", "embedding", f"IF({_IS_COMPARABLE}, {_DIGEST}, NULL) AS digest"

@@ -116,7 +116,7 @@ def _targets(sources: DataFrame, count: int, mix: Mix) -> DataFrame:
     """Each source's target: its weight times a level common to all, or its cap if that is less.
 
     Sources reach their caps in the order of cap per weight. Supposing that exactly those before a
-    source are capped gives a lower bound of the level, which is exact for the first one that is not.
+    source are capped gives a lower bound of the level, exact for the first one that is not.
     """
 
     def in_order(rows: DataFrame, order: str) -> Ordering:

@@ -93,7 +93,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the base patterns' finds."""
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        return f"concat_ws(',', transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)))"
 
     kinds = secret_scan.BASE_PATTERNS
     base = f"filter(findings, f -> f.kind IN ({literals(kinds)}))"

@@ -143,7 +143,7 @@ def _compare_tiles(
 
     def tiles(side: np.ndarray) -> list[np.ndarray]:
         side = side[np.argsort(population[side], kind="stable")]
-        return [side[at : at + settings.tile_rows] for at in range(0, len(side), settings.tile_rows)]
+        return np.split(side, range(0, len(side), settings.tile_rows))[1:]
 
     forest, right_tiles = Forest(len(prints)), tiles(right)
     for number, rows in enumerate(tiles(left)):
