@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 from rowrelay.functions.types import BIGINT, BINARY, schema_of
 from rowrelay.llm.bin_slack import fill_bins
 from rowrelay.llm.documents import text_or_empty
-from rowrelay.llm.tokens import ID_TYPE, TextEncoder
+from rowrelay.llm.tokens import ID_TYPE, TextEncoder, packed_ids
 from rowrelay.operators.frames import aggregate, extend
 
 _PIECE = schema_of(doc_id=BIGINT, start=BIGINT, length=BIGINT, ids=BINARY, doc_tokens=BIGINT)
@@ -63,7 +65,10 @@ def pack(docs: DataFrame, packing: Packing) -> DataFrame:
     text_bytes = F.sum(F.octet_length(text_or_empty()).cast("long") + _ROW_OVERHEAD_BYTES)
     pools = (docs.agg(text_bytes).first()[0] or 0) // packing.pool_bytes + 1
     pieces = extend(_cut(docs, packing), draw="xxhash64(row_hash, repeat, start)")
-    dealt = extend(pieces, pool=f"pmod(draw, {pools})").drop("row_hash", "repeat")
+    dealt = extend(pieces, pool=f"int(pmod(draw, {pools}))").drop("row_hash", "repeat")
+    # Hashing the pools would give some tasks several times their share.
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.repartitionById(tasks, "pool")
 
     def place(pool: pa.Table) -> pa.Table:
         return _place(pool, pools, packing.sequence_tokens)
@@ -72,7 +77,7 @@ def pack(docs: DataFrame, packing: Packing) -> DataFrame:
 
 
 def assemble(pieces: DataFrame, sequence_tokens: int, pad_id: int) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, padded ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into sequences: padded ``ids``, and ``doc_ids`` with their ``offsets``."""
     sequences = aggregate(
         pieces,
         ["sequence_id"],
@@ -80,7 +85,7 @@ def assemble(pieces: DataFrame, sequence_tokens: int, pad_id: int) -> DataFrame:
         n_tokens="sum(length)",
     )
     joined = "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids))"
-    padding = np.array(pad_id, ID_TYPE).tobytes().hex()
+    padding = packed_ids([pad_id]).hex()
     return sequences.selectExpr(
         "sequence_id",
         f"rpad({joined}, {sequence_tokens * ID_TYPE.itemsize}, X'{padding}') AS ids",
@@ -97,35 +102,39 @@ def _cut(docs: DataFrame, packing: Packing) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast((definition, {}))
     schema = StructType([*_PIECE, *schema_of(row_hash=BIGINT, repeat=BIGINT)])
     row_type = pa.struct(to_arrow_schema(schema))
-    end, width = np.array(packing.end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end, width = packed_ids([packing.end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, seen = TaskContext.get().partitionId(), Counter()
-        encoder, pieces, pending_bytes = TextEncoder(*vocabulary.value), [], 0
-        for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                doc_id, row_hash, text = (value.as_py() for value in row)
+        encoder = TextEncoder(*vocabulary.value)
+        for batch in chain.from_iterable(map(_small_batches, batches)):
+            pieces, rows = [], batch.drop_columns("text").to_pylist()
+            for row, text_ids in zip(rows, encoder.encode(batch["text"]), strict=True):
+                doc_id, row_hash, ids = row["doc_id"], row["row_hash"], text_ids + end
                 repeat = (partition << 32) + seen[row_hash] if row_hash in seen else 0
                 seen[row_hash] += 1
-                ids = encoder.encode(text) + end
                 tokens = len(ids) // width
                 for start in range(0, tokens, packing.sequence_tokens):
                     length = min(packing.sequence_tokens, tokens - start)
                     piece = ids[start * width : (start + length) * width]
                     pieces.append((doc_id, start, length, piece, tokens, row_hash, repeat))
-                pending_bytes += len(ids) + _ROW_OVERHEAD_BYTES
-                if pending_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(pieces, row_type))
-                    pieces, pending_bytes = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(pieces, row_type))
+            yield pa.RecordBatch.from_struct_array(pa.array(pieces, row_type))
 
     return docs.select(
         F.col("doc_id").cast("long"),
         F.xxhash64("doc_id", "text").alias("row_hash"),
-        F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
     ).mapInArrow(cut, schema)
 
 
+def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``_BATCH_BYTES`` of text, which bounds the memory for their words."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+    _, starts = np.unique(ends // _BATCH_BYTES, return_index=True)
+    for start, stop in pairwise([*starts.tolist(), len(batch)]):
+        yield batch[start:stop]
+
+
 def _place(pool: pa.Table, pools: int, capacity: int) -> pa.Table:
     lengths = pool["length"].to_pylist()
     waiting = defaultdict(list)

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids are stored as little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 700_000
-_WORDS_AT_ONCE = 200
-_SEPARATOR = b"\x01"
-_SPACING_PROBE = b" One  two's,\tthree\n\nfour\r\n5 \x0b\x0c6 "
+_MAX_CACHED_WORDS = 600_000
+_SPACING_PROBE = " One  two's,\tthree\n\nfour\r\n5 \x0b\x0c6 "
+# The Latin, Greek and Cyrillic blocks end here.
+_LAST_LETTER = 0x4FF
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -24,62 +28,88 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed_ids(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Gives exactly the tokenizer's ids, without special tokens around them.
 
-    ``definition`` is the content of the vocabulary file. If the tokenizer drops white space, a
-    word's ids do not depend on its neighbours. A bounded number of them is then remembered in
-    ``known``, which is several times faster.
+    ``definition`` is the content of the vocabulary file. Two short cuts make encoding several times
+    faster, and each is taken only if the tokenizer passes a probe for it. If it drops white space,
+    each distinct word is encoded once, and a bounded number are remembered in ``known``. If it
+    prepares a run of letters one letter at a time, such a run goes straight to its model.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, definition: str, known: dict[str, bytes]):
         self._definition, self._known = definition, known
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text. None is null."""
         if not self._drops_white_space:
-            return self._ids(text).tobytes()
-        words = text.split()
-        ids = list(map(self._known.get, words))
-        gaps = [place for place, found in enumerate(ids) if found is None]
-        for new in batched({words[place] for place in gaps}, _WORDS_AT_ONCE):
-            self._known.update(zip(new, self._ids_of_words(new), strict=True))
-        for place in gaps:
-            ids[place] = self._known[words[place]]
+            return list(map(self._ids, texts.to_pylist()))
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.flatten().dictionary_encode()
+        known, learn = self._known.get, self._learn
+        ids = [known(word) or learn(word) for word in distinct.dictionary.to_numpy(False)]
         if len(self._known) > _MAX_CACHED_WORDS:
             # Frequent words come up early, so the latest ones are the cheapest to forget.
             for _ in range(len(self._known) - _MAX_CACHED_WORDS * 3 // 4):
                 self._known.popitem()
-        return b"".join(ids)
-
-    def _ids_of_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """One call for all words, parted by a separator, unless one of them contains it."""
-        ids = self._ids((b" " + _SEPARATOR + b" ").join([*words, b""]))
-        ends = (np.flatnonzero(ids == self._separator_id) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        packed = ids.tobytes()
-        starts = [0, *(end + ID_TYPE.itemsize for end in ends)]
-        return [packed[start:end] for start, end in zip(starts, ends, strict=False)]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        in_order = pa.array(ids, pa.large_binary()).take(distinct.indices)
+        by_text = pa.ListArray.from_arrays(words.offsets, in_order)
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _learn(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if self._letter_run.fullmatch(letters):
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = packed_ids([token.id for token in tokens])
+            if marks := word[len(letters) :]:
+                ids += self._known.get(marks) or self._learn(marks)
+        else:
+            ids = self._ids(word)
+        self._known[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _prepared(self, text: str) -> list[str]:
+        """The pieces that the tokenizer would hand to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _separator_id(self) -> int:
-        ids = self._ids(_SEPARATOR)
-        return int(ids[0]) if len(ids) == 1 else -1
+    def _model(self):
+        return self._tokenizer.model
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
-        return np.array_equal(by_word, self._ids(_SPACING_PROBE))
+        return b"".join(map(self._ids, _SPACING_PROBE.split())) == self._ids(_SPACING_PROBE)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How each letter is prepared. Empty unless a run of them is that, apart from its marks."""
+        letters = filter(str.isalpha, map(chr, range(_LAST_LETTER + 1)))
+        prepared = {letter: self._prepared(letter) for letter in letters}
+        spellings = {ord(letter): only[0] for letter, only in prepared.items() if len(only) == 1}
+        run = "".join(map(chr, spellings))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        holds = not any(content[:1].isalpha() for content in added) and all(
+            self._prepared(run + marks) == [run.translate(spellings), *self._prepared(marks)]
+            for marks in ("", *string.punctuation)
+        )
+        return spellings if holds else {}
+
+    @cached_property
+    def _letter_run(self) -> re.Pattern[str]:
+        return re.compile(f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else "(?!)")
