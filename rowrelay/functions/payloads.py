@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -36,12 +37,7 @@ _OUTLINE = schema_of(
 def row_element(spec: TableSpec) -> str:
     """One row as an XML element with an attribute for each column that is not null."""
     attributes = [
-        _attribute(
-            spec.source_name(column),
-            _escape(f"`{column}`")
-            if column in spec.verbatim
-            else wire.encode(f"`{column}`", spec.type_of(column)),
-        )
+        _attribute(spec.source_name(column), wire.encode(f"`{column}`", spec.type_of(column)))
         for column in spec.columns
     ]
     return f"concat_ws('', '<{spec.row_tag}', {', '.join(attributes)}, '/>')"
@@ -79,7 +75,7 @@ def outline(payload: str, row_tag: str) -> Column:
     The struct holds the root's name, header attributes and number of children, the attributes of
     each child named ``row_tag``, and the columns that a schema message lists.
 
-    This is the library's only Python function on executors. ``from_xml`` cannot stand in: it
+    This is replication's only Python function on executors. ``from_xml`` cannot stand in: it
     ignores the case of names, the root's name and whatever follows the root, and it drops the
     attributes that its schema does not list.
     """
@@ -87,10 +83,14 @@ def outline(payload: str, row_tag: str) -> Column:
 
     # Nested functions are shipped by value, so executors need not have this package installed.
     def split(text: str | None, tag: str | None) -> tuple | None:
+        # ElementTree's own parser would resolve namespaces, and so not keep names as written.
+        parser, tree = expat.ParserCreate(), ElementTree.TreeBuilder()
+        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
         try:
-            root = ElementTree.fromstring(text or "")
-        except (ElementTree.ParseError, ValueError, LookupError):
+            parser.Parse(text or "", True)
+        except (expat.ExpatError, ValueError, LookupError):
             return None
+        root = tree.close()
         rows = [child for child in root if child.tag == tag]
         columns = None
         if root.tag == SCHEMA_ROOT_TAG:

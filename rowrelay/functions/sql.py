@@ -23,7 +23,9 @@ def struct_of(names: Iterable[str]) -> str:
 
 
 def named_struct(fields: Mapping[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"
+    """Parquet cannot store a struct without fields, so that gets a placeholder."""
+    listed = ", ".join(f"{value} AS `{name}`" for name, value in fields.items())
+    return f"struct({listed or 'false AS _none'})"
 
 
 def any_of(conditions: Iterable[str]) -> str:

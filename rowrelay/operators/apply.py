@@ -14,8 +14,9 @@ key costs no more than any other, and repeated or late changes need no special c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,20 @@ from rowrelay.sources.store import DELETED
 from rowrelay.spec import TableSpec
 
 
+def _under_any_names(
+    apply: Callable[[DataFrame, ChangeLog], DataFrame],
+) -> Callable[[DataFrame, ChangeLog], DataFrame]:
+    """Let a table come, and go back, with its own column names in place of their aliases."""
+
+    @wraps(apply)
+    def run(table: DataFrame, log: ChangeLog) -> DataFrame:
+        aliased = log.spec.aliased(table)
+        return apply(table, log) if aliased is table else log.spec.unaliased(apply(aliased, log))
+
+    return run
+
+
+@_under_any_names
 def apply_changes(table: DataFrame, log: ChangeLog) -> DataFrame:
     """The table after all changes, as if they were applied one at a time in log order.
 
@@ -39,16 +54,22 @@ def apply_changes(table: DataFrame, log: ChangeLog) -> DataFrame:
     return touched.where(f"NOT {DELETED}").drop(DELETED).unionByName(untouched)
 
 
-def touched_rows(rows: DataFrame, log: ChangeLog) -> DataFrame:
-    """Each key of ``rows`` or of the log, with its final values or marked ``DELETED``."""
+def touched_rows(rows: DataFrame, log: ChangeLog, with_birth: bool = False) -> DataFrame:
+    """Each key of ``rows`` or of the log, with its final values or marked ``DELETED``.
+
+    ``with_birth`` adds ``_born_at``, the position of the insert that the row goes back to.
+    """
     spec = log.spec
     decided = _decide(log, starting_rows=rows)
     origin = "IF(_start IS NULL OR _was_deleted, _inserted, _start)"
     return extend(decided, _origin=origin).selectExpr(
-        *_in_table_order(spec, _updated("_origin", spec)), f"_origin IS NULL AS {DELETED}"
+        *_in_table_order(spec, _updated("_origin", spec)),
+        f"_origin IS NULL AS {DELETED}",
+        *(["_origin.at AS _born_at"] if with_birth else []),
     )
 
 
+@_under_any_names
 def apply_inserts(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Add the first insert of each key that the table lacks. Other operations are ignored."""
     spec = log.spec
@@ -58,6 +79,7 @@ def apply_inserts(table: DataFrame, log: ChangeLog) -> DataFrame:
     return table.unionByName(new_rows)
 
 
+@_under_any_names
 def apply_updates(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Give each column of each existing row its last assigned value. Other ops are ignored."""
     spec = log.spec
@@ -67,6 +89,7 @@ def apply_updates(table: DataFrame, log: ChangeLog) -> DataFrame:
     return table.join(last, spec.identity, "left").selectExpr(*_in_table_order(spec, values))
 
 
+@_under_any_names
 def apply_deletes(table: DataFrame, log: ChangeLog) -> DataFrame:
     """Remove every key that is deleted anywhere in the log. Other operations are ignored."""
     deleted = log.where("op = 'D'").keys()
@@ -134,7 +157,8 @@ def reordering_damage(table: DataFrame, log: ChangeLog, wrong_order: Sequence[st
 
 def as_structs(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     """Each row as its identity and one struct, which an outer join leaves null for no row."""
-    return table.selectExpr(*quoted(spec.identity), f"{struct_of(spec.columns)} AS {name}")
+    row = f"{struct_of(spec.columns)} AS {name}"
+    return spec.aliased(table).selectExpr(*quoted(spec.identity), row)
 
 
 def _decide(log: ChangeLog, starting_rows: DataFrame | None = None) -> DataFrame:

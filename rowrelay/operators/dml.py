@@ -39,6 +39,15 @@ class Statement:
             parts.append(extend(gone.select(*columns), **{DELETED: "true"}))
         return union_all(parts)
 
+    def transitions(self) -> DataFrame:
+        """The touched rows with their ``side``, as ``capture`` takes them."""
+        sides = {"deleted": self.deleted, "inserted": self.inserted}
+        return union_all(
+            extend(rows.select(*self.spec.columns), side=f"'{side}'")
+            for side, rows in sides.items()
+            if rows is not None
+        )
+
     def changes(self) -> ChangeLog:
         """What to send: keys and assigned columns only, and for a key change a D and then an I."""
         is_update = self.deleted is not None and self.inserted is not None
@@ -61,13 +70,55 @@ def update_where(
     table: DataFrame, spec: TableSpec, condition: Column | str, assignments: Mapping[str, str]
 ) -> Statement:
     """Set columns of the matching rows to SQL expressions, all of which see the old values."""
-    if unknown := set(assignments) - set(spec.columns):
+    set_columns = list(map(spec.alias, assignments))
+    if unknown := set(set_columns) - set(spec.columns):
         raise ValueError(f"{spec.name} has no columns {sorted(unknown)}")
     old = table.where(condition)
     new = old.withColumns(
-        {column: F.expr(value).cast(spec.type_of(column)) for column, value in assignments.items()}
+        {c: F.expr(value).cast(spec.type_of(spec.alias(c))) for c, value in assignments.items()}
     )
-    return Statement(spec, old, new, list(assignments))
+    return Statement(spec, spec.aliased(old), spec.aliased(new), set_columns)
+
+
+def delete_where(table: DataFrame, spec: TableSpec, condition: Column | str) -> Statement:
+    return delete_keys(spec, spec.aliased(table.where(condition)))
+
+
+def insert_copies(
+    table: DataFrame, spec: TableSpec, condition: Column | str, assignments: Mapping[str, str]
+) -> Statement:
+    """Insert a copy of each matching row with some columns set. Existing keys stay as they are."""
+    copies = update_where(table, spec, condition, assignments).inserted
+    return Statement(spec, inserted=copies.join(spec.aliased(table), list(spec.key), "left_anti"))
+
+
+def shift_keys(
+    table: DataFrame,
+    spec: TableSpec,
+    offset: int,
+    first_key: int | None = None,
+    last_key: int | None = None,
+) -> Statement:
+    """Add an offset to the integer keys in a range, by default all. New keys may be old ones.
+
+    Raises:
+        ValueError: If a key would overflow, or land on a row that does not move.
+    """
+    table, key = spec.aliased(table), spec.sole_key
+    limits = [(">=", first_key), ("<=", last_key)]
+    moves = " AND ".join(f"`{key}` {test} {n}" for test, n in limits if n is not None) or "true"
+    shifted = f"try_cast(decimal(0) + `{key}` + {offset} AS {spec.type_of(key).simpleString()})"
+    landings = table.where(moves).selectExpr(f"{shifted} AS _key")
+    staying = table.where(f"NOT ({moves})").selectExpr(f"`{key}` AS _key", "true AS _is_taken")
+    counts = landings.join(staying, "_key", "left").selectExpr(
+        "count_if(_key IS NULL)", "count(_is_taken)"
+    )
+    overflows, collisions = counts.first()
+    if overflows or collisions:
+        raise ValueError(
+            f"shifting {spec.name} by {offset}: {overflows} keys overflow, {collisions} are taken"
+        )
+    return update_where(table, spec, moves, {key: shifted})
 
 
 def delete_keys(spec: TableSpec, keys: DataFrame) -> Statement:
@@ -82,12 +133,9 @@ def clone_rows(table: DataFrame, spec: TableSpec, condition: Column | str) -> Da
     The copies take consecutive keys after the table's greatest, in the order of their sources.
     """
     key = spec.sole_key
-    greatest = table.agg(F.max(key)).scalar()
-    sources, count = checkpoint_counted(
-        table.where(condition).withColumnRenamed(key, "source_key").withColumn(
-            "_greatest", greatest
-        )
-    )
+    greatest = spec.aliased(table).agg(F.max(key)).scalar()
+    matching = spec.aliased(table.where(condition)).withColumnRenamed(key, "source_key")
+    sources, count = checkpoint_counted(matching.withColumn("_greatest", greatest))
     ordering = Ordering.sampled(sources, ["_greatest"], "source_key", count)
     numbered = ordering.scan(sources, _number=running_sum("1"))
     new_key = f"CAST(_greatest + _number AS {spec.type_of(key).simpleString()})"

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowrelay.functions import envelope, payloads, wire
 from rowrelay.functions.sql import any_of, case, first_label, literal, literals, matches, quoted
@@ -83,12 +84,15 @@ def read_headers(queue: DataFrame) -> DataFrame:
     ).drop("_xml")
 
 
-def inspect(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def inspect(
+    messages: DataFrame, specs: Sequence[TableSpec], renames: str | None = None
+) -> DataFrame:
     """Parse and check every message, as far as that needs no layout.
 
     Adds ``handler``, ``op``, ``mask``, ``rows`` (a map of attributes per row, null unless the root
     fits the type), the ``columns`` of a schema message, and the first ``header_defect`` and
-    ``row_defect``, if any.
+    ``row_defect``, if any. ``renames`` is a map, per message, from attribute names to the distinct
+    names that they are to be read as.
     """
     root_tags = {SCHEMA_HANDLER: literal(payloads.SCHEMA_ROOT_TAG)}
     row_tags = {SCHEMA_HANDLER: literal(payloads.SCHEMA_TABLE_TAG)}
@@ -114,8 +118,12 @@ def inspect(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         " try_cast(_c.column_id AS INT) AS column_id)"
     )
     outline = payloads.outline("payload", case("handler", row_tags))
+    parsed = route(messages, specs).withColumn("_xml", outline)
+    if renames is not None:
+        renamed_rows = F.expr(f"transform(_xml.rows, _row -> {_renamed('_row', renames)})")
+        parsed = parsed.withColumn("_xml", F.col("_xml").withField("rows", renamed_rows))
     return extend(
-        route(messages, specs).withColumn("_xml", outline),
+        parsed,
         op=f"IF({is_change}, _xml.operation, NULL)",
         mask=wire.try_decode("_xml.mask", BINARY),
         rows=f"IF({has_root}, _xml.rows, NULL)",
@@ -160,15 +168,17 @@ def validate(
     return judge(inspect(messages, specs), announced_layouts(queue), specs)
 
 
-def shred(judged: DataFrame, spec: TableSpec) -> ChangeLog:
-    """The typed changes of the accepted messages about one of the specs they were judged by."""
+def shred(judged: DataFrame, spec: TableSpec, /, **computed: str) -> ChangeLog:
+    """The typed changes of the accepted messages about one of the specs they were judged by.
+
+    ``computed`` are further columns, over a message's columns and a row's attributes, ``_row``.
+    """
     header = quoted([*spec.scope, *(c for c in LOG_ORDER if c in judged.columns), "op", "mask"])
     accepted = judged.where(f"reason IS NULL AND handler = {literal(spec.name)}")
-    elements = with_assigned(accepted, spec, spec.values).selectExpr(
-        *header, "assigned", "explode(rows) AS _row"
-    )
-    values = [f"{_value('_row', spec, column)} AS `{column}`" for column in spec.columns]
-    return ChangeLog(spec, elements.selectExpr(*header, "assigned", *values))
+    elements = extend(with_assigned(accepted, spec, spec.values), _row="explode(rows)")
+    values = {column: _value("_row", spec, column) for column in spec.columns} | computed
+    named = [f"{value} AS `{column}`" for column, value in values.items()]
+    return ChangeLog(spec, elements.selectExpr(*header, "assigned", *named))
 
 
 def unknown_attributes(judged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -196,13 +206,21 @@ def keyed_elements(inspected: DataFrame, specs: Sequence[TableSpec]) -> DataFram
 
 
 def key_hashes(specs: Sequence[TableSpec]) -> str:
-    """For an inspected message without defects, the ``xxhash64`` of each row's key."""
-    hashes = {
-        spec.name: f"transform(rows, _row -> xxhash64({_key_values('_row', spec)}))"
-        for spec in specs
-    }
-    by_handler = case("handler", hashes, "CAST(NULL AS ARRAY<BIGINT>)")
-    return f"IF(coalesce(header_defect, row_defect) IS NULL, {by_handler}, NULL)"
+    """For an inspected message with a sound header, the ``xxhash64`` of each row's key."""
+
+    def hashes(spec: TableSpec) -> str:
+        key = [wire.try_decode(_text("_row", spec, c), spec.type_of(c)) for c in spec.key]
+        return f"transform(rows, _row -> xxhash64({', '.join(key)}))"
+
+    by_handler = case("handler", {s.name: hashes(s) for s in specs}, "CAST(NULL AS ARRAY<BIGINT>)")
+    return f"IF(header_defect IS NULL, {by_handler}, NULL)"
+
+
+def _renamed(row: str, renames: str) -> str:
+    """An attribute is left out if another one is to be read by its name."""
+    is_taken = f"array_contains(map_values({renames}), _name) IS TRUE"
+    kept = f"map_filter({row}, (_name, _text) -> {renames}[_name] IS NOT NULL OR NOT {is_taken})"
+    return f"transform_keys({kept}, (_name, _text) -> coalesce({renames}[_name], _name))"
 
 
 def _schema_defect() -> str:
@@ -219,9 +237,8 @@ def _schema_defect() -> str:
 def _row_defect(spec: TableSpec) -> str:
     columns_by_rule = defaultdict(list)
     for column in spec.columns:
-        if column not in spec.verbatim:
-            rule = wire.is_valid("_text", spec.type_of(column), spec.max_lengths.get(column))
-            columns_by_rule[rule].append(column)
+        rule = wire.is_valid("_text", spec.type_of(column), spec.max_lengths.get(column))
+        columns_by_rule[rule].append(column)
     rules = " ".join(
         f"WHEN _name IN ({literals(_all_names(spec, columns))}) THEN NOT {rule}"
         for rule, columns in columns_by_rule.items()
@@ -248,16 +265,15 @@ def _has_repeats(scalars: str) -> str:
 
 
 def _all_names(spec: TableSpec, columns: Sequence[str]) -> list[str]:
-    return [name for column in columns for name in spec.source_names(column)]
+    return [spec.source_name(column) for column in columns]
 
 
 def _text(row: str, spec: TableSpec, column: str) -> str:
-    return f"coalesce({', '.join(f'{row}[{literal(n)}]' for n in spec.source_names(column))})"
+    return f"{row}[{literal(spec.source_name(column))}]"
 
 
 def _value(row: str, spec: TableSpec, column: str) -> str:
-    text = _text(row, spec, column)
-    return text if column in spec.verbatim else wire.decode(text, spec.type_of(column))
+    return wire.decode(_text(row, spec, column), spec.type_of(column))
 
 
 def _key_values(row: str, spec: TableSpec) -> str:

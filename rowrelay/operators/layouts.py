@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rowrelay.functions import masks
-from rowrelay.functions.sql import literal, named_struct, quoted
+from rowrelay.functions.sql import literal, literals, named_struct, quoted
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import as_of_join
 from rowrelay.sources.scratch import checkpoint_measured
 from rowrelay.spec import TableSpec
 
-_USUAL_COLUMNS_PER_VERSION = 50
+# The aggregate over versions that gives ``Layouts.count``, for a usual width of 50 columns.
+VERSION_COUNT = "greatest(count(*), sum(size(columns)) DIV 50)"
 
 _IDS_BY_NAME = (
     "map_from_entries(transform(filter(columns, _c -> _c.table_name = _table),"
@@ -47,7 +48,7 @@ class Layouts:
         published = "IF(is_published, struct(table_name, column_name, column_id), NULL)"
         versions, size = checkpoint_measured(
             aggregate(catalog, ["publisher_id", "from_seq"], columns=f"collect_list({published})"),
-            count=f"greatest(count(*), sum(size(columns)) DIV {_USUAL_COLUMNS_PER_VERSION})",
+            count=VERSION_COUNT,
         )
         return cls(versions, size["count"])
 
@@ -80,12 +81,8 @@ def layout_of(spec: TableSpec) -> str:
 
 def column_ids_of(spec: TableSpec) -> str:
     """For ``Layouts.attach``: the ids of the table's columns in table order, matched by name."""
-    layout = layout_of(spec)
-    names = ", ".join(
-        f"array({', '.join(map(literal, spec.source_names(column)))})" for column in spec.columns
-    )
-    known_id = f"array_min(transform(_names, _name -> {layout}[_name]))"
-    return f"IF({layout} IS NULL, NULL, transform(array({names}), _names -> {known_id}))"
+    layout, names = layout_of(spec), literals(map(spec.source_name, spec.columns))
+    return f"IF({layout} IS NULL, NULL, transform(array({names}), _name -> {layout}[_name]))"
 
 
 def with_assigned(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from rowrelay.concurrency import in_parallel
+from rowrelay.functions.sql import literal
 from rowrelay.operators import dml, integrity, reconcile
 from rowrelay.operators.apply import touched_rows
 from rowrelay.operators.changelog import ChangeLog
@@ -47,6 +48,8 @@ class Sites:
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Give all sites the same copy of each table. Tables go by spec name."""
         sites = [PUBLISHER, *self.subscribers]
+        aliased = {s.name: s.aliased(tables[s.name]) for s in self.published if s.name in tables}
+        tables = {**tables, **aliased}
         self.load({name: copy_for_each(rows, "site", sites) for name, rows in tables.items()})
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
@@ -57,14 +60,27 @@ class Sites:
     def copies(self, spec: TableSpec) -> Copies:
         return Copies(spec, self.store.read(spec.name), self.subscribers)
 
+    def at_site(self, spec: TableSpec, site: str) -> DataFrame:
+        return spec.unaliased(self.store.read(spec.name).where(f"site = {literal(site)}"))
+
     def at_publisher(self, spec: TableSpec) -> DataFrame:
-        return self.store.read(spec.name).where(f"site = '{PUBLISHER}'").select(*spec.columns)
+        return self.at_site(spec, PUBLISHER)
 
     def update(
         self, spec: TableSpec, condition: Column | str, assignments: Mapping[str, str]
     ) -> None:
         self.execute([dml.update_where(self.at_publisher(spec), spec, condition, assignments)])
 
+    def shift_keys(
+        self,
+        spec: TableSpec,
+        offset: int,
+        first_key: int | None = None,
+        last_key: int | None = None,
+    ) -> None:
+        """Move a range of keys. Nothing changes if ``dml.shift_keys`` refuses."""
+        self.execute([dml.shift_keys(self.at_publisher(spec), spec, offset, first_key, last_key)])
+
     def delete(
         self, spec: TableSpec, condition: Column | str, foreign_keys: Sequence[ForeignKey] = ()
     ) -> None:

@@ -92,6 +92,9 @@ LEDGER_ENTRIES = TableSpec(
 
 PUBLISHED = (INVOICES, ORDERS)
 
+# The known types of columns that some publishers add to these tables.
+ADDED_COLUMN_TYPES = {"BranchCode": TEXT, "RushLevel": INT}
+
 BACKORDERS = ForeignKey(ORDERS, "backorder_order_id", ORDERS)
 INVOICE_CHILDREN = (
     ForeignKey(INVOICE_LINES, "invoice_id", INVOICES),
@@ -115,3 +118,6 @@ def add_confirmed_delivery(invoices: DataFrame) -> DataFrame:
 
 
 INVOICES_WITH_DELIVERY = replace(INVOICES, compute=add_confirmed_delivery)
+
+# The published tables as subscribers keep them: with the computed columns, which are never sent.
+REPLICATED = (INVOICES_WITH_DELIVERY, ORDERS)

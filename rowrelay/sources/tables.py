@@ -46,7 +46,10 @@ CATALOG = schema_of(
 
 SUBSCRIPTIONS = schema_of(publisher_id=TEXT, subscriber_id=TEXT, acked_seq=BIGINT)
 
-# The file that holds each table's starting copy, and the one with its transition rows.
+RANGE_READS = schema_of(read_id=BIGINT, first_key=BIGINT, last_key=BIGINT, read_at=TIME)
+
+# The file that holds each sales table's starting copy, and the one with its transition rows.
+# For any other table they are called ``<name>`` and ``<name>_transitions``.
 COPY_FILES = {
     INVOICES.name: "invoices",
     ORDERS.name: "sales_orders",
@@ -77,10 +80,17 @@ class Inputs:
     folder: str
 
     def starting_copy(self, spec: TableSpec) -> DataFrame:
-        return self.table(COPY_FILES[spec.name], spec.schema)
+        if spec.aliases:
+            return spec.aliased(self.table(spec.name)).select(*spec.columns)
+        return self.table(COPY_FILES.get(spec.name, spec.name), spec.schema)
 
     def transitions(self, spec: TableSpec) -> DataFrame:
-        return self.table(TRANSITION_FILES[spec.name], transitions_schema(spec))
+        """A table's own ``statement_id`` or ``side`` must have its alias in this file."""
+        copy = COPY_FILES.get(spec.name, spec.name)
+        name = TRANSITION_FILES.get(spec.name, f"{copy}_transitions")
+        if spec.aliases:
+            return spec.aliased(self.table(name))
+        return self.table(name, transitions_schema(spec))
 
     def statements(self) -> DataFrame:
         return self.table("dml_statements", STATEMENTS)
@@ -91,6 +101,19 @@ class Inputs:
     def queue(self) -> DataFrame:
         return self.table("queue_messages", QUEUE)
 
+    def migration_queue(self) -> DataFrame:
+        return self.table("migration_messages", QUEUE)
+
+    def damaged_orders(self) -> DataFrame:
+        return self.table("damaged_orders", ORDERS.schema)
+
+    def range_reads(self) -> DataFrame:
+        return self.table("range_reads", RANGE_READS)
+
+    def range_read_rows(self) -> DataFrame:
+        schema = StructType([*schema_of(read_id=BIGINT), *ORDERS.schema])
+        return self.table("range_read_rows", schema)
+
     def catalog(self) -> DataFrame:
         return self.table("column_catalog", CATALOG)
 

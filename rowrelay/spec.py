@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-# Change rows hold these beside the table's own columns, so a table cannot use the names.
+# Change rows and stored copies hold these beside the table's own columns.
 RESERVED_COLUMNS = frozenset(
-    {"publisher_id", "seq", "commit_ts", "statement_id", "part", "side", "op", "mask", "assigned"}
+    "assigned chunk_number column_ids commit_ts contract_name has_layout is_split mask message_type"
+    " op part publisher_id read_id reason received_at seq side site source_key statement_id"
+    " subscriber_id version".split()
 )
 
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -23,10 +26,18 @@ def source_name(name: str) -> str:
     return "".join("ID" if word == "id" else word[0].upper() + word[1:] for word in words)
 
 
+def column_name(name: str) -> str:
+    """The reverse of ``source_name``."""
+    return "_".join(re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*|[0-9]+", name)).lower()
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """All that the operators know about a table. Only the first three fields are required.
 
+    Columns may have any name. One that is reserved or no plain identifier goes by an alias in
+    ``schema``, ``key``, change logs and stores. ``aliased`` and ``unaliased`` convert a table.
+
     Attributes:
         name: The table's name in catalogs, statements and schema messages.
         schema: The columns that are sent, in table order.
@@ -34,11 +45,12 @@ class TableSpec:
         root_tag: The root element of the table's messages.
         row_tag: The element of one row, and the start of the table's message types.
         max_lengths: Limits of text columns, in UTF-16 units.
-        spellings: Names under which publishers send a column, where ``source_name`` is not it.
-        verbatim: Text columns that hold the wire text undecoded, because their type is unknown.
+        spellings: The names under which publishers send columns. By default that is the
+            ``source_name``, with a number added if another column has it already.
         never_sent: Source names of columns that have an id at the publisher but are computed.
         compute: Adds computed columns to rows that are about to be stored in a replica.
         scope: Columns that tell copies apart when one DataFrame holds several, such as a site.
+        aliases: The alias of each column that needs one. They are chosen here.
     """
 
     name: str
@@ -47,20 +59,37 @@ class TableSpec:
     root_tag: str = ""
     row_tag: str = ""
     max_lengths: Mapping[str, int] = field(default_factory=dict)
-    spellings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    verbatim: frozenset[str] = frozenset()
+    spellings: Mapping[str, str] = field(default_factory=dict)
     never_sent: tuple[str, ...] = ()
     compute: Callable[[DataFrame], DataFrame] | None = None
     scope: tuple[str, ...] = ()
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key {self.key!r} must name columns of {self.name}")
+        if len({column.lower() for column in self.columns}) < len(self.columns):
+            raise ValueError(f"Spark cannot tell the columns of {self.name} apart by their names")
+        aliases, spellings = dict(self.aliases), dict(self.spellings)
         for column in self.columns:
             if column.lower() in RESERVED_COLUMNS or not _PLAIN_NAME.fullmatch(column):
-                raise ValueError(f"rename {column!r} of {self.name}: reserved or not an identifier")
-        object.__setattr__(self, "root_tag", self.root_tag or source_name(self.name))
-        object.__setattr__(self, "row_tag", self.row_tag or f"{self.root_tag}Row")
+                taken = [name.lower() for name in (*self.columns, *aliases.values())]
+                aliases[column] = _unused(f"own_{source_name(column).lower()}", taken)
+            spelling = spellings.pop(column, None) or _unused(_xml_name(column), spellings.values())
+            spellings[aliases.get(column, column)] = spelling
+        object.__setattr__(self, "aliases", aliases)
+        fields = [StructField(self.alias(c.name), c.dataType, c.nullable) for c in self.schema]
+        root_tag = self.root_tag or _xml_name(self.name)
+        derived = {
+            "schema": StructType(fields),
+            "key": tuple(map(self.alias, self.key)),
+            "max_lengths": {self.alias(c): length for c, length in self.max_lengths.items()},
+            "spellings": spellings,
+            "root_tag": root_tag,
+            "row_tag": self.row_tag or f"{root_tag}Row",
+        }
+        for name, value in derived.items():
+            object.__setattr__(self, name, value)
 
     @property
     def columns(self) -> list[str]:
@@ -86,12 +115,22 @@ class TableSpec:
     def type_of(self, column: str) -> DataType:
         return self.schema[column].dataType
 
-    def source_names(self, column: str) -> tuple[str, ...]:
-        """Every name that is accepted for the column, the one to write first."""
-        return self.spellings.get(column) or (source_name(column),)
-
     def source_name(self, column: str) -> str:
-        return self.source_names(column)[0]
+        return self.spellings[column]
+
+    def alias(self, column: str) -> str:
+        return self.aliases.get(column, column)
+
+    def aliased(self, table: DataFrame) -> DataFrame:
+        """The table with the column names of ``schema``, whether or not it has them already."""
+        present = table.columns if self.aliases else []
+        renames = {column: alias for column, alias in self.aliases.items() if alias not in present}
+        return table.withColumnsRenamed(renames) if renames else table
+
+    def unaliased(self, rows: DataFrame) -> DataFrame:
+        """Only the table's columns, under their own names."""
+        own_names = {alias: column for column, alias in self.aliases.items()}
+        return rows.select(*self.columns).withColumnsRenamed(own_names)
 
     def per(self, *scope: str) -> TableSpec:
         """The same table, held once for each value of the ``scope`` columns."""
@@ -110,3 +149,13 @@ class ForeignKey:
     child: TableSpec
     column: str
     parent: TableSpec
+
+
+def _xml_name(name: str) -> str:
+    spelling = source_name(name)
+    return spelling if spelling[:1].isalpha() else f"_{spelling}"
+
+
+def _unused(name: str, taken: Collection[str]) -> str:
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate not in taken)
