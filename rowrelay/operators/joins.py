@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.sql import quoted
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.ordered import MAX_SLICE_ROWS, Ordering, following
+from rowrelay.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -17,6 +18,8 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_SCANNED_VERSIONS = 100
 MAX_BROADCAST_VERSIONS = 20_000
 
+_QUANTILES = 16
+
 
 def lookup_join(
     rows: DataFrame,
@@ -39,6 +42,28 @@ def lookup_join(
     return rows.join(lookup, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def range_join(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Each row with every range whose ``first_key`` to ``last_key`` include its integer key.
+
+    A range is entered in the few cells that it covers on a grid about as coarse as it is wide, and
+    a row looks up its cell on each grid in use. Outliers and mixed widths so crowd no cell.
+    """
+    width = "CAST(last_key AS DOUBLE) - first_key"
+    ranges = extend(
+        ranges.where("first_key <= last_key"),
+        _grid=f"CAST(log2(1 + coalesce(try_subtract(last_key, first_key), {width})) / 4 AS INT)",
+    )
+    grids = [row[0] for row in ranges.select("_grid").distinct().collect()]
+
+    def cell(value: str) -> str:
+        return f"shiftright(CAST({value} AS BIGINT), least(4 * _grid, 63))"
+
+    cells = extend(ranges, _cell=f"explode(sequence({cell('first_key')}, {cell('last_key')}))")
+    probes = extend(rows, _grid=f"explode(array({', '.join(map(str, grids or [0]))}))")
+    joined = lookup_join(extend(probes, _cell=cell(f"`{key}`")), cells, ["_grid", "_cell"])
+    return joined.where(f"`{key}` BETWEEN first_key AND last_key").drop("_grid", "_cell")
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, on: Sequence[str], position: str, start: str, count: int
 ) -> DataFrame:
@@ -61,17 +86,21 @@ def as_of_join(
 def _binned_as_of_join(
     rows: DataFrame, versions: DataFrame, on: Sequence[str], position: str, start: str, count: int
 ) -> DataFrame:
-    """Each key's range of starts is cut into as many bins as it has versions."""
+    """Each key gets as many bins as it has versions, evenly spaced between their quantiles."""
+    fractions = ", ".join(f"{number / _QUANTILES}D" for number in range(_QUANTILES + 1))
     grid = {
-        "_low": f"CAST(min({start}) AS DOUBLE)",
-        "_high": f"CAST(max({start}) AS DOUBLE)",
+        "_cuts": f"percentile_approx(CAST({start} AS DOUBLE), array({fractions}))",
         "_last_bin": f"CAST(least(count(*), {MAX_SLICE_ROWS}) AS INT)",
     }
-    grids = aggregate(versions, on, **grid)
+    # Approximate quantiles may differ between two evaluations, and both sides need the same.
+    grids = checkpoint(aggregate(versions, on, **grid))
 
     def bin_of(value: str) -> str:
-        share = f"least(1D, greatest(0D, (({value}) - _low) / (_high - _low + 1)))"
-        return f"CAST({share} * _last_bin AS INT)"
+        passed = " + ".join(
+            f"least(1D, greatest(0D, (({value}) - _cuts[{n}]) / (_cuts[{n + 1}] - _cuts[{n}] + 1)))"
+            for n in range(_QUANTILES)
+        )
+        return f"CAST(({passed}) / {_QUANTILES} * _last_bin AS INT)"
 
     is_small = count <= MAX_BROADCAST_VERSIONS
     spans = Ordering(on, start, [] if is_small else [bin_of(start)]).scan(

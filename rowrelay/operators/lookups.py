@@ -13,10 +13,11 @@ from pyspark.sql.types import IntegralType, StringType
 from rowrelay.functions.sql import any_of, literal
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
-from rowrelay.sources.files import file_count
+from rowrelay.sources.files import estimated_bytes, file_count
 
-# A table of up to this many files is quicker to read whole than to work out what to skip.
+# A table of up to this size is quicker to read whole than to work out what to skip.
 MAX_FILES_READ_WHOLE = 256
+MAX_BYTES_READ_WHOLE = 8 << 20
 
 # With more ranges, testing every row that cannot be skipped costs more than skipping saves.
 MAX_KEY_RANGES = 32
@@ -31,7 +32,7 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     The stored table is not shuffled while the keys are few. A filter on the ranges in which they
     lie reaches the Parquet reader, which skips the row groups and pages outside them.
     """
-    if file_count(stored) > MAX_FILES_READ_WHOLE:
+    if file_count(stored) > MAX_FILES_READ_WHOLE or estimated_bytes(stored) > MAX_BYTES_READ_WHOLE:
         stored = stored.where(_covering_ranges(keys))
     return lookup_join(stored, keys, keys.columns, "left_semi")
 
@@ -45,13 +46,24 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
 def _covering_ranges(keys: DataFrame) -> str:
     """A short condition that all keys meet: the narrowest ranges of their first integer column.
 
-    Text columns of the key, such as a publisher, get separate ranges for each of their values.
+    Text columns of the key, such as a publisher, get separate ranges for each of their values,
+    unless those are too many. A key of texts alone gets one range in each column.
     """
     numbers = [c.name for c in keys.schema if isinstance(c.dataType, IntegralType)]
     names = [c.name for c in keys.schema if isinstance(c.dataType, StringType)]
-    if not numbers:
+    if numbers:
+        number = f"`{numbers[0]}`"
+        return _number_ranges(keys, number, names) or _number_ranges(keys, number, []) or "true"
+    if not names:
         return "true"
-    number = f"`{numbers[0]}`"
+    ends = keys.selectExpr(*(f"array(min(`{name}`), max(`{name}`))" for name in names)).first()
+    return " AND ".join(
+        "false" if low is None else f"`{name}` BETWEEN {literal(low)} AND {literal(high)}"
+        for name, (low, high) in zip(names, ends, strict=True)
+    )
+
+
+def _number_ranges(keys: DataFrame, number: str, names: Sequence[str]) -> str | None:
     cells = extend(keys, _bits=f"explode(array{_RANGE_BITS})")
     cells = extend(cells, _cell=f"shiftright(CAST({number} AS BIGINT), _bits)")
     bounds = aggregate(
@@ -62,7 +74,7 @@ def _covering_ranges(keys: DataFrame) -> str:
     counts = Counter(row["_bits"] for row in ranges)
     widths = list(takewhile(lambda bits: counts[bits] <= MAX_KEY_RANGES, _RANGE_BITS))
     if not widths:
-        return "true"
+        return None
 
     def covers(row: Row) -> str:
         same_names = [f"`{name}` = {literal(row[name])}" for name in names]

@@ -9,36 +9,45 @@ from rowrelay.operators.acknowledgements import mark_confirmed
 from rowrelay.operators.changelog import ChangeLog, stamp
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.lookups import not_yet_in
-from rowrelay.sources.store import Store
+from rowrelay.sources.scratch import checkpoint
+from rowrelay.sources.store import DELETED, Store
 
 CHANGE_LOG = "change_log"
 
+_DAY = ["publisher_id", "commit_date"]
+
 
 def append_changes(store: Store, log: ChangeLog) -> None:
     """Stamp the changes and append, in one commit, those that the log does not hold yet."""
-    changes = log.distinct().rows
+    changes, key = log.distinct().rows, ["publisher_id", "seq", *log.spec.identity]
     with store.transaction() as transaction:
         if transaction.has(CHANGE_LOG):
-            key = ["publisher_id", "seq", *log.spec.identity]
             changes = not_yet_in(changes, transaction.read(CHANGE_LOG), key)
         transaction.append(CHANGE_LOG, stamp(changes, log.spec))
+        transaction.tidy(CHANGE_LOG, key)
 
 
 def purge_confirmed(store: Store, subscriptions: DataFrame) -> DataFrame:
     """Take out of the log what all subscribers have confirmed, and report per publisher and day.
 
-    The kept changes are written anew and replace the log in one commit, so an interrupted purge
-    loses nothing. ``Store.unused_folders`` then lists the old files.
+    A purge is one commit, so an interrupted one loses nothing. It rewrites only the folders that
+    hold both confirmed and needed changes. The old folders stay for readers of earlier commits,
+    until ``Store.free_own_folders`` or whoever reads ``Store.unused_folders`` removes them.
     """
-    before = store.read(CHANGE_LOG)
+
+    def mark(changes: DataFrame) -> DataFrame:
+        return mark_confirmed(changes, subscriptions).withColumnRenamed("is_confirmed", DELETED)
+
+    def per_day(changes: DataFrame, /, **measures: str) -> DataFrame:
+        return aggregate(extend(changes, commit_date=COMMIT_DATE), _DAY, **measures)
+
     with store.transaction() as transaction:
-        needed = mark_confirmed(before, subscriptions).where("NOT is_confirmed")
-        kept = transaction.replace(CHANGE_LOG, needed.drop("is_confirmed"))
-    both = extend(before, _is_kept="false").unionByName(extend(kept, _is_kept="true"))
-    return aggregate(
-        extend(both, commit_date=COMMIT_DATE),
-        ["publisher_id", "commit_date"],
-        purged_changes="count_if(NOT _is_kept) - count_if(_is_kept)",
-        kept_changes="count_if(_is_kept)",
-        first_kept_seq="min(IF(_is_kept, seq, NULL))",
+        before = checkpoint(per_day(transaction.read(CHANGE_LOG), changes="count(*)"))
+        transaction.delete(CHANGE_LOG, mark)
+    after = per_day(store.read(CHANGE_LOG), kept="count(*)", first_kept_seq="min(seq)")
+    return before.join(after, _DAY, "left").selectExpr(
+        *_DAY,
+        "changes - coalesce(kept, 0) AS purged_changes",
+        "coalesce(kept, 0) AS kept_changes",
+        "first_kept_seq",
     )

@@ -16,7 +16,7 @@ from rowrelay.operators.changelog import ChangeLog, unusable_changes
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.lookups import with_keys
-from rowrelay.sources.store import Snapshot, Store, Transaction
+from rowrelay.sources.store import DELETED, Snapshot, Store, Transaction, clustered
 from rowrelay.spec import TableSpec
 
 
@@ -79,7 +79,7 @@ class LiveReplica:
     Beside its rows it keeps the starting copy and a journal of changes. A merge appends to the
     journal and works out again only the rows that it touches, so a late change takes its proper
     place. The journal is pruned regularly, and so grows with the number of keys and not with the
-    length of the log.
+    length of the log. Both are stored in key order, so a merge reads little beyond its key ranges.
     """
 
     spec: TableSpec
@@ -98,11 +98,14 @@ class LiveReplica:
     def seed(self, transaction: Transaction, table: DataFrame) -> None:
         """Start afresh from this copy. Each value of the spec's scope gets a folder of its own."""
         spec = self.spec
-        rows = _computed(table.select(*spec.scope, *spec.columns), spec)
-        transaction.replace(spec.name, rows, partition_by=spec.scope)
+        transaction.replace(spec.name, self._as_stored(table), partition_by=spec.scope)
         transaction.duplicate(spec.name, self._start)
         transaction.forget(self._journal)
 
+    def add_copies(self, transaction: Transaction, table: DataFrame) -> None:
+        """Seed further values of the spec's scope, and leave those already there as they are."""
+        transaction.append_unseen(self.spec.name, self._as_stored(table), duplicate=self._start)
+
     def rows(self, snapshot: Snapshot) -> DataFrame:
         return self._widened(snapshot.read(self.spec.name))
 
@@ -128,27 +131,39 @@ class LiveReplica:
         if not transaction.has(self._journal):
             self.merge(transaction, log)
             return
-        identity, hashes = self.spec.identity, key_hashes.selectExpr("key_hash AS _hash").distinct()
-        key_hash = f"xxhash64({', '.join(quoted(self.spec.key))})"
-        journal = extend(transaction.read(self._journal), _hash=key_hash)
-        void, kept = (lookup_join(journal, hashes, ["_hash"], how) for how in ("semi", "anti"))
-        transaction.replace(self._journal, kept.drop("_hash"))
+        identity, key_hash = self.spec.identity, f"xxhash64({', '.join(quoted(self.spec.key))})"
+        hashes = key_hashes.selectExpr("key_hash AS _hash", f"true AS {DELETED}").distinct()
+
+        def mark_void(changes: DataFrame) -> DataFrame:
+            marked = lookup_join(extend(changes, _hash=key_hash), hashes, ["_hash"], "left")
+            return marked.fillna(False, [DELETED])
+
+        void = mark_void(transaction.read(self._journal)).where(DELETED)
+        transaction.delete(self._journal, mark_void)
         new = transaction.append(self._journal, log.self_contained().rows)
         self._work_out(transaction, new.select(*identity).union(void.select(*identity)))
 
     def _work_out(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
         spec, keys = self.spec, keys.distinct()
         is_first = len(transaction.folders(self._journal)) == 1
-        transaction.tidy(self._journal, self._pruned)
+        transaction.tidy(self._journal, spec.identity, self._pruned)
         journal = transaction.read(self._journal)
         if not is_first:
             journal = with_keys(journal, keys)
         start = with_keys(self.starting_rows(transaction), keys)
-        rows = _computed(touched_rows(start, ChangeLog(spec, journal)), spec)
+        rows = _computed(self._replayed(start, journal), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 
+    def _replayed(self, start: DataFrame, journal: DataFrame) -> DataFrame:
+        return touched_rows(start, ChangeLog(self.spec, journal))
+
     def _pruned(self, journal: DataFrame) -> DataFrame:
-        return prune(ChangeLog(self.spec, journal)).rows.sortWithinPartitions(*self.spec.identity)
+        return prune(ChangeLog(self.spec, journal)).rows
+
+    def _as_stored(self, table: DataFrame) -> DataFrame:
+        spec = self.spec
+        rows = spec.aliased(table).select(*spec.scope, *spec.columns)
+        return _computed(clustered(rows, spec.identity), spec)
 
     def _widened(self, rows: DataFrame) -> DataFrame:
         """Add the columns that the table has gained since the rows were stored."""

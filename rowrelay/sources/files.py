@@ -12,6 +12,11 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a plain scan follows from the sizes of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class Folder:
     """A folder on whatever file system its path names: local, HDFS or an object store."""
 
@@ -51,11 +56,12 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        file = self._child(name)
-        self._fs.setTimes(file, epoch_ms, -1)
-        if self._fs.getFileStatus(file).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {self.path}/{name} to {new_name}")
+
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._child(name), True)
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""

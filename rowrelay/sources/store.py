@@ -94,7 +94,9 @@ class Snapshot:
         schema = StructType.fromJson(entry["schema"]).add(_COMMIT, TEXT)
         paths = [f"{self.root}/{folder}" for folder in folders]
         reader = self.spark.read.schema(schema.add(DELETED, BOOLEAN) if with_deletions else schema)
-        rows = reader.option("basePath", paths[0].rsplit("/", 1)[0]).parquet(*paths)
+        if paths:
+            reader = reader.option("basePath", paths[0].rsplit("/", 1)[0])
+        rows = reader.parquet(*paths)
         # Partition columns hold names, never null, but Spark reads an empty name back as null.
         for column in entry["partition_by"]:
             rows = rows.withColumn(column, F.expr(f"coalesce(`{column}`, '')"))
@@ -109,6 +111,7 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
         super().__init__(spark, root, manifest)
+        self.written_folders: list[str] = []
         self._write_numbers = itertools.count()
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -134,6 +137,11 @@ class Transaction(Snapshot):
             return self.upsert(table, rows, entry["key"]).drop(DELETED)
         return self._write(table, entry, rows)
 
+    def append_unseen(self, table: str, rows: DataFrame, duplicate: str) -> None:
+        """Add the same files to a table and its ``duplicate``, under keys that neither ever had."""
+        self._write(table, self._tables[table], rows)
+        self._tables[duplicate]["folders"].append(self._tables[table]["folders"][-1])
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put rows in the place of those with the same key, writing nothing but these rows.
 
@@ -150,13 +158,43 @@ class Transaction(Snapshot):
         self.tidy(table)
         return written
 
+    def delete(self, table: str, mark: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out of a table without patches the rows to which ``mark`` adds a true ``DELETED``.
+
+        Only a folder that has both kinds of rows is rewritten.
+        """
+        entry = self._tables[table]
+        if entry["patches"]:
+            raise ValueError(f"delete from {table} by upsert, as it has patches")
+        marked = mark(self._scan(entry, entry["folders"]))
+        census = marked.groupBy(_COMMIT).agg(F.bool_or(DELETED), F.bool_and(DELETED))
+        fates = {commit: (some, every) for commit, some, every in census.collect()}
+        fate_of = {name: fates.get(name.rpartition("=")[2], ()) for name in entry["folders"]}
+        if mixed := [name for name, fate in fate_of.items() if fate == (True, False)]:
+            kept = mark(self._scan(entry, mixed)).where(f"NOT {DELETED}")
+            self._write(table, entry, kept.select(*StructType.fromJson(entry["schema"]).names))
+        entry["folders"] = [name for name in entry["folders"] if not any(fate_of.get(name, ()))]
+
+    def expire(self, table: str, version: int) -> DataFrame | None:
+        """Once an appended table has many folders, take out and return those up to a commit."""
+        folders, first_kept = self.folders(table), _folder_prefix(table, version + 1)
+        old = [name for name in folders if name < first_kept]
+        if len(folders) <= MAX_FOLDERS or not old:
+            return None
+        self._tables[table]["folders"] = folders[len(old) :]
+        return self._scan(self._tables[table], old).drop(_COMMIT)
+
     def tidy(
-        self, table: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        table: str,
+        cluster_by: Sequence[str] = (),
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Once a table has many folders, merge the newer ones, and ``shrink`` their appended rows.
 
         An older folder joins in only if it is not much larger than all newer ones together. So a
         row is rewritten a few times at most, and a large table not for the sake of small changes.
+        Merged rows are ``clustered`` by the key of the table's patches, or else by ``cluster_by``.
         """
         folders = self.folders(table)
         if len(folders) <= MAX_FOLDERS:
@@ -167,13 +205,14 @@ class Transaction(Snapshot):
             count += 1
         entry, newer = self._tables[table], folders[-count:]
         if not entry["patches"]:
-            self._write(table, entry, shrink(self._scan(entry, newer).drop(_COMMIT)))
+            merged = shrink(self._scan(entry, newer).drop(_COMMIT))
+            self._write(table, entry, clustered(merged, cluster_by))
             del entry["folders"][-count - 1 : -1]
         elif count <= len(entry["patches"]):
-            self._write(table, entry, self._newest(entry, newer))
+            self._write(table, entry, clustered(self._newest(entry, newer), entry["key"]))
             del entry["patches"][-count - 1 : -1]
         else:
-            self.replace(table, self.read(table), entry["partition_by"])
+            self.replace(table, clustered(self.read(table), entry["key"]), entry["partition_by"])
 
     def duplicate(self, table: str, new_table: str) -> None:
         """Keep the table's present content under a second name, without copying any file."""
@@ -199,6 +238,7 @@ class Transaction(Snapshot):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.partitionBy(*entry["partition_by"]).parquet(f"{self.root}/{folder}")
         entry["patches" if is_patch else "folders"].append(folder)
+        self.written_folders.append(folder)
         entry["schema"] = StructType([c for c in rows.schema if c.name != DELETED]).jsonValue()
         return self._scan(entry, [folder], with_deletions=is_patch).drop(_COMMIT)
 
@@ -211,6 +251,7 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._manifest: dict[str, Any] = {"version": 0, "progress": {}, "tables": {}}
+        self._own_folders: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Tables read from one snapshot agree with each other."""
@@ -227,16 +268,21 @@ class Store:
     def unused_folders(self, table: str) -> list[str]:
         """The table's folders that the newest commit does not need, left by rewrites and crashes.
 
-        The store deletes nothing. They can go once no job is writing or reading an older commit.
+        They can go once no job is writing or reading an older commit.
         """
-        used = {
-            folder
-            for entry in self._newest_manifest()["tables"].values()
-            for folder in entry["folders"] + entry["patches"]
-        }
+        used = self._used_folders()
         found = (f"{table}/{name}" for name in self._folder.names(f"{table}/{_COMMIT}=*"))
         return [f"{self.root}/{folder}" for folder in found if folder not in used]
 
+    def free_own_folders(self) -> None:
+        """Remove the unused folders that this very object wrote, which ends older commits' reads.
+
+        What other runs wrote is never removed, only listed by ``unused_folders``.
+        """
+        for folder in self._own_folders - self._used_folders():
+            self._folder.remove(folder)
+            self._own_folders.remove(folder)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes when it ends, or none of them if it raises."""
@@ -247,6 +293,11 @@ class Store:
         text = json.dumps(transaction.manifest())
         self._folder.publish_text(_manifest_name(transaction.version), text)
         self._manifest = json.loads(text)
+        self._own_folders.update(transaction.written_folders)
+
+    def _used_folders(self) -> set[str]:
+        entries = self._newest_manifest()["tables"].values()
+        return {folder for entry in entries for folder in entry["folders"] + entry["patches"]}
 
     def _newest_manifest(self) -> dict[str, Any]:
         """Versions have no gaps, so a galloping search finds the last without listing them."""
@@ -261,6 +312,11 @@ class Store:
         return copy.deepcopy(self._manifest)
 
 
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sorted into ranges of the key, so that Parquet can skip all but those a lookup needs."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key) if key else rows
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

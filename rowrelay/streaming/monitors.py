@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rowrelay.operators import delivery
 from rowrelay.operators.frames import union_all
+from rowrelay.operators.inbound import message_key
 from rowrelay.plans.subscriber import new_messages
 from rowrelay.sources.store import Store, Transaction
 from rowrelay.streaming.service import Service
@@ -28,7 +29,7 @@ def throughput(store: Store) -> Service:
             hours = figures[0].select(*key).distinct()
             figures.append(transaction.read(THROUGHPUT).join(hours, key, "left_semi"))
         transaction.upsert(THROUGHPUT, delivery.total_throughput(union_all(figures)), key)
-        transaction.tidy(_COUNTED)
+        transaction.tidy(_COUNTED, message_key(new))
 
     return Service("throughput", store, handle)
 

@@ -67,7 +67,7 @@ class LiveSummary:
         by = list(self.by)
         described = extend(signed_rows.dropna(subset=by), **self.traits)
         groups = transaction.append(_TALLIES, self._tally(described)).select(*by).distinct()
-        transaction.tidy(_TALLIES, self._tally)
+        transaction.tidy(_TALLIES, by, self._tally)
         tallies = self._tally(with_keys(transaction.read(_TALLIES), groups))
         totals = groups.join(aggregate(tallies, by, **self.measures, _found="true"), by, "left")
         rows = extend(totals, **{DELETED: "_found IS NULL"}).drop("_found")
