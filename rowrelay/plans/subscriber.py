@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import literal, quoted
 from rowrelay.operators import inbound
+from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts
@@ -28,7 +29,7 @@ from rowrelay.operators.lookups import not_yet_in, with_keys
 from rowrelay.operators.registry import current_registry
 from rowrelay.plans.publisher import QUEUE
 from rowrelay.plans.replicas import LiveReplica
-from rowrelay.sources.scratch import checkpoint, checkpoint_measured
+from rowrelay.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 from rowrelay.sources.store import DELETED, Snapshot, Store, Transaction
 from rowrelay.spec import TableSpec
 
@@ -43,9 +44,14 @@ _HIGH_WATER = "high_water"
 _FINDINGS = ("handler", "op", "header_defect", "row_defect")
 
 
-def new_messages(snapshot: Snapshot, queue: DataFrame, seen: str = INBOX) -> DataFrame:
-    """The first delivery of each message that the stored table ``seen`` does not hold yet."""
-    messages = inbound.first_deliveries(queue)
+def new_messages(
+    snapshot: Snapshot, queue: DataFrame, seen: str = INBOX, is_distinct: bool = False
+) -> DataFrame:
+    """The first delivery of each message that the stored table ``seen`` does not hold yet.
+
+    If the queue rows are known to be without redeliveries, ``is_distinct`` spares them a shuffle.
+    """
+    messages = queue if is_distinct else inbound.first_deliveries(queue)
     if not snapshot.has(seen):
         return messages
     return not_yet_in(messages, snapshot.read(seen), inbound.message_key(queue))
@@ -73,11 +79,10 @@ class Subscriber:
     def scope(self) -> Sequence[str]:
         return self.specs[0].scope
 
-    def install(self, copies: Mapping[str, DataFrame], **progress: object) -> None:
-        """Drop all state, seed a replica from each copy, by spec name, and note any progress."""
+    def install(self, copies: Mapping[str, DataFrame]) -> None:
+        """Drop all state, and seed a replica from each copy, by spec name."""
         with self.store.transaction() as transaction:
             transaction.reset()
-            transaction.progress.update(progress)
             seeds = [
                 partial(LiveReplica(spec).seed, transaction, copies[spec.name])
                 for spec in self.specs
@@ -85,28 +90,38 @@ class Subscriber:
             ]
             in_parallel(self.store.spark, seeds)
 
-    def receive(self, queue: DataFrame) -> None:
+    def receive(self, queue: DataFrame, is_distinct: bool = False) -> None:
         """Handle queue rows in one commit. Rows that were handled before change nothing."""
         with self.store.transaction() as transaction:
-            self.handle(transaction, queue)
+            self.handle(transaction, queue, is_distinct)
 
-    def follow(self, publisher_store: Store) -> None:
-        """Handle what a ``Publisher`` has sent since the last call."""
+    def follow(self, publisher_store: Store) -> int:
+        """Handle what a ``Publisher`` has sent since the last call; return its latest commit."""
         sent = publisher_store.snapshot()
         with self.store.transaction() as transaction:
             queue = sent.appended_since(QUEUE, transaction.progress.get("followed_version", 0))
             if queue is not None:
-                self.handle(transaction, queue.drop("is_split", "op", "mask", "row_count"))
+                messages = queue.drop("is_split", "op", "mask", "row_count")
+                self.handle(transaction, messages, is_distinct=True)
             transaction.progress["followed_version"] = sent.version
+        return sent.version
 
     def layouts(self, snapshot: Snapshot) -> Layouts:
         return Layouts(snapshot.read(SCHEMAS), snapshot.progress["schema_count"], self.scope)
 
-    def handle(self, transaction: Transaction, queue: DataFrame, reread: str | None = None) -> None:
-        """Add queue rows to the state. ``reread`` picks inbox messages to handle once more."""
-        messages = self._mark_late(transaction, new_messages(transaction, queue))
+    def replica(self, spec: TableSpec) -> LiveReplica:
+        return LiveReplica(spec)
+
+    def handle(self, transaction: Transaction, queue: DataFrame, is_distinct: bool = False) -> None:
+        """Add queue rows to the state."""
+        self._handle_new(transaction, new_messages(transaction, queue, is_distinct=is_distinct))
+
+    def _handle_new(
+        self, transaction: Transaction, messages: DataFrame, reread: DataFrame | None = None
+    ) -> None:
+        """Handle new messages, and once more the rows of the inbox that are in ``reread``."""
         inspected, found = checkpoint_measured(
-            inbound.inspect(messages, self.specs),
+            self._inspect(transaction, self._mark_late(transaction, messages)),
             handlers="collect_set(handler)",
             schemas=f"count_if({inbound.IS_ANNOUNCEMENT})",
             late_schemas=f"count_if({inbound.IS_ANNOUNCEMENT} AND _is_late)",
@@ -122,9 +137,11 @@ class Subscriber:
             writes.append(partial(self._store_registry, transaction))
         if earlier_layouts is not None:
             outdated.append(self._misread_updates(transaction, earlier_layouts))
-        if reread is not None and transaction.has(INBOX):
-            outdated.append(extend(transaction.read(INBOX).where(reread), _was_applied="true"))
+        if reread is not None:
+            outdated.append(extend(reread, _was_applied="true"))
         reopened = self._reopen(transaction, union_all(outdated)) if outdated else None
+        if reread is not None and reopened is not None:
+            self._revise_inbox(transaction, reopened.inspected, messages.columns)
 
         merges = [
             partial(self._merge, transaction, spec, inspected, reopened)
@@ -134,12 +151,19 @@ class Subscriber:
         ]
         writes += [
             partial(self._store_dead_letters, transaction, inspected, reopened),
-            partial(self._store_inbox, transaction, inspected, queue.columns),
+            partial(self._store_inbox, transaction, inspected, messages.columns),
             partial(self._store_high_water, transaction, inspected),
         ]
         in_parallel(self.store.spark, [*merges, *writes])
-        for table in (INBOX, SCHEMAS, DEAD_LETTERS):
-            transaction.tidy(table)
+        transaction.tidy(SCHEMAS)
+        for table in (INBOX, DEAD_LETTERS):
+            transaction.tidy(table, inbound.message_key(messages))
+
+    def _inspect(self, snapshot: Snapshot, messages: DataFrame) -> DataFrame:
+        return inbound.inspect(messages, self.specs)
+
+    def _changes(self, snapshot: Snapshot, inspected: DataFrame, spec: TableSpec) -> ChangeLog:
+        return inbound.shred(inbound.judge(inspected, self.layouts(snapshot), [spec]), spec)
 
     def _mark_late(self, snapshot: Snapshot, messages: DataFrame) -> DataFrame:
         """A message is late if an earlier batch had a greater seq from its publisher."""
@@ -161,8 +185,21 @@ class Subscriber:
     def _store_inbox(
         self, transaction: Transaction, inspected: DataFrame, columns: Sequence[str]
     ) -> None:
+        transaction.append(INBOX, self._inbox_rows(inspected, columns))
+
+    def _revise_inbox(
+        self, transaction: Transaction, inspected: DataFrame, columns: Sequence[str]
+    ) -> None:
+        """A message that is read again may turn out to be about other keys than it seemed."""
+        rows, key = self._inbox_rows(inspected, columns), inbound.message_key(inspected)
+        stored = with_keys(transaction.read(INBOX), rows.select(*key))
+        revised, count = checkpoint_counted(rows.join(stored, [*key, "key_hashes"], "left_anti"))
+        if count:
+            transaction.upsert(INBOX, revised, key)
+
+    def _inbox_rows(self, inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
         key_hashes = f"{inbound.key_hashes(self.specs)} AS key_hashes"
-        transaction.append(INBOX, inspected.selectExpr(*quoted(columns), *_FINDINGS, key_hashes))
+        return inspected.selectExpr(*quoted(columns), *_FINDINGS, key_hashes)
 
     def _merge(
         self,
@@ -172,11 +209,11 @@ class Subscriber:
         reopened: _Reopened | None,
     ) -> None:
         messages = inspected if reopened is None else inspected.unionByName(reopened.inspected)
-        log = inbound.shred(inbound.judge(messages, self.layouts(transaction), [spec]), spec)
+        log = self._changes(transaction, messages, spec)
         if reopened is not None and spec.name in reopened.void_keys:
-            LiveReplica(spec).merge_again(transaction, log, reopened.void_keys[spec.name])
+            self.replica(spec).merge_again(transaction, log, reopened.void_keys[spec.name])
         else:
-            LiveReplica(spec).merge(transaction, log)
+            self.replica(spec).merge(transaction, log)
 
     def _store_dead_letters(
         self, transaction: Transaction, inspected: DataFrame, reopened: _Reopened | None
@@ -231,6 +268,6 @@ class Subscriber:
             wanted = wanted.unionByName(neighbours.select(*key))
         messages = with_keys(inbox, wanted.distinct()).drop(*_FINDINGS, "key_hashes")
         return _Reopened(
-            checkpoint(inbound.inspect(messages, self.specs)),
+            checkpoint(self._inspect(transaction, messages)),
             {table: void.where(f"handler = {literal(table)}") for table in found["tables"]},
         )

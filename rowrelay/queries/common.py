@@ -56,5 +56,5 @@ def side_by_side(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The rows of several tables with ``table_name`` and ``row_key``, null in others' columns."""
     return union_all(
         rows.selectExpr(f"{literal(spec.name)} AS table_name", f"`{spec.sole_key}` AS row_key", "*")
-        for spec, rows in ((spec, rows.select(*spec.columns)) for spec, rows in tables.items())
+        for spec, rows in tables.items()
     )

@@ -53,7 +53,7 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the column registry: each publisher's latest sound schema message."""
     inputs = Inputs(spark, data_dir)
     subscriber = new_subscriber(inputs)
-    subscriber.receive(inbound.first_deliveries(inputs.queue(), [SCHEMA_SYNC]))
+    subscriber.receive(inbound.first_deliveries(inputs.queue(), [SCHEMA_SYNC]), is_distinct=True)
     return subscriber.store.read(REGISTRY)
 
 
@@ -105,5 +105,5 @@ def recompute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _handled(inputs: Inputs, spec: TableSpec) -> DataFrame:
     subscriber = new_subscriber(inputs, replicas=[spec])
     own_types = [SCHEMA_SYNC, *message_types(spec).values()]
-    subscriber.receive(inbound.first_deliveries(inputs.queue(), own_types))
+    subscriber.receive(inbound.first_deliveries(inputs.queue(), own_types), is_distinct=True)
     return subscriber.store.read(spec.name)

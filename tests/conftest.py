@@ -43,6 +43,8 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the supplied tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -70,18 +70,25 @@ def verdicts(data: Dataset) -> list[dict]:
     return judge(data.table("queue_messages"))
 
 
-def judge(queue: list[dict]) -> list[dict]:
+def judge(queue: list[dict], follow_renames: bool = False) -> list[dict]:
     """The queue's messages by publisher and seq, each with its ``reason`` and parsed content."""
     firsts = {}
     for row in sorted(queue, key=lambda row: row["queue_id"]):
         firsts.setdefault((row["publisher_id"], row["seq"]), dict(row))
-    registry = {}
-    for (publisher, _), message in sorted(firsts.items()):
+    registry, originals = {}, {}
+    for (publisher, seq), message in sorted(firsts.items()):
         message["spec"] = spec = TYPES.get(message["message_type"], (None,))[0]
         message["root"] = wire.parse(message["payload"])
-        message["layout"] = registry.get(publisher, {}).get(spec and spec.name, {})
+        layouts, names = registry.get(publisher, {}), originals.get(publisher, {})
+        message["originals"] = names.get(spec and spec.name, {})
+        message["layout"] = _renamed(layouts.get(spec and spec.name, {}), message["originals"])
         message["reason"] = _reason(message)
         if "tables" in message:
+            originals[publisher] = {
+                table: _originals(seq, layout, layouts.get(table, {}), names.get(table, {}))
+                for table, layout in message["tables"].items()
+                if follow_renames
+            }
             registry[publisher] = message["tables"]
     return [message for _, message in sorted(firsts.items())]
 
@@ -102,6 +109,24 @@ def replica(data: Dataset, spec: TableSpec, messages: list[dict] | None = None)
     return apply_one_by_one(spec, data.table(COPY_FILES[spec.name]), changes)
 
 
+def widened(data: Dataset, spec: TableSpec, messages: list[dict]) -> list[dict]:
+    """Like ``replica``, with the texts of announced columns that the table lacks."""
+    known = {*map(spec.source_name, spec.columns), *spec.never_sent}
+    added = {row[spec.sole_key]: {} for row in data.table(COPY_FILES[spec.name])}
+    for m in sorted(accepted(messages, spec), key=position):
+        ids = {name: column_id for name, column_id in m["layout"].items() if name not in known}
+        for row, texts in zip(m["rows"], elements(m), strict=True):
+            key = row[spec.sole_key]
+            if m["op"] == "I":
+                added.setdefault(key, {name: texts.get(name) for name in ids})
+            elif m["op"] == "D":
+                added.pop(key, None)
+            elif key in added:
+                added[key] |= {n: texts.get(n) for n in ids if wire.is_set(m["mask"], ids[n])}
+    rows = replica(data, spec, messages)
+    return [row | {"added_columns": added[row[spec.sole_key]]} for row in rows]
+
+
 def registry(messages: list[dict]) -> list[dict]:
     latest = {m["publisher_id"]: m for m in accepted(messages, None)}
     return [
@@ -122,7 +147,8 @@ def dead_letters(messages: list[dict]) -> list[dict]:
 
 
 def elements(message: dict) -> list[dict[str, str]]:
-    return list(map(wire.attributes, wire.children(message["root"], message["spec"].row_tag)))
+    rows = wire.children(message["root"], message["spec"].row_tag)
+    return [_renamed(wire.attributes(row), message["originals"]) for row in rows]
 
 
 def read_rows(message: dict) -> str | None:
@@ -139,6 +165,21 @@ def read_rows(message: dict) -> str | None:
     return "duplicate_key" if len(keys) < len(message["rows"]) else None
 
 
+def _originals(seq: int, layout: dict, before: dict, originals: dict) -> dict[str, tuple[int, str]]:
+    """For each name, the seq and the name under which its column was first announced."""
+    gone = {before[name]: name for name in sorted(before, reverse=True) if name not in layout}
+    earlier = {name: name if name in before else gone.get(layout[name]) for name in layout}
+    return {name: originals.get(earlier[name], (seq, name)) for name in layout}
+
+
+def _renamed(values: dict, originals: dict) -> dict:
+    holders = {}
+    for (seq, original), name in sorted((first, name) for name, first in originals.items()):
+        holders[f"{original}@{seq}" if original in holders else original] = name
+    unlisted = {name: values[name] for name in values.keys() - originals.keys() - holders.keys()}
+    return unlisted | {first: values[name] for first, name in holders.items() if name in values}
+
+
 def _reason(message: dict) -> str | None:
     spec, root = message["spec"], message["root"]
     if message["message_type"] not in TYPES:

@@ -29,6 +29,10 @@ SCHEMAS = {
     "order_transitions": tables.transitions_schema(ORDERS),
     "order_changes": tables.change_log_schema(ORDERS),
     "queue_messages": tables.QUEUE,
+    "migration_messages": tables.QUEUE,
+    "damaged_orders": ORDERS.schema,
+    "range_reads": tables.RANGE_READS,
+    "range_read_rows": StructType([*ORDERS.schema]).add("read_id", BIGINT),
     "column_catalog": tables.CATALOG,
     "subscriptions": tables.SUBSCRIPTIONS,
     "orders": schema_of(

@@ -107,6 +107,9 @@ def build(seed: int) -> dict[str, list[dict]]:
             for key, text in enumerate([None, "\x00￾", "long 😀\n" * 30_000, *TEXTS * 5])
         ],
         **draw.statements(),
+        "damaged_orders": draw.table(ORDERS),
+        **draw.range_reads(),
+        "migration_messages": draw.queue(),
     }
 
 
@@ -258,6 +261,23 @@ class _Draw(random.Random):
                 )
         return tables
 
+    def range_reads(self) -> dict[str, list[dict]]:
+        """Ranges that overlap, are empty, reversed or endless, some read at a commit time."""
+        ranges = [(-(2**63), -2), (0, 9), (5, 12), (7, 7), (25, 20), (40, 90), (100, 2**63 - 1)]
+        times = [*MOMENTS, datetime(2025, 3, 20), datetime(2026, 1, 1)]
+        self.shuffle(times)
+        reads = [
+            {"read_id": -number, "first_key": first, "last_key": last, "read_at": times[number]}
+            for number, (first, last) in enumerate(ranges)
+        ]
+        rows = [
+            self.row(ORDERS, key) | {"read_id": read["read_id"]}
+            for read in reads
+            for key in KEYS
+            if read["first_key"] <= key <= read["last_key"] + 1 and self.random() < 0.7
+        ]
+        return {"range_reads": reads, "range_read_rows": rows}
+
     def queue(self) -> list[dict]:
         messages = [
             {"publisher_id": publisher, "seq": seq, "commit_ts": self.time()}

@@ -9,8 +9,9 @@ import pytest
 
 from rowrelay import TableSpec
 from rowrelay.functions.types import BIGINT, INT, TEXT, schema_of
-from rowrelay.plans.evolution import EvolvingSubscriber
+from rowrelay.plans.evolution import ADDED, EvolvingSubscriber
 from rowrelay.plans.subscriber import DEAD_LETTERS, Subscriber
+from rowrelay.sources import store as store_module
 from rowrelay.sources.tables import QUEUE
 from tests.support.datasets import frame, rows_of
 from tests.support.messages import change_xml, mask_of, schema_xml
@@ -72,23 +73,58 @@ def test_late_schemas_revive_reinterpret_and_void_an_update(subscriber, store):
     assert state(schema(3)) == ("Rex", 3, ["no_schema"])
 
 
-def test_replicas_follow_added_renamed_and_dropped_columns(subscriber, store):
-    evolving = EvolvingSubscriber(subscriber, column_types={"LegCount": INT})
+@pytest.fixture
+def evolved(subscriber, store):
+    """Handles a batch, and gives each pet as (name, age, leg count, texts of added columns)."""
+    evolving = EvolvingSubscriber(store, [PETS], column_types={"LegCount": INT})
+
+    def handle(*messages):
+        after(evolving, store, *messages)
+        pets = evolving.rows(store.snapshot(), PETS).orderBy("id")
+        return list(map(tuple, pets.select("name", "age", "leg_count", ADDED).collect()))
+
+    return handle
+
+
+def test_replicas_follow_added_renamed_and_dropped_columns(evolved, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
     ahead_of_its_schema = change(3, "I", id=2, name="Tom", age=1, leg_count=4, op_code="A")
-    assert after(evolving, store, schema(1, ID=1, Name=2, Age=3), ahead_of_its_schema) == [
-        {"id": 1, "name": "Rex", "age": 3},
-        {"id": 2, "name": "Tom", "age": 1},
+    assert evolved(schema(1, ID=1, Name=2, Age=3), ahead_of_its_schema) == [
+        ("Rex", 3, None, {}),
+        ("Tom", 1, None, {}),
     ]
-    assert after(evolving, store, schema(2, ID=1, Name=2, Age=3, LegCount=4, OpCode=5)) == [
-        {"id": 1, "name": "Rex", "age": 3, "leg_count": None, "op_code": None},
-        {"id": 2, "name": "Tom", "age": 1, "leg_count": 4, "op_code": "QQA="},
+    assert evolved(schema(2, ID=1, Name=2, Age=3, LegCount=4, OpCode=5)) == [
+        ("Rex", 3, None, {}),
+        ("Tom", 1, 4, {"LegCount": "4", "OpCode": "QQA="}),
     ]
     renamed = schema(4, ID=1, Name=2, Years=3, LegCount=4, OpCode=5)
     dropped = schema(6, ID=1, Years=2, LegCount=3, OpCode=4)
     updates = [
-        change(5, "U", [3, 4], id=1, years=9, leg_count=3), change(7, "U", [2], id=2, years=2)
+        change(5, "U", [3, 4], id=1, years=8, leg_count=3),
+        change(7, "U", [2], id=2, years=2),
+        change(8, "U", [2], id=1, years=9),
+    ]
+    assert evolved(renamed, dropped, *updates) == [
+        ("Rex", 9, 3, {"LegCount": "3"}),
+        ("Tom", 2, 4, {"LegCount": "4", "OpCode": "QQA="}),
     ]
-    assert after(evolving, store, renamed, dropped, *updates) == [
-        {"id": 1, "name": "Rex", "age": 9, "leg_count": 3, "op_code": None},
-        {"id": 2, "name": "Tom", "age": 2, "leg_count": 4, "op_code": "QQA="},
+
+
+@pytest.mark.parametrize("batches", ["012", "12 0", "02 1"])
+def test_a_rename_beside_an_addition_is_followed_in_any_batching(evolved, batches):
+    messages = [
+        schema(1, ID=1, Name=2, Age=3),
+        schema(2, ID=1, Name=2, Years=3, LegCount=4),
+        change(3, "U", [3, 4], id=1, years=9, leg_count=4),
+    ]
+    states = [evolved(*(messages[int(number)] for number in batch)) for batch in batches.split()]
+    assert states[-1] == [("Rex", 9, 4, {"LegCount": "4"})]
+
+
+def test_any_number_of_columns_can_be_added_even_under_a_former_name(evolved):
+    spare = {f"Spare{number}": 9 + number for number in range(1_001)}
+    evolved(schema(1, ID=1, Age=3), schema(2, ID=1, Years=3, **spare))
+    reused = schema(3, ID=1, Years=3, Age=4, **spare)
+    assert evolved(reused, change(4, "U", [3, 4], id=1, years=9, age=5)) == [
+        ("Rex", 9, None, {"Age@3": "5"})
     ]
