@@ -2,13 +2,16 @@
 
 from rowrelay.queries.applying_sql import APPLY_CHANGES
 from rowrelay.queries.common_sql import (
+    CHANGES,
     IS_SENT,
     LAYOUT,
     MESSAGES,
+    ORDER_COLUMNS,
     captured,
     each_value,
     in_force,
     mask_of,
+    replay,
 )
 from rowrelay.sales import ORDERS
 
@@ -57,3 +60,25 @@ SELECT publisher_id, enqueued_at AS silent_from,
        lead(enqueued_at) OVER (PARTITION BY publisher_id ORDER BY enqueued_at) AS silent_until
 FROM queue_messages
 QUALIFY coalesce(silent_until, max(enqueued_at) OVER ()) > silent_from + INTERVAL 1 HOUR"""
+
+RESYNC_WHILE_LIVE = f"""
+WITH {CHANGES},
+last_reads AS (
+  SELECT order_id, max(read_at) AS read_at
+  FROM (SELECT order_id FROM damaged_orders UNION SELECT order_id FROM order_changes
+        UNION SELECT order_id FROM range_read_rows)
+  JOIN range_reads ON order_id BETWEEN first_key AND last_key
+  GROUP BY order_id
+),
+reloaded AS (
+  FROM damaged_orders ANTI JOIN last_reads USING (order_id)
+  UNION
+  SELECT {ORDER_COLUMNS}
+  FROM range_read_rows JOIN range_reads USING (read_id) JOIN last_reads USING (order_id, read_at)
+  WHERE order_id BETWEEN first_key AND last_key
+),
+later AS (
+  FROM changes LEFT JOIN last_reads USING (order_id) WHERE read_at IS NULL OR commit_ts > read_at
+),
+{replay(start="reloaded", changes="later")}
+FROM final"""

@@ -11,14 +11,13 @@ from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.lookups import with_keys
 from rowrelay.operators.ordered import Ordering, running_max, running_sum
-from rowrelay.sources.scratch import checkpoint
+from rowrelay.sources.scratch import checkpoint, checkpoint_counted
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.streaming.service import Service
 
 RELEASED = "released"
-HELD = "held"
+PARKED = "parked"
 
-_PARKED = "parked"
 _CURSORS = "cursors"
 _MESSAGE = ["conversation_id", "message_number"]
 _TICKET = [*_MESSAGE, "queue_id", "enqueued_at"]
@@ -27,8 +26,8 @@ _TICKET = [*_MESSAGE, "queue_id", "enqueued_at"]
 def releasing_in_order(store: Store) -> Service:
     """Append a message to ``released`` once all lower numbers of its conversation have come.
 
-    A cursor per conversation names the number that is due. A message that must wait is parked once,
-    and until its release only a small ticket for it, in ``held``, is looked at again.
+    A cursor per conversation names the number that is due. A message that must wait is appended to
+    ``parked``, and is not looked at again until its conversation's due number arrives.
     """
     return Service("release", store, _release)
 
@@ -36,47 +35,59 @@ def releasing_in_order(store: Store) -> Service:
 def release_status(snapshot: Snapshot) -> DataFrame:
     """Every message that has arrived, with ``is_released`` and ``released_at``."""
     released = snapshot.read(RELEASED).select(*_TICKET, "released_at")
-    return extend(union_all([released, snapshot.read(HELD)]), is_released="released_at IS NOT NULL")
+    held = _first_arrivals(_not_released(snapshot, snapshot.read(PARKED))).select(*_TICKET)
+    return extend(union_all([released, held]), is_released="released_at IS NOT NULL")
 
 
 def _release(transaction: Transaction, batch: DataFrame) -> None:
-    tickets = checkpoint(_decide(transaction, batch))
-    held = tickets.where("released_at IS NULL").drop("released_at")
-    due = tickets.where("released_at IS NOT NULL")
+    arrivals = checkpoint(_not_released(transaction, batch.select(*_TICKET)))
+    due = checkpoint(_due_now(transaction, arrivals))
     messages = batch
-    if transaction.has(_PARKED):
-        messages = batch.unionByName(with_keys(transaction.read(_PARKED), due.select("queue_id")))
+    if transaction.has(PARKED):
+        messages = batch.unionByName(with_keys(transaction.read(PARKED), due.select(*_MESSAGE)))
     released = messages.join(due.select("queue_id", "released_at"), "queue_id")
+    waiting = batch.join(arrivals.join(due, _MESSAGE, "left_anti"), "queue_id", "left_semi")
     cursors = aggregate(
         due, ["conversation_id"], due="max(message_number) + 1", last_release="max(released_at)"
     )
     writes = [
         partial(transaction.append, RELEASED, released),
-        partial(transaction.append, _PARKED, batch.join(held, "queue_id", "left_semi")),
-        partial(transaction.replace, HELD, held),
+        partial(transaction.append, PARKED, waiting),
         partial(transaction.upsert, _CURSORS, cursors, ["conversation_id"]),
     ]
     in_parallel(transaction.spark, writes)
-    transaction.tidy(_PARKED)
+    transaction.tidy(RELEASED, _MESSAGE)
+    transaction.tidy(
+        PARKED, _MESSAGE, lambda parked: _not_released(transaction, parked).select(*parked.columns)
+    )
 
 
-def _decide(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    """The tickets of all messages not released before, with ``released_at`` if they are now."""
-    tickets = batch.where("message_number >= 0").select(*_TICKET)
-    if snapshot.has(HELD):
-        tickets = tickets.unionByName(snapshot.read(HELD))
-    ordering = Ordering.sampled(tickets, ["conversation_id"], "message_number")
-    firsts = aggregate(
-        tickets, _MESSAGE, queue_id="min(queue_id)", enqueued_at="min_by(enqueued_at, queue_id)"
+def _due_now(snapshot: Snapshot, arrivals: DataFrame) -> DataFrame:
+    """The tickets of the messages that the arrivals set free, with ``released_at``."""
+    unblocked = arrivals.where("message_number = due").select("conversation_id").distinct()
+    tickets = lookup_join(arrivals, unblocked, ["conversation_id"], "left_semi")
+    if snapshot.has(PARKED):
+        parked = with_keys(snapshot.read(PARKED).select(*_TICKET), unblocked)
+        tickets = tickets.unionByName(_not_released(snapshot, parked))
+    tickets, count = checkpoint_counted(_first_arrivals(tickets))
+    waiting = Ordering.sampled(tickets, ["conversation_id"], "message_number", count).scan(
+        tickets, _count=running_sum("1"), _last_arrival=running_max("enqueued_at")
+    )
+    return waiting.where("message_number - due = _count - 1").selectExpr(
+        *_TICKET, "greatest(_last_arrival, last_release) AS released_at"
     )
+
+
+def _not_released(snapshot: Snapshot, messages: DataFrame) -> DataFrame:
+    """The messages from their conversation's cursor on, with its ``due`` and ``last_release``."""
     if snapshot.has(_CURSORS):
-        firsts = lookup_join(firsts, snapshot.read(_CURSORS), ["conversation_id"], "left")
+        cursors = snapshot.read(_CURSORS)
+        messages = lookup_join(messages, cursors, ["conversation_id"], "left").fillna(0, ["due"])
     else:
-        firsts = extend(firsts, due="0L", last_release="NULL")
-    waiting = ordering.scan(
-        extend(firsts, _ahead="message_number - coalesce(due, 0)").where("_ahead >= 0"),
-        _count=running_sum("1"),
-        _last_arrival=running_max("enqueued_at"),
-    )
-    released_at = "IF(_ahead = _count - 1, greatest(_last_arrival, last_release), NULL)"
-    return waiting.selectExpr(*_TICKET, f"{released_at} AS released_at")
+        messages = extend(messages, due="0L", last_release="CAST(NULL AS TIMESTAMP_NTZ)")
+    return messages.where("message_number >= due")
+
+
+def _first_arrivals(tickets: DataFrame) -> DataFrame:
+    firsts = {"queue_id": "min(queue_id)", "enqueued_at": "min_by(enqueued_at, queue_id)"}
+    return aggregate(tickets, [*_MESSAGE, "due", "last_release"], **firsts)

@@ -1,95 +1,170 @@
 """Reloading a damaged replica range by range while changes keep streaming in.
 
-With each batch, one key range is read from the publisher as of a cut-off time and enters the log
-there, as a delete of every key that the replica knows in the range and an insert of every row that
-the publisher has. Later changes apply on top, whether they arrived before the reload or after it.
-Earlier changes are already part of the reloaded rows, and are ignored if they arrive late.
+A read of a key range comes with the publisher's own position. It enters the replica's log just
+after that position, as a delete of every key that the replica knows in the range and an insert of
+every row that was read. Later changes apply on top, whether they arrive before the read or after
+it. Earlier ones are part of the rows that were read, so they may be late or even lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import pairwise
+from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from rowrelay.functions.sql import any_of
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.frames import extend, union_all
+from rowrelay.operators.frames import aggregate, extend, union_all
+from rowrelay.operators.joins import lookup_join, range_join
 from rowrelay.operators.layouts import Layouts
+from rowrelay.operators.ordered import Ordering, running_sum
+from rowrelay.operators.range_reads import RangeReads
 from rowrelay.plans.replicas import LiveReplica
+from rowrelay.sources.scratch import checkpoint_counted
 from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.sources.tables import change_log_schema
 from rowrelay.spec import TableSpec
 from rowrelay.streaming.service import Service
 
+RELOADS = "reloads"
+RANGE_ROWS = 1_000_000
 
-def key_ranges(table: DataFrame, spec: TableSpec, count: int) -> list[str]:
-    """Conditions that split all values of a numeric key into ranges of about equal row count."""
-    key = f"`{spec.sole_key}`"
-    fractions = ", ".join(f"{number / count}D" for number in range(count))
-    quantiles = table.selectExpr(f"percentile_approx({key}, array({fractions}))").first()[0]
-    bounds = [None, *sorted(set((quantiles or [])[1:])), None]
-    return [
-        f"{'true' if low is None else f'{key} >= {low}'}"
-        f" AND {'true' if high is None else f'{key} < {high}'}"
-        for low, high in pairwise(bounds)
-    ]
+_RANGE_STARTS = "range_starts"
+_LEAST_KEY, _GREATEST_KEY = -(2**63), 2**63 - 1
+
+# Given a condition on the key, the publisher's present rows that meet it, and the commit time up
+# to which they reflect its log.
+ReadPublisher = Callable[[str], tuple[DataFrame, datetime]]
+
+
+class Reader(Protocol):
+    """Supplies the reads of a reload, and notes in the store's progress how far it has come."""
+
+    def is_done(self, snapshot: Snapshot) -> bool:
+        """Whether no read is left."""
+
+    def next_reads(self, transaction: Transaction, batch: DataFrame | None) -> RangeReads:
+        """The reads to merge with a batch of changes, or with none once the stream has run dry."""
 
 
 @dataclass(frozen=True)
-class Resync:
-    """Reloads the store's seeded replica. The ranges and their cut-offs are kept as its progress.
+class LiveReader:
+    """Reads the publisher's next key range for each batch, once ``begin`` has planned them."""
+
+    spec: TableSpec
+    read_publisher: ReadPublisher
+
+    def begin(self, store: Store, range_rows: int = RANGE_ROWS) -> None:
+        """Cut the key space into ranges with ``range_rows`` of the keys that either side has."""
+        key = f"CAST(`{self.spec.sole_key}` AS BIGINT) AS first_key"
+        copies = [self.spec.aliased(self.read_publisher("true")[0]), store.read(self.spec.name)]
+        keys, count = checkpoint_counted(
+            union_all(rows.selectExpr(key, "true AS _whole") for rows in copies).distinct()
+        )
+        ranked = Ordering.sampled(keys, ["_whole"], "first_key", count).scan(
+            keys, _rank=running_sum("1L")
+        )
+        starts = ranked.where(f"_rank > 1 AND (_rank - 1) % {range_rows} = 0")
+        with store.transaction() as transaction:
+            number = f"(_rank - 1) DIV {range_rows} AS number"
+            transaction.replace(_RANGE_STARTS, starts.selectExpr(number, "first_key"))
+            transaction.progress |= {"next_range": 0, "ranges": max(1, -(-count // range_rows))}
+
+    def is_done(self, snapshot: Snapshot) -> bool:
+        return snapshot.progress.get("next_range") == snapshot.progress.get("ranges")
+
+    def next_reads(self, transaction: Transaction, batch: DataFrame | None) -> RangeReads:
+        number = transaction.progress["next_range"]
+        transaction.progress["next_range"] += 1
+        bounds = transaction.read(_RANGE_STARTS).where(f"number IN ({number}, {number + 1})")
+        starts = dict(bounds.collect())
+        first, last = starts.get(number, _LEAST_KEY), starts.get(number + 1, _GREATEST_KEY + 1) - 1
+        rows, position = self.read_publisher(f"`{self.spec.sole_key}` BETWEEN {first}L AND {last}L")
+        read_id = f"{transaction.version}L"
+        ranges = transaction.spark.sql(
+            f"SELECT {read_id} AS read_id, {first}L AS first_key, {last}L AS last_key,"
+            f" TIMESTAMP_NTZ'{position}' AS read_at"
+        )
+        return RangeReads(ranges, extend(self.spec.aliased(rows), read_id=read_id))
+
+
+@dataclass(frozen=True)
+class RecordedReader:
+    """Reads that were taken already. Each is merged when the stream has reached its time."""
 
-    Attributes:
-        read_publisher: Given a range and a time, returns the publisher's rows in that range with
-            exactly the changes committed before that time.
-    """
+    reads: RangeReads
+
+    def is_done(self, snapshot: Snapshot) -> bool:
+        return snapshot.progress.get("reads_until") == str(datetime.max)
+
+    def next_reads(self, transaction: Transaction, batch: DataFrame | None) -> RangeReads:
+        since = transaction.progress.get("reads_until", str(datetime.min))
+        now = datetime.max if batch is None else batch.selectExpr("max(received_at)").first()[0]
+        until = transaction.progress["reads_until"] = max(since, str(now or since))
+        return self.reads.where(
+            f"read_at > TIMESTAMP_NTZ'{since}' AND read_at <= TIMESTAMP_NTZ'{until}'"
+        )
+
+
+def stored_publisher(store: Store, spec: TableSpec) -> ReadPublisher:
+    """Read the newest of the snapshots that ``store_as_of`` keeps writing to a store."""
+
+    def read(keys: str) -> tuple[DataFrame, datetime]:
+        snapshot = store.snapshot()
+        first_missing = datetime.fromisoformat(snapshot.progress["continue_from"])
+        return snapshot.read(spec.name).where(keys), first_missing - timedelta(microseconds=1)
+
+    return read
+
+
+@dataclass(frozen=True)
+class Resync:
+    """Keeps the store's seeded replica current, and merges a reader's reads as it goes."""
 
     store: Store
     spec: TableSpec
     layouts: Layouts
-    read_publisher: Callable[[str, datetime], DataFrame]
-
-    def begin(self, ranges: Sequence[str]) -> None:
-        with self.store.transaction() as transaction:
-            transaction.progress["ranges_to_reload"] = list(ranges)
+    reader: Reader
 
     def service(self) -> Service:
-        """Merge a stream of flat changes, and with each batch reload the next range, if any."""
+        """Merge a stream of flat changes, and with each batch the next reads, if any."""
         return Service("apply", self.store, self._handle)
 
     def finish(self) -> None:
-        """Reload the ranges that are left when the stream has run dry."""
-        while self.store.snapshot().progress.get("ranges_to_reload"):
-            no_changes = self.store.spark.createDataFrame([], change_log_schema(self.spec))
+        """Merge the reads that are left when the stream has run dry."""
+        while not self.reader.is_done(self.store.snapshot()):
             with self.store.transaction() as transaction:
-                self._handle(transaction, no_changes)
-
-    def _handle(self, transaction: Transaction, batch: DataFrame) -> None:
-        progress = transaction.progress
-        reloaded = progress.setdefault("reloaded_ranges", [])
-        changes = []
-        if progress.get("ranges_to_reload"):
-            keys = progress["ranges_to_reload"].pop(0)
-            newest = batch.selectExpr("max(commit_ts)").first()[0] or datetime(1970, 1, 1)
-            cutoff = max([newest, *(datetime.fromisoformat(time) for _, time in reloaded)])
-            changes.append(self._reload(transaction, keys, cutoff))
-            reloaded.append([keys, cutoff.isoformat()])
-        is_contained = any_of(
-            f"({keys} AND commit_ts < TIMESTAMP_NTZ'{cutoff}')" for keys, cutoff in reloaded
-        )
-        changes.append(batch.where(f"NOT {is_contained}"))
+                self._handle(transaction, None)
+
+    def _handle(self, transaction: Transaction, batch: DataFrame | None) -> None:
+        changes = [self.store.spark.read.schema(change_log_schema(self.spec)).parquet()]
+        if not self.reader.is_done(transaction):
+            changes.append(self._reload(transaction, self.reader.next_reads(transaction, batch)))
+        if batch is not None:
+            changes.append(self._not_reloaded(transaction, batch))
         log = ChangeLog(self.spec, union_all(changes), self.layouts)
         LiveReplica(self.spec).merge(transaction, log)
 
-    def _reload(self, snapshot: Snapshot, keys: str, cutoff: datetime) -> DataFrame:
-        """The reload as changes. With no publisher, they sort first among those at the cut-off."""
-        replica = LiveReplica(self.spec)
-        starting_keys = replica.starting_rows(snapshot).select(*self.spec.key)
-        known = starting_keys.union(replica.touched_keys(snapshot))
-        deletes = extend(known.where(keys), op="'D'", seq="0L")
-        inserts = extend(self.read_publisher(keys, cutoff), op="'I'", seq="1L")
-        return extend(union_all([deletes, inserts]), commit_ts=f"TIMESTAMP_NTZ'{cutoff}'")
+    def _reload(self, transaction: Transaction, reads: RangeReads) -> DataFrame:
+        """The reads as changes. With no publisher, they sort first among those of their time."""
+        replica, key = LiveReplica(self.spec), self.spec.sole_key
+        ranges = transaction.append(RELOADS, reads.ranges)
+        transaction.tidy(RELOADS)
+        first, last = ranges.selectExpr("min(first_key)", "max(last_key)").first()
+        in_reach = "false" if first is None else f"`{key}` BETWEEN {first}L AND {last}L"
+        known = union_all([replica.starting_rows(transaction), replica.touched_keys(transaction)])
+        deletes = range_join(known.where(in_reach).select(key).distinct(), ranges, key)
+        steps = [extend(deletes, op="'D'", seq="0L"), extend(reads.found(key), op="'I'", seq="1L")]
+        return extend(union_all(steps), commit_ts="read_at + INTERVAL 1 MICROSECOND")
+
+    def _not_reloaded(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+        """The changes that no read so far contains."""
+        if not snapshot.has(RELOADS):
+            return batch
+        key = self.spec.sole_key
+        covering = range_join(batch.select(key).distinct(), snapshot.read(RELOADS), key)
+        last_reads = aggregate(covering, [key], _read_at="max(read_at)")
+        marked = lookup_join(batch, last_reads, [key], "left")
+        return marked.where("(commit_ts <= _read_at) IS NOT TRUE")

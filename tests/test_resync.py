@@ -1,33 +1,57 @@
-"""A live reload heals a replica, whichever side of its cut-off late changes fall on."""
+"""A live reload heals a replica, whether its copy was damaged or changes were lost for good."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pytest
+
 from rowrelay.operators.apply import apply_changes
 from rowrelay.plans.replicas import seed_replicas
 from rowrelay.queries.applying_sql import APPLY_CHANGES
 from rowrelay.queries.common import order_log, starting_orders
 from rowrelay.sales import ORDERS
+from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.streams import play_back
-from rowrelay.streaming.resync import Resync, key_ranges
+from rowrelay.streaming.resync import RELOADS, LiveReader, Resync
 from tests.support.datasets import assert_same_rows, pick, rows_of
 
+SPEC = ORDERS.only("customer_id", "comments")
+
+
+def damaged_replica(spark, data, folder, position):
+    """A reload from a publisher that stands at ``position``, and the changes that ever arrive."""
+    orders, log = starting_orders(spark, data.folder), order_log(spark, data.folder)
+    is_committed = f"commit_ts <= TIMESTAMP_NTZ'{position}'"
+    published = checkpoint(apply_changes(orders, log.only(*SPEC.values).where(is_committed)))
+    # Damage made up for the test: every row sits under a wrong key, and statements are withheld.
+    [store] = seed_replicas(orders.withColumn("order_id", orders.order_id + 3), SPEC, [str(folder)])
+    arriving = log.rows.where(f"NOT ({is_committed} AND seq % 3 = 0)")
+    reader = LiveReader(SPEC, lambda keys: (published.where(keys), position))
+    return Resync(store, SPEC, log.layouts, reader), arriving
 
-def test_missing_extra_and_stale_rows_are_healed(spark, odd, tmp_path):
-    spec = ORDERS.only("customer_id", "comments")
-    orders, log = starting_orders(spark, odd.folder), order_log(spark, odd.folder)
 
-    def read_publisher(keys, cutoff):
-        committed = log.only(*spec.values).where(f"commit_ts < TIMESTAMP_NTZ'{cutoff}'")
-        return apply_changes(orders, committed).where(keys)
+def assert_healed(store, data):
+    expected = [pick(row, *SPEC.columns) for row in data.sql(APPLY_CHANGES)]
+    assert_same_rows(rows_of(store.read(SPEC.name)), expected)
+
+
+def test_a_reload_heals_while_earlier_and_later_changes_stream_in(spark, odd, tmp_path):
+    resync, arriving = damaged_replica(spark, odd, tmp_path, datetime(2025, 3, 16, 23, 59))
+    keys = [row.order_id for row in resync.store.read(SPEC.name).collect()]
+    resync.reader.begin(resync.store, range_rows=50)
+    resync.service().drain(play_back(arriving, ["received_at"]))
+    resync.finish()
+    assert_healed(resync.store, odd)
+    for read in resync.store.read(RELOADS).collect():
+        assert sum(read.first_key <= key <= read.last_key for key in keys) <= 50
+
 
-    # Damage made up for the test: every row sits under a wrong key.
-    [store] = seed_replicas(
-        orders.withColumn("order_id", orders.order_id + 3), spec, [str(tmp_path)]
-    )
-    resync = Resync(store, spec, log.layouts, read_publisher)
-    resync.begin(key_ranges(orders, spec, count=3))
-    resync.service().drain(play_back(log.rows, ["received_at"], batches=2))
-    assert len(store.snapshot().progress["ranges_to_reload"]) == 1
+def test_a_reload_heals_on_an_idle_stream(spark, odd, tmp_path):
+    resync, arriving = damaged_replica(spark, odd, tmp_path, datetime(2026, 1, 1))
+    resync.service().process(arriving, batch_id=0)
+    with pytest.raises(AssertionError):
+        assert_healed(resync.store, odd)
+    resync.reader.begin(resync.store, range_rows=100)
     resync.finish()
-    expected = [pick(row, *spec.columns) for row in odd.sql(APPLY_CHANGES)]
-    assert_same_rows(rows_of(store.read(spec.name)), expected)
+    assert_healed(resync.store, odd)

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched, product
 
 import pytest
 
+from rowrelay import TableSpec
 from rowrelay.operators import joins, lookups, ordered
+from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate
 from rowrelay.operators.ordered import Ordering
+from rowrelay.plans.replicas import LiveReplica, seed_replicas
 from rowrelay.queries import applying, capturing, logs, masks, monitoring, reconciling
 from rowrelay.queries.applying_sql import APPLY_OUTCOMES
+from rowrelay.sources import store as store_module
+from rowrelay.sources.scratch import checkpoint
+from rowrelay.sources.streams import play_back
 from rowrelay.sources.tables import Inputs
+from rowrelay.streaming import ordering
+from rowrelay.streaming.service import Service
 from tests.support.datasets import assert_same_rows, rows_of, write_tables
 
 
@@ -133,6 +144,81 @@ def test_lookups_in_many_files_skip_by_key_range(spark, store, monkeypatch, caps
     assert lookups.with_keys(stored, keys.where("false")).isEmpty()
 
 
+def records_read(spark, job):
+    """How many rows the scans of a job return, by the task metrics that the session keeps."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_neighbouring_keys_read_little_of_a_replica_seeded_in_random_order(spark, tmp_path):
+    size = 2_000_000
+    table = spark.range(size).selectExpr(f"id * 1234567 % {size} AS id", "xxhash64(id) AS value")
+    spec = TableSpec("large", table.schema, ("id",))
+    [store] = seed_replicas(table, spec, [str(tmp_path)])
+    deletes = spark.range(700_000, 700_100).selectExpr(
+        "id", "0L AS value", "'D' AS op", "1 AS seq", "struct(false AS value) AS assigned"
+    )
+    with store.transaction() as transaction:
+        merge = partial(LiveReplica(spec).merge, transaction, ChangeLog(spec, deletes))
+        assert 100 <= records_read(spark, merge) < size / 20
+    assert store.read(spec.name).count() == size - 100
+
+
+@pytest.mark.parametrize("key", [["route", "seq"], ["name"]])
+def test_lookups_skip_also_with_many_routes_or_only_text(spark, store, monkeypatch, key):
+    monkeypatch.setattr(lookups, "MAX_FILES_READ_WHOLE", 1)
+    rows = spark.range(80_000, numPartitions=8).selectExpr(
+        "string(id % 48) AS route", "id AS seq", "string(100000 + id) AS name"
+    )
+    wanted = checkpoint(rows.where("seq BETWEEN 500 AND 599"))
+    found = lookups.with_keys(store.save("rows", rows), wanted.select(*key))
+    assert records_read(spark, found.collect) < 11_000
+    assert_same_rows(rows_of(found), rows_of(wanted))
+
+
+def test_ranges_of_any_width_find_their_keys(spark):
+    ends = [-(2**63), -(2**40), -17, -1, 0, 15, 16, 255, 4096, 2**62, 2**62 + 500, 2**63 - 1]
+    keys = spark.sql(f"SELECT explode(array({', '.join(f'{end}L' for end in ends)})) AS key")
+    ranges = keys.toDF("first_key").crossJoin(keys.toDF("last_key"))
+    expected = [(k, low, high) for k, low, high in product(ends, repeat=3) if low <= k <= high]
+    found = joins.range_join(keys, ranges, "key").select("key", "first_key", "last_key")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+@pytest.mark.parametrize("size", [31, 95])
+def test_more_rows_are_played_back_in_more_batches_of_the_same_size(spark, store, size):
+    batches, shuffled = [], spark.range(size).repartition(3)
+    service = Service("note", store, lambda _, batch: batches.append(sorted(batch.collect())))
+    service.drain(play_back(shuffled, ["id"], batch_rows=10))
+    assert [tuple(row.id for row in batch) for batch in batches] == list(batched(range(size), 10))
+
+
+def test_blocked_conversations_are_not_written_again(spark, store, monkeypatch):
+    def arrive(number, first, last):
+        batch = spark.range(first, last + 1).selectExpr(
+            "'c' AS conversation_id",
+            "id AS message_number",
+            f"{1000 * number} + id AS queue_id",
+            "TIMESTAMP_NTZ'2025-01-01' AS enqueued_at",
+        )
+        ordering.releasing_in_order(store).process(batch, number)
+        return store.snapshot()
+
+    blocked = arrive(0, 1, 500)
+    assert arrive(1, 501, 502).appended_since(ordering.PARKED, blocked.version).count() == 2
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    freed = arrive(2, 0, 0)
+    assert freed.read(ordering.RELEASED).count() == ordering.release_status(freed).count() == 503
+    assert len(freed.folders(ordering.RELEASED)) <= 2
+
+
 @pytest.mark.parametrize(
     "query",
     [

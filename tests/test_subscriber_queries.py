@@ -10,7 +10,8 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from rowrelay.functions.types import BIGINT, BINARY, TIME
+from rowrelay.functions.types import BIGINT, BINARY, INT, TEXT, TIME
+from rowrelay.operators import inbound
 from rowrelay.queries import foreign_keys, messages, monitoring, streaming
 from rowrelay.sales import FOREIGN_KEYS, INVOICES, ORDERS, PUBLISHED
 from rowrelay.sources.tables import COPY_FILES
@@ -62,6 +63,11 @@ def test_headers(results):
         assert_same_rows(found, map(header, data.table("queue_messages")))
 
 
+def test_root_names_are_returned_as_written(spark):
+    payloads = spark.sql("""SELECT explode(array('<Invoices xmlns="urn:x"/>', '<a:b/>')) payload""")
+    assert [row.root_tag for row in inbound.read_headers(payloads).collect()] == ["Invoices", "a:b"]
+
+
 def test_validation(results):
     columns = ("queue_id", "publisher_id", "seq", "message_type", "reason")
     for data, found in results(messages.messages_validate):
@@ -190,16 +196,42 @@ def test_table_handlers(results, query, spec):
         assert_same_rows(found, brute_force.replica(data, spec))
 
 
-@pytest.mark.parametrize("query", [streaming.stream_replicate, streaming.evolve_replica_schema])
-def test_streamed_replicas(results, query):
+def test_streamed_replicas(results):
     blank = dict.fromkeys([*INVOICES.columns, *ORDERS.columns])
-    for data, found in results(query):
+    for data, found in results(streaming.stream_replicate):
         expected = [
             blank | row | {"table_name": spec.name, "row_key": row[spec.sole_key]}
             for spec in PUBLISHED
             for row in brute_force.replica(data, spec)
         ]
-        assert_same_rows([pick(row, "table_name", "row_key", *blank) for row in found], expected)
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "queue"),
+    [
+        (streaming.evolve_replica_schema, "queue_messages"),
+        (streaming.follow_schema_migrations, "migration_messages"),
+    ],
+)
+def test_evolved_replicas(results, sample, query, queue):
+    def shown(spec, row):
+        added = {name: text for name, text in row["added_columns"].items() if text is not None}
+        return dict.fromkeys([*INVOICES.columns, *ORDERS.columns]) | row | {
+            "table_name": spec.name,
+            "row_key": row[spec.sole_key],
+            "added_columns": added,
+            "branch_code": _or_none(added.get("BranchCode"), TEXT),
+            "rush_level": _or_none(added.get("RushLevel"), INT),
+        }
+
+    for data, found in results(query):
+        judged = brute_force.judge(data.table(queue), follow_renames=True)
+        expected = [shown(s, r) for s in PUBLISHED for r in brute_force.widened(data, s, judged)]
+        found = [row | {"added_columns": json.loads(row["added_columns"])} for row in found]
+        assert_same_rows(found, expected)
+        for column in ("branch_code", "rush_level"):
+            assert data is not sample or any(row[column] is not None for row in found)
 
 
 def test_computed_columns(results):
