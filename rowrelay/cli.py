@@ -7,21 +7,25 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 import rowrelay.queries
+from rowrelay.operators.layouts import Layouts
 from rowrelay.plans import topology
 from rowrelay.plans.evolution import EvolvingSubscriber
 from rowrelay.plans.recovery import replay_dead_letters
-from rowrelay.plans.replicas import LiveReplica
+from rowrelay.plans.replicas import LiveReplica, seed_replicas, store_as_of
 from rowrelay.plans.subscriber import Subscriber
-from rowrelay.sales import PUBLISHED
+from rowrelay.queries.common import order_log, starting_orders
+from rowrelay.sales import ORDERS, PUBLISHED, REPLICATED
 from rowrelay.session import session_builder
 from rowrelay.sources.store import Store
 from rowrelay.sources.streams import landing_folder
-from rowrelay.sources.tables import QUEUE, Inputs
-from rowrelay.streaming import replication
+from rowrelay.sources.tables import QUEUE, Inputs, change_log_schema
+from rowrelay.spec import TableSpec
+from rowrelay.streaming import replication, resync
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,26 +62,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _install(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Give every subscriber fresh replicas and its publishers' layouts."""
     subscriptions = Inputs(spark, options.source).subscriptions()
-    subscriber = topology.install(subscriptions, options.source, options.target)
+    specs = _published(spark, options)
+    subscriber = topology.install(subscriptions, options.source, options.target, specs)
     return topology.describe_install(subscriber, subscriptions)
 
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Send new statements to all subscribers and apply them there."""
-    topology.replicate(
-        Inputs(spark, options.source).subscriptions(), options.source, options.target
-    )
+    """Link new subscribers, routes and tables, then send and apply all new statements."""
+    subscriptions = Inputs(spark, options.source).subscriptions()
+    topology.replicate(subscriptions, options.source, options.target, _published(spark, options))
 
 
 def _subscribe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one subscriber current from the queue files that land in a folder."""
-    subscriber = Subscriber(Store(spark, options.store), PUBLISHED)
-    if not LiveReplica(PUBLISHED[0]).is_seeded(subscriber.store.snapshot()):
+    specs, kind = _published(spark, options), EvolvingSubscriber if options.evolve else Subscriber
+    subscriber = kind(Store(spark, options.store), specs)
+    if not LiveReplica(specs[0]).is_seeded(subscriber.store.snapshot()):
         inputs = Inputs(spark, options.source)
-        subscriber.install({spec.name: inputs.starting_copy(spec) for spec in PUBLISHED})
+        subscriber.install({spec.name: inputs.starting_copy(spec) for spec in specs})
     service = replication.replicating(subscriber)
-    if options.evolve:
-        service = replication.evolving(EvolvingSubscriber(subscriber))
     stream = landing_folder(spark, options.queue, QUEUE, options.files_per_batch)
     if options.every:
         service.start(stream, processingTime=options.every).awaitTermination()
@@ -85,6 +88,27 @@ def _subscribe(spark: SparkSession, options: argparse.Namespace) -> None:
         service.drain(stream)
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the published orders as they stood just before a time, for replicas to reload from."""
+    orders, log = starting_orders(spark, options.source), order_log(spark, options.source)
+    store_as_of(Store(spark, options.publisher), orders, log, datetime.fromisoformat(options.time))
+
+
+def _resync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload the order replica range by range, while applying the changes that land in a folder."""
+    inputs, store = Inputs(spark, options.source), Store(spark, options.store)
+    if not LiveReplica(ORDERS).is_seeded(store.snapshot()):
+        seed_replicas(inputs.starting_copy(ORDERS).where("false"), ORDERS, [store.root])
+    read_publisher = resync.stored_publisher(Store(spark, options.publisher), ORDERS)
+    reader = resync.LiveReader(ORDERS, read_publisher)
+    if reader.is_done(store.snapshot()):
+        reader.begin(store, options.range_rows)
+    job = resync.Resync(store, ORDERS, Layouts.from_catalog(inputs.catalog()), reader)
+    schema = change_log_schema(ORDERS)
+    job.service().drain(landing_folder(spark, options.changes, schema, options.files_per_batch))
+    job.finish()
+
+
 def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Retry a subscriber's dead letters that lacked a schema."""
     return replay_dead_letters(Subscriber(Store(spark, options.store), PUBLISHED))
@@ -95,12 +119,25 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Store(spark, options.store).read(options.table)
 
 
+def _published(spark: SparkSession, options: argparse.Namespace) -> list[TableSpec]:
+    """The sales tables, and each ``--table NAME:KEY,KEY`` with the schema of its starting copy."""
+    further = (table.partition(":") for table in options.table)
+    inputs = Inputs(spark, options.source)
+    return [
+        *REPLICATED,
+        *(TableSpec(n, inputs.table(n).schema, tuple(key.split(","))) for n, _, key in further),
+    ]
+
+
 _ARGUMENTS = {
     "name": "one of the queries that the command list shows",
     "source": "the folder of the input tables",
     "target": "the folder for the publishers' and subscribers' stores",
     "queue": "the folder in which Parquet files of queue rows land",
+    "changes": "the folder in which Parquet files of flat order changes land",
     "store": "the folder of a store",
+    "publisher": "the folder of the store with the publisher's snapshot",
+    "time": "a commit time, such as 2025-03-17T00:00:00",
     "table": "a table of the store, such as Sales.Orders or dead_letters",
 }
 
@@ -120,16 +157,24 @@ def _parser() -> argparse.ArgumentParser:
             )
         return command
 
+    install, replicate = (add(job, "source", "target") for job in (_install, _replicate))
+    subscribe = add(_subscribe, "source", "queue", "store")
+    reload = add(_resync, "source", "changes", "store", "publisher")
+    add(_snapshot, "source", "publisher", "time")
     for with_result in (
         add(_query, "name", "source"),
-        add(_install, "source", "target"),
+        install,
         add(_replay, "store"),
         add(_export, "store", "table"),
     ):
         with_result.add_argument("--output", help="a new folder for the result, else it is shown")
-    add(_replicate, "source", "target")
-    subscribe = add(_subscribe, "source", "queue", "store")
-    subscribe.add_argument("--files-per-batch", type=int, default=1000)
+    for publishing in (install, replicate, subscribe):
+        publishing.add_argument(
+            "--table", action="append", default=[], help="a further table, as NAME:KEY[,KEY]"
+        )
+    for streaming in (subscribe, reload):
+        streaming.add_argument("--files-per-batch", type=int, default=1000)
+    reload.add_argument("--range-rows", type=int, default=resync.RANGE_ROWS)
     subscribe.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
-    subscribe.add_argument("--evolve", action="store_true", help="adopt newly announced columns")
+    subscribe.add_argument("--evolve", action="store_true", help="follow renamed and added columns")
     return parser

@@ -99,25 +99,32 @@ def pack_statements(
     return _as_messages(aggregate(elements, header, _elements="collect_list(_element)"), spec)
 
 
-def join_parts(messages: DataFrame, header: Sequence[str]) -> DataFrame:
-    """One whole message for all parts that agree in the ``header`` columns.
+def join_parts(queues: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Per ``subscriber_id``, one whole message for all parts that agree in the ``header`` columns.
 
     For readers that need a statement as a single payload, which must then fit in a task's memory.
-    Only split statements are shuffled, and only to put their finished parts end to end.
+    Only split statements are shuffled. Each is put together once, from the parts in one queue, and
+    then copied for all who received it.
     """
+    split, statement = queues.where("is_split"), ["statement_id", "op"]
+    audiences = aggregate(split, statement, _audience="collect_set(subscriber_id)")
     opening, closing = "substring_index(payload, '>', 1)", "substring_index(payload, '<', -1)"
     parts = extend(
-        messages.where("is_split"), _open=f"{opening} || '>'", _close=f"'<' || {closing}"
+        lookup_join(split, audiences, statement).where("subscriber_id = array_min(_audience)"),
+        _open=f"{opening} || '>'",
+        _close=f"'<' || {closing}",
     )
     rows = "substr(payload, length(_open) + 1, length(payload) - length(_open) - length(_close))"
     joined = aggregate(
         parts,
         [*header, "_open", "_close"],
         row_count="sum(row_count)",
-        payload=f"concat_ws('', _open, sort_array(collect_list({rows})), _close)",
+        payload=f"concat_ws('', _open, collect_list({rows}), _close)",
+        _audience="first(_audience)",
     )
-    whole = messages.where("NOT is_split").select(*header, "row_count", "payload")
-    return whole.unionByName(joined.drop("_open", "_close"))
+    columns = ["subscriber_id", *header, "row_count", "payload"]
+    copies = extend(joined, subscriber_id="explode(_audience)").select(*columns)
+    return queues.where("NOT is_split").select(*columns).unionByName(copies)
 
 
 def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: int) -> DataFrame:
@@ -128,7 +135,7 @@ def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: i
     """
     key = ", ".join(quoted(spec.key))
     buckets = table.count() // _LOAD_BUCKET_ROWS + 1
-    elements = extend(table, seq=f"1 + pmod(xxhash64({key}), {buckets})").selectExpr(
+    elements = extend(spec.aliased(table), seq=f"1 + pmod(xxhash64({key}), {buckets})").selectExpr(
         "seq",
         f"(row_number() OVER (PARTITION BY seq ORDER BY {key}) - 1) DIV {max_rows} AS part",
         f"{payloads.row_element(spec)} AS _element",
@@ -142,8 +149,10 @@ def pack_table(table: DataFrame, spec: TableSpec, publisher_id: str, max_rows: i
     return _as_messages(messages, spec)
 
 
-def own_layouts(spark: SparkSession, spec: TableSpec, publisher_id: str) -> Layouts:
-    """The layout of a table that has no catalog: its columns numbered from 1, from seq 0 on."""
+def own_layouts(
+    spark: SparkSession, specs: Sequence[TableSpec], publisher_id: str, from_seq: int = 0
+) -> Layouts:
+    """The layout of tables that have no catalog: the columns of each numbered from 1."""
     columns = ", ".join(
         named_struct(
             {
@@ -152,10 +161,13 @@ def own_layouts(spark: SparkSession, spec: TableSpec, publisher_id: str) -> Layo
                 "column_id": str(number),
             }
         )
+        for spec in specs
         for number, column in enumerate(spec.columns, start=1)
     )
     version = spark.range(1, numPartitions=1).selectExpr(
-        f"{literal(publisher_id)} AS publisher_id", "0L AS from_seq", f"array({columns}) AS columns"
+        f"{literal(publisher_id)} AS publisher_id",
+        f"{from_seq}L AS from_seq",
+        f"array({columns}) AS columns",
     )
     return Layouts(version, count=1)
 

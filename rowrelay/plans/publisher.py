@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from rowrelay.operators import outbound
 from rowrelay.operators.frames import union_all
+from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.lookups import not_yet_in, with_keys
 from rowrelay.sources.scratch import checkpoint
-from rowrelay.sources.store import Store
+from rowrelay.sources.store import Snapshot, Store, Transaction
 from rowrelay.spec import TableSpec
 
 QUEUE = "queue"
@@ -36,6 +37,8 @@ _MESSAGE_COLUMNS = {
     "payload": ("STRING", "NULL"),
 }
 _COPY_KEY = ["subscriber_id", "publisher_id", "seq", "statement_id", "part"]
+_DELIVERY = ["subscriber_id", "statement_id"]
+_RETIRED = "retired"
 
 
 @dataclass(frozen=True)
@@ -56,18 +59,29 @@ class Publisher:
         layouts: Layouts,
         rows_per_message: int = ROWS_PER_MESSAGE,
     ) -> None:
-        """Send the statements that have not been sent, on all tables in one commit."""
+        """Send each statement over the routes that have not had it, on all tables in one commit.
+
+        So a route that is added later gets its publisher's earlier statements too.
+        """
         with self.store.transaction() as transaction:
+            owed = None
             if transaction.progress.get("has_published"):
-                sent = transaction.read(QUEUE).where("commit_ts IS NOT NULL")
-                statements = checkpoint(not_yet_in(statements, sent, ["statement_id"]))
-                ids = statements.select("statement_id")
+                names = [spec.name for spec in transitions]
+                due = outbound.fan_out(statements, self.subscriptions)
+                due = due.where(due.table_name.isin(names)).select(*_DELIVERY)
+                sent = _sent(transaction).where("commit_ts IS NOT NULL")
+                owed = checkpoint(not_yet_in(due, sent, _DELIVERY))
+                ids = owed.select("statement_id").distinct()
+                statements = with_keys(statements, ids)
                 transitions = {spec: with_keys(rows, ids) for spec, rows in transitions.items()}
             messages = union_all(
                 outbound.pack_statements(statements, rows, spec, layouts, rows_per_message)
                 for spec, rows in transitions.items()
             )
-            transaction.append(QUEUE, self._copies(messages), partition_by=["subscriber_id"])
+            copies = self._copies(messages)
+            if owed is not None:
+                copies = lookup_join(copies, owed, _DELIVERY, "left_semi")
+            transaction.append(QUEUE, copies, partition_by=["subscriber_id"])
             transaction.progress["has_published"] = True
 
     def send(self, messages: DataFrame) -> None:
@@ -75,14 +89,30 @@ class Publisher:
         copies = self._copies(messages)
         with self.store.transaction() as transaction:
             if transaction.has(QUEUE):
-                copies = not_yet_in(copies, transaction.read(QUEUE), _COPY_KEY)
+                copies = not_yet_in(copies, _sent(transaction), _COPY_KEY)
             transaction.append(QUEUE, copies, partition_by=["subscriber_id"])
 
+    def enqueue(self, transaction: Transaction, messages: DataFrame) -> None:
+        """Send messages that are known to be new, as part of a larger commit."""
+        transaction.append(QUEUE, self._copies(messages), partition_by=["subscriber_id"])
+
+    def retire(self, followed_version: int) -> None:
+        """Once the queues are long, keep only the keys of what all subscribers have followed."""
+        with self.store.transaction() as transaction:
+            if (delivered := transaction.expire(QUEUE, followed_version)) is not None:
+                transaction.append(_RETIRED, delivered.select(*_COPY_KEY, "commit_ts"))
+                transaction.tidy(_RETIRED, _DELIVERY)
+
     def _copies(self, messages: DataFrame) -> DataFrame:
         copies = outbound.fan_out(_as_queue_rows(messages), self.subscriptions)
         return copies.selectExpr(f"xxhash64({', '.join(_COPY_KEY)}) AS queue_id", "*")
 
 
+def _sent(snapshot: Snapshot) -> DataFrame:
+    tables = filter(snapshot.has, (QUEUE, _RETIRED))
+    return union_all(snapshot.read(table).select(*_COPY_KEY, "commit_ts") for table in tables)
+
+
 def _as_queue_rows(messages: DataFrame) -> DataFrame:
     present = messages.columns
     return messages.selectExpr(

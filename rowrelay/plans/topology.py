@@ -7,58 +7,72 @@ has its own subfolder in every table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import literal
 from rowrelay.operators import outbound
-from rowrelay.operators.frames import aggregate, copy_for_each, extend, names_in, union_all
+from rowrelay.operators.frames import aggregate, copy_for_each, names_in, union_all
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.registry import latest_versions
 from rowrelay.plans.publisher import Publisher
 from rowrelay.plans.replicas import LiveReplica
-from rowrelay.plans.subscriber import REGISTRY, Subscriber
-from rowrelay.sales import PUBLISHED
-from rowrelay.sources.store import Store
+from rowrelay.plans.subscriber import DEAD_LETTERS, REGISTRY, Subscriber
+from rowrelay.sales import REPLICATED
+from rowrelay.sources.store import Store, Transaction
 from rowrelay.sources.tables import Inputs
 from rowrelay.spec import TableSpec
 
 
+class ReplicationFailed(RuntimeError):
+    """A replica that must equal its source does not."""
+
+
 def install(
-    subscriptions: DataFrame, source: str, target: str, specs: Sequence[TableSpec] = PUBLISHED
+    subscriptions: DataFrame, source: str, target: str, specs: Sequence[TableSpec] = REPLICATED
 ) -> Subscriber:
     """Give every subscriber fresh replicas, no dead letters and its publishers' latest layouts."""
     inputs = Inputs(subscriptions.sparkSession, source)
-    publisher, subscriber = _open(subscriptions, target, specs)
+    publisher, subscriber = open_stores(subscriptions, target, specs)
+    for store in (publisher.store, subscriber.store):
+        with store.transaction() as transaction:
+            transaction.reset()
 
     def announce() -> None:
-        with publisher.store.transaction() as transaction:
-            transaction.reset()
         publisher.announce(latest_versions(Layouts.from_catalog(inputs.catalog())))
 
-    in_parallel(inputs.spark, [partial(_seed, subscriber, subscriptions, inputs), announce])
+    names = names_in(subscriptions, "subscriber_id")
+    seed = partial(seed_missing, subscriber, names, inputs.starting_copy)
+    in_parallel(inputs.spark, [seed, announce])
     subscriber.follow(publisher.store)
     return subscriber
 
 
 def describe_install(subscriber: Subscriber, subscriptions: DataFrame) -> DataFrame:
-    """Per subscriber and table, the size and key range of its copy and what is registered."""
+    """Per subscriber and table, its copy's size, the range of an integer key, and the registry."""
     snapshot, by = subscriber.store.snapshot(), ["subscriber_id", "table_name"]
     subscribers = subscriptions.select("subscriber_id")
     expected = copy_for_each(subscribers, "table_name", [spec.name for spec in subscriber.specs])
+
+    def row_key(spec: TableSpec) -> str:
+        is_number = len(spec.key) == 1 and isinstance(spec.type_of(spec.key[0]), IntegralType)
+        return f"CAST({f'`{spec.key[0]}`' if is_number else 'NULL'} AS BIGINT) AS row_key"
+
     keys = [
         snapshot.read(spec.name).selectExpr(
-            "subscriber_id", f"{literal(spec.name)} AS table_name", f"`{spec.sole_key}` AS row_key"
+            "subscriber_id", f"{literal(spec.name)} AS table_name", "true AS is_row", row_key(spec)
         )
         for spec in subscriber.specs
     ]
     copies = aggregate(
         union_all([expected, *keys]),
         by,
-        row_count="count(row_key)",
+        row_count="count(is_row)",
         min_key="min(row_key)",
         max_key="max(row_key)",
     )
@@ -68,55 +82,60 @@ def describe_install(subscriber: Subscriber, subscriptions: DataFrame) -> DataFr
 
 
 def replicate(
-    subscriptions: DataFrame, source: str, target: str, specs: Sequence[TableSpec] = PUBLISHED
+    subscriptions: DataFrame,
+    source: str,
+    target: str,
+    specs: Sequence[TableSpec] = REPLICATED,
+    until: datetime | None = None,
 ) -> Subscriber:
     """Bring every subscriber's replicas up to date with the statements in the source folder.
 
     Each step is a commit that skips what was done before, so the job can be stopped at any point
-    and run again, also after more statements have come. A subscriber that is added later has missed
-    what was sent before, and needs a new ``install``.
+    and run again, also after more statements have come. ``until`` holds back those from then on.
+
+    It also links what is new since the last run. A new subscriber or table gets starting copies,
+    and a new route gets its publisher's layouts and earlier statements, which take their place in
+    log order. Nothing of the other subscribers is written again.
     """
     inputs = Inputs(subscriptions.sparkSession, source)
-    publisher, subscriber = _open(subscriptions, target, specs)
-    installed = subscriber.store.snapshot().progress.get("subscribers")
-    if installed is not None:
-        if added := set(names_in(subscriptions, "subscriber_id")) - set(installed):
-            raise ValueError(f"the subscribers {sorted(added)} are not installed in {target}")
+    publisher, subscriber = open_stores(subscriptions, target, specs)
 
     def send() -> None:
-        layouts = Layouts.from_catalog(inputs.catalog())
+        layouts, statements = Layouts.from_catalog(inputs.catalog()), inputs.statements()
+        if until is not None:
+            statements = statements.where(f"commit_ts < TIMESTAMP_NTZ'{until}'")
         publisher.announce(layouts.versions)
-        transitions = {spec: inputs.transitions(spec) for spec in specs}
-        publisher.publish(inputs.statements(), transitions, layouts)
+        publisher.publish(statements, {spec: inputs.transitions(spec) for spec in specs}, layouts)
 
-    jobs = [send]
-    if installed is None:
-        jobs.append(partial(_seed, subscriber, subscriptions, inputs))
-    in_parallel(inputs.spark, jobs)
-    subscriber.follow(publisher.store)
+    names = names_in(subscriptions, "subscriber_id")
+    seed = partial(seed_missing, subscriber, names, inputs.starting_copy)
+    in_parallel(inputs.spark, [send, seed])
+    publisher.retire(subscriber.follow(publisher.store))
     return subscriber
 
 
 def load_table(table: DataFrame, spec: TableSpec, target: str, max_rows: int) -> DataFrame:
-    """Fill an empty replica of any table through a schema message and insert messages."""
+    """Fill an empty replica of any table through a schema message and insert messages.
+
+    Raises:
+        ReplicationFailed: If a message was rejected, so that the replica lacks its rows.
+    """
     spark, publisher_id = table.sparkSession, "publisher"
     route = spark.sql(f"SELECT '{publisher_id}' AS publisher_id, 'subscriber' AS subscriber_id")
-    publisher, subscriber = _open(route, target, [spec])
+    publisher, subscriber = open_stores(route, target, [spec])
 
     def send() -> None:
-        publisher.announce(outbound.own_layouts(spark, spec, publisher_id).versions)
+        publisher.announce(outbound.own_layouts(spark, [spec], publisher_id).versions)
         publisher.send(outbound.pack_table(table, spec, publisher_id, max_rows))
 
-    jobs = [send]
-    if not LiveReplica(spec).is_seeded(subscriber.store.snapshot()):
-        empty = extend(table.where("false"), subscriber_id="''")
-        jobs.append(partial(subscriber.install, {spec.name: empty}))
-    in_parallel(spark, jobs)
+    seed = partial(seed_missing, subscriber, ["subscriber"], lambda _: table.where("false"))
+    in_parallel(spark, [send, seed])
     subscriber.follow(publisher.store)
-    return subscriber.store.read(spec.name).select(*spec.columns)
+    require_no_dead_letters(subscriber)
+    return spec.unaliased(subscriber.store.read(spec.name))
 
 
-def _open(
+def open_stores(
     subscriptions: DataFrame, target: str, specs: Sequence[TableSpec]
 ) -> tuple[Publisher, Subscriber]:
     spark = subscriptions.sparkSession
@@ -126,10 +145,28 @@ def _open(
     )
 
 
-def _seed(subscriber: Subscriber, subscriptions: DataFrame, inputs: Inputs) -> None:
-    names = names_in(subscriptions, "subscriber_id")
-    copies = {
-        spec.name: copy_for_each(inputs.starting_copy(spec), "subscriber_id", names)
-        for spec in subscriber.specs
-    }
-    subscriber.install(copies, subscribers=names)
+def seed_missing(
+    subscriber: Subscriber, names: Sequence[str], starting_copy: Callable[[TableSpec], DataFrame]
+) -> None:
+    """In one commit, give the named subscribers a copy of each table that they do not have yet."""
+
+    def seed(transaction: Transaction, spec: TableSpec, holders: list[str]) -> None:
+        replica, missing = LiveReplica(spec), sorted(set(names) - set(holders))
+        is_seeded = replica.is_seeded(transaction)
+        if missing or not is_seeded:
+            copies = copy_for_each(spec.aliased(starting_copy(spec)), "subscriber_id", missing)
+            (replica.add_copies if is_seeded else replica.seed)(transaction, copies)
+            holders += missing
+
+    with subscriber.store.transaction() as transaction:
+        holders = transaction.progress.setdefault("holders", {})
+        seeds = [
+            partial(seed, transaction, spec, holders.setdefault(spec.name, []))
+            for spec in subscriber.specs
+        ]
+        in_parallel(subscriber.store.spark, seeds)
+
+
+def require_no_dead_letters(subscriber: Subscriber) -> None:
+    if reasons := dict(subscriber.store.read(DEAD_LETTERS).groupBy("reason").count().collect()):
+        raise ReplicationFailed(f"{subscriber.store.root} has rejected messages: {reasons}")

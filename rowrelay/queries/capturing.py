@@ -20,6 +20,7 @@ from rowrelay.sources.tables import Inputs
 from rowrelay.spec import TableSpec
 
 _STATEMENT = ("statement_id", "publisher_id", "seq", "commit_ts")
+_ENVELOPE = ("statement_id", "op", "publisher_id", "message_type", "contract_name", "mask")
 
 
 def capture_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +116,27 @@ def publish_statements(
     spark: SparkSession, data_dir: str, rows_per_message: int = ROWS_PER_MESSAGE
 ) -> DataFrame:
     """Send every statement to its publisher's subscribers, and show each as one whole message."""
-    inputs = Inputs(spark, data_dir)
-    publisher = Publisher(scratch_store(spark), inputs.subscriptions())
+    queues = _published(Inputs(spark, data_dir), rows_per_message)
+    return outbound.join_parts(queues, _ENVELOPE)
+
+
+def publish_statement_parts(
+    spark: SparkSession, data_dir: str, rows_per_message: int = ROWS_PER_MESSAGE
+) -> DataFrame:
+    """Send every statement, and show it as it is queued: a large one in parts of bounded size."""
+    queues = _published(Inputs(spark, data_dir), rows_per_message)
+    return queues.select("subscriber_id", *_ENVELOPE, "part", "row_count", "payload")
+
+
+def _published(inputs: Inputs, rows_per_message: int) -> DataFrame:
+    publisher = Publisher(scratch_store(inputs.spark), inputs.subscriptions())
     publisher.publish(
         inputs.statements(),
         {spec: inputs.transitions(spec) for spec in PUBLISHED},
         Layouts.from_catalog(inputs.catalog()),
         rows_per_message,
     )
-    envelope = ["publisher_id", "message_type", "contract_name", "mask"]
-    header = ["subscriber_id", "statement_id", "op", *envelope]
-    return outbound.join_parts(publisher.store.read(QUEUE), header)
+    return publisher.store.read(QUEUE)
 
 
 def _captured(inputs: Inputs, spec: TableSpec, op: str) -> ChangeLog:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowrelay.functions import compare
 from rowrelay.functions.sql import literal, quoted, struct_of
+from rowrelay.operators import dml
+from rowrelay.operators.apply import as_structs
 from rowrelay.operators.frames import aggregate, copy_for_each, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.reconcile import PUBLISHER
 from rowrelay.plans import topology
+from rowrelay.plans.publication import Publication
 from rowrelay.plans.replicas import LiveReplica, seed_replicas
 from rowrelay.plans.sites import Sites
+from rowrelay.plans.subscriber import Subscriber
 from rowrelay.queries.common import scratch_store
-from rowrelay.sales import INVOICE_CHILDREN, INVOICE_LINES, INVOICES, LEDGER_ENTRIES
+from rowrelay.sales import INVOICE_CHILDREN, INVOICE_LINES, INVOICES, LEDGER_ENTRIES, PUBLISHED
 from rowrelay.sources.scratch import workspace
 from rowrelay.sources.tables import COPY_FILES, Inputs
 from rowrelay.spec import TableSpec
@@ -42,22 +49,55 @@ def install_replication(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate all statements through XML queues; return each subscriber's touched rows."""
     subscriptions = Inputs(spark, data_dir).subscriptions()
-    subscriber = topology.replicate(subscriptions, data_dir, workspace(spark, "topology"))
-    snapshot = subscriber.store.snapshot()
-
-    def touched(spec: TableSpec) -> DataFrame:
-        replica, key = LiveReplica(spec), spec.sole_key
-        keys = replica.touched_keys(snapshot).withColumnRenamed(key, "row_key")
-        rows = extend(replica.rows(snapshot), row_key=key)
-        return keys.join(rows, ["subscriber_id", "row_key"], "left").selectExpr(
-            "subscriber_id",
-            f"{literal(spec.name)} AS table_name",
-            "row_key",
-            f"{key} IS NOT NULL AS is_present",
-            *quoted(spec.columns),
+    target = workspace(spark, "topology")
+    return _touched_rows(topology.replicate(subscriptions, data_dir, target, PUBLISHED))
+
+
+def link_subscriber_live(
+    spark: SparkSession, data_dir: str, linked_at: datetime = datetime(2025, 3, 17)
+) -> DataFrame:
+    """Link a subscriber and some routes midway; return the touched rows before and after that."""
+    subscriptions, target = Inputs(spark, data_dir).subscriptions(), workspace(spark, "topology")
+    name = F.col("subscriber_id")
+    widened, newcomer = (subscriptions.where(name == subscriber) for subscriber in SUBSCRIBERS)
+    others = subscriptions.where(~name.isin(*SUBSCRIBERS))
+    early = others.unionByName(widened.join(newcomer, "publisher_id", "left_semi"))
+    before = _touched_rows(topology.replicate(early, data_dir, target, until=linked_at))
+    after = _touched_rows(topology.replicate(subscriptions, data_dir, target))
+    computed = ["confirmed_delivery_time", "confirmed_received_by"]
+    stages = union_all([extend(before, stage="'before'"), extend(after, stage="'after'")])
+    return stages.select("stage", *(c for c in after.columns if c not in computed), *computed)
+
+
+def publish_further_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish two more tables to running subscribers, change them, and show them at all sites."""
+    inputs = Inputs(spark, data_dir)
+    publication = Publication(spark, workspace(spark, "topology"), SUBSCRIBERS)
+    publication.publish("invoices", inputs.starting_copy(INVOICES), INVOICES.key, by_copy=True)
+    lines, ledger = "invoice_lines", "ledger_entries"
+    publication.publish(lines, inputs.starting_copy(INVOICE_LINES), ["invoice_line_id"])
+    publication.publish(ledger, inputs.starting_copy(LEDGER_ENTRIES), ["ledger", "entry_id"])
+    publication.deliver()
+    statements = [
+        (lines, dml.update_where, "quantity >= 10", {"unit_price": "unit_price / 2"}),
+        (lines, dml.delete_where, "unit_price IS NULL"),
+        (ledger, dml.insert_copies, "ledger = 'customer'", {"ledger": "'review'"}),
+        (ledger, dml.update_where, "ledger = 'review'", {"invoice_id": "NULL"}),
+        (ledger, dml.delete_where, "ledger = 'customer' AND invoice_id IS NULL"),
+    ]
+    for step, statement in enumerate(statements, start=1):
+        publication.execute(step, *statement)
+    publication.deliver()
+    publication.verify()
+    return union_all(
+        copies.rows.selectExpr(
+            "site",
+            f"{literal(copies.spec.name)} AS table_name",
+            f"concat_ws(':', {', '.join(copies.spec.key)}) AS row_key",
+            *copies.spec.columns,
         )
-
-    return union_all(map(touched, subscriber.specs))
+        for copies in map(publication.copies, (lines, ledger))
+    )
 
 
 def replicate_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +172,51 @@ def replicate_clone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replicate_key_change(
+    spark: SparkSession,
+    data_dir: str,
+    offset: int = 10,
+    first_key: int | None = None,
+    last_key: int | None = None,
+) -> DataFrame:
+    """Shift invoice keys onto each other at the publisher; show old and new keys at all sites."""
+    inputs = Inputs(spark, data_dir)
+    sites = _three_sites(inputs, INVOICES)
+    sites.shift_keys(INVOICES, offset, first_key, last_key)
+
+    expected = as_structs(sites.at_publisher(INVOICES), INVOICES, "expected")
+    keys = inputs.starting_copy(INVOICES).select("invoice_id").join(expected, "invoice_id", "full")
+    found = as_structs(sites.copies(INVOICES).rows, INVOICES.per("site"), "found")
+    at_every_site = copy_for_each(keys, "site", [PUBLISHER, *SUBSCRIBERS])
+    return at_every_site.join(found, ["site", "invoice_id"], "left").selectExpr(
+        "site",
+        "invoice_id",
+        "found IS NOT NULL AS is_present",
+        *(f"found.{column}" for column in INVOICES.values),
+        "found <=> expected AS equals_publisher",
+    )
+
+
+def _touched_rows(subscriber: Subscriber) -> DataFrame:
+    """Per subscriber and key that any message was about, the row as it is stored now, if any."""
+    snapshot = subscriber.store.snapshot()
+
+    def touched(spec: TableSpec) -> DataFrame:
+        replica, key = LiveReplica(spec), spec.sole_key
+        keys = replica.touched_keys(snapshot).withColumnRenamed(key, "row_key")
+        rows = replica.rows(snapshot)
+        found = keys.join(extend(rows, row_key=key), ["subscriber_id", "row_key"], "left")
+        return found.selectExpr(
+            "subscriber_id",
+            f"{literal(spec.name)} AS table_name",
+            "row_key",
+            f"{key} IS NOT NULL AS is_present",
+            *quoted(rows.drop("subscriber_id").columns),
+        )
+
+    return union_all(map(touched, subscriber.specs))
+
+
 def _three_sites(inputs: Inputs, *specs: TableSpec) -> Sites:
     sites = Sites(scratch_store(inputs.spark), SUBSCRIBERS, published=[INVOICES])
     sites.seed({spec.name: inputs.starting_copy(spec) for spec in specs})

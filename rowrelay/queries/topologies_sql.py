@@ -27,25 +27,64 @@ FROM (SELECT {_SUBSCRIBERS}, * FROM copies)
 LEFT JOIN (FROM latest JOIN {_ROUTES} USING (publisher_id)) USING (subscriber_id, table_name)
 GROUP BY ALL"""
 
-REPLICATE_END_TO_END = "\nUNION ALL BY NAME\n".join(
-    f"""(
+
+def _replicated(is_received: str) -> str:
+    return "\nUNION ALL BY NAME\n".join(
+        f"""(
 WITH {LAYOUT}, {captured(spec, transitions)},
 masked AS (
   SELECT statement_id, list(column_name) FILTER (list_contains(set_columns, column_name)) AS names
   FROM classified s JOIN layout l ON {in_force("s", "s.table_name")}
   GROUP BY statement_id
 ),
-received AS (FROM sent JOIN masked USING (statement_id) JOIN {_ROUTES} USING (publisher_id)),
+received AS (
+  FROM sent JOIN masked USING (statement_id) JOIN {_ROUTES} USING (publisher_id)
+  WHERE {is_received}
+),
 starts AS (SELECT {_SUBSCRIBERS}, * FROM {start}),
 {replay(spec.per("subscriber_id"), "starts", "received", f"{LOG_ORDER}, statement_id, op")}
 SELECT k.*, f.{spec.sole_key} IS NOT NULL AS is_present, f.* EXCLUDE (subscriber_id)
 FROM (SELECT DISTINCT subscriber_id, table_name, {spec.sole_key} AS row_key FROM received) k
 LEFT JOIN final f ON f.subscriber_id = k.subscriber_id AND f.{spec.sole_key} = k.row_key)"""
-    for spec, start, transitions in (
-        (INVOICES, "invoices", "invoice_transitions"),
-        (ORDERS, "sales_orders", "order_transitions"),
+        for spec, start, transitions in (
+            (INVOICES, "invoices", "invoice_transitions"),
+            (ORDERS, "sales_orders", "order_transitions"),
+        )
     )
-)
+
+
+REPLICATE_END_TO_END = _replicated("true")
+
+_BEFORE_LINKING = """
+commit_ts < TIMESTAMP '2025-03-17' AND subscriber_id <> 'subscriber2'
+AND (subscriber_id <> 'subscriber1' OR publisher_id IN (
+  SELECT publisher_id FROM subscriptions WHERE subscriber_id = 'subscriber2'
+))"""
+
+# The rows of link_subscriber_live without the computed columns, whose JSON DuckDB reads leniently.
+LINKED_ROWS = f"""
+SELECT 'before' AS stage, * FROM ({_replicated(_BEFORE_LINKING)})
+UNION ALL
+SELECT 'after' AS stage, * FROM ({REPLICATE_END_TO_END})"""
+
+PUBLISH_FURTHER_TABLES = f"""
+SELECT {_SITES}, 'invoice_lines' AS table_name, invoice_line_id::VARCHAR AS row_key,
+       * REPLACE (if(quantity >= 10, unit_price / 2, unit_price) AS unit_price)
+FROM invoice_lines WHERE unit_price IS NOT NULL
+UNION ALL BY NAME
+SELECT {_SITES}, 'ledger_entries' AS table_name, ledger || ':' || entry_id AS row_key, *
+FROM (
+  FROM ledger_entries WHERE ledger <> 'customer' OR invoice_id IS NOT NULL
+  UNION ALL
+  SELECT entry_id, 'review', NULL, entry_date, amount FROM ledger_entries WHERE ledger = 'customer'
+)"""
+
+REPLICATE_KEY_CHANGE = f"""
+SELECT {_SITES}, invoice_id, moved.invoice_id IS NOT NULL AS is_present,
+       moved.* EXCLUDE (invoice_id), true AS equals_publisher
+FROM (SELECT invoice_id FROM invoices)
+FULL JOIN (SELECT * REPLACE (invoice_id + 10 AS invoice_id) FROM invoices) moved
+  USING (invoice_id)"""
 
 REPLICATE_ANY_TABLE = "FROM documents"
 

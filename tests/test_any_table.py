@@ -46,7 +46,7 @@ def sites(store, table, spec):
 
 
 def _at(sites, spec, site):
-    return rows_of(sites.copies(spec).rows.where(f"site = '{site}'").drop("site"))
+    return rows_of(sites.at_site(spec, site))
 
 
 def test_a_load_through_messages_is_exact_and_can_be_repeated(spark, table, spec, tmp_path):
@@ -99,7 +99,52 @@ def test_a_table_of_more_than_128_columns(spark):
     assert_same_rows(rows_of(apply_changes(before, changes)), rows_of(after))
 
 
-@pytest.mark.parametrize(("column", "key"), [("seq", "id"), ("a b", "id"), ("fine", "absent")])
+@pytest.fixture
+def awkward(spark):
+    """Columns that share a source name, are reserved, or are no identifiers."""
+    names = ["address_1", "address1", "subscriber_id", "site", "op", "own_op", "a b.c", "1st", "名"]
+    values = [f"'{number}/' || id AS `{name}`" for number, name in enumerate(names)]
+    return spark.range(5).selectExpr("id AS seq", *values)
+
+
+def test_awkward_names_and_keys_alone_are_loaded_exactly(awkward, tmp_path):
+    for table, key in ((awkward, ("seq",)), (awkward.select("seq", "site"), ("site", "seq"))):
+        spec = TableSpec("3 things", table.schema, key)
+        replica = topology.load_table(table, spec, f"{tmp_path}/{len(key)}", max_rows=2)
+        assert_same_rows(rows_of(replica), rows_of(table))
+
+
+def test_awkward_names_go_through_diffs_and_statements(awkward, store):
+    spec = TableSpec("things", awkward.schema, ("seq",))
+    after = awkward.withColumns({"seq": awkward.seq + 2, "op": awkward.site})
+    assert_same_rows(rows_of(apply_changes(awkward, diff(awkward, after, spec))), rows_of(after))
+    sites = Sites(store, ["north"], published=[spec])
+    sites.seed({spec.name: awkward})
+    sites.update(spec, "site LIKE '3/%'", {"op": "site"})
+    sites.shift_keys(spec, 2)
+    assert_same_rows(_at(sites, spec, "north"), rows_of(after))
+
+
+def test_a_load_that_leaves_dead_letters_fails(awkward, tmp_path):
+    table = awkward.select("seq", "site")
+    spec = TableSpec("things", table.schema, ("seq",), max_lengths={"site": 1})
+    with pytest.raises(topology.ReplicationFailed, match="bad_value"):
+        topology.load_table(table, spec, str(tmp_path), max_rows=2)
+
+
+@pytest.mark.parametrize(
+    ("shift", "complaint"), [((2**63 - 4,), "1 keys overflow"), ((2, 0, 2), "2 are taken")]
+)
+def test_a_shift_that_overflows_or_collides_changes_nothing(spark, store, shift, complaint):
+    spec = TableSpec("things", spark.range(5).schema, ("id",))
+    sites = Sites(store, ["north"], published=[spec])
+    sites.seed({spec.name: spark.range(5)})
+    with pytest.raises(ValueError, match=complaint):
+        sites.shift_keys(spec, *shift)
+    assert store.snapshot().version == 1
+
+
+@pytest.mark.parametrize(("column", "key"), [("ID", "id"), ("fine", "absent")])
 def test_unusable_specs_are_refused(column, key):
     with pytest.raises(ValueError, match="things"):
         TableSpec("things", schema_of(id=BIGINT, **{column: BIGINT}), (key,))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from rowrelay.operators import lookups
 from rowrelay.operators.apply import apply_changes
@@ -17,31 +15,15 @@ from rowrelay.queries import applying_sql, common, streaming_sql, topologies_sql
 from rowrelay.queries.streaming import stream_customer_totals
 from rowrelay.sales import INVOICES, ORDERS, PUBLISHED
 from rowrelay.sources import store as store_module
-from rowrelay.sources.files import Folder
 from rowrelay.sources.store import Store
 from rowrelay.sources.streams import landing_folder
 from rowrelay.sources.tables import Inputs
 from rowrelay.streaming import monitors, ordering, replication
 from tests.support import brute_force
+from tests.support.crashes import crash_at_commit
 from tests.support.datasets import SCHEMAS, assert_same_rows, grouped, pick, rows_of, write_file
 
 
-@contextmanager
-def crash_at_commit(is_fatal=lambda path: True):
-    """The block must die after writing its files, at the first commit that ``is_fatal``."""
-    publish = Folder.publish_text
-
-    def publish_or_crash(folder, name, text):
-        if is_fatal(f"{folder.path}/{name}"):
-            raise InterruptedError("crash made up by the test")
-        publish(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", publish_or_crash)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="crash made up"):
-            yield
-
-
 def deliveries(spark, data, table, order, folder, parts):
     """Land a table one file at a time; give the stream and all rows so far after each."""
     rows = data.sql(f"FROM {table} ORDER BY {order}")
@@ -247,8 +229,6 @@ def test_replication_resumes_after_a_stop_and_an_install_starts_it_afresh(spark,
     present = [row for row in expected.values() if row["is_present"]]
     assert_same_rows(replica, [pick(row, "subscriber_id", *INVOICES.columns) for row in present])
 
-    with pytest.raises(ValueError, match="newcomer"):
-        topology.replicate(subscriptions.replace("007", "newcomer"), *job[1:])
     subscriber = topology.install(*job)
     fresh = odd.sql(
         f"FROM ({topologies_sql.INSTALL_REPLICATION}) WHERE table_name = 'Sales.Invoices'"
