@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from rowrelay.functions.sql import quoted
+from rowrelay.operators.apply import touched_rows
+from rowrelay.operators.capture import diff
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import as_of_join, lookup_join
-from rowrelay.sources.scratch import checkpoint_counted
+from rowrelay.sources.scratch import checkpoint, checkpoint_counted
+from rowrelay.sources.store import DELETED
 
 
 def positions(subscriptions: DataFrame) -> DataFrame:
@@ -28,11 +29,23 @@ def mark_confirmed(changes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def pending(log: ChangeLog, subscriptions: DataFrame) -> ChangeLog:
-    """For each ``subscriber_id``, the changes of its publishers that it has not confirmed."""
-    addressed = lookup_join(log.rows, positions(subscriptions), ["publisher_id"])
-    unconfirmed = addressed.where("(seq <= acked_seq) IS NOT TRUE").drop("acked_seq")
-    return replace(log, spec=log.spec.per("subscriber_id"), rows=unconfirmed)
+def catch_up(table: DataFrame, log: ChangeLog, subscriptions: DataFrame) -> ChangeLog:
+    """Per ``subscriber_id``, one change per key from its confirmed state to the full one.
+
+    Sending on the unconfirmed changes would not do: an old one of a slow publisher would overwrite
+    a newer one of another that is already applied. So for the keys with an unconfirmed change, both
+    states are worked out in log order from the starting ``table``, and their difference is sent.
+    """
+    spec, is_confirmed = log.spec.per("subscriber_id"), "(seq <= acked_seq) IS TRUE"
+    addressed = lookup_join(log.self_contained().rows, positions(subscriptions), ["publisher_id"])
+    keys = checkpoint(addressed.where(f"NOT {is_confirmed}").select(*spec.identity).distinct())
+    history = ChangeLog(spec, lookup_join(addressed, keys, spec.identity, "left_semi"))
+    start = keys.join(spec.aliased(table), list(spec.key))
+    confirmed, full = (
+        touched_rows(start, changes).where(f"NOT {DELETED}")
+        for changes in (history.where(is_confirmed), history)
+    )
+    return diff(confirmed, full, spec)
 
 
 def backlog(log: ChangeLog, subscriptions: DataFrame) -> DataFrame:

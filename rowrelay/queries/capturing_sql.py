@@ -8,8 +8,8 @@ from rowrelay.queries.common_sql import (
     LOG_ORDER,
     captured,
     each_value,
-    invoice_change,
     names_where,
+    row_change,
 )
 from rowrelay.sales import INVOICES, ORDERS
 
@@ -47,7 +47,7 @@ FROM sent WHERE kind = 'D')"""
 )
 
 CAPTURE_DIFF = f"""
-SELECT {invoice_change("changed_columns")}
+SELECT {row_change(INVOICES, "changed_columns")}
 FROM invoices s
 FULL JOIN (FROM site_invoices WHERE site = 'publisher') p ON p.invoice_id = s.invoice_id
 WHERE {INVOICES_DIFFER}"""

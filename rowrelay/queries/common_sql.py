@@ -166,11 +166,12 @@ BOTH_HOLD_AND_DIFFER = "p.invoice_id = s.invoice_id AND p.{c} IS DISTINCT FROM s
 INVOICES_DIFFER = " OR ".join(f"p.{c} IS DISTINCT FROM s.{c}" for c in INVOICES.columns)
 
 
-def invoice_change(names_as: str) -> str:
-    """The columns of the change that turns the invoice row ``s`` into ``p``."""
-    assigns = "p.invoice_id IS NOT NULL AND (s.invoice_id IS NULL OR p.{c} IS DISTINCT FROM s.{c})"
+def row_change(spec: TableSpec, names_as: str) -> str:
+    """The columns of the change that turns the row ``s`` into ``p``."""
+    key = spec.sole_key
+    assigns = f"p.{key} IS NOT NULL AND (s.{key} IS NULL OR p.{{c}} IS DISTINCT FROM s.{{c}})"
     return f"""
-CASE WHEN s.invoice_id IS NULL THEN 'I' WHEN p.invoice_id IS NULL THEN 'D' ELSE 'U' END AS op,
-{names_where(INVOICES, assigns)} AS {names_as},
-coalesce(p.invoice_id, s.invoice_id) AS invoice_id,
-{each_value(INVOICES, f"CASE WHEN {assigns} THEN p.{{c}} END AS {{c}}")}"""
+CASE WHEN s.{key} IS NULL THEN 'I' WHEN p.{key} IS NULL THEN 'D' ELSE 'U' END AS op,
+{names_where(spec, assigns)} AS {names_as},
+coalesce(p.{key}, s.{key}) AS {key},
+{each_value(spec, f"CASE WHEN {assigns} THEN p.{{c}} END AS {{c}}")}"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowrelay.operators import acknowledgements, apply, capture, inbound, outbound, statements
+from rowrelay.operators import acknowledgements, capture, inbound, outbound, statements
 from rowrelay.operators.changelog import assign_lanes, stamp
 from rowrelay.plans.logs import CHANGE_LOG, append_changes, purge_confirmed
 from rowrelay.plans.publisher import QUEUE
@@ -74,14 +74,16 @@ def subscriber_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each subscriber, at most two changes per key that stand for all it has not confirmed."""
-    subscriptions = Inputs(spark, data_dir).subscriptions()
-    unconfirmed = acknowledgements.pending(order_log(spark, data_dir), subscriptions)
-    return capture.listing_assigned(apply.compact(unconfirmed), "subscriber_id")
+    """Per subscriber, at most one change per key that brings its confirmed state up to date."""
+    inputs, log = Inputs(spark, data_dir), order_log(spark, data_dir)
+    needed = acknowledgements.catch_up(inputs.starting_copy(ORDERS), log, inputs.subscriptions())
+    return capture.listing_assigned(needed, "subscriber_id")
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, purge what every subscriber has confirmed, and say what went and stayed."""
     store = scratch_store(spark)
     append_changes(store, order_changes(spark, data_dir))
-    return purge_confirmed(store, Inputs(spark, data_dir).subscriptions())
+    report = purge_confirmed(store, Inputs(spark, data_dir).subscriptions())
+    store.free_own_folders()
+    return report

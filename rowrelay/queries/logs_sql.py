@@ -1,6 +1,13 @@
 """The results of ``logs`` in DuckDB SQL."""
 
-from rowrelay.queries.common_sql import CHANGES, MESSAGES, ORDER_COLUMNS, compacted
+from rowrelay.queries.common_sql import (
+    CHANGES,
+    MESSAGES,
+    ORDER_COLUMNS,
+    each_value,
+    replay,
+    row_change,
+)
 from rowrelay.sales import ORDERS
 
 _POSITIONS = """
@@ -57,10 +64,17 @@ GROUP BY ALL"""
 
 SUBSCRIBER_CATCH_UP = f"""
 WITH {CHANGES}, {_POSITIONS},
-pending AS (
-  FROM changes JOIN positions USING (publisher_id) WHERE acked_seq IS NULL OR seq > acked_seq
+views AS (SELECT DISTINCT subscriber_id, unnest([false, true]) AS is_full FROM positions),
+seen AS (
+  FROM changes JOIN positions USING (publisher_id) JOIN views USING (subscriber_id)
+  WHERE is_full OR seq <= acked_seq
 ),
-{compacted(ORDERS.per("subscriber_id"), "pending")}"""
+{replay(ORDERS.per("subscriber_id", "is_full"), "(FROM sales_orders, views)", "seen")}
+SELECT subscriber_id, {row_change(ORDERS, "assigned_columns")}
+FROM (FROM final WHERE NOT is_full) s
+FULL JOIN (FROM final WHERE is_full) p USING (subscriber_id, order_id)
+WHERE s.order_id IS NULL OR p.order_id IS NULL
+   OR {each_value(ORDERS, "p.{c} IS DISTINCT FROM s.{c}", " OR ")}"""
 
 LOG_RETENTION = f"""
 WITH {_POSITIONS}

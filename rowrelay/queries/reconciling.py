@@ -1,13 +1,14 @@
-"""Finding, measuring and repairing drift between the sites' copies of the invoices."""
+"""Finding, measuring and repairing drift between the publisher's tables and their replicas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.operators import capture, reconcile, sketches
+from rowrelay.operators.range_reads import RangeReads, compare_while_live
 from rowrelay.operators.reconcile import Copies
 from rowrelay.plans.sites import Sites
-from rowrelay.queries.common import scratch_store
+from rowrelay.queries.common import order_log, scratch_store
 from rowrelay.sales import INVOICES
 from rowrelay.sources.tables import Inputs
 
@@ -33,6 +34,13 @@ def reconcile_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.drill_down(_copies(spark, data_dir), widths=(1_000_000, 10_000, 100))
 
 
+def reconcile_while_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running replica against the publisher's range reads: drift, or only changes in flight."""
+    inputs = Inputs(spark, data_dir)
+    reads = RangeReads(inputs.range_reads(), inputs.range_read_rows())
+    return compare_while_live(inputs.damaged_orders(), order_log(spark, data_dir), reads)
+
+
 def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns drift at which subscriber, to tell lost updates from a faulty mapping."""
     return reconcile.drift_by_column(_copies(spark, data_dir))

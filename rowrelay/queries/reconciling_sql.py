@@ -2,13 +2,16 @@
 
 from rowrelay.queries.common_sql import (
     BOTH_HOLD_AND_DIFFER,
+    CHANGES,
     INVOICES_DIFFER,
+    ORDER_COLUMNS,
     SITE_PAIRS,
     each_value,
-    invoice_change,
     names_where,
+    replay,
+    row_change,
 )
-from rowrelay.sales import INVOICES
+from rowrelay.sales import INVOICES, ORDERS
 
 RECONCILE_VALUES = f"""
 SELECT k.site, k.invoice_id,
@@ -59,4 +62,34 @@ FROM (
 GROUP BY ALL"""
 
 REPAIR_REPLICAS = f"""
-SELECT k.site, {invoice_change("assigned_columns")} FROM {SITE_PAIRS} WHERE {INVOICES_DIFFER}"""
+SELECT k.site, {row_change(INVOICES, "assigned_columns")}
+FROM {SITE_PAIRS} WHERE {INVOICES_DIFFER}"""
+
+_ROW = f"struct_pack({ORDER_COLUMNS})"
+_IN_RANGE = "order_id BETWEEN first_key AND last_key"
+_DRIFTED = "verdict = 'differs' AND due.{c} IS DISTINCT FROM published.{c}"
+
+RECONCILE_WHILE_LIVE = f"""
+WITH {CHANGES},
+views AS (SELECT *, unnest(['held', 'due']) AS state FROM range_reads),
+seen AS (
+  FROM changes JOIN views ON {_IN_RANGE}
+  WHERE if(state = 'held', received_at, commit_ts) <= read_at
+),
+starts AS (FROM damaged_orders JOIN views ON {_IN_RANGE}),
+{replay(ORDERS.per("read_id", "state"), "starts", "seen")},
+compared AS (
+  SELECT read_id, order_id, any_value({_ROW}) FILTER (state = 'held') AS held,
+         any_value({_ROW}) FILTER (state = 'due') AS due,
+         any_value({_ROW}) FILTER (state IS NULL) AS published
+  FROM (FROM final
+        UNION ALL BY NAME FROM range_read_rows JOIN range_reads USING (read_id) WHERE {_IN_RANGE})
+  GROUP BY ALL
+)
+SELECT read_id, order_id,
+       CASE WHEN due IS NOT DISTINCT FROM published
+            THEN if(held IS NOT DISTINCT FROM published, 'match', 'in_flight')
+            WHEN due IS NULL THEN 'missing' WHEN published IS NULL THEN 'extra' ELSE 'differs'
+       END AS verdict,
+       {names_where(ORDERS, _DRIFTED)} AS differing_columns
+FROM compared"""

@@ -98,6 +98,41 @@ def test_published_statements_read_back_exactly(results, size):
         assert_same_rows(unpacked, expected)
 
 
+def test_the_parts_of_a_statement_are_small_and_add_up_to_it(spark, odd):
+    parts = rows_of(capturing.publish_statement_parts(spark, odd.folder, rows_per_message=2))
+    sent = grouped(parts, lambda part: (part["subscriber_id"], part["statement_id"], part["op"]))
+    wholes = rows_of(capturing.publish_statements(spark, odd.folder))
+    assert len(wholes) == len(sent)
+    assert max(m["row_count"] for m in parts) < 10 < max(m["row_count"] for m in wholes)
+    for whole in wholes:
+        spec = brute_force.TYPES[whole["message_type"]][0]
+        own = sent[whole["subscriber_id"], whole["statement_id"], whole["op"]]
+        rows = [row for part in own for row in _unpacked(part, spec)["payload"]]
+        assert_same_rows(rows, _unpacked(whole, spec)["payload"])
+
+
+def test_confirmed_state_and_catch_up_equal_a_replay_in_log_order(results):
+    for data, found in results(logs.subscriber_catch_up):
+        changes = data.table("order_changes")
+        catch_ups = grouped(found, lambda change: change["subscriber_id"])
+        routes = data.sql(
+            "SELECT subscriber_id, publisher_id, coalesce(max(acked_seq), -1e18) AS acked_seq"
+            " FROM subscriptions GROUP BY ALL"
+        )
+        for subscriber, own in grouped(routes, lambda route: route["subscriber_id"]).items():
+            acked = {route["publisher_id"]: route["acked_seq"] for route in own}
+            received = [change for change in changes if change["publisher_id"] in acked]
+            confirmed = [c for c in received if c["seq"] <= acked[c["publisher_id"]]]
+            steps = [
+                (c["op"], c, [v for v in ORDERS.values if ORDERS.source_name(v) in names])
+                for c in catch_ups[subscriber]
+                for names in [c["assigned_columns"]]
+            ]
+            start = brute_force.orders_after(data, confirmed)
+            caught_up = brute_force.apply_one_by_one(ORDERS, start, steps)
+            assert_same_rows(caught_up, brute_force.orders_after(data, received))
+
+
 def test_schema_messages_read_back_exactly(results):
     for data, found in results(capturing.schema_publish):
         catalogs = grouped(data.table("column_catalog"), lambda row: row["publisher_id"])
