@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowrelay.functions.sql import all_labels
-from rowrelay.functions.times import LAG_MS, hour_start, is_weekend
+from rowrelay.functions.times import COMMIT_DATE, LAG_MS, hour_start, is_weekend
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
 from rowrelay.sources.scratch import checkpoint, checkpoint_counted
@@ -40,6 +41,7 @@ _LAG_PRIOR_MESSAGES = 3
 _VOLUME_PRIOR_STATEMENTS = 100
 
 _RARE_SHARE = 0.002
+_NOVELTY_CHANCE = 0.1
 _BULK_FACTOR = 20
 _SHAPE = "array_join(sort_array(array_distinct(coalesce(set_columns, array()))), ',')"
 
@@ -137,47 +139,54 @@ def forecast_volume(
     )
 
 
-def score_statements(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Compare classified statements with what their publisher did to the table in ``history``.
+def score_statements(statements: DataFrame, history_days: int = 28) -> DataFrame:
+    """Compare classified statements with what their publisher did to the table on earlier days.
 
-    Adds the ``usual_rows`` (the 90th percentile), the ``shape_share`` of statements with the same
+    Nothing from a statement's own day or later counts, so a burst cannot make itself look usual,
+    and a score never changes once it is given. Without a history, one row is taken as usual.
+
+    Adds the ``usual_rows`` (the upper quartile), the ``shape_share`` of statements with the same
     operation and assigned columns, the ``hour_share`` of those in the same hour of the day, a
     ``score`` in bits of surprise, and ``reasons``, which is empty for an ordinary statement.
     """
-    source = ["publisher_id", "table_name"]
-    features = {
-        "row_count": "greatest(deleted_rows, inserted_rows)",
-        "_shape": f"concat(op, ':', {_SHAPE})",
-        "_hour": "hour(commit_ts)",
-    }
-    known = extend(extend(history, **features), _size="ceil(4 * log2(row_count))")
-    known = checkpoint(aggregate(known, [*source, "_shape", "_hour", "_size"], _count="count(*)"))
-    usual_rows = "CAST(round(pow(2, percentile(_size, 0.9, _count) / 4)) AS BIGINT)"
-    habits = {
-        (): {"_statements": "sum(_count)", "usual_rows": usual_rows},
-        ("_shape",): {"_same_shape": "sum(_count)"},
-        ("_hour",): {"_same_hour": "sum(_count)"},
-    }
-    rows = extend(candidates, **features)
-    for feature, measures in habits.items():
-        by = [*source, *feature]
-        rows = lookup_join(rows, aggregate(known, by, **measures), by, "left")
+    source = ["publisher_id", "table_name", "_day"]
+    rows = extend(
+        statements,
+        row_count="greatest(deleted_rows, inserted_rows)",
+        _shape=f"concat(op, ':', {_SHAPE})",
+        _hour="hour(commit_ts)",
+        _day=COMMIT_DATE,
+    )
+    rows = extend(rows, _size="ceil(4 * log2(row_count))")
+
+    def earlier_counts(feature: str) -> DataFrame:
+        daily = aggregate(rows, [*source, feature], _count="count(*)")
+        informed_days = F.expr(f"explode(sequence(_day + 1, _day + {history_days}))")
+        spread = daily.withColumn("_day", informed_days)
+        return aggregate(spread, [*source, feature], _count="sum(_count)")
+
+    usual_rows = "CAST(round(pow(2, percentile(_size, 0.75, _count) / 4)) AS BIGINT)"
+    habits = aggregate(earlier_counts("_size"), source, _all="sum(_count)", usual_rows=usual_rows)
+    scored, reasons = rows, {"bulk": f"_excess >= {_BULK_FACTOR}"}
+    for name in ("shape", "hour"):
+        counts = earlier_counts(f"_{name}").withColumnRenamed("_count", f"_same_{name}")
+        habits = habits.join(aggregate(counts, source, **{f"_{name}s": "count(*)"}), source)
+        scored = lookup_join(scored, counts, [*source, f"_{name}"], "left")
+        # Something never seen is odd where new things have been rare (the Witten-Bell estimate).
+        is_novel = f"_same_{name} IS NULL AND _{name}s / (_all + _{name}s) < {_NOVELTY_CHANCE}"
+        reasons[f"rare_{name}"] = f"{name}_share < {_RARE_SHARE} OR ({is_novel})"
 
     # Adding the statement itself to the counts keeps a short history from making anything rare.
-    rows = extend(
-        rows,
-        shape_share="(coalesce(_same_shape, 0) + 1) / (coalesce(_statements, 0) + 1)",
-        hour_share="(coalesce(_same_hour, 0) + 1) / (coalesce(_statements, 0) + 1)",
+    scored = extend(
+        lookup_join(scored, habits, source, "left"),
+        shape_share="(coalesce(_same_shape, 0) + 1) / (coalesce(_all, 0) + 1)",
+        hour_share="(coalesce(_same_hour, 0) + 1) / (coalesce(_all, 0) + 1)",
         _excess="greatest(1D, row_count / coalesce(usual_rows, 1))",
     )
-    reasons = {
-        "bulk": f"_excess >= {_BULK_FACTOR}",
-        "rare_shape": f"shape_share < {_RARE_SHARE}",
-        "rare_hour": f"hour_share < {_RARE_SHARE}",
-    }
-    return rows.selectExpr(
+    return scored.selectExpr(
         "statement_id",
-        *source,
+        "publisher_id",
+        "table_name",
         "commit_ts",
         "op",
         "row_count",

@@ -65,14 +65,14 @@ def change_volume_forecast(
 
 
 def unusual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every statement against its publisher's habits, and flag the odd ones with reasons."""
+    """Score every statement against its publisher's earlier days, and flag the odd ones."""
     inputs = Inputs(spark, data_dir)
     classified = checkpoint(
         union_all(
             capture.classify(inputs.statements(), inputs.transitions(s), s) for s in PUBLISHED
         )
     )
-    return extend(models.score_statements(classified, classified), is_unusual="size(reasons) > 0")
+    return extend(models.score_statements(classified), is_unusual="size(reasons) > 0")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

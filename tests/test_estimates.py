@@ -196,25 +196,35 @@ def test_every_statement_with_rows_is_scored(results):
         assert all(0 <= row["score"] < math.inf for row in found)
 
 
-def test_only_planted_statements_are_unusual(spark, tmp_path):
-    # A made-up history of one-row comment edits in office hours, with three that stand out.
-    usual = {
-        "publisher_id": "p", "seq": 0, "table_name": "Sales.Orders", "set_columns": ["Comments"]
-    }
-    statements = [
-        usual | {"statement_id": number, "commit_ts": datetime(2025, 3, 3, 9 + number % 8)}
-        for number in range(2000)
-    ]
-    statements[1]["set_columns"] = ["CustomerID", None]
-    statements[2]["commit_ts"] = datetime(2025, 3, 3, 3)
+def _scored(spark, folder, history, today):
+    """Scores for a made-up history of one-row comment edits in office hours, and the next day."""
+    usual = {"publisher_id": "p", "table_name": "Sales.Orders", "set_columns": ["Comments"]}
+    statements = [usual | {"commit_ts": datetime(2025, 3, 3, 9 + n % 8)} for n in range(history)]
+    statements += [usual | {"commit_ts": datetime(2025, 3, 4, 9)} | oddity for oddity in today]
+    statements = [row | {"statement_id": n - history} for n, row in enumerate(statements)]
     transitions = [
-        {"statement_id": number, "side": side, "order_id": key}
-        for number in range(2000)
-        for key in range(500 if number == 0 else 1)
+        pick(row, "statement_id", side=side, order_id=key)
+        for row in statements
+        for key in range(row.get("rows", 1))
         for side in ("deleted", "inserted")
     ]
-    data = write_tables(tmp_path, {"dml_statements": statements, "order_transitions": transitions})
-    found = rows_of(monitoring.unusual_statements(spark, data.folder).orderBy("score"))
+    data = write_tables(folder, {"dml_statements": statements, "order_transitions": transitions})
+    return rows_of(monitoring.unusual_statements(spark, data.folder).orderBy("score"))
+
+
+@pytest.mark.parametrize("history", [100, 2000])
+def test_only_planted_statements_are_unusual(spark, tmp_path, history):
+    planted = [{"rows": 500}, {"set_columns": ["CustomerID", None]}]
+    planted += [{"commit_ts": datetime(2025, 3, 4, 3)}, {}]
+    found = _scored(spark, tmp_path, history, planted)
     flagged = {row["statement_id"]: row["reasons"] for row in found if row["is_unusual"]}
     assert flagged == {0: ["bulk"], 1: ["rare_shape"], 2: ["rare_hour"]}
     assert {row["statement_id"] for row in found[-3:]} == set(flagged)
+
+
+def test_a_burst_of_runaways_is_flagged_and_changes_no_earlier_score(spark, tmp_path):
+    quiet = _scored(spark, tmp_path / "quiet", 100, [{}])
+    next_day = {"rows": 500, "commit_ts": datetime(2025, 3, 5, 9)}
+    found = _scored(spark, tmp_path / "burst", 100, [{}, *[{"rows": 500}] * 15, next_day])
+    assert [row["reasons"] for row in found[-16:]] == [["bulk"]] * 16
+    assert_same_rows(found[:-16], quiet)
