@@ -23,17 +23,18 @@ from rowrelay.functions.types import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from rowrelay.llm.crf import ChainCrf
 from rowrelay.llm.documents import per_text
 
-# The features of a line, each with its weight towards boilerplate before any training.
+# The features of a line, each with its weight towards boilerplate before any training. All but the
+# first two are multiplied by the root of its words, so that no neighbours can outvote a paragraph.
 PRIOR_WEIGHTS = {
-    "bias": 0.5,
-    "log_words": -1.0,
-    "symbol_share": 16.0,
-    "digit_share": 4.0,
-    "capital_share": 4.0,
-    "exclamation_share": 6.0,
-    "ends_sentence": -1.5,
-    "equals_earlier_line": 5.0,
-    "repeated_share": 5.0,
+    "bias": -0.5,
+    "short_fragment": 4.0,
+    "length": -1.0,
+    "symbol_share": 5.0,
+    "digit_share": 1.5,
+    "capital_share": 1.5,
+    "exclamation_share": 2.0,
+    "equals_earlier_line": 2.0,
+    "repeated_share": 1.0,
 }
 PRIOR_MODEL = ChainCrf(tuple(PRIOR_WEIGHTS.values()), transitions=(0.5, -0.5, -0.5, 0.5))
 
@@ -97,8 +98,9 @@ def fit_line_model(
 ) -> ChainCrf:
     """Train the line labeller from documents rated as a whole: ``quality`` 1 is good, 0 is bad.
 
-    The lines of bad documents and all lines that repeat an earlier one count as boilerplate. The
-    documents are chained in random order, so that the model also sees the label change.
+    The lines of bad documents and all lines that repeat an earlier one count as boilerplate. Pairs
+    of neighbouring lines are chained in random order. From whole documents the model would learn
+    that labels hardly ever change, and let a header and a footer outvote the text between them.
 
     At most ``max_documents`` documents are drawn by hash, each with at most ``max_lines`` lines,
     which bounds what is collected. Null ratings are ignored, and of several the lowest counts.
@@ -130,10 +132,9 @@ def fit_line_model(
     used = len(features) - len(features) % _TRAINING_CHAIN
     if is_bad[:used].all() or not is_bad[:used].any():
         return PRIOR_MODEL
-    return PRIOR_MODEL.fitted(
-        features[:used].reshape(-1, _TRAINING_CHAIN, width),
-        boilerplate[:used].reshape(-1, _TRAINING_CHAIN),
-    )
+    pairs = np.random.default_rng(0).permutation(np.arange(used).reshape(-1, 2))
+    chains = pairs.reshape(-1, _TRAINING_CHAIN)
+    return PRIOR_MODEL.fitted(features[chains], boilerplate[chains])
 
 
 class _Lines:
@@ -158,9 +159,9 @@ class _Lines:
         rows = [
             (
                 1.0,
-                math.log(words),
+                0.0 if line.rstrip().endswith(_SENTENCE_ENDS) else 1 / words,
+                1.0,
                 *(math.sqrt(_count(line, characters) / chars) for characters in _COUNTED),
-                line.rstrip().endswith(_SENTENCE_ENDS),
                 equals_earlier,
                 repeated / words,
             )
@@ -168,7 +169,9 @@ class _Lines:
                 self.lines, self.words, self.chars, self.equals_earlier, self.repeated, strict=True
             )
         ]
-        return np.array(rows).reshape(-1, len(PRIOR_WEIGHTS))
+        features = np.array(rows).reshape(-1, len(PRIOR_WEIGHTS))
+        features[:, 2:] *= np.sqrt(self.words)[:, None]
+        return features
 
 
 def _in_repeated_window(words: list[bytes]) -> np.ndarray:

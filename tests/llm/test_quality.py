@@ -92,6 +92,10 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
     held_out = rows_of(judged.join(labels.where("doc_id % 2 = 1"), "doc_id"))
     assert all(row["kept"] for row in held_out if row["quality"])
     assert np.mean([row["kept"] for row in held_out if not row["quality"]]) < 0.1
+    unpunctuated = [prose(1, 90, line_words).replace(".", "") for line_words in (9, 90)]
+    framed = f"Home | News | Shop\n{prose(2, 60)}\nHome | News | Shop"
+    clean = documents(spark, numbered([*unpunctuated, framed]))
+    assert quality.keep_good(clean, quality.QualityRules(model)).count() == 3
 
 
 def test_without_both_labels_or_any_document_the_prior_holds(spark):
