@@ -13,7 +13,7 @@ from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import quoted
 from rowrelay.operators.apply import apply_changes, prune, touched_rows
 from rowrelay.operators.changelog import ChangeLog, unusable_changes
-from rowrelay.operators.frames import aggregate, extend
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.lookups import with_keys
 from rowrelay.sources.store import DELETED, Snapshot, Store, Transaction, clustered
@@ -141,15 +141,21 @@ class LiveReplica:
         void = mark_void(transaction.read(self._journal)).where(DELETED)
         transaction.delete(self._journal, mark_void)
         new = transaction.append(self._journal, log.self_contained().rows)
-        self._work_out(transaction, new.select(*identity).union(void.select(*identity)))
+        keys = new.select(*identity).union(void.select(*identity))
+        self._work_out(transaction, keys, may_lack_changes=True)
 
-    def _work_out(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
+    def _work_out(
+        self, transaction: Transaction, keys: DataFrame, may_lack_changes: bool = False
+    ) -> DataFrame:
         spec, keys = self.spec, keys.distinct()
         is_first = len(transaction.folders(self._journal)) == 1
         transaction.tidy(self._journal, spec.identity, self._pruned)
         journal = transaction.read(self._journal)
         if not is_first:
             journal = with_keys(journal, keys)
+        if may_lack_changes:
+            # An update that assigns nothing gets a key whose only insert is void marked as deleted.
+            journal = union_all([journal, extend(keys, op="'U'")])
         start = with_keys(self.starting_rows(transaction), keys)
         rows = _computed(self._replayed(start, journal), spec)
         return transaction.upsert(spec.name, rows, spec.identity)

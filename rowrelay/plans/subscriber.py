@@ -124,19 +124,19 @@ class Subscriber:
             self._inspect(transaction, self._mark_late(transaction, messages)),
             handlers="collect_set(handler)",
             schemas=f"count_if({inbound.IS_ANNOUNCEMENT})",
-            late_schemas=f"count_if({inbound.IS_ANNOUNCEMENT} AND _is_late)",
+            late_from=f"min(IF({inbound.IS_ANNOUNCEMENT} AND _is_late, seq, NULL))",
         )
         inspected = inspected.drop("_is_late")
 
         writes, outdated = [], []
-        earlier_layouts = self.layouts(transaction) if found["late_schemas"] else None
+        earlier_layouts = None if found["late_from"] is None else self.layouts(transaction)
         if found["schemas"] or not transaction.has(SCHEMAS):
             transaction.append(SCHEMAS, inbound.announcements(inspected, self.scope))
             known = transaction.progress.get("schema_count", 0)
             transaction.progress["schema_count"] = known + found["schemas"]
             writes.append(partial(self._store_registry, transaction))
         if earlier_layouts is not None:
-            outdated.append(self._misread_updates(transaction, earlier_layouts))
+            outdated.append(self._misread_updates(transaction, earlier_layouts, found["late_from"]))
         if reread is not None:
             outdated.append(extend(reread, _was_applied="true"))
         reopened = self._reopen(transaction, union_all(outdated)) if outdated else None
@@ -239,9 +239,12 @@ class Subscriber:
             transaction.upsert(DEAD_LETTERS, extend(revised, **{DELETED: "reason IS NULL"}), key)
         transaction.append(DEAD_LETTERS, letters(inspected).where("reason IS NOT NULL"), self.scope)
 
-    def _misread_updates(self, transaction: Transaction, earlier_layouts: Layouts) -> DataFrame:
+    def _misread_updates(
+        self, transaction: Transaction, earlier_layouts: Layouts, from_seq: int
+    ) -> DataFrame:
         """The inbox's updates to which a late schema message gives other column ids."""
-        updates = transaction.read(INBOX).where("op = 'U' AND header_defect IS NULL")
+        inbox = transaction.read(INBOX)
+        updates = inbox.where(f"op = 'U' AND header_defect IS NULL AND seq >= {from_seq}L")
         before = inbound.judge(updates, earlier_layouts, self.specs)
         before = extend(before, _was_applied="reason IS NULL", _earlier_ids="column_ids")
         now = inbound.judge(

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.types import BOOLEAN, TEXT
-from rowrelay.sources.files import Folder
+from rowrelay.sources.files import Folder, estimated_bytes
 
 DELETED = "_deleted"
 
@@ -33,6 +33,9 @@ STARTED_AT = "started_at"
 # Beyond this many folders, ``Transaction.tidy`` merges the newer ones of a table.
 MAX_FOLDERS = 16
 
+# Less data than this has too few pages for a reader to skip any.
+MIN_CLUSTERED_BYTES = 2 << 20
+
 _COMMIT = "_commit"
 
 
@@ -314,7 +317,9 @@ class Store:
 
 def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sorted into ranges of the key, so that Parquet can skip all but those a lookup needs."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key) if key else rows
+    if not key or estimated_bytes(rows) < MIN_CLUSTERED_BYTES:
+        return rows
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
 def _manifest_name(version: int) -> str:

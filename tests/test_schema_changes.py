@@ -128,3 +128,9 @@ def test_any_number_of_columns_can_be_added_even_under_a_former_name(evolved):
     assert evolved(reused, change(4, "U", [3, 4], id=1, years=9, age=5)) == [
         ("Rex", 9, None, {"Age@3": "5"})
     ]
+
+
+def test_an_insert_that_a_late_rename_makes_invalid_is_taken_back(evolved, store):
+    assert len(evolved(schema(1, ID=1, Age=3), change(3, "I", id=2, op_code="no number"))) == 2
+    assert evolved(schema(2, ID=1, OpCode=3)) == [("Rex", 3, None, {})]
+    assert [row.reason for row in store.read(DEAD_LETTERS).collect()] == ["bad_value"]
