@@ -5,14 +5,15 @@ shows the long substrings that recur on distinct pages. Blocks covered by those
 template and go, and the runs that a page has to itself stay. Markup settles what repetition
 cannot: reader comments, which are unique, and hosts with a single page.
 
-Pages are parsed where they lie, and their visible text is shuffled once. A host too large for one
-suffix array is dealt at random over several. Repetition is judged by the share of the pages, which
-is the same in each of them up to chance.
+A host too large for one suffix array is dealt at random over several, each of which sees all that
+is frequent on the host. For what is rare, fingerprints of all blocks are compared across the whole
+host, and each group is told which of its blocks recur. Visible text is shuffled once, compressed.
 """
 
 from __future__ import annotations
 
-import math
+import json
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import count
@@ -22,41 +23,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
+from xxhash import xxh64_intdigest
 
-from rowrelay.functions.types import BIGINT, BOOLEAN, INT, TEXT, schema_of
+from rowrelay.functions.types import BIGINT, BINARY, TEXT, schema_of
 from rowrelay.llm.documents import per_text
 from rowrelay.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, read_blocks
 from rowrelay.llm.suffix_array import stream_support
-from rowrelay.operators.frames import aggregate
+from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
-from rowrelay.sources.scratch import checkpoint_counted
+from rowrelay.sources.scratch import checkpoint, checkpoint_counted
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_PAGE_OVERHEAD_BYTES = 200
-_BLOCK = schema_of(text=TEXT, markup=TEXT, zone=INT, container=INT, is_links=BOOLEAN)
+_MIN_GROUP_PAGES = 16
 _EXTRACTED = schema_of(text=TEXT, n_chars=BIGINT, n_blocks=BIGINT, n_repeats_removed=BIGINT)
 
+_Page = tuple[Block, ...]
+
 
 @dataclass(frozen=True)
 class Extraction:
     """When repetition makes a block boilerplate.
 
+    Outside a page's content, it is enough that one other page has most of the block.
+
     Attributes:
         min_tokens: The length from which a shared substring counts.
-        min_share: Outside a page's content, a block goes if this share of the host's distinct
-            pages, and two at least, have most of it.
-        template_share: Within the content it takes this share, because articles quote each other.
+        template_share: Within the content it takes this share of the distinct pages, because
+            articles quote each other.
         min_template_pages: And it takes this many pages.
-        group_bytes: About how much HTML goes into one suffix array.
-        min_group_pages: A host's pages are not dealt into smaller groups, however large they are.
+        group_pages: About how many pages go into one suffix array at most.
+        group_bytes: Large pages come in smaller groups, of about this much HTML.
     """
 
     min_tokens: int = 8
-    min_share: float = 0.01
     template_share: float = 0.75
     min_template_pages: int = 5
-    group_bytes: int = 2 << 20
-    min_group_pages: int = 32
+    group_pages: int = 256
+    group_bytes: int = 8 << 20
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
@@ -68,82 +71,123 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     Returns:
         ``page_id``, ``url``, ``text``, its ``n_chars``, the page's ``n_blocks`` and
-        ``n_repeats_removed``, how many of the removed ones the suffix array found on other pages.
+        ``n_repeats_removed``, how many of the removed ones were found on other pages.
     """
+    dealt = _dealt(pages, settings)
+    blocks = per_text(_packed, BINARY, "html").alias("blocks")
+
+    def extract(group: pa.Table, recurring: pa.Table) -> pa.Table:
+        return _extract_group(group, set(recurring["print"].to_pylist()), settings)
+
+    groups = dealt.select("host", "group", "page_id", "url", blocks).groupBy("host", "group")
+    recurring = _recurring_blocks(dealt, settings.min_tokens).groupBy("its_host", "its_group")
+    schema = StructType([pages.schema["page_id"], pages.schema["url"], *_EXTRACTED])
+    return groups.cogroup(recurring).applyInArrow(extract, schema)
+
+
+def _dealt(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """The pages with their ``host`` and their ``group`` within it."""
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     alone = F.concat(F.lit("/"), F.xxhash64("page_id", "html").cast("string"))
     pages = pages.select("page_id", "url", "html", F.coalesce(host, alone).alias("host"))
-    size = f"sum(coalesce(octet_length(html), 0) + {_PAGE_OVERHEAD_BYTES}L)"
-    groups = f"least({size} DIV {settings.group_bytes} + 1, count(*) DIV {settings.min_group_pages})"
+    size = "coalesce(sum(octet_length(html)), 0)"
+    for_size = f"least({size} DIV {settings.group_bytes} + 1, count(*) DIV {_MIN_GROUP_PAGES})"
+    groups = f"greatest((count(*) - 1) DIV {settings.group_pages} + 1, {for_size})"
     large, hosts = checkpoint_counted(aggregate(pages, ["host"], groups=groups).where("groups > 1"))
-    dealt = lookup_join(pages, large, ["host"], "left", lookup_rows=hosts).select(
-        "page_id",
-        "url",
-        "host",
-        F.expr("pmod(xxhash64(page_id, url), coalesce(groups, 1)) AS group"),
-        per_text(lambda html: read_blocks(html.decode()), ArrayType(_BLOCK), "html").alias("blocks"),
+    sized = lookup_join(pages, large, ["host"], "left", lookup_rows=hosts)
+    return extend(sized, group="pmod(xxhash64(page_id, url), coalesce(groups, 1))")
+
+
+def _recurring_blocks(dealt: DataFrame, min_tokens: int) -> DataFrame:
+    """For each group of a large host, the ``print`` of its blocks that two distinct pages have."""
+    prints = per_text(
+        lambda html: _fingerprints(tuple(read_blocks(html.decode())), min_tokens),
+        ArrayType(BIGINT),
+        "html",
     )
+    pages = dealt.where("groups > 1").select("host", "group", prints.alias("prints"))
+    blocks = extend(checkpoint(extend(pages, page="xxhash64(prints)")), print="explode(prints)")
+    recurring = aggregate(blocks, ["host", "print"], recurs="min(page) < max(page)")
+    found = lookup_join(blocks, recurring.where("recurs"), ["host", "print"], "left_semi")
+    return found.selectExpr("host AS its_host", "group AS its_group", "print").distinct()
 
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract_group(group, settings)
 
-    schema = StructType([pages.schema["page_id"], pages.schema["url"], *_EXTRACTED])
-    return dealt.groupBy("host", "group").applyInArrow(extract, schema)
+def _packed(html: bytes) -> bytes:
+    return zlib.compress(json.dumps(read_blocks(html.decode()), ensure_ascii=False).encode(), 3)
+
+
+def _unpacked(packed: bytes) -> _Page:
+    return tuple(map(Block._make, json.loads(zlib.decompress(packed))))
+
+
+def _token_stream(page: _Page) -> tuple[list[str], list[tuple[int, int]]]:
+    """A page's tags and words, and where the words of each block start and end."""
+    tokens, spans = [], []
+    for block in page:
+        tokens += block.markup.split()
+        start = len(tokens)
+        tokens += block.text.split(" ")
+        spans.append((start, len(tokens)))
+    return tokens, spans
 
 
-def _extract_group(group: pa.Table, settings: Extraction) -> pa.Table:
-    pages = [tuple(Block(**block) for block in page) for page in group["blocks"].to_pylist()]
+def _fingerprints(page: _Page, min_tokens: int) -> list[int]:
+    """A hash of each block's words, and of a short block's preceding tokens as well."""
+    tokens, spans = _token_stream(page)
+    runs = (tokens[max(0, min(start, end - min_tokens)) : end] for start, end in spans)
+    return [xxh64_intdigest(" ".join(run).encode()) >> 1 for run in runs]
+
+
+def _extract_group(group: pa.Table, recurring: set[int], settings: Extraction) -> pa.Table:
+    pages = list(map(_unpacked, group["blocks"].to_pylist()))
     distinct = [page for page in dict.fromkeys(pages) if page]
-    repeated_from = max(2, math.ceil(settings.min_share * len(distinct)))
     template_from = max(settings.min_template_pages, settings.template_share * len(distinct))
     results = {(): ("", 0, 0, 0)}
-    for page, supports in zip(distinct, _block_supports(distinct, settings.min_tokens), strict=True):
-        keeps = _choose(page, supports, repeated_from, template_from)
+    all_supports = _block_supports(distinct, settings.min_tokens)
+    for page, supports in zip(distinct, all_supports, strict=True):
+        if recurring:
+            prints = _fingerprints(page, settings.min_tokens)
+            supports = np.maximum(supports, [1 + (found in recurring) for found in prints])
+        keeps = _choose(page, supports, template_from)
         text = "\n\n".join(block.text for block, keep in zip(page, keeps, strict=True) if keep)
-        removed = int(np.sum(~keeps & (supports >= repeated_from)))
-        results[page] = (text, len(text), len(page), removed)
+        results[page] = (text, len(text), len(page), int(np.sum(~keeps & (supports > 1))))
     columns = zip(*map(results.get, pages), strict=True)
     extracted = dict(zip(_EXTRACTED.names, map(pa.array, columns), strict=True))
     return pa.table({"page_id": group["page_id"], "url": group["url"], **extracted})
 
 
-def _block_supports(pages: list[tuple[Block, ...]], min_tokens: int) -> list[np.ndarray]:
+def _block_supports(pages: list[_Page], min_tokens: int) -> list[np.ndarray]:
     """For each block of each page, on how many pages more than half of its words recur."""
     if not pages:
         return []
     numbers = defaultdict(count().__next__)
-    streams, spans = [], []
-    for page in pages:
-        tokens, of_page = [], []
-        for block in page:
-            tokens += block.markup.split()
-            start = len(tokens)
-            tokens += block.text.split(" ")
-            of_page.append((start, len(tokens)))
+    streams, all_spans = [], []
+    for tokens, spans in map(_token_stream, pages):
         streams.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
-        spans.append(of_page)
+        all_spans.append(spans)
     return [
-        np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in of_page])
-        for support, of_page in zip(stream_support(streams, min_tokens), spans, strict=True)
+        np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in spans])
+        for support, spans in zip(stream_support(streams, min_tokens), all_spans, strict=True)
     ]
 
 
-def _choose(
-    page: tuple[Block, ...], supports: np.ndarray, repeated_from: int, template_from: float
-) -> np.ndarray:
-    """Which blocks of a page are its main text."""
-    _, _, zones, containers, is_links = zip(*page, strict=True)
+def _choose(page: _Page, supports: np.ndarray, template_from: float) -> np.ndarray:
+    """Which blocks of a page are its main text.
+
+    The content is the marked article. Without one, it is the container with the most text that is
+    the page's own, and every other container that has a unique block.
+    """
+    texts, _, zones, containers, is_links = zip(*page, strict=True)
     zones, containers, is_links = np.array(zones), np.array(containers), np.array(is_links)
-    sizes = np.array([len(block.text) for block in page])
+    sizes = np.array(list(map(len, texts)))
     content_zone = zones[zones != FURNITURE].max(initial=PLAIN)
-    candidates = (zones == content_zone) & (~is_links | (zones == ARTICLE))
-    own = candidates & (supports < template_from)
-    if content_zone == ARTICLE:
-        # An article that is mostly on all other pages is a near copy of them, and no template.
-        return own if 2 * sizes[own].sum() > sizes[candidates].sum() else candidates
-    unique = own & (supports < repeated_from)
-    if unique.any():
-        return own & np.isin(containers, containers[unique])
-    # All of this page is on others too. Its article is what it shares with the fewest.
-    rarest = candidates & (supports == supports[candidates].min(initial=supports.max()))
-    return rarest | (own & np.isin(containers, containers[rarest]))
+    content, is_own = zones == content_zone, supports < template_from
+    if content_zone != ARTICLE:
+        content &= ~is_links
+        heaviest = np.bincount(containers, content * sizes / supports).argmax()
+        content &= np.isin(containers, [heaviest, *containers[content & (supports == 1)]])
+    # Content that is mostly on all other pages is a near copy of them, and no template.
+    is_near_copy = 2 * sizes[content & is_own].sum() <= sizes[content].sum()
+    if is_near_copy and (content_zone == ARTICLE or (content & is_own).any()):
+        return content
+    return content & is_own
