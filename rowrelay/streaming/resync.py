@@ -154,9 +154,13 @@ class Resync:
         transaction.tidy(RELOADS)
         first, last = ranges.selectExpr("min(first_key)", "max(last_key)").first()
         in_reach = "false" if first is None else f"`{key}` BETWEEN {first}L AND {last}L"
-        known = union_all([replica.starting_rows(transaction), replica.touched_keys(transaction)])
+        found = reads.found(key)
+        # What one of these reads brings in, a later one that overlaps it must be able to take out.
+        known = union_all(
+            [replica.starting_rows(transaction), replica.touched_keys(transaction), found]
+        )
         deletes = range_join(known.where(in_reach).select(key).distinct(), ranges, key)
-        steps = [extend(deletes, op="'D'", seq="0L"), extend(reads.found(key), op="'I'", seq="1L")]
+        steps = [extend(deletes, op="'D'", seq="0L"), extend(found, op="'I'", seq="1L")]
         return extend(union_all(steps), commit_ts="read_at + INTERVAL 1 MICROSECOND")
 
     def _not_reloaded(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:

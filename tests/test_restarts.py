@@ -16,7 +16,7 @@ from rowrelay.queries.streaming import stream_customer_totals
 from rowrelay.sales import INVOICES, ORDERS, PUBLISHED
 from rowrelay.sources import store as store_module
 from rowrelay.sources.store import Store
-from rowrelay.sources.streams import landing_folder
+from rowrelay.sources.streams import landing_folder, play_back
 from rowrelay.sources.tables import Inputs
 from rowrelay.streaming import monitors, ordering, replication
 from tests.support import brute_force
@@ -107,6 +107,15 @@ def test_queue_services_survive_a_crash_in_every_batch(
     assert_same_rows(rows_of(store.read(table)), odd.sql(sql))
 
 
+def test_a_playback_goes_on_after_a_crash_in_its_last_batch(spark, odd, store):
+    playback = play_back(Inputs(spark, odd.folder).queue(), ["queue_id"], batch_rows=150)
+    with crash_at_commit(lambda path: path.endswith("4.json")):
+        replication.receiving(store).drain(playback)
+    replication.receiving(store).drain(playback)
+    assert store.snapshot().version == 4
+    assert_same_rows(rows_of(store.read(INBOX)), odd.sql(streaming_sql.STREAM_RECEIVE))
+
+
 def test_a_store_that_was_reset_reads_its_stream_from_the_start(spark, odd, store, tmp_path):
     [(stream, _)] = deliveries(spark, odd, "queue_messages", "queue_id", tmp_path / "queue", 1)
     for _ in range(2):

@@ -10,11 +10,12 @@ from rowrelay.operators.apply import apply_changes
 from rowrelay.plans.replicas import seed_replicas
 from rowrelay.queries.applying_sql import APPLY_CHANGES
 from rowrelay.queries.common import order_log, starting_orders
+from rowrelay.queries.streaming import resync_while_live
 from rowrelay.sales import ORDERS
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.streams import play_back
 from rowrelay.streaming.resync import RELOADS, LiveReader, Resync
-from tests.support.datasets import assert_same_rows, pick, rows_of
+from tests.support.datasets import assert_same_rows, pick, rows_of, write_tables
 
 SPEC = ORDERS.only("customer_id", "comments")
 
@@ -55,3 +56,17 @@ def test_a_reload_heals_on_an_idle_stream(spark, odd, tmp_path):
     resync.reader.begin(resync.store, range_rows=100)
     resync.finish()
     assert_healed(resync.store, odd)
+
+
+def test_of_overlapping_reads_in_one_batch_the_later_decides(spark, tmp_path):
+    reads = [
+        {"read_id": day, "first_key": 1, "last_key": 2, "read_at": datetime(2025, 3, day)}
+        for day in (4, 5)
+    ]
+    rows = [
+        {"read_id": day, "order_id": key, "customer_id": day}
+        for day, key in ((4, 1), (4, 2), (5, 2))
+    ]
+    data = write_tables(tmp_path, {"range_reads": reads, "range_read_rows": rows})
+    replica = resync_while_live(spark, data.folder)
+    assert dict(replica.select("order_id", "customer_id").collect()) == {2: 5}
