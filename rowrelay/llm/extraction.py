@@ -106,14 +106,16 @@ def _recurring_blocks(dealt: DataFrame, min_tokens: int) -> DataFrame:
         "html",
     )
     pages = dealt.where("groups > 1").select("host", "group", prints.alias("prints"))
-    blocks = extend(checkpoint(extend(pages, page="xxhash64(prints)")), print="explode(prints)")
+    pages = checkpoint(extend(pages, page="hash(prints)"))
+    blocks = extend(pages, print="explode(array_distinct(prints))")
     recurring = aggregate(blocks, ["host", "print"], recurs="min(page) < max(page)")
-    found = lookup_join(blocks, recurring.where("recurs"), ["host", "print"], "left_semi")
+    recurring = recurring.where("recurs").hint("shuffle_hash")
+    found = lookup_join(blocks, recurring, ["host", "print"], "left_semi")
     return found.selectExpr("host AS its_host", "group AS its_group", "print").distinct()
 
 
 def _packed(html: bytes) -> bytes:
-    return zlib.compress(json.dumps(read_blocks(html.decode()), ensure_ascii=False).encode(), 3)
+    return zlib.compress(json.dumps(read_blocks(html.decode()), ensure_ascii=False).encode())
 
 
 def _unpacked(packed: bytes) -> _Page:
