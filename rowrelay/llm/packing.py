@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,7 +31,7 @@ from rowrelay.operators.frames import aggregate, extend
 _PIECE = schema_of(doc_id=BIGINT, start=BIGINT, length=BIGINT, ids=BINARY, doc_tokens=BIGINT)
 _PLACE = schema_of(sequence_id=BIGINT, offset=BIGINT)
 _ROW_OVERHEAD_BYTES = 64
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -98,18 +98,17 @@ def assemble(pieces: DataFrame, sequence_tokens: int, pad_id: int) -> DataFrame:
 def _cut(docs: DataFrame, packing: Packing) -> DataFrame:
     """Pieces of at most one sequence. ``repeat`` tells equal rows apart, to part their pools."""
     definition = Path(packing.vocabulary).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
-    vocabulary = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = StructType([*_PIECE, *schema_of(row_hash=BIGINT, repeat=BIGINT)])
     row_type = pa.struct(to_arrow_schema(schema))
     end, width = packed_ids([packing.end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, seen = TaskContext.get().partitionId(), Counter()
-        encoder = TextEncoder(*vocabulary.value)
         for batch in chain.from_iterable(map(_small_batches, batches)):
             pieces, rows = [], batch.drop_columns("text").to_pylist()
-            for row, text_ids in zip(rows, encoder.encode(batch["text"]), strict=True):
+            encoded = _encoder(vocabulary).encode(batch["text"])
+            for row, text_ids in zip(rows, encoded, strict=True):
                 doc_id, row_hash, ids = row["doc_id"], row["row_hash"], text_ids + end
                 repeat = (partition << 32) + seen[row_hash] if row_hash in seen else 0
                 seen[row_hash] += 1
@@ -127,6 +126,13 @@ def _cut(docs: DataFrame, packing: Packing) -> DataFrame:
     ).mapInArrow(cut, schema)
 
 
+def _encoder(vocabulary: Broadcast) -> TextEncoder:
+    """A worker keeps a broadcast value between tasks, and so the words that it has learnt."""
+    if "encoder" not in vocabulary.value:
+        vocabulary.value["encoder"] = TextEncoder(vocabulary.value["definition"])
+    return vocabulary.value["encoder"]
+
+
 def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices with about ``_BATCH_BYTES`` of text, which bounds the memory for their words."""
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)

@@ -7,7 +7,7 @@ import re
 import string
 import struct
 from collections.abc import Sequence
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # Ids are stored as little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 600_000
+_PACKED = pa.large_binary()
 _SPACING_PROBE = " One  two's,\tthree\n\nfour\r\n5 \x0b\x0c6 "
 # The Latin, Greek and Cyrillic blocks end here.
 _LAST_LETTER = 0x4FF
@@ -37,40 +37,54 @@ class TextEncoder:
 
     ``definition`` is the content of the vocabulary file. Two short cuts make encoding several times
     faster, and each is taken only if the tokenizer passes a probe for it. If it drops white space,
-    each distinct word is encoded once, and a bounded number are remembered in ``known``. If it
-    prepares a run of letters one letter at a time, such a run goes straight to its model.
+    each distinct word is encoded once, and up to ``cached_words`` are remembered. If it prepares a
+    run of letters one letter at a time, such a run goes straight to its model.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes]):
-        self._definition, self._known = definition, known
+    def __init__(self, definition: str, cached_words: int = 600_000):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        by_word = b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._drops_white_space = by_word == self._ids(_SPACING_PROBE)
+        self._spellings = self._probe_spellings()
+        letters = "".join(map(chr, self._spellings))
+        self._letter_run = re.compile(f"[{letters}]+" if letters else "(?!)")
+        self._ids_of_marks = lru_cache(self._ids)
+        self._cached_words = cached_words
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _PACKED)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text. None is null."""
+        """The packed ids of each text. No text may be null."""
         if not self._drops_white_space:
             return list(map(self._ids, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        known, learn = self._known.get, self._learn
-        ids = [known(word) or learn(word) for word in distinct.dictionary.to_numpy(False)]
-        if len(self._known) > _MAX_CACHED_WORDS:
-            # Frequent words come up early, so the latest ones are the cheapest to forget.
-            for _ in range(len(self._known) - _MAX_CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        in_order = pa.array(ids, pa.large_binary()).take(distinct.indices)
-        by_text = pa.ListArray.from_arrays(words.offsets, in_order)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _learn(self, word: str) -> bytes:
+        ids = self._ids_of_words(distinct.dictionary.cast(self._words.type))
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", _PACKED)).to_pylist()
+
+    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
+        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = distinct.take(new)
+        new_ids = pa.array(map(self._ids_of_word, new_words.to_numpy(False)), _PACKED)
+        ids = pa.concat_arrays([self._word_ids, new_ids])
+        # Frequent words come up early, so the latest ones are the cheapest to forget.
+        kept = len(ids) if len(ids) <= self._cached_words else self._cached_words * 3 // 4
+        self._words, self._word_ids = pa.concat_arrays([self._words, new_words])[:kept], ids[:kept]
+        return ids.take(places)
+
+    def _ids_of_word(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
-        if self._letter_run.fullmatch(letters):
-            tokens = self._model.tokenize(letters.translate(self._spellings))
-            ids = packed_ids([token.id for token in tokens])
-            if marks := word[len(letters) :]:
-                ids += self._known.get(marks) or self._learn(marks)
-        else:
-            ids = self._ids(word)
-        self._known[word] = ids
-        return ids
+        if not self._letter_run.fullmatch(letters):
+            return self._ids(word)
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return packed_ids([token.id for token in tokens]) + self._ids_of_marks(word[len(letters) :])
 
     def _ids(self, text: str) -> bytes:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -81,24 +95,8 @@ class TextEncoder:
         text = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _model(self):
-        return self._tokenizer.model
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        return b"".join(map(self._ids, _SPACING_PROBE.split())) == self._ids(_SPACING_PROBE)
-
-    @cached_property
-    def _spellings(self) -> dict[int, str]:
-        """How each letter is prepared. Empty unless a run of them is that, apart from its marks."""
+    def _probe_spellings(self) -> dict[int, str]:
+        """How each letter is prepared, or nothing if that depends on letters or marks nearby."""
         letters = filter(str.isalpha, map(chr, range(_LAST_LETTER + 1)))
         prepared = {letter: self._prepared(letter) for letter in letters}
         spellings = {ord(letter): only[0] for letter, only in prepared.items() if len(only) == 1}
@@ -109,7 +107,3 @@ class TextEncoder:
             for marks in ("", *string.punctuation)
         )
         return spellings if holds else {}
-
-    @cached_property
-    def _letter_run(self) -> re.Pattern[str]:
-        return re.compile(f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else "(?!)")

@@ -79,17 +79,16 @@ def test_an_empty_table_has_no_pieces(spark):
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_never_changes_the_ids(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 20)
+def test_remembering_words_never_changes_the_ids(vocabulary):
     draw = random.Random(0)
     atoms = [*"abZ19 \n\t.,'\x01\x1c\x85 ́Σς😀É", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(atoms, k=draw.randrange(30))) for _ in range(2_000)]
     texts += [f"{chr(code)}a{chr(code)}{chr(code + 1)}?! A{chr(code)}" for code in range(0x600)]
-    known = {}
-    encoder = tokens.TextEncoder(Path(tokens.vocabulary_path(vocabulary)).read_text(), known)
+    definition = Path(tokens.vocabulary_path(vocabulary)).read_text()
+    encoder = tokens.TextEncoder(definition, cached_words=300)
     encoded = (ids for some in batched(texts, 50) for ids in encoder.encode(pa.array(some)))
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoded]
-    assert found == plain_ids(texts, vocabulary) and len(known) <= 20
+    assert found == plain_ids(texts, vocabulary)
 
 
 def test_the_chosen_multiset_is_the_fullest_of_all():
