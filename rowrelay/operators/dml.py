@@ -39,15 +39,6 @@ class Statement:
             parts.append(extend(gone.select(*columns), **{DELETED: "true"}))
         return union_all(parts)
 
-    def transitions(self) -> DataFrame:
-        """The touched rows with their ``side``, as ``capture`` takes them."""
-        sides = {"deleted": self.deleted, "inserted": self.inserted}
-        return union_all(
-            extend(rows.select(*self.spec.columns), side=f"'{side}'")
-            for side, rows in sides.items()
-            if rows is not None
-        )
-
     def changes(self) -> ChangeLog:
         """What to send: keys and assigned columns only, and for a key change a D and then an I."""
         is_update = self.deleted is not None and self.inserted is not None

@@ -7,10 +7,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowrelay.functions import envelope, payloads
-from rowrelay.functions.sql import literal, named_struct, quoted, struct_of
+from rowrelay.functions import envelope, masks, payloads
+from rowrelay.functions.sql import case, literal, named_struct, quoted, struct_of
 from rowrelay.operators import capture
 from rowrelay.operators.changelog import HAS_KNOWN_OP, ChangeLog
+from rowrelay.operators.dml import Statement
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.layouts import Layouts
@@ -99,6 +100,32 @@ def pack_statements(
     return _as_messages(aggregate(elements, header, _elements="collect_list(_element)"), spec)
 
 
+def pack_statement(
+    statement: Statement, publisher_id: str, seq: int, rows_per_message: int
+) -> DataFrame:
+    """Like ``pack_statements``, for one bulk statement under the table's ``own_layouts``."""
+    spec, changes = statement.spec, statement.changes().rows
+    rows = max((count for _, count in changes.groupBy("op").count().collect()), default=1)
+    parts = -(-rows // rows_per_message)
+    elements = changes.selectExpr(
+        f"part * {parts}L + pmod(xxhash64({', '.join(quoted(spec.key))}), {parts}) AS part",
+        "op",
+        f"{payloads.row_element(spec)} AS _element",
+    )
+
+    def mask_of(columns: Sequence[str]) -> str:
+        ids = ", ".join(str(spec.columns.index(column) + 1) for column in columns)
+        return masks.encode(f"CAST(array({ids}) AS ARRAY<INT>)", str(len(spec.columns)))
+
+    messages = extend(
+        aggregate(elements.repartition("part"), ["part", "op"], _elements="collect_list(_element)"),
+        publisher_id=literal(publisher_id),
+        seq=f"{seq}L",
+        mask=case("op", {"I": mask_of(spec.columns), "U": mask_of(statement.set_columns)}),
+    )
+    return _as_messages(messages, spec)
+
+
 def join_parts(queues: DataFrame, header: Sequence[str]) -> DataFrame:
     """Per ``subscriber_id``, one whole message for all parts that agree in the ``header`` columns.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowrelay.concurrency import in_parallel
-from rowrelay.functions.sql import literal, literals
+from rowrelay.functions.sql import literal
 from rowrelay.operators import outbound, reconcile
 from rowrelay.operators.dml import Statement
 from rowrelay.operators.frames import copy_for_each, extend
@@ -118,16 +118,6 @@ class Publication:
 
     def _send(self, transaction: Transaction, statement: Statement) -> None:
         """Queue a statement's messages, with the number of its commit as its place in the log."""
-        spec, seq = statement.spec, f"{transaction.version}L"
-        set_columns = literals(map(spec.source_name, statement.set_columns))
-        header = self.spark.sql(
-            f"SELECT {seq} AS statement_id, {literal(PUBLISHER)} AS publisher_id, {seq} AS seq,"
-            f" CAST(NULL AS TIMESTAMP_NTZ) AS commit_ts, {literal(spec.name)} AS table_name,"
-            f" CAST(array({set_columns}) AS ARRAY<STRING>) AS set_columns"
-        )
-        transitions = extend(statement.transitions(), statement_id=seq)
-        layouts = outbound.own_layouts(self.spark, [spec], PUBLISHER)
-        messages = outbound.pack_statements(
-            header, transitions, spec, layouts, self.rows_per_message
-        )
+        seq = transaction.version
+        messages = outbound.pack_statement(statement, PUBLISHER, seq, self.rows_per_message)
         self._publisher.enqueue(transaction, messages)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import batched, product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rowrelay import TableSpec
 from rowrelay.operators import joins, lookups, ordered
@@ -153,8 +154,12 @@ def records_read(spark, job):
     tracker, inner = context.statusTracker(), context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for info in jobs for stage in info.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    records = 0
+    for stage in {stage for info in jobs for stage in info.stageIds}:
+        # A long session soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            records += inner.statusStore().lastStageAttempt(stage).inputRecords()
+    return records
 
 
 def test_neighbouring_keys_read_little_of_a_replica_seeded_in_random_order(spark, tmp_path):
@@ -167,7 +172,7 @@ def test_neighbouring_keys_read_little_of_a_replica_seeded_in_random_order(spark
     )
     with store.transaction() as transaction:
         merge = partial(LiveReplica(spec).merge, transaction, ChangeLog(spec, deletes))
-        assert 100 <= records_read(spark, merge) < size / 20
+        assert 1_000 < records_read(spark, merge) < size / 20
     assert store.read(spec.name).count() == size - 100
 
 
@@ -179,7 +184,7 @@ def test_lookups_skip_also_with_many_routes_or_only_text(spark, store, monkeypat
     )
     wanted = checkpoint(rows.where("seq BETWEEN 500 AND 599"))
     found = lookups.with_keys(store.save("rows", rows), wanted.select(*key))
-    assert records_read(spark, found.collect) < 11_000
+    assert 100 <= records_read(spark, found.collect) < 11_000
     assert_same_rows(rows_of(found), rows_of(wanted))
 
 
