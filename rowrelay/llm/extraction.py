@@ -13,13 +13,13 @@ host, and each group is told which of its blocks recur. Visible text is shuffled
 from __future__ import annotations
 
 import json
-import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -115,29 +115,21 @@ def _recurring_blocks(dealt: DataFrame, min_tokens: int) -> DataFrame:
 
 
 def _packed(html: bytes) -> bytes:
-    return zlib.compress(json.dumps(read_blocks(html.decode()), ensure_ascii=False).encode())
+    return zstandard.compress(json.dumps(read_blocks(html.decode()), ensure_ascii=False).encode())
 
 
 def _unpacked(packed: bytes) -> _Page:
-    return tuple(map(Block._make, json.loads(zlib.decompress(packed))))
-
-
-def _token_stream(page: _Page) -> tuple[list[str], list[tuple[int, int]]]:
-    """A page's tags and words, and where the words of each block start and end."""
-    tokens, spans = [], []
-    for block in page:
-        tokens += block.markup.split()
-        start = len(tokens)
-        tokens += block.text.split(" ")
-        spans.append((start, len(tokens)))
-    return tokens, spans
+    return tuple(map(Block._make, json.loads(zstandard.decompress(packed))))
 
 
 def _fingerprints(page: _Page, min_tokens: int) -> list[int]:
     """A hash of each block's words, and of a short block's preceding tokens as well."""
-    tokens, spans = _token_stream(page)
-    runs = (tokens[max(0, min(start, end - min_tokens)) : end] for start, end in spans)
-    return [xxh64_intdigest(" ".join(run).encode()) >> 1 for run in runs]
+    prints, recent = [], deque(maxlen=min_tokens)
+    for block in page:
+        # In a long block, the first of these tokens is all words but the last few.
+        recent.extend([*block.markup.split(), *block.text.rsplit(" ", min_tokens - 1)])
+        prints.append(xxh64_intdigest(" ".join(recent).encode()) >> 1)
+    return prints
 
 
 def _extract_group(group: pa.Table, recurring: set[int], settings: Extraction) -> pa.Table:
@@ -173,6 +165,17 @@ def _block_supports(pages: list[_Page], min_tokens: int) -> list[np.ndarray]:
     ]
 
 
+def _token_stream(page: _Page) -> tuple[list[str], list[tuple[int, int]]]:
+    """A page's tags and words, and where the words of each block start and end."""
+    tokens, spans = [], []
+    for block in page:
+        tokens += block.markup.split()
+        start = len(tokens)
+        tokens += block.text.split(" ")
+        spans.append((start, len(tokens)))
+    return tokens, spans
+
+
 def _choose(page: _Page, supports: np.ndarray, template_from: float) -> np.ndarray:
     """Which blocks of a page are its main text.
 

@@ -125,7 +125,7 @@ class _BlockReader:
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].is_invisible:
-            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._texts.append(text)
             self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 

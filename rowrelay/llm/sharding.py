@@ -5,7 +5,7 @@ in both halves, until the leaves have the target size. A reader that wants one l
 long documents can then skip most shards.
 
 All nodes of a level are split at once, by exact running sums over keys and metadata. Large nodes
-are summed in slices, so neither a task nor the driver ever holds a node.
+are summed in slices, so no single process ever holds one.
 """
 
 from __future__ import annotations
