@@ -7,6 +7,8 @@ are verified by their exact cosine. So no link is false, and no vector's partner
 
 The pivots are random directions. The chance of finding a pair then depends on its angle alone,
 whereas pivots drawn from the data would crowd into large groups of near copies and split them.
+A very large label needs more pivots than a vector can be scored against. Its pivots are the sums of
+two directions, one from each of two sets, and the nearest sums follow from the nearest of each set.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from rowrelay.sources.scratch import checkpoint
 MIN_PIVOTS = 64
 MAX_PIVOTS = 16_384
 
+_LISTS_FOR_SUMS = 4
 _SCORES_AT_ONCE = 1 << 21
 _IS_COMPARABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -47,8 +51,8 @@ class PivotIndex:
 
     Attributes:
         min_cosine: Vectors link at this cosine or more.
-        pivots: By default twice the square root of the largest label's vectors, within
-            ``MIN_PIVOTS`` and ``MAX_PIVOTS``.
+        pivots: How many directions there are in a set. By default ``sized_for`` chooses.
+        sets: From how many sets a pivot takes a direction each.
         nearest: How many of its nearest pivots describe a vector.
         lists: In the lists of how many of them it is entered.
         min_shared: How many of their ``nearest`` pivots candidates have in common.
@@ -57,12 +61,27 @@ class PivotIndex:
 
     min_cosine: float = 0.93
     pivots: int | None = None
+    sets: int = 1
     nearest: int = 16
     lists: int = 6
     min_shared: int = 3
     block_rows: int = 512
     seed: int = 0
 
+    def sized_for(self, vectors: int) -> PivotIndex:
+        """The index for a label of this size, with scoring and comparing about in balance.
+
+        The work per vector grows with the square root of the size up to ``MAX_PIVOTS``, and with
+        its cube root beyond. Sums that share a direction are alike, so they take more lists to
+        reach the same recall.
+        """
+        pivots = max(MIN_PIVOTS, 2 * math.isqrt(vectors))
+        if pivots <= MAX_PIVOTS:
+            return replace(self, pivots=pivots, sets=1)
+        lists, nearest = _LISTS_FOR_SUMS * self.lists, _LISTS_FOR_SUMS * self.nearest
+        pivots = math.ceil(math.cbrt(vectors * lists**2 / 2))
+        return replace(self, pivots=pivots, sets=2, lists=lists, nearest=nearest)
+
 
 def near_duplicate_classes(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label and length by cosine.
@@ -118,7 +137,7 @@ def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     """For each list and linked ``node``: its ``partners`` there, and the ``next`` of its class."""
     if index.pivots is None:
         largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-        index = replace(index, pivots=min(MAX_PIVOTS, max(MIN_PIVOTS, 2 * math.isqrt(largest))))
+        index = index.sized_for(largest)
     described = checkpoint(nodes.drop("digest").withColumn("nearest", _nearest_pivots(index)))
     postings = extend(
         described, length="size(embedding)", pivot=f"explode(slice(nearest, 1, {index.lists}))"
@@ -134,26 +153,45 @@ def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
 def _nearest_pivots(index: PivotIndex) -> Column:
     """The numbers of each embedding's nearest pivots, the nearest first."""
-    nearest, step = min(index.nearest, index.pivots), _SCORES_AT_ONCE // index.pivots + 1
+    nearest = min(index.nearest, index.pivots)
+    step = _SCORES_AT_ONCE // max(index.pivots, nearest**2) + 1
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pivots_by_length = {}
+        @cache
+        def sets_for(length: int) -> np.ndarray:
+            random = np.random.default_rng(index.seed)
+            return _unit(random.normal(size=(index.sets, index.pivots, length)))
+
         for vectors in batches:
             lengths = pc.list_value_length(vectors).to_numpy()
-            found = np.empty((len(vectors), nearest), np.int32)
+            found = np.empty((len(vectors), nearest), np.int64)
             for length in np.unique(lengths):
-                if length not in pivots_by_length:
-                    random = np.random.default_rng(index.seed)
-                    pivots_by_length[length] = _unit(random.normal(size=(index.pivots, length)))
                 rows = np.flatnonzero(lengths == length)
                 for some in np.split(rows, range(step, len(rows), step)):
-                    farness = -_directions(vectors.take(some)) @ pivots_by_length[length].T
-                    best = np.argpartition(farness, nearest - 1)[:, :nearest]
-                    order = np.argsort(np.take_along_axis(farness, best, 1))
-                    found[some] = np.take_along_axis(best, order, 1)
-            yield pa.ListArray.from_arrays(np.arange(len(found) + 1) * nearest, found.ravel())
+                    directions = _directions(vectors.take(some))
+                    found[some] = _nearest_sums(directions, sets_for(length), nearest)
+            yield _lists(found)
+
+    return F.arrow_udf(describe, "array<bigint>")("embedding")
+
 
-    return F.arrow_udf(describe, "array<int>")("embedding")
+def _nearest_sums(directions: np.ndarray, sets: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the sums, of one member of each set, that score highest for each direction."""
+    rows = len(directions)
+    numbers, scores = np.zeros((rows, 1), np.int64), np.zeros((rows, 1))
+    for members in sets:
+        chosen, added = _highest(directions @ members.T, count)
+        numbers = (numbers[:, :, None] * len(members) + chosen[:, None]).reshape(rows, -1)
+        best, scores = _highest((scores[:, :, None] + added[:, None]).reshape(rows, -1), count)
+        numbers = np.take_along_axis(numbers, best, 1)
+    return numbers
+
+
+def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's highest scores, in falling order."""
+    columns = np.argpartition(-scores, count - 1)[:, :count]
+    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(scores, columns, 1)), 1)
+    return columns, np.take_along_axis(scores, columns, 1)
 
 
 def _search_cell(cell: pa.Table, index: PivotIndex) -> pa.Table:
@@ -201,11 +239,15 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _unit(_matrix(vectors).astype(np.float64))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     """Rows of length one. Scaling first keeps the squares of extreme values finite."""
-    rows = rows / np.abs(rows).max(1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = rows / np.abs(rows).max(-1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=-1, keepdims=True)

@@ -6,6 +6,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql.types import ArrayType, FloatType
 
 from rowrelay.functions.types import BIGINT, INT, schema_of
@@ -97,5 +98,18 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert embeddings.measure_recall(table) >= 0.95
 
 
+@pytest.mark.parametrize("label_size", [10**8, 10**11])
+def test_the_index_of_a_huge_label_has_short_lists_and_the_same_recall(spark, label_size):
+    index = PivotIndex().sized_for(label_size)
+    assert label_size * index.lists / index.pivots**index.sets < 3_000
+    random = np.random.default_rng(2)
+    starts = random.normal(size=(500, 64))
+    starts /= np.linalg.norm(starts, axis=1, keepdims=True)
+    table = vectors(spark, as_rows([*starts, *turned(starts, 0.9301, random)]))
+    found = rows_of(embeddings.near_duplicate_classes(table, index).where("n_links > 0"))
+    assert all((row["n_links"], row["component_id"]) == (1, row["vec_id"] % 500) for row in found)
+    assert len(found) >= 0.95 * 1000
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert embeddings.near_duplicate_classes(vectors(spark, [])).isEmpty()
