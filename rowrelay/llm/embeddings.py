@@ -5,6 +5,9 @@ the same order. Each vector is described by its nearest pivots and entered into
 of the first few. Within a list, vectors that share enough pivots are candidates, and candidates
 are verified by their exact cosine. So no link is false, and no vector's partners are capped.
 
+The lists are first searched without the vectors, by a 32-byte sketch that says which of each two
+reference points is the nearer. A whole vector goes only to the lists where its sketch has a match.
+
 The pivots are random directions. The chance of finding a pair then depends on its angle alone,
 whereas pivots drawn from the data would crowd into large groups of near copies and split them.
 A very large label needs more pivots than a vector can be scored against. Its pivots are the sums of
@@ -33,7 +36,11 @@ from rowrelay.sources.scratch import checkpoint
 MIN_PIVOTS = 64
 MAX_PIVOTS = 16_384
 
+_LIST = ["label", "length", "pivot"]
 _LISTS_FOR_SUMS = 4
+_SKETCH_BITS = 256
+_SKETCH_BLOCK_FACTOR = 16
+_SKETCH_TILE_ROWS = 32
 _SCORES_AT_ONCE = 1 << 21
 _IS_COMPARABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -56,7 +63,8 @@ class PivotIndex:
         nearest: How many of its nearest pivots describe a vector.
         lists: In the lists of how many of them it is entered.
         min_shared: How many of their ``nearest`` pivots candidates have in common.
-        block_rows: A longer list is searched in blocks of this size, by several tasks.
+        sketch_miss: The chance that the sketches of a pair right at ``min_cosine`` do not match.
+        block_rows: A longer list is searched in blocks of this many vectors, by several tasks.
     """
 
     min_cosine: float = 0.93
@@ -65,6 +73,7 @@ class PivotIndex:
     nearest: int = 16
     lists: int = 6
     min_shared: int = 3
+    sketch_miss: float = 1e-6
     block_rows: int = 512
     seed: int = 0
 
@@ -82,6 +91,17 @@ class PivotIndex:
         pivots = math.ceil(math.cbrt(vectors * lists**2 / 2))
         return replace(self, pivots=pivots, sets=2, lists=lists, nearest=nearest)
 
+    @property
+    def sketch_radius(self) -> int:
+        """The most bits in which matching sketches differ. Each does so with chance angle / pi."""
+        chance, beyond = math.acos(self.min_cosine) / math.pi, 0.0
+        for bits in range(_SKETCH_BITS, 0, -1):
+            agreeing = _SKETCH_BITS - bits
+            beyond += math.comb(_SKETCH_BITS, bits) * chance**bits * (1 - chance) ** agreeing
+            if beyond >= self.sketch_miss:
+                return bits
+        return 0
+
 
 def near_duplicate_classes(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label and length by cosine.
@@ -125,7 +145,7 @@ def near_duplicate_classes(vectors: DataFrame, index: PivotIndex = PivotIndex())
 
 def measure_recall(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> float:
     """The share of all links that the index finds. This compares all pairs, so pass a sample."""
-    exhaustive = replace(index, pivots=1, nearest=1, lists=1, min_shared=1)
+    exhaustive = replace(index, pivots=1, nearest=1, lists=1, min_shared=1, sketch_miss=0)
     found, existing = (
         near_duplicate_classes(vectors, used).agg(F.sum("n_links")).first()[0]
         for used in (index, exhaustive)
@@ -138,41 +158,68 @@ def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     if index.pivots is None:
         largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         index = index.sized_for(largest)
-    described = checkpoint(nodes.drop("digest").withColumn("nearest", _nearest_pivots(index)))
-    postings = extend(
-        described, length="size(embedding)", pivot=f"explode(slice(nearest, 1, {index.lists}))"
+    described = nodes.withColumn("description", _describe(index)).selectExpr(
+        *nodes.drop("digest").columns,
+        "description.*",
+        "size(embedding) AS length",
+        "xxhash64(node) AS node_hash",
     )
+    described = extend(checkpoint(described), listed=f"slice(nearest, 1, {index.lists})")
+    matched = described.join(_matching_lists(described, index), "node_hash")
+    postings = extend(matched, pivot="explode(array_intersect(listed, matching))")
     node_type = nodes.schema["node"].dataType
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, index)
 
-    cells = block_pairs(postings, ["label", "length", "pivot"], index.block_rows)
+    postings = postings.select(*_LIST, "node", "embedding", "copies", "nearest")
+    cells = block_pairs(postings, _LIST, index.block_rows)
     return cells.applyInArrow(search, schema_of(node=node_type, next=node_type, partners=BIGINT))
 
 
-def _nearest_pivots(index: PivotIndex) -> Column:
-    """The numbers of each embedding's nearest pivots, the nearest first."""
-    nearest = min(index.nearest, index.pivots)
-    step = _SCORES_AT_ONCE // max(index.pivots, nearest**2) + 1
+def _matching_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """For each ``node_hash``, the pivots in whose lists there is a ``matching`` sketch, if any."""
+    postings = described.selectExpr(
+        "node_hash AS node", "label", "length", "sketch", "explode(listed) AS pivot"
+    )
+    radius = index.sketch_radius
+
+    def screen(cell: pa.Table) -> pa.Table:
+        return cell.select(["node", "pivot"]).filter(_has_matching_sketch(cell, radius))
+
+    cells = block_pairs(postings, _LIST, _SKETCH_BLOCK_FACTOR * index.block_rows)
+    matches = cells.applyInArrow(screen, schema_of(node=BIGINT, pivot=BIGINT))
+    lists = aggregate(matches, ["node"], matching="collect_set(pivot)")
+    return checkpoint(lists.withColumnRenamed("node", "node_hash"))
+
+
+def _describe(index: PivotIndex) -> Column:
+    """The numbers of each embedding's ``nearest`` pivots, the nearest first, and its ``sketch``."""
+    count = min(index.nearest, index.pivots)
+    step = _SCORES_AT_ONCE // max(index.pivots, count**2, _SKETCH_BITS) + 1
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         @cache
-        def sets_for(length: int) -> np.ndarray:
+        def references(length: int) -> tuple[np.ndarray, np.ndarray]:
             random = np.random.default_rng(index.seed)
-            return _unit(random.normal(size=(index.sets, index.pivots, length)))
+            sets = _unit(random.normal(size=(index.sets, index.pivots, length)))
+            firsts, seconds = _unit(random.normal(size=(2, _SKETCH_BITS, length)))
+            return sets, firsts - seconds
 
         for vectors in batches:
             lengths = pc.list_value_length(vectors).to_numpy()
-            found = np.empty((len(vectors), nearest), np.int64)
+            nearest = np.empty((len(vectors), count), np.int64)
+            sketches = np.empty((len(vectors), _SKETCH_BITS // 8), np.uint8)
             for length in np.unique(lengths):
-                rows = np.flatnonzero(lengths == length)
+                rows, (sets, contrasts) = np.flatnonzero(lengths == length), references(length)
                 for some in np.split(rows, range(step, len(rows), step)):
                     directions = _directions(vectors.take(some))
-                    found[some] = _nearest_sums(directions, sets_for(length), nearest)
-            yield _lists(found)
+                    nearest[some] = _nearest_sums(directions, sets, count)
+                    sketches[some] = np.packbits(directions @ contrasts.T > 0, axis=1)
+            fields = [_lists(nearest), _lists(sketches.view(np.int64))]
+            yield pa.StructArray.from_arrays(fields, ["nearest", "sketch"])
 
-    return F.arrow_udf(describe, "array<bigint>")("embedding")
+    return F.arrow_udf(describe, "nearest array<bigint>, sketch array<bigint>")("embedding")
 
 
 def _nearest_sums(directions: np.ndarray, sets: np.ndarray, count: int) -> np.ndarray:
@@ -194,6 +241,19 @@ def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, np.take_along_axis(scores, columns, 1)
 
 
+def _has_matching_sketch(cell: pa.Table, radius: int) -> np.ndarray:
+    """For each row of a cell, whether another on the opposite side is within the radius."""
+    left, right = sides(cell)
+    sketches = _matrix(cell["sketch"]).view(np.uint64)
+    right_words, matched = sketches[right].T.copy(), np.zeros(len(cell), bool)
+    for tile in np.split(left, range(_SKETCH_TILE_ROWS, len(left), _SKETCH_TILE_ROWS)):
+        distances = np.bitwise_count(sketches[tile, :, None] ^ right_words).sum(1, dtype=np.uint16)
+        matches = (distances <= radius) & (tile[:, None] != right)
+        matched[tile] |= matches.any(1)
+        matched[right] |= matches.any(0)
+    return matched
+
+
 def _search_cell(cell: pa.Table, index: PivotIndex) -> pa.Table:
     left, right = sides(cell)
     nearest = _matrix(cell["nearest"])

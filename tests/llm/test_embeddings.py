@@ -111,5 +111,13 @@ def test_the_index_of_a_huge_label_has_short_lists_and_the_same_recall(spark, la
     assert len(found) >= 0.95 * 1000
 
 
+def test_the_sketch_radius_follows_from_the_threshold_and_the_allowed_misses():
+    differing = np.random.default_rng(3).binomial(256, math.acos(0.93) / math.pi, 1_000_000)
+    radius = PivotIndex(sketch_miss=0.01).sketch_radius
+    assert (differing > radius).mean() < 0.01 <= (differing >= radius).mean()
+    assert radius < PivotIndex().sketch_radius < PivotIndex(min_cosine=0.8).sketch_radius
+    assert PivotIndex(sketch_miss=0).sketch_radius == 256
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert embeddings.near_duplicate_classes(vectors(spark, [])).isEmpty()
