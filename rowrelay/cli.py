@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 import rowrelay.queries
 from rowrelay.operators.layouts import Layouts
 from rowrelay.plans import topology
-from rowrelay.plans.evolution import EvolvingSubscriber
+from rowrelay.plans.evolution import ORIGINAL_NAMES, EvolvingSubscriber
 from rowrelay.plans.recovery import replay_dead_letters
 from rowrelay.plans.replicas import LiveReplica, seed_replicas, store_as_of
-from rowrelay.plans.subscriber import Subscriber
+from rowrelay.plans.subscriber import DEAD_LETTERS, Subscriber
 from rowrelay.queries.common import order_log, starting_orders
-from rowrelay.sales import ORDERS, PUBLISHED, REPLICATED
+from rowrelay.sales import ORDERS, REPLICATED
 from rowrelay.session import session_builder
 from rowrelay.sources.store import Store
 from rowrelay.sources.streams import landing_folder
@@ -110,8 +110,12 @@ def _resync(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Retry a subscriber's dead letters that lacked a schema."""
-    return replay_dead_letters(Subscriber(Store(spark, options.store), PUBLISHED))
+    """Retry the dead letters that lacked a schema, and apply those that can now be read."""
+    store = Store(spark, options.store)
+    kind = EvolvingSubscriber if store.snapshot().has(ORIGINAL_NAMES) else Subscriber
+    is_shared = "subscriber_id" in store.read(DEAD_LETTERS).columns
+    specs = [spec.per("subscriber_id") if is_shared else spec for spec in REPLICATED]
+    return replay_dead_letters(kind(store, specs))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

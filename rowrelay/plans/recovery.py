@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.operators import inbound, rejects
-from rowrelay.plans.subscriber import DEAD_LETTERS, Subscriber
+from rowrelay.plans.subscriber import DEAD_LETTERS, RECOVERED_MESSAGES, Subscriber
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.spec import TableSpec
 
-RECOVERED_MESSAGES = "recovered_messages"
-
 
 def recovered_table(spec: TableSpec) -> str:
     """The stored table with the typed changes that were recovered for this one."""
@@ -23,9 +21,10 @@ def recovered_table(spec: TableSpec) -> str:
 def replay_dead_letters(subscriber: Subscriber) -> DataFrame:
     """Read each ``no_schema`` dead letter by the next schema that lists its table, and report.
 
-    Recovered messages are stored as typed changes at their original place in the log, ready for
-    ``LiveReplica.merge``. They are noted in the same commit, so a later replay skips them. The dead
-    letters themselves stay as they are.
+    Recovered messages are stored as typed changes, and take their original place in the log of the
+    seeded replicas. They are noted in the same commit, so a later replay skips them. Should the
+    schema that was really in force still arrive, it overrules the replay. The dead letters
+    themselves stay as they are.
     """
     store, specs = subscriber.store, subscriber.specs
     with store.transaction() as transaction:
@@ -38,6 +37,6 @@ def replay_dead_letters(subscriber: Subscriber) -> DataFrame:
             rejects.judge_by_next_schema(inbound.inspect(waiting, specs), layouts, specs)
         )
         recovered = {recovered_table(spec): inbound.shred(retried, spec).rows for spec in specs}
-        recovered[RECOVERED_MESSAGES] = retried.where("reason IS NULL").select(*key, "schema_seq")
         in_parallel(store.spark, [partial(transaction.append, *item) for item in recovered.items()])
+        subscriber.recover(transaction, retried.where("reason IS NULL"))
     return rejects.replay_report(retried, specs)

@@ -5,6 +5,7 @@ A subscriber's store holds:
 * ``inbox``: every message received, once,
 * ``schemas`` and ``registry``: all sound schema messages, and the latest of each publisher,
 * ``dead_letters``: the rejected messages, untouched, with the reason,
+* ``recovered_messages``: those of them that a replay has read by a later schema,
 * a ``LiveReplica`` for each table that was seeded.
 
 The state depends only on which messages have arrived, not on how they were split into batches.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.sql import literal, quoted
-from rowrelay.operators import inbound
+from rowrelay.operators import inbound, rejects
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
@@ -37,6 +38,7 @@ INBOX = "inbox"
 SCHEMAS = "schemas"
 REGISTRY = "registry"
 DEAD_LETTERS = "dead_letters"
+RECOVERED_MESSAGES = "recovered_messages"
 
 _HIGH_WATER = "high_water"
 
@@ -116,6 +118,18 @@ class Subscriber:
         """Add queue rows to the state."""
         self._handle_new(transaction, new_messages(transaction, queue, is_distinct=is_distinct))
 
+    def recover(self, transaction: Transaction, retried: DataFrame) -> None:
+        """Apply dead letters that ``judge_by_next_schema`` accepted, and note how to read them."""
+        noted = retried.select(*inbound.message_key(retried), "schema_seq", "column_ids")
+        transaction.append(RECOVERED_MESSAGES, noted)
+        inspected = retried.drop("schema_seq", "column_ids", "reason")
+        merges = [
+            partial(self._merge, transaction, spec, inspected, None)
+            for spec in self.specs
+            if LiveReplica(spec).is_seeded(transaction)
+        ]
+        in_parallel(self.store.spark, merges)
+
     def _handle_new(
         self, transaction: Transaction, messages: DataFrame, reread: DataFrame | None = None
     ) -> None:
@@ -163,7 +177,16 @@ class Subscriber:
         return inbound.inspect(messages, self.specs)
 
     def _changes(self, snapshot: Snapshot, inspected: DataFrame, spec: TableSpec) -> ChangeLog:
-        return inbound.shred(inbound.judge(inspected, self.layouts(snapshot), [spec]), spec)
+        return inbound.shred(self._judge(snapshot, inspected, self.layouts(snapshot), spec), spec)
+
+    def _judge(
+        self, snapshot: Snapshot, inspected: DataFrame, layouts: Layouts, spec: TableSpec
+    ) -> DataFrame:
+        """The verdicts that count for the replica, where recovered dead letters are accepted."""
+        judged = inbound.judge(inspected, layouts, [spec])
+        if not snapshot.has(RECOVERED_MESSAGES):
+            return judged
+        return rejects.accept_recovered(judged, snapshot.read(RECOVERED_MESSAGES))
 
     def _mark_late(self, snapshot: Snapshot, messages: DataFrame) -> DataFrame:
         """A message is late if an earlier batch had a greater seq from its publisher."""
@@ -246,7 +269,10 @@ class Subscriber:
         inbox = transaction.read(INBOX)
         updates = inbox.where(f"op = 'U' AND header_defect IS NULL AND seq >= {from_seq}L")
         before = inbound.judge(updates, earlier_layouts, self.specs)
-        before = extend(before, _was_applied="reason IS NULL", _earlier_ids="column_ids")
+        before = extend(before, _earlier_ids="column_ids")
+        if transaction.has(RECOVERED_MESSAGES):
+            before = rejects.accept_recovered(before, transaction.read(RECOVERED_MESSAGES))
+        before = extend(before, _was_applied="reason IS NULL")
         now = inbound.judge(
             before.drop("reason", "column_ids"), self.layouts(transaction), self.specs
         )

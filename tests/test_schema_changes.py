@@ -10,6 +10,7 @@ import pytest
 from rowrelay import TableSpec
 from rowrelay.functions.types import BIGINT, INT, TEXT, schema_of
 from rowrelay.plans.evolution import ADDED, EvolvingSubscriber
+from rowrelay.plans.recovery import replay_dead_letters
 from rowrelay.plans.subscriber import DEAD_LETTERS, Subscriber
 from rowrelay.sources import store as store_module
 from rowrelay.sources.tables import QUEUE
@@ -73,6 +74,22 @@ def test_late_schemas_revive_reinterpret_and_void_an_update(subscriber, store):
     assert state(schema(3)) == ("Rex", 3, ["no_schema"])
 
 
+@pytest.mark.parametrize("kind", [Subscriber, EvolvingSubscriber])
+def test_a_replayed_update_holds_until_its_own_schema_arrives(subscriber, store, kind):
+    handler = kind(store, subscriber.specs)
+
+    def state(*messages):
+        [pet] = after(handler, store, *messages) if messages else rows_of(store.read("pets"))
+        return pet["name"], pet["age"]
+
+    early, later = change(2, "U", [2], id=1, name="Max", age=4), change(9, "U", [3], id=1, age=5)
+    assert state(early, schema(5, ID=1, Name=2, Age=3), later) == ("Rex", 5)
+    replay_dead_letters(handler)
+    assert state() == ("Max", 5)
+    assert state(schema(7, ID=1, Name=2, Age=4)) == ("Max", 3)
+    assert state(schema(1, ID=1, Name=3, Age=2)) == ("Rex", 4)
+
+
 @pytest.fixture
 def evolved(subscriber, store):
     """Handles a batch, and gives each pet as (name, age, leg count, texts of added columns)."""
