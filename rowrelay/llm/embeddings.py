@@ -39,8 +39,8 @@ MAX_PIVOTS = 16_384
 _LIST = ["label", "length", "pivot"]
 _LISTS_FOR_SUMS = 4
 _SKETCH_BITS = 256
-_SKETCH_BLOCK_FACTOR = 16
 _SKETCH_TILE_ROWS = 32
+_MAX_SKETCH_BLOCK_ROWS = 50_000
 _SCORES_AT_ONCE = 1 << 21
 _IS_COMPARABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -155,8 +155,8 @@ def measure_recall(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> floa
 
 def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     """For each list and linked ``node``: its ``partners`` there, and the ``next`` of its class."""
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     if index.pivots is None:
-        largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         index = index.sized_for(largest)
     described = nodes.withColumn("description", _describe(index)).selectExpr(
         *nodes.drop("digest").columns,
@@ -165,7 +165,7 @@ def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
         "xxhash64(node) AS node_hash",
     )
     described = extend(checkpoint(described), listed=f"slice(nearest, 1, {index.lists})")
-    matched = described.join(_matching_lists(described, index), "node_hash")
+    matched = described.join(_matching_lists(described, index, largest), "node_hash")
     postings = extend(matched, pivot="explode(array_intersect(listed, matching))")
     node_type = nodes.schema["node"].dataType
 
@@ -177,8 +177,11 @@ def _search(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     return cells.applyInArrow(search, schema_of(node=node_type, next=node_type, partners=BIGINT))
 
 
-def _matching_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """For each ``node_hash``, the pivots in whose lists there is a ``matching`` sketch, if any."""
+def _matching_lists(described: DataFrame, index: PivotIndex, largest_label: int) -> DataFrame:
+    """For each ``node_hash``, the pivots in whose lists there is a ``matching`` sketch, if any.
+
+    Cutting a list into blocks copies its entries, so only unusually long lists are cut.
+    """
     postings = described.selectExpr(
         "node_hash AS node", "label", "length", "sketch", "explode(listed) AS pivot"
     )
@@ -187,7 +190,9 @@ def _matching_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
     def screen(cell: pa.Table) -> pa.Table:
         return cell.select(["node", "pivot"]).filter(_has_matching_sketch(cell, radius))
 
-    cells = block_pairs(postings, _LIST, _SKETCH_BLOCK_FACTOR * index.block_rows)
+    usual_length = largest_label * index.lists // index.pivots**index.sets
+    block_rows = max(index.block_rows, min(2 * usual_length, _MAX_SKETCH_BLOCK_ROWS))
+    cells = block_pairs(postings, _LIST, block_rows)
     matches = cells.applyInArrow(screen, schema_of(node=BIGINT, pivot=BIGINT))
     lists = aggregate(matches, ["node"], matching="collect_set(pivot)")
     return checkpoint(lists.withColumnRenamed("node", "node_hash"))
