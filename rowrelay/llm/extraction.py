@@ -5,37 +5,43 @@ shows the long substrings that recur on distinct pages. Blocks covered by those
 template and go, and the runs that a page has to itself stay. Markup settles what repetition
 cannot: reader comments, which are unique, and hosts with a single page.
 
-A host too large for one suffix array is dealt at random over several, each of which sees all that
-is frequent on the host. For what is rare, fingerprints of all blocks are compared across the whole
-host, and each group is told which of its blocks recur. Visible text is shuffled once, compressed.
+A host too large for one suffix array is dealt at random over several groups. Each counts its pages
+for every window of ``min_tokens`` tokens. The counts are added up by hash across the whole host and
+handed back to the groups. Visible text is shuffled once, compressed.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict, deque
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
 from rowrelay.functions.types import BIGINT, BINARY, TEXT, schema_of
 from rowrelay.llm.documents import per_text
 from rowrelay.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, read_blocks
 from rowrelay.llm.suffix_array import stream_support
+from rowrelay.llm.window_counts import WindowCounts, window_hashes
 from rowrelay.operators.frames import aggregate, extend
 from rowrelay.operators.joins import lookup_join
-from rowrelay.sources.scratch import checkpoint, checkpoint_counted
+from rowrelay.sources.scratch import checkpoint_counted
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _MIN_GROUP_PAGES = 16
+# A host's windows are added up in shares, each with about as many as this many groups have.
+_GROUPS_PER_SHARE = 4
 _EXTRACTED = schema_of(text=TEXT, n_chars=BIGINT, n_blocks=BIGINT, n_repeats_removed=BIGINT)
+_DIGESTS = schema_of(its_host=TEXT, its_group=BIGINT, digest=BINARY)
+_COUNTS = schema_of(its_host=TEXT, its_group=BIGINT, share=BIGINT, counts=BINARY)
 
 _Page = tuple[Block, ...]
 
@@ -76,13 +82,14 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     dealt = _dealt(pages, settings)
     blocks = per_text(_packed, BINARY, "html").alias("blocks")
 
-    def extract(group: pa.Table, recurring: pa.Table) -> pa.Table:
-        return _extract_group(group, set(recurring["print"].to_pylist()), settings)
+    def extract(group: pa.Table, totals: pa.Table) -> pa.Table:
+        return _extract_group(group, _counts_in(totals), settings)
 
-    groups = dealt.select("host", "group", "page_id", "url", blocks).groupBy("host", "group")
-    recurring = _recurring_blocks(dealt, settings.min_tokens).groupBy("its_host", "its_group")
+    rows = dealt.select("host", "group", "groups", "page_id", "url", blocks)
+    groups = rows.groupBy("host", "group")
+    totals = _host_counts(groups, settings.min_tokens).groupBy("its_host", "its_group")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], *_EXTRACTED])
-    return groups.cogroup(recurring).applyInArrow(extract, schema)
+    return groups.cogroup(totals).applyInArrow(extract, schema)
 
 
 def _dealt(pages: DataFrame, settings: Extraction) -> DataFrame:
@@ -98,20 +105,67 @@ def _dealt(pages: DataFrame, settings: Extraction) -> DataFrame:
     return extend(sized, group="pmod(xxhash64(page_id, url), coalesce(groups, 1))")
 
 
-def _recurring_blocks(dealt: DataFrame, min_tokens: int) -> DataFrame:
-    """For each group of a large host, the ``print`` of its blocks that two distinct pages have."""
-    prints = per_text(
-        lambda html: _fingerprints(tuple(read_blocks(html.decode())), min_tokens),
-        ArrayType(BIGINT),
-        "html",
-    )
-    pages = dealt.where("groups > 1").select("host", "group", prints.alias("prints"))
-    pages = checkpoint(extend(pages, page="hash(prints)"))
-    blocks = extend(pages, print="explode(array_distinct(prints))")
-    recurring = aggregate(blocks, ["host", "print"], recurs="min(page) < max(page)")
-    recurring = recurring.where("recurs").hint("shuffle_hash")
-    found = lookup_join(blocks, recurring, ["host", "print"], "left_semi")
-    return found.selectExpr("host AS its_host", "group AS its_group", "print").distinct()
+def _host_counts(groups: GroupedData, min_tokens: int) -> DataFrame:
+    """For each group of a large host, on how many distinct pages of the host its windows occur.
+
+    A page with copies in several groups is counted by the first of them.
+    """
+
+    def count_windows(group: pa.Table, counted: pa.Table) -> pa.Table:
+        return _group_counts(group, set(counted["digest"].to_pylist()), min_tokens)
+
+    digests = groups.applyInArrow(_digests, _DIGESTS)
+    firsts = aggregate(digests, ["its_host", "digest"], its_group="min(its_group)")
+    with_firsts = groups.cogroup(firsts.groupBy("its_host", "its_group"))
+    counts = with_firsts.applyInArrow(count_windows, _COUNTS)
+    return counts.groupBy("its_host", "share").applyInArrow(_add_up, _COUNTS)
+
+
+def _digests(group: pa.Table) -> pa.Table:
+    host, number = group["host"][0].as_py(), group["group"][0].as_py()
+    pages = _pages_if_split(group)
+    return _table([(host, number, xxh3_128_digest(page)) for page in pages], _DIGESTS)
+
+
+def _group_counts(group: pa.Table, counted: set[bytes], min_tokens: int) -> pa.Table:
+    """All windows of a group, by share, with how many of the ``counted`` pages have each."""
+    if not (pages := _pages_if_split(group)):
+        return _table([], _COUNTS)
+    host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
+    streams, _, vocabulary = _numbered(list(map(_unpacked, pages)))
+    is_counted = [xxh3_128_digest(page) in counted for page in pages]
+    counts = WindowCounts.of(window_hashes(streams, vocabulary, min_tokens), is_counted)
+    shares = counts.split(groups // _GROUPS_PER_SHARE + 1)
+    return _table([(host, number, share, part.packed()) for share, part in shares], _COUNTS)
+
+
+def _add_up(share: pa.Table) -> pa.Table:
+    """The totals of a share's repeated windows, for each group that has counted fewer itself."""
+    host, number = share["its_host"][0].as_py(), share["share"][0].as_py()
+    parts, rows = _counts_in(share), []
+    total = WindowCounts.total(parts)
+    repeated = total.take(total.counts > 1)
+    for group, own in zip(share["its_group"].to_pylist(), parts, strict=True):
+        on_host = WindowCounts(own.hashes, repeated.look_up(own.hashes))
+        if (is_more := on_host.counts > own.counts).any():
+            rows.append((host, group, number, on_host.take(is_more).packed()))
+    return _table(rows, _COUNTS)
+
+
+def _pages_if_split(group: pa.Table) -> list[bytes]:
+    """The group's distinct packed pages that have text, or none if it is its host's only group."""
+    if not group["groups"][0].is_valid:
+        return []
+    return list(set(group["blocks"].to_pylist()) - {_packed(b"")})
+
+
+def _counts_in(rows: pa.Table) -> list[WindowCounts]:
+    return list(map(WindowCounts.unpacked, rows["counts"].to_pylist()))
+
+
+def _table(rows: list[tuple], schema: StructType) -> pa.Table:
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def _packed(html: bytes) -> bytes:
@@ -122,26 +176,14 @@ def _unpacked(packed: bytes) -> _Page:
     return tuple(map(Block._make, json.loads(zstandard.decompress(packed))))
 
 
-def _fingerprints(page: _Page, min_tokens: int) -> list[int]:
-    """A hash of each block's words, and of a short block's preceding tokens as well."""
-    prints, recent = [], deque(maxlen=min_tokens)
-    for block in page:
-        # In a long block, the first of these tokens is all words but the last few.
-        recent.extend([*block.markup.split(), *block.text.rsplit(" ", min_tokens - 1)])
-        prints.append(xxh64_intdigest(" ".join(recent).encode()) >> 1)
-    return prints
-
-
-def _extract_group(group: pa.Table, recurring: set[int], settings: Extraction) -> pa.Table:
+def _extract_group(group: pa.Table, totals: list[WindowCounts], settings: Extraction) -> pa.Table:
     pages = list(map(_unpacked, group["blocks"].to_pylist()))
     distinct = [page for page in dict.fromkeys(pages) if page]
+    on_host = WindowCounts.total(totals) if totals else None
     template_from = max(settings.min_template_pages, settings.template_share * len(distinct))
     results = {(): ("", 0, 0, 0)}
-    all_supports = _block_supports(distinct, settings.min_tokens)
+    all_supports = _block_supports(distinct, on_host, settings.min_tokens)
     for page, supports in zip(distinct, all_supports, strict=True):
-        if recurring:
-            prints = _fingerprints(page, settings.min_tokens)
-            supports = np.maximum(supports, [1 + (found in recurring) for found in prints])
         keeps = _choose(page, supports, template_from)
         text = "\n\n".join(block.text for block, keep in zip(page, keeps, strict=True) if keep)
         results[page] = (text, len(text), len(page), int(np.sum(~keeps & (supports > 1))))
@@ -150,19 +192,32 @@ def _extract_group(group: pa.Table, recurring: set[int], settings: Extraction) -
     return pa.table({"page_id": group["page_id"], "url": group["url"], **extracted})
 
 
-def _block_supports(pages: list[_Page], min_tokens: int) -> list[np.ndarray]:
+def _block_supports(
+    pages: list[_Page], on_host: WindowCounts | None, min_tokens: int
+) -> list[np.ndarray]:
     """For each block of each page, on how many pages more than half of its words recur."""
     if not pages:
         return []
+    streams, all_spans, vocabulary = _numbered(pages)
+    windows = [] if on_host is None else window_hashes(streams, vocabulary, min_tokens)
+    known = [np.minimum(on_host.look_up(hashes), 2) for hashes in windows]
+    supports = stream_support(streams, min_tokens, known)
+    return [
+        np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in spans])
+        for support, spans in zip(supports, all_spans, strict=True)
+    ]
+
+
+def _numbered(
+    pages: list[_Page],
+) -> tuple[list[np.ndarray], list[list[tuple[int, int]]], list[str]]:
+    """Each page's tokens as places in a vocabulary, the spans of its blocks, and the vocabulary."""
     numbers = defaultdict(count().__next__)
     streams, all_spans = [], []
     for tokens, spans in map(_token_stream, pages):
         streams.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
         all_spans.append(spans)
-    return [
-        np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in spans])
-        for support, spans in zip(stream_support(streams, min_tokens), all_spans, strict=True)
-    ]
+    return streams, all_spans, list(numbers)
 
 
 def _token_stream(page: _Page) -> tuple[list[str], list[tuple[int, int]]]:

@@ -28,11 +28,16 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def stream_support(streams: Sequence[np.ndarray], min_length: int) -> list[np.ndarray]:
+def stream_support(
+    streams: Sequence[np.ndarray], min_length: int, at_least: Sequence[np.ndarray] = ()
+) -> list[np.ndarray]:
     """For each token, the most streams that share a substring of ``min_length`` or more around it.
 
     Tokens are integers from 0. The streams are concatenated, each with an end mark of its own.
     Suffixes with a long common prefix then stand next to each other in the suffix array.
+
+    If the streams are part of a larger set, ``at_least`` gives for each how many of that set are
+    known to have the ``min_length`` tokens from each of its positions on.
     """
     ended = [np.append(stream, -1 - number) for number, stream in enumerate(streams)]
     tokens, sizes = np.concatenate(ended), list(map(len, ended))
@@ -48,6 +53,9 @@ def stream_support(streams: Sequence[np.ndarray], min_length: int) -> list[np.nd
     distinct = memberships[np.diff(memberships, prepend=-1) > 0]
     starting_here = np.empty(len(tokens), np.int64)
     starting_here[order] = np.bincount(distinct // len(streams))[interval]
+    for start, known in zip(np.cumsum([0, *sizes]), at_least, strict=False):
+        found = starting_here[start : start + len(known)]
+        np.maximum(found, known, out=found)
     support = starting_here.copy()
     for shift in range(1, min_length):
         np.maximum(support[shift:], starting_here[:-shift], out=support[shift:])

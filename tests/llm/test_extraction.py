@@ -85,6 +85,16 @@ def test_a_rare_repeat_is_found_across_groups_and_a_bare_template_leaves_nothing
     assert extracted(spark, pages) == ["", *articles[:6]]
 
 
+@pytest.mark.parametrize("group_pages", [256, 4])
+def test_a_rare_notice_goes_although_each_page_words_its_ends_differently(spark, group_pages):
+    articles = [prose(number, 30) for number in range(60)]
+    pages = [
+        f"<div><p>{article}</div><div>Day {number}: {prose(100 + number // 2, 14)} No. {number}"
+        for number, article in enumerate(articles)
+    ]
+    assert extracted(spark, pages, Extraction(group_pages=group_pages)) == articles
+
+
 def test_a_line_in_every_article_is_template_but_near_copies_are_not(spark):
     def page(*blocks):
         return f"<article>{paragraphs(blocks)}</article>"
