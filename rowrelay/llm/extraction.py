@@ -7,7 +7,7 @@ cannot: reader comments, which are unique, and hosts with a single page.
 
 A host too large for one suffix array is dealt at random over several groups. Each counts its pages
 for every window of ``min_tokens`` tokens. The counts are added up by hash across the whole host and
-handed back to the groups. Visible text is shuffled once, compressed.
+handed back, so no text depends on the groups. Visible text is shuffled once, compressed.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _MIN_GROUP_PAGES = 16
 # A host's windows are added up in shares, each with about as many as this many groups have.
 _GROUPS_PER_SHARE = 4
+# Added to the window hashes of every page, so that its total is the host's distinct pages.
+_EVERY_PAGE = np.zeros(1, np.uint64)
 _EXTRACTED = schema_of(text=TEXT, n_chars=BIGINT, n_blocks=BIGINT, n_repeats_removed=BIGINT)
 _DIGESTS = schema_of(its_host=TEXT, its_group=BIGINT, digest=BINARY)
 _COUNTS = schema_of(its_host=TEXT, its_group=BIGINT, share=BIGINT, counts=BINARY)
@@ -54,8 +56,8 @@ class Extraction:
 
     Attributes:
         min_tokens: The length from which a shared substring counts.
-        template_share: Within the content it takes this share of the distinct pages, because
-            articles quote each other.
+        template_share: Within the content it takes this share of the host's distinct pages,
+            because articles quote each other.
         min_template_pages: And it takes this many pages.
         group_pages: About how many pages go into one suffix array at most.
         group_bytes: Large pages come in smaller groups, of about this much HTML.
@@ -134,7 +136,8 @@ def _group_counts(group: pa.Table, counted: set[bytes], min_tokens: int) -> pa.T
     host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
     streams, _, vocabulary = _numbered(list(map(_unpacked, pages)))
     is_counted = [xxh3_128_digest(page) in counted for page in pages]
-    counts = WindowCounts.of(window_hashes(streams, vocabulary, min_tokens), is_counted)
+    windows = window_hashes(streams, vocabulary, min_tokens)
+    counts = WindowCounts.of([np.append(hashes, _EVERY_PAGE) for hashes in windows], is_counted)
     shares = counts.split(groups // _GROUPS_PER_SHARE + 1)
     return _table([(host, number, share, part.packed()) for share, part in shares], _COUNTS)
 
@@ -180,7 +183,8 @@ def _extract_group(group: pa.Table, totals: list[WindowCounts], settings: Extrac
     pages = list(map(_unpacked, group["blocks"].to_pylist()))
     distinct = [page for page in dict.fromkeys(pages) if page]
     on_host = WindowCounts.total(totals) if totals else None
-    template_from = max(settings.min_template_pages, settings.template_share * len(distinct))
+    host_pages = max(len(distinct), on_host.look_up(_EVERY_PAGE)[0] if totals else 0)
+    template_from = max(settings.min_template_pages, settings.template_share * host_pages)
     results = {(): ("", 0, 0, 0)}
     all_supports = _block_supports(distinct, on_host, settings.min_tokens)
     for page, supports in zip(distinct, all_supports, strict=True):
@@ -200,8 +204,7 @@ def _block_supports(
         return []
     streams, all_spans, vocabulary = _numbered(pages)
     windows = [] if on_host is None else window_hashes(streams, vocabulary, min_tokens)
-    known = [np.minimum(on_host.look_up(hashes), 2) for hashes in windows]
-    supports = stream_support(streams, min_tokens, known)
+    supports = stream_support(streams, min_tokens, [on_host.look_up(hashes) for hashes in windows])
     return [
         np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in spans])
         for support, spans in zip(supports, all_spans, strict=True)

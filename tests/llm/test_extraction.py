@@ -105,6 +105,45 @@ def test_a_line_in_every_article_is_template_but_near_copies_are_not(spark):
     assert near_copies == [f"{own[0]}\n\nDay {number}" for number in range(6)]
 
 
+@pytest.mark.parametrize("group_pages", [256, 8])
+def test_many_copies_of_one_page_neither_hide_the_template_nor_become_it(spark, group_pages):
+    articles = [prose(number, 30) for number in [*range(20), *[0] * 200]]
+    pages = [f"<article>{paragraphs([text, prose(50, 12)])}</article>" for text in articles]
+    assert extracted(spark, pages, Extraction(group_pages=group_pages)) == articles
+
+
+@pytest.mark.parametrize("group_pages", [256, 10])
+@pytest.mark.parametrize("percent", [72, 74, 75, 78])
+def test_the_template_share_is_that_of_the_whole_host(spark, percent, group_pages):
+    articles = [[prose(number, 30)] for number in range(100)]
+    for blocks in articles[:percent]:
+        blocks.append(prose(500, 12))
+    pages = [f"<article>{paragraphs(blocks)}</article>" for blocks in articles]
+    expected = ["\n\n".join(blocks) if percent < 75 else blocks[0] for blocks in articles]
+    texts = extracted(spark, [*pages, None, "<p>"], Extraction(group_pages=group_pages))
+    assert texts == [*expected, "", ""]
+
+
+def test_no_column_depends_on_how_hosts_are_split(spark):
+    draw = random.Random(0)
+
+    def block():
+        words = prose(int(draw.expovariate(0.1)), 16).split()[draw.randrange(3) :]
+        own = prose(draw.randrange(10**6), draw.choice([0, 0, 2, 20]))
+        tag = draw.choice(["p", "p", "div", "div", "article", "footer"])
+        return f"<{tag}>{' '.join(words[: draw.choice([2, 8, 16])])} {own}</{tag}>"
+
+    markups = ["".join(block() for _ in range(draw.randrange(7))) for _ in range(150)]
+    rows = [
+        {"page_id": number, "url": f"http://{number % 3}.example/", "html": draw.choice(markups)}
+        for number in range(360)
+    ]
+    pages = frame(spark, rows, PAGES)
+    whole = rows_of(extract_main_text(pages))
+    for limit in {"group_pages": 1}, {"group_pages": 50}, {"group_bytes": 99}:
+        assert_same_rows(rows_of(extract_main_text(pages, Extraction(**limit))), whole)
+
+
 def test_markup_decides_on_odd_and_solitary_pages(spark):
     long_text = " ".join(prose(1, 50_000).split())
     texts = {
