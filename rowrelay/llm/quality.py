@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
+from xxhash import xxh64_intdigest
 
 from rowrelay.functions.types import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from rowrelay.llm.crf import ChainCrf
@@ -103,8 +104,9 @@ def fit_line_model(
     that labels hardly ever change, and let a header and a footer outvote the text between them.
 
     At most ``max_documents`` documents are drawn by hash, each with at most ``max_lines`` lines,
-    which bounds what is collected. Null ratings are ignored, and of several the lowest counts.
-    Without examples of both labels the result is ``PRIOR_MODEL``.
+    which bounds what is collected. A longer document gives pairs drawn from its whole length. Null
+    ratings are ignored, and of several the lowest counts. Without examples of both labels the
+    result is ``PRIOR_MODEL``.
     """
     draw = F.xxhash64("doc_id")
     ratings = (
@@ -115,7 +117,7 @@ def fit_line_model(
         .limit(max_documents)
     )
     describe = per_text(
-        lambda text: _Lines(text).features()[:max_lines].ravel().tolist(), ArrayType(DOUBLE)
+        lambda text: _drawn_features(text, max_lines).ravel().tolist(), ArrayType(DOUBLE)
     )
     examples = (
         docs.select("doc_id", "text")
@@ -125,6 +127,8 @@ def fit_line_model(
         .take(max_documents)
     )
     width = len(PRIOR_WEIGHTS)
+    # Documents with an odd number of lines go last, where they cannot shift the drawn pairs apart.
+    examples.sort(key=lambda row: len(row.features) // width % 2)
     features = np.fromiter(chain.from_iterable(row.features for row in examples), float)
     features = features.reshape(-1, width)
     is_bad = np.array([row.is_bad for row in examples for _ in row.features[::width]], bool)
@@ -137,6 +141,18 @@ def fit_line_model(
     return PRIOR_MODEL.fitted(features[chains], boilerplate[chains])
 
 
+def _drawn_features(text: bytes, max_lines: int) -> np.ndarray:
+    """The features of all lines or, if those are too many, of neighbouring pairs drawn by hash."""
+    features = _Lines(text).features()
+    if len(features) <= max_lines:
+        return features
+    draw = np.random.default_rng(xxh64_intdigest(text))
+    # Of an odd number of lines, either the first or the last has no partner.
+    starts = np.arange(draw.integers(len(features) % 2 + 1), len(features) - 1, 2)
+    drawn = np.sort(draw.choice(starts, max_lines // 2, replace=False))
+    return features[np.add.outer(drawn, [0, 1]).ravel()]
+
+
 class _Lines:
     """Counts for each line of a text that has a word."""
 

@@ -98,6 +98,22 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
     assert quality.keep_good(clean, quality.QualityRules(model)).count() == 3
 
 
+def test_training_takes_bounded_pairs_of_neighbours_from_whole_documents(spark, monkeypatch):
+    # Line n has n words, so that its features tell where it stood.
+    texts = [
+        "\n".join(prose(seed, n, n) for n in range(1, 102)) if seed % 10 else prose(seed, 200, 200)
+        for seed in range(60)
+    ]
+    labels = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS quality")
+    monkeypatch.setattr(ChainCrf, "fitted", lambda model, features, labels: features)
+    features = quality.fit_line_model(documents(spark, numbered(texts)), labels)
+    lengths = features[..., list(quality.PRIOR_WEIGHTS).index("length")]
+    pairs = np.rint(lengths**2).reshape(-1, 2)
+    pairs = pairs[(pairs < 200).any(axis=1)]
+    assert set(pairs.ravel()) == set(range(1, 102))
+    assert len(pairs) == 54 * 32 and (pairs[:, 1] == pairs[:, 0] + 1).all()
+
+
 def test_without_both_labels_or_any_document_the_prior_holds(spark):
     labels = spark.sql("FROM VALUES (9L, 1), (NULL, 0), (3L, NULL) AS labels(doc_id, quality)")
     for rows in (odd_documents(), []):
