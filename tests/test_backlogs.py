@@ -40,6 +40,7 @@ def test_growing_batches_bring_every_row_once_and_in_order(spark, store, monkeyp
     ("query", "sql"),
     [
         (streaming.stream_customer_totals, "STREAM_CUSTOMER_TOTALS"),
+        (streaming.stream_apply_changes, "STREAM_APPLY_CHANGES"),
     ],
 )
 def test_a_long_change_log_takes_few_merges(spark, odd, monkeypatch, query, sql):
