@@ -41,6 +41,7 @@ def test_growing_batches_bring_every_row_once_and_in_order(spark, store, monkeyp
     [
         (streaming.stream_customer_totals, "STREAM_CUSTOMER_TOTALS"),
         (streaming.stream_apply_changes, "STREAM_APPLY_CHANGES"),
+        (streaming.resync_while_live, "RESYNC_WHILE_LIVE"),
     ],
 )
 def test_a_long_change_log_takes_few_merges(spark, odd, monkeypatch, query, sql):
