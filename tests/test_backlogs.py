@@ -50,3 +50,20 @@ def test_a_long_change_log_takes_few_merges(spark, odd, monkeypatch, query, sql)
     monkeypatch.setattr(LiveReplica, "merge", lambda *call: merges.append(call) or merge(*call))
     assert_same_rows(rows_of(query(spark, odd.folder)), odd.sql(getattr(streaming_sql, sql)))
     assert 3 <= len(merges) <= 4
+
+
+def test_batches_of_a_queue_grow_up_to_a_bound_for_each_core(spark, odd, monkeypatch):
+    sizes, process = [], Service.process
+    rows = len(odd.table("queue_messages")) // 8
+
+    def note_size(service, batch, batch_id):
+        sizes.append(batch.count())
+        process(service, batch, batch_id)
+
+    for module in (streams, streaming):
+        monkeypatch.setattr(module, "BATCH_ROWS", rows)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(Service, "process", note_size)
+    inbox = streaming.stream_receive(spark, odd.folder)
+    assert_same_rows(rows_of(inbox), odd.sql(streaming_sql.STREAM_RECEIVE))
+    assert sizes[0] <= rows and max(sizes) == 4 * rows
