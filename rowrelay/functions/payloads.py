@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -22,6 +23,9 @@ SCHEMA_TABLE_TAG = "Table"
 # Characters that end an attribute or that XML readers turn into spaces. The ampersand is first.
 _ESCAPED = '&<>"\t\n\r'
 
+# Parsed XML takes many times the memory of its text, so it is handed on after this many characters.
+_SLICE_CHARS = 1 << 20
+
 _OUTLINE = schema_of(
     root_tag=TEXT,
     version=TEXT,
@@ -102,8 +106,16 @@ def outline(payload: str, row_tag: str) -> Column:
         header = map(root.get, ("v", "__operation__", "PublisherID", "__mask__"))
         return (root.tag, *header, len(root), [row.items() for row in rows], columns)
 
-    def split_payloads(texts: pa.Array, tags: pa.Array) -> pa.Array:
-        return pa.array(list(map(split, texts.to_pylist(), tags.to_pylist())), arrow_type)
+    def split_payloads(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, tags in batches:
+            outlines, size = [], 0
+            for scalar, tag in zip(texts, tags.to_pylist(), strict=True):
+                if size >= _SLICE_CHARS:
+                    yield pa.array(outlines, arrow_type)
+                    outlines, size = [], 0
+                outlines.append(split(text := scalar.as_py(), tag))
+                size += len(text or "")
+            yield pa.array(outlines, arrow_type)
 
     # Marked nondeterministic only so that the optimizer does not copy the call into filters.
     parse = F.arrow_udf(split_payloads, _OUTLINE).asNondeterministic()
