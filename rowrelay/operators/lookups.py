@@ -29,12 +29,20 @@ _RANGE_BITS = (63, 48, 40, 32, 28, 24, 20, 16, 12)
 def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match one of the distinct ``keys`` in all its columns.
 
-    The stored table is not shuffled while the keys are few. A filter on the ranges in which they
-    lie reaches the Parquet reader, which skips the row groups and pages outside them.
+    The stored table is not shuffled while the keys are few, and is read only ``near_keys``.
+    """
+    return lookup_join(near_keys(stored, keys), keys, keys.columns, "left_semi")
+
+
+def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the stored rows that match one of the ``keys``.
+
+    A filter on the ranges in which they lie reaches the Parquet reader, which skips the row groups
+    and pages outside them.
     """
     if file_count(stored) > MAX_FILES_READ_WHOLE or estimated_bytes(stored) > MAX_BYTES_READ_WHOLE:
-        stored = stored.where(_covering_ranges(keys))
-    return lookup_join(stored, keys, keys.columns, "left_semi")
+        return stored.where(_covering_ranges(keys))
+    return stored
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

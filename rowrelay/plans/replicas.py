@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rowrelay.concurrency import in_parallel
-from rowrelay.functions.sql import quoted
+from rowrelay.functions.sql import case, literal, literals, quoted
 from rowrelay.operators.apply import apply_changes, prune, touched_rows
 from rowrelay.operators.changelog import ChangeLog, unusable_changes
-from rowrelay.operators.frames import aggregate, extend, union_all
+from rowrelay.operators.frames import aggregate, copy_for_each, extend, union_all
 from rowrelay.operators.joins import lookup_join
-from rowrelay.operators.lookups import with_keys
+from rowrelay.operators.lookups import near_keys, with_keys
 from rowrelay.sources.store import DELETED, Snapshot, Store, Transaction, clustered
 from rowrelay.spec import TableSpec
 
@@ -92,19 +92,35 @@ class LiveReplica:
     def _journal(self) -> str:
         return f"{self.spec.name}.journal"
 
+    @property
+    def _twins(self) -> str:
+        """The progress entry that names, for a holder, another with the same starting copy."""
+        return f"{self.spec.name}.twins"
+
     def is_seeded(self, snapshot: Snapshot) -> bool:
         return snapshot.has(self._start)
 
-    def seed(self, transaction: Transaction, table: DataFrame) -> None:
-        """Start afresh from this copy. Each value of the spec's scope gets a folder of its own."""
+    def seed(
+        self, transaction: Transaction, table: DataFrame, holders: Sequence[str] | None = None
+    ) -> None:
+        """Start afresh from this copy. Each value of the spec's scope gets a folder of its own.
+
+        With ``holders``, the table lacks the scope's one column, and each of them gets all rows.
+        """
         spec = self.spec
-        transaction.replace(spec.name, self._as_stored(table), partition_by=spec.scope)
+        transaction.replace(spec.name, self._as_stored(table, holders), partition_by=spec.scope)
         transaction.duplicate(spec.name, self._start)
         transaction.forget(self._journal)
+        transaction.progress.pop(self._twins, None)
+        self._note_twins(transaction, holders or [])
 
-    def add_copies(self, transaction: Transaction, table: DataFrame) -> None:
+    def add_copies(
+        self, transaction: Transaction, table: DataFrame, holders: Sequence[str] | None = None
+    ) -> None:
         """Seed further values of the spec's scope, and leave those already there as they are."""
-        transaction.append_unseen(self.spec.name, self._as_stored(table), duplicate=self._start)
+        copies = self._as_stored(table, holders)
+        transaction.append_unseen(self.spec.name, copies, duplicate=self._start)
+        self._note_twins(transaction, holders or [])
 
     def rows(self, snapshot: Snapshot) -> DataFrame:
         return self._widened(snapshot.read(self.spec.name))
@@ -156,20 +172,41 @@ class LiveReplica:
         if may_lack_changes:
             # An update that assigns nothing gets a key whose only insert is void marked as deleted.
             journal = union_all([journal, extend(keys, op="'U'")])
-        start = with_keys(self.starting_rows(transaction), keys)
+        start = self._starting_rows_of(transaction, keys)
         rows = _computed(self._replayed(start, journal), spec)
         return transaction.upsert(spec.name, rows, spec.identity)
 
+    def _note_twins(self, transaction: Transaction, holders: Sequence[str]) -> None:
+        for holder in holders[1:]:
+            transaction.progress.setdefault(self._twins, {})[holder] = holders[0]
+
+    def _starting_rows_of(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """Of the copies that were seeded together, and so are equal, only one is searched."""
+        spec, start = self.spec, self.starting_rows(snapshot)
+        if not (twins := snapshot.progress.get(self._twins)):
+            return with_keys(start, keys)
+        [holder] = quoted(spec.scope)
+        twin = case(holder, {name: literal(other) for name, other in twins.items()}, holder)
+        wanted = keys.selectExpr(f"{holder} AS _holder", f"{twin} AS {holder}", *quoted(spec.key))
+        searched = start.where(f"{holder} NOT IN ({literals(twins)})")
+        found = lookup_join(near_keys(searched, keys.select(*spec.key)), wanted, spec.identity)
+        return found.selectExpr(f"_holder AS {holder}", *quoted(spec.columns))
+
     def _replayed(self, start: DataFrame, journal: DataFrame) -> DataFrame:
         return touched_rows(start, ChangeLog(self.spec, journal))
 
     def _pruned(self, journal: DataFrame) -> DataFrame:
         return prune(ChangeLog(self.spec, journal)).rows
 
-    def _as_stored(self, table: DataFrame) -> DataFrame:
+    def _as_stored(self, table: DataFrame, holders: Sequence[str] | None) -> DataFrame:
+        """The holders' copies are made after the shuffle, which so moves the table only once."""
         spec = self.spec
-        rows = spec.aliased(table).select(*spec.scope, *spec.columns)
-        return _computed(clustered(rows, spec.identity), spec)
+        if holders is None:
+            rows = spec.aliased(table).select(*spec.scope, *spec.columns)
+            return _computed(clustered(rows, spec.identity), spec)
+        rows = clustered(spec.aliased(table).select(*spec.columns), spec.key, len(holders))
+        copies = copy_for_each(_computed(rows, spec), *spec.scope, holders)
+        return copies.select(*spec.scope, *quoted(copies.columns[:-1]))
 
     def _widened(self, rows: DataFrame) -> DataFrame:
         """Add the columns that the table has gained since the rows were stored."""

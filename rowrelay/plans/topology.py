@@ -154,8 +154,8 @@ def seed_missing(
         replica, missing = LiveReplica(spec), sorted(set(names) - set(holders))
         is_seeded = replica.is_seeded(transaction)
         if missing or not is_seeded:
-            copies = copy_for_each(spec.aliased(starting_copy(spec)), "subscriber_id", missing)
-            (replica.add_copies if is_seeded else replica.seed)(transaction, copies)
+            table = starting_copy(spec)
+            (replica.add_copies if is_seeded else replica.seed)(transaction, table, missing)
             holders += missing
 
     with subscriber.store.transaction() as transaction:

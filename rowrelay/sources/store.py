@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from rowrelay.concurrency import in_parallel
 from rowrelay.functions.types import BOOLEAN, TEXT
-from rowrelay.sources.files import Folder, estimated_bytes
+from rowrelay.sources.files import Folder, estimated_bytes, file_count
 
 DELETED = "_deleted"
 
@@ -36,6 +36,10 @@ MAX_FOLDERS = 16
 # Less data than this has too few pages for a reader to skip any.
 MIN_CLUSTERED_BYTES = 2 << 20
 
+# A task that writes several copies of its rows sorts them all, so it gets about this much to write.
+_COPIED_TASK_BYTES = 16 << 20
+_MAX_COPYING_TASKS = 4096
+
 _COMMIT = "_commit"
 
 
@@ -315,11 +319,18 @@ class Store:
         return copy.deepcopy(self._manifest)
 
 
-def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sorted into ranges of the key, so that Parquet can skip all but those a lookup needs."""
-    if not key or estimated_bytes(rows) < MIN_CLUSTERED_BYTES:
+def clustered(rows: DataFrame, key: Sequence[str], copies: int = 1) -> DataFrame:
+    """Sorted into ranges of the key, so that Parquet can skip all but those a lookup needs.
+
+    Rows from files that are to be written in several ``copies`` get that much narrower ranges.
+    """
+    if not key or (size := estimated_bytes(rows) * copies) < MIN_CLUSTERED_BYTES:
         return rows
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    if copies == 1 or not file_count(rows):
+        return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // MIN_CLUSTERED_BYTES), size // _COPIED_TASK_BYTES)
+    return rows.repartitionByRange(min(tasks, _MAX_COPYING_TASKS), *key).sortWithinPartitions(*key)
 
 
 def _manifest_name(version: int) -> str:
