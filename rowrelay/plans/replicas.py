@@ -125,6 +125,10 @@ class LiveReplica:
     def rows(self, snapshot: Snapshot) -> DataFrame:
         return self._widened(snapshot.read(self.spec.name))
 
+    def rewritten_rows(self, snapshot: Snapshot) -> DataFrame:
+        """The rows that were written after the seed, among them all that a change has touched."""
+        return self._widened(snapshot.read(self.spec.name, skip=snapshot.folders(self._start)))
+
     def touched_keys(self, snapshot: Snapshot) -> DataFrame:
         """The keys that any change so far was about."""
         if not snapshot.has(self._journal):

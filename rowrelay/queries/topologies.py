@@ -204,7 +204,7 @@ def _touched_rows(subscriber: Subscriber) -> DataFrame:
     def touched(spec: TableSpec) -> DataFrame:
         replica, key = LiveReplica(spec), spec.sole_key
         keys = replica.touched_keys(snapshot).withColumnRenamed(key, "row_key")
-        rows = replica.rows(snapshot)
+        rows = replica.rewritten_rows(snapshot)
         found = keys.join(extend(rows, row_key=key), ["subscriber_id", "row_key"], "left")
         return found.selectExpr(
             "subscriber_id",

@@ -12,7 +12,7 @@ import copy
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypedDict
@@ -71,11 +71,13 @@ class Snapshot:
         entry = self._tables.get(table)
         return entry["folders"] + entry["patches"] if entry else []
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, skip: Collection[str] = ()) -> DataFrame:
+        """The table's rows, except those that lie unpatched in the folders to ``skip``."""
         if table not in self._tables:
             raise LookupError(f"{self.root} has no committed table {table!r}")
         entry = self._tables[table]
-        rows = self._scan(entry, entry["folders"]).drop(_COMMIT)
+        folders = [name for name in entry["folders"] if name not in skip]
+        rows = self._scan(entry, folders).drop(_COMMIT)
         if not entry["patches"]:
             return rows
         patched_keys = self._scan(entry, entry["patches"]).select(*entry["key"])

@@ -12,6 +12,8 @@ from rowrelay.operators.changelog import ChangeLog
 from rowrelay.plans import topology
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.plans.subscriber import Subscriber
+from rowrelay.queries.topologies import _touched_rows
+from rowrelay.sources import store as store_module
 from tests.test_scaling import records_read
 
 SIZE = 2_000
@@ -45,3 +47,18 @@ def test_a_merge_searches_equal_starting_copies_once(spark, store, subscriber):
     rows = store.read(COUNTS.name).select("subscriber_id", *COUNTS.columns)
     assert sorted(rows.where("id = 7").collect()) == UPDATED
     assert rows.count() == 10 * SIZE
+
+
+def test_touched_rows_are_read_without_the_starting_copies(spark, store, subscriber, monkeypatch):
+    def touched():
+        return sorted(_touched_rows(subscriber).select("subscriber_id", *COUNTS.columns).collect())
+
+    assert touched() == []
+    update_everywhere(store)
+    assert records_read(spark, touched) < SIZE
+    assert touched() == UPDATED
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    with store.transaction() as transaction:
+        transaction.tidy(COUNTS.name)
+    assert len(store.snapshot().folders(COUNTS.name)) == 1
+    assert touched() == UPDATED
