@@ -6,8 +6,11 @@ import pytest
 
 from rowrelay.operators.layouts import Layouts
 from rowrelay.operators.renames import with_original_names
+from rowrelay.plans.subscriber import Subscriber
 from rowrelay.sources.scratch import checkpoint
+from tests.support.datasets import frame, rows_of
 from tests.test_scaling import plan_of
+from tests.test_schema_changes import PETS, after, change, schema
 
 
 @pytest.fixture
@@ -35,3 +38,13 @@ def test_many_names_are_followed_without_a_broadcast(spark, plans):
         expected = {n: f"c{n}v{3 * row.publisher_id}" for n in range(1, 101)}
         assert {column.column_id: column.column_name for column in row.columns} == expected
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_late_schema_cannot_broadcast_the_keys_of_the_inbox(spark, store, plans):
+    subscriber = Subscriber(store, [PETS])
+    subscriber.install({"pets": frame(spark, [{"id": 1, "name": "Rex", "age": 3}], PETS.schema)})
+    after(subscriber, store, schema(0, ID=1, Name=2, Age=3), change(9, "U", [2], id=1, age=4))
+    after(subscriber, store, schema(5, ID=1, Age=2, Name=3))
+    assert rows_of(store.read("pets")) == [{"id": 1, "name": "Rex", "age": 4}]
+    joins = [line for line in "".join(plans).splitlines() if "Join [handler" in line]
+    assert joins and all("LeftSemi" in join for join in joins)
