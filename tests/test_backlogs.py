@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
-from rowrelay.plans.replicas import LiveReplica
+from rowrelay import TableSpec
+from rowrelay.operators.changelog import ChangeLog
+from rowrelay.plans.replicas import LiveReplica, seed_replicas
 from rowrelay.queries import streaming, streaming_sql
 from rowrelay.sources import streams
 from rowrelay.streaming.service import Service
 from tests.support.datasets import assert_same_rows, rows_of
+from tests.test_scaling import configured, records_shuffled
+
+# Spark takes every side of a join for large, as it does the batches of a long backlog.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("count", [750_001, 10**7, 10**9])
@@ -52,6 +59,25 @@ def test_a_long_change_log_takes_few_merges(spark, odd, monkeypatch, query, sql)
     assert 3 <= len(merges) <= 4
 
 
+def test_scattered_keys_shuffle_neither_the_journal_nor_the_starting_copy(spark, tmp_path):
+    size = 20_000
+    table = spark.range(size).selectExpr("id", "0L AS value")
+    spec = TableSpec("large", table.schema, ("id",))
+    [store] = seed_replicas(table, spec, [str(tmp_path)])
+
+    def update(step, seq):
+        change = [f"{seq}L AS value", "'U' AS op", f"{seq} AS seq", "struct(true value) assigned"]
+        log = ChangeLog(spec, spark.range(0, size, step).selectExpr("id", *change))
+        with store.transaction() as transaction:
+            LiveReplica(spec).merge(transaction, log)
+
+    update(step=1, seq=1)
+    with configured(spark, AS_IF_LARGE):
+        assert 100 <= records_shuffled(spark, partial(update, step=200, seq=2)) < size / 20
+    expected = {key: 1 if key % 200 else 2 for key in range(size)}
+    assert dict(store.read(spec.name).collect()) == expected
+
+
 def test_batches_of_a_queue_grow_up_to_a_bound_for_each_core(spark, odd, monkeypatch):
     sizes, process = [], Service.process
     rows = len(odd.table("queue_messages")) // 8

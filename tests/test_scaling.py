@@ -146,7 +146,16 @@ def test_lookups_in_many_files_skip_by_key_range(spark, store, monkeypatch, caps
 
 
 def records_read(spark, job):
-    """How many rows the scans of a job return, by the task metrics that the session keeps."""
+    """How many rows the scans of a job return."""
+    return records_counted(spark, job, "inputRecords")
+
+
+def records_shuffled(spark, job):
+    return records_counted(spark, job, "shuffleWriteRecords")
+
+
+def records_counted(spark, job, metric):
+    """The total for a job of one of the task metrics that the session keeps."""
     context = spark.sparkContext
     context.setJobGroup(group := uuid.uuid4().hex, "measured")
     job()
@@ -158,7 +167,7 @@ def records_read(spark, job):
     for stage in {stage for info in jobs for stage in info.stageIds}:
         # A long session soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
-            records += inner.statusStore().lastStageAttempt(stage).inputRecords()
+            records += getattr(inner.statusStore().lastStageAttempt(stage), metric)()
     return records
 
 
