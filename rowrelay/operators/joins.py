@@ -53,14 +53,15 @@ def range_join(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
         ranges.where("first_key <= last_key"),
         _grid=f"CAST(log2(1 + coalesce(try_subtract(last_key, first_key), {width})) / 4 AS INT)",
     )
-    grids = [row[0] for row in ranges.select("_grid").distinct().collect()]
 
     def cell(value: str) -> str:
         return f"shiftright(CAST({value} AS BIGINT), least(4 * _grid, 63))"
 
     cells = extend(ranges, _cell=f"explode(sequence({cell('first_key')}, {cell('last_key')}))")
+    grids = dict(cells.groupBy("_grid").count().collect())
     probes = extend(rows, _grid=f"explode(array({', '.join(map(str, grids or [0]))}))")
-    joined = lookup_join(extend(probes, _cell=cell(f"`{key}`")), cells, ["_grid", "_cell"])
+    probes = extend(probes, _cell=cell(f"`{key}`"))
+    joined = lookup_join(probes, cells, ["_grid", "_cell"], lookup_rows=sum(grids.values()))
     return joined.where(f"`{key}` BETWEEN first_key AND last_key").drop("_grid", "_cell")
 
 

@@ -12,7 +12,7 @@ from rowrelay.operators.apply import touched_rows
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.frames import aggregate, copy_for_each, extend, union_all
 from rowrelay.operators.joins import lookup_join, range_join
-from rowrelay.operators.lookups import with_keys
+from rowrelay.operators.lookups import near_keys
 from rowrelay.sources.store import DELETED
 
 
@@ -23,7 +23,8 @@ class RangeReads:
     Attributes:
         ranges: ``read_id``, ``first_key``, ``last_key`` and ``read_at``. A read reflects exactly
             the commits up to and including that time.
-        rows: The whole rows that the reads found, each with its ``read_id``.
+        rows: The whole rows that the reads found, each with its ``read_id``. Rows of other reads
+            may be among them, and are never ``found``.
     """
 
     ranges: DataFrame
@@ -31,11 +32,14 @@ class RangeReads:
 
     def where(self, condition: str) -> RangeReads:
         ranges = self.ranges.where(condition)
-        return RangeReads(ranges, with_keys(self.rows, ranges.select("read_id")))
+        return RangeReads(ranges, near_keys(self.rows, ranges.select("read_id")))
 
-    def found(self, key: str) -> DataFrame:
-        """The rows that lie in the range of their read, with that read's columns."""
-        rows = lookup_join(self.rows, self.ranges, ["read_id"])
+    def found(self, key: str, count: int | None = None) -> DataFrame:
+        """The rows that lie in the range of their read, with that read's columns.
+
+        They are not shuffled if the ``count`` of the reads is given and small.
+        """
+        rows = lookup_join(self.rows, self.ranges, ["read_id"], lookup_rows=count)
         return rows.where(f"`{key}` BETWEEN first_key AND last_key")
 
 

@@ -152,9 +152,10 @@ class Resync:
         replica, key = LiveReplica(self.spec), self.spec.sole_key
         ranges = transaction.append(RELOADS, reads.ranges)
         transaction.tidy(RELOADS)
-        first, last = ranges.selectExpr("min(first_key)", "max(last_key)").first()
+        reach = ranges.selectExpr("min(first_key)", "max(last_key)", "count(*)")
+        first, last, count = reach.first()
         in_reach = "false" if first is None else f"`{key}` BETWEEN {first}L AND {last}L"
-        found = reads.found(key)
+        found = reads.found(key, count)
         # What one of these reads brings in, a later one that overlaps it must be able to take out.
         known = union_all(
             [replica.starting_rows(transaction), replica.touched_keys(transaction), found]
@@ -168,7 +169,8 @@ class Resync:
         if not snapshot.has(RELOADS):
             return batch
         key = self.spec.sole_key
-        covering = range_join(batch.select(key).distinct(), snapshot.read(RELOADS), key)
-        last_reads = aggregate(covering, [key], _read_at="max(read_at)")
-        marked = lookup_join(batch, last_reads, [key], "left")
+        oldest = aggregate(batch, [key], _oldest="min(commit_ts)")
+        covering = range_join(oldest, snapshot.read(RELOADS), key).where("_oldest <= read_at")
+        last_reads, count = checkpoint_counted(aggregate(covering, [key], _read_at="max(read_at)"))
+        marked = lookup_join(batch, last_reads, [key], "left", count)
         return marked.where("(commit_ts <= _read_at) IS NOT TRUE")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from rowrelay.operators.apply import apply_changes
+from rowrelay.operators.frames import extend
+from rowrelay.operators.range_reads import RangeReads
 from rowrelay.plans.replicas import seed_replicas
 from rowrelay.queries.applying_sql import APPLY_CHANGES
 from rowrelay.queries.common import order_log, starting_orders
@@ -14,8 +17,10 @@ from rowrelay.queries.streaming import resync_while_live
 from rowrelay.sales import ORDERS
 from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.streams import play_back
-from rowrelay.streaming.resync import RELOADS, LiveReader, Resync
+from rowrelay.streaming.resync import RELOADS, LiveReader, RecordedReader, Resync
 from tests.support.datasets import assert_same_rows, pick, rows_of, write_tables
+from tests.test_backlogs import AS_IF_LARGE
+from tests.test_scaling import configured, records_shuffled
 
 SPEC = ORDERS.only("customer_id", "comments")
 
@@ -70,3 +75,28 @@ def test_of_overlapping_reads_in_one_batch_the_later_decides(spark, tmp_path):
     data = write_tables(tmp_path, {"range_reads": reads, "range_read_rows": rows})
     replica = resync_while_live(spark, data.folder)
     assert dict(replica.select("order_id", "customer_id").collect()) == {2: 5}
+
+
+def test_neither_a_batch_nor_the_rows_of_later_reads_are_shuffled(spark, empty, tmp_path):
+    size, day = 20_000, "make_timestamp_ntz(2025, 3, {}, 0, 0, 0)".format
+    table = spark.range(size).selectExpr("id AS order_id", "7L AS customer_id", "'' AS comments")
+    ranges = spark.range(2).selectExpr(
+        "id AS read_id", "10 * id AS first_key", f"9 + {size} * id AS last_key"
+    )
+    reads = RangeReads(
+        extend(ranges, read_at=day("4 + 20 * read_id")),
+        extend(table, read_id="IF(order_id < 10, 0L, 1L)"),
+    )
+    # All of these deletes but those of key 0 were committed before the first read.
+    deletes = extend(
+        spark.range(size).selectExpr("id % 10 AS order_id", "id AS seq", "'D' AS op"),
+        commit_ts=day("IF(order_id = 0, 5, 3)"),
+        received_at=day(6),
+    )
+    [store] = seed_replicas(table.where("order_id < 3"), SPEC, [str(tmp_path)])
+    resync = Resync(store, SPEC, order_log(spark, empty.folder).layouts, RecordedReader(reads))
+    with configured(spark, AS_IF_LARGE):
+        shuffled = records_shuffled(spark, partial(resync.service().process, deletes, 0))
+    assert 10 <= shuffled < size / 20
+    replica = store.read(SPEC.name).select("order_id", "customer_id")
+    assert dict(replica.collect()) == dict.fromkeys(range(1, 10), 7)
