@@ -5,22 +5,23 @@ shows the long substrings that recur on distinct pages. Blocks covered by those
 template and go, and the runs that a page has to itself stay. Markup settles what repetition
 cannot: reader comments, which are unique, and hosts with a single page.
 
-A host too large for one suffix array is dealt at random over several groups. Each counts its pages
-for every window of ``min_tokens`` tokens. The counts are added up by hash across the whole host and
+A host too large for one suffix array is dealt at random over several groups. Each asks about those
+windows of ``min_tokens`` tokens whose count on the host could change one of its results. All groups
+count their pages for the windows that any has asked about. The counts are added up by hash and
 handed back, so no text depends on the groups. Visible text is shuffled once, compressed.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,8 +31,8 @@ from rowrelay.functions.types import BIGINT, BINARY, TEXT, schema_of
 from rowrelay.llm.documents import per_text
 from rowrelay.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, read_blocks
 from rowrelay.llm.suffix_array import stream_support
-from rowrelay.llm.window_counts import WindowCounts, window_hashes
-from rowrelay.operators.frames import aggregate, extend
+from rowrelay.llm.window_counts import Sieve, WindowCounts, window_hashes
+from rowrelay.operators.frames import aggregate, extend, union_all
 from rowrelay.operators.joins import lookup_join
 from rowrelay.sources.scratch import checkpoint_counted
 
@@ -43,6 +44,8 @@ _GROUPS_PER_SHARE = 4
 _EVERY_PAGE = np.zeros(1, np.uint64)
 _EXTRACTED = schema_of(text=TEXT, n_chars=BIGINT, n_blocks=BIGINT, n_repeats_removed=BIGINT)
 _DIGESTS = schema_of(its_host=TEXT, its_group=BIGINT, digest=BINARY)
+_QUESTIONS = schema_of(its_host=TEXT, its_groups=BIGINT, place=BIGINT, word=BIGINT)
+_SIEVES = schema_of(its_host=TEXT, its_groups=BIGINT, sieve=BINARY)
 _COUNTS = schema_of(its_host=TEXT, its_group=BIGINT, share=BIGINT, counts=BINARY)
 
 _Page = tuple[Block, ...]
@@ -89,7 +92,7 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     rows = dealt.select("host", "group", "groups", "page_id", "url", blocks)
     groups = rows.groupBy("host", "group")
-    totals = _host_counts(groups, settings.min_tokens).groupBy("its_host", "its_group")
+    totals = _host_counts(groups, settings).groupBy("its_host", "its_group")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], *_EXTRACTED])
     return groups.cogroup(totals).applyInArrow(extract, schema)
 
@@ -107,19 +110,29 @@ def _dealt(pages: DataFrame, settings: Extraction) -> DataFrame:
     return extend(sized, group="pmod(xxhash64(page_id, url), coalesce(groups, 1))")
 
 
-def _host_counts(groups: GroupedData, min_tokens: int) -> DataFrame:
-    """For each group of a large host, on how many distinct pages of the host its windows occur.
+def _host_counts(groups: GroupedData, settings: Extraction) -> DataFrame:
+    """For each group of a large host, on how many distinct pages the windows that matter occur.
 
     A page with copies in several groups is counted by the first of them.
     """
 
-    def count_windows(group: pa.Table, counted: pa.Table) -> pa.Table:
-        return _group_counts(group, set(counted["digest"].to_pylist()), min_tokens)
+    def ask(group: pa.Table, counted: pa.Table) -> pa.Table:
+        return _questions(group, counted, settings)
+
+    def count_windows(group: pa.Table, notes: pa.Table) -> pa.Table:
+        return _group_counts(group, notes, settings.min_tokens)
+
+    def beside_groups(notes: DataFrame) -> PandasCogroupedOps:
+        return groups.cogroup(notes.groupBy("its_host", "its_group"))
 
     digests = groups.applyInArrow(_digests, _DIGESTS)
     firsts = aggregate(digests, ["its_host", "digest"], its_group="min(its_group)")
-    with_firsts = groups.cogroup(firsts.groupBy("its_host", "its_group"))
-    counts = with_firsts.applyInArrow(count_windows, _COUNTS)
+    questions = beside_groups(firsts).applyInArrow(ask, _QUESTIONS)
+    words = aggregate(questions, ["its_host", "its_groups", "place"], word="bit_or(word)")
+    sieves = words.groupBy("its_host").applyInArrow(_host_sieve, _SIEVES)
+    each_group = "explode(sequence(0, its_groups - 1)) AS its_group"
+    notes = union_all([firsts, sieves.selectExpr("its_host", each_group, "sieve")])
+    counts = beside_groups(notes).applyInArrow(count_windows, _COUNTS)
     return counts.groupBy("its_host", "share").applyInArrow(_add_up, _COUNTS)
 
 
@@ -129,15 +142,57 @@ def _digests(group: pa.Table) -> pa.Table:
     return _table([(host, number, xxh3_128_digest(page)) for page in pages], _DIGESTS)
 
 
-def _group_counts(group: pa.Table, counted: set[bytes], min_tokens: int) -> pa.Table:
-    """All windows of a group, by share, with how many of the ``counted`` pages have each."""
-    if not (pages := _pages_if_split(group)):
+def _questions(group: pa.Table, counted: pa.Table, settings: Extraction) -> pa.Table:
+    """The windows whose totals a group needs, as the words of a sieve.
+
+    What is on the template's share of a host's pages is on that share of the ``counted`` pages of
+    at least one group. So every window of the template is asked about, wherever it stands.
+    """
+    if not (packed := _pages_if_split(group)):
+        return _table([], _QUESTIONS)
+    pages, is_counted = list(map(_unpacked, packed)), _are_listed(packed, counted)
+    windows = window_hashes(*_numbered(pages), settings.min_tokens)
+    own = WindowCounts.of(windows, is_counted)
+    is_common = own.counts >= max(1, int(settings.template_share * sum(is_counted)))
+    asked, repeated = [_EVERY_PAGE, own.hashes[is_common]], own.take(own.counts > 1)
+    for page, hashes in zip(pages, windows, strict=True):
+        is_repeated = repeated.look_up(hashes) > 0
+        asked += [hashes[run] for run in _undecided(page, is_repeated, settings.min_tokens)]
+    host, groups = group["host"][0].as_py(), group["groups"][0].as_py()
+    words = zip(*Sieve.of(np.concatenate(asked)).words(), strict=True)
+    return _table([(host, groups, place, word) for place, word in words], _QUESTIONS)
+
+
+def _undecided(page: _Page, is_repeated: np.ndarray, min_tokens: int) -> Iterator[slice]:
+    """The windows around those blocks for which even a support below the template's matters.
+
+    In a marked article it never does, and in other content always. Of the remaining blocks it is
+    only reported whether they recur, which is settled if they do so within the group.
+    """
+    if not len(is_repeated):
+        return
+    is_covered = np.convolve(is_repeated, np.ones(min_tokens)) > 0
+    content, is_article = _content(page)
+    for (start, end), is_content in zip(_spans(page), content, strict=True):
+        if not (is_article if is_content else 2 * is_covered[start:end].sum() > end - start):
+            yield slice(max(start - min_tokens + 1, 0), end)
+
+
+def _host_sieve(words: pa.Table) -> pa.Table:
+    host, groups = words["its_host"][0].as_py(), words["its_groups"][0].as_py()
+    sieve = Sieve.of_words(words["place"].to_numpy(), words["word"].to_numpy())
+    return _table([(host, groups, sieve.packed())], _SIEVES)
+
+
+def _group_counts(group: pa.Table, notes: pa.Table, min_tokens: int) -> pa.Table:
+    """By share, the windows that pass the noted sieve, with how many noted pages have each."""
+    if not (packed := _pages_if_split(group)):
         return _table([], _COUNTS)
     host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
-    streams, _, vocabulary = _numbered(list(map(_unpacked, pages)))
-    is_counted = [xxh3_128_digest(page) in counted for page in pages]
-    windows = window_hashes(streams, vocabulary, min_tokens)
-    counts = WindowCounts.of([np.append(hashes, _EVERY_PAGE) for hashes in windows], is_counted)
+    sieve = Sieve.unpacked(notes["sieve"].drop_null()[0].as_py())
+    windows = window_hashes(*_numbered(list(map(_unpacked, packed))), min_tokens)
+    asked = [sieve.passed(np.append(hashes, _EVERY_PAGE)) for hashes in windows]
+    counts = WindowCounts.of(asked, _are_listed(packed, notes))
     shares = counts.split(groups // _GROUPS_PER_SHARE + 1)
     return _table([(host, number, share, part.packed()) for share, part in shares], _COUNTS)
 
@@ -157,11 +212,16 @@ def _add_up(share: pa.Table) -> pa.Table:
 
 def _pages_if_split(group: pa.Table) -> list[bytes]:
     """The group's distinct packed pages that have text, or none if it is its host's only group."""
-    if not group["groups"][0].is_valid:
+    if not group.num_rows or not group["groups"][0].is_valid:
         return []
     return list(set(group["blocks"].to_pylist()) - {_packed(b"")})
 
 
+def _are_listed(packed: list[bytes], rows: pa.Table) -> list[bool]:
+    digests = set(rows["digest"].to_pylist())
+    return [xxh3_128_digest(page) in digests for page in packed]
+
+
 def _counts_in(rows: pa.Table) -> list[WindowCounts]:
     return list(map(WindowCounts.unpacked, rows["counts"].to_pylist()))
 
@@ -180,17 +240,17 @@ def _unpacked(packed: bytes) -> _Page:
 
 
 def _extract_group(group: pa.Table, totals: list[WindowCounts], settings: Extraction) -> pa.Table:
-    pages = list(map(_unpacked, group["blocks"].to_pylist()))
-    distinct = [page for page in dict.fromkeys(pages) if page]
+    pages = group["blocks"].to_pylist()
+    distinct = {packed: page for packed in dict.fromkeys(pages) if (page := _unpacked(packed))}
     on_host = WindowCounts.total(totals) if totals else None
     host_pages = max(len(distinct), on_host.look_up(_EVERY_PAGE)[0] if totals else 0)
     template_from = max(settings.min_template_pages, settings.template_share * host_pages)
-    results = {(): ("", 0, 0, 0)}
-    all_supports = _block_supports(distinct, on_host, settings.min_tokens)
-    for page, supports in zip(distinct, all_supports, strict=True):
+    results = {_packed(b""): ("", 0, 0, 0)}
+    all_supports = _block_supports(list(distinct.values()), on_host, settings.min_tokens)
+    for (packed, page), supports in zip(distinct.items(), all_supports, strict=True):
         keeps = _choose(page, supports, template_from)
         text = "\n\n".join(block.text for block, keep in zip(page, keeps, strict=True) if keep)
-        results[page] = (text, len(text), len(page), int(np.sum(~keeps & (supports > 1))))
+        results[packed] = (text, len(text), len(page), int(np.sum(~keeps & (supports > 1))))
     columns = zip(*map(results.get, pages), strict=True)
     extracted = dict(zip(_EXTRACTED.names, map(pa.array, columns), strict=True))
     return pa.table({"page_id": group["page_id"], "url": group["url"], **extracted})
@@ -202,36 +262,41 @@ def _block_supports(
     """For each block of each page, on how many pages more than half of its words recur."""
     if not pages:
         return []
-    streams, all_spans, vocabulary = _numbered(pages)
+    streams, vocabulary = _numbered(pages)
     windows = [] if on_host is None else window_hashes(streams, vocabulary, min_tokens)
     supports = stream_support(streams, min_tokens, [on_host.look_up(hashes) for hashes in windows])
     return [
         np.array([np.sort(support[start:end])[(end - start - 1) // 2] for start, end in spans])
-        for support, spans in zip(supports, all_spans, strict=True)
+        for support, spans in zip(supports, map(_spans, pages), strict=True)
     ]
 
 
-def _numbered(
-    pages: list[_Page],
-) -> tuple[list[np.ndarray], list[list[tuple[int, int]]], list[str]]:
-    """Each page's tokens as places in a vocabulary, the spans of its blocks, and the vocabulary."""
-    numbers = defaultdict(count().__next__)
-    streams, all_spans = [], []
-    for tokens, spans in map(_token_stream, pages):
-        streams.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
-        all_spans.append(spans)
-    return streams, all_spans, list(numbers)
+def _numbered(pages: list[_Page]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each page's tags and words as places in a vocabulary, and the vocabulary."""
+    texts = [" ".join(f"{block.markup} {block.text}" for block in page).lstrip() for page in pages]
+    tokens = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    numbered = tokens.flatten().dictionary_encode()
+    places = numbered.indices.to_numpy().astype(np.int64)
+    vocabulary = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.split(places, tokens.offsets.to_numpy()[1:-1]), vocabulary
 
 
-def _token_stream(page: _Page) -> tuple[list[str], list[tuple[int, int]]]:
-    """A page's tags and words, and where the words of each block start and end."""
-    tokens, spans = [], []
+def _spans(page: _Page) -> Iterator[tuple[int, int]]:
+    """Where the words of each block start and end among the page's tokens."""
+    end = 0
     for block in page:
-        tokens += block.markup.split()
-        start = len(tokens)
-        tokens += block.text.split(" ")
-        spans.append((start, len(tokens)))
-    return tokens, spans
+        start = end + len(block.markup.split())
+        end = start + block.text.count(" ") + 1
+        yield start, end
+
+
+def _content(page: _Page) -> tuple[np.ndarray, bool]:
+    """Which blocks the markup allows to be main text, and whether they are a marked article."""
+    _, _, zones, _, is_links = zip(*page, strict=True)
+    zones = np.array(zones)
+    zone = zones[zones != FURNITURE].max(initial=PLAIN)
+    is_article = zone == ARTICLE
+    return (zones == zone) & (is_article | ~np.array(is_links)), is_article
 
 
 def _choose(page: _Page, supports: np.ndarray, template_from: float) -> np.ndarray:
@@ -240,17 +305,14 @@ def _choose(page: _Page, supports: np.ndarray, template_from: float) -> np.ndarr
     The content is the marked article. Without one, it is the container with the most text that is
     the page's own, and every other container that has a unique block.
     """
-    texts, _, zones, containers, is_links = zip(*page, strict=True)
-    zones, containers, is_links = np.array(zones), np.array(containers), np.array(is_links)
-    sizes = np.array(list(map(len, texts)))
-    content_zone = zones[zones != FURNITURE].max(initial=PLAIN)
-    content, is_own = zones == content_zone, supports < template_from
-    if content_zone != ARTICLE:
-        content &= ~is_links
+    containers = np.array([block.container for block in page])
+    sizes = np.array([len(block.text) for block in page])
+    (content, is_article), is_own = _content(page), supports < template_from
+    if not is_article:
         heaviest = np.bincount(containers, content * sizes / supports).argmax()
         content &= np.isin(containers, [heaviest, *containers[content & (supports == 1)]])
     # Content that is mostly on all other pages is a near copy of them, and no template.
     is_near_copy = 2 * sizes[content & is_own].sum() <= sizes[content].sum()
-    if is_near_copy and (content_zone == ARTICLE or (content & is_own).any()):
+    if is_near_copy and (is_article or (content & is_own).any()):
         return content
     return content & is_own

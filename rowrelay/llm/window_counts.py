@@ -11,12 +11,15 @@ from xxhash import xxh64_intdigest
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# A sieve has 2 to this power bits, in words of 64.
+_SIEVE_POWER = 20
+
 
 def window_hashes(
-    streams: Sequence[np.ndarray], vocabulary: Iterable[str], length: int
+    streams: Sequence[np.ndarray], vocabulary: Iterable[bytes], length: int
 ) -> list[np.ndarray]:
     """For each stream of places in the vocabulary, a hash of every run of ``length`` tokens."""
-    tokens = np.fromiter((xxh64_intdigest(token.encode()) for token in vocabulary), np.uint64)
+    tokens = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64)
     padded = np.pad(tokens[np.concatenate(streams)], (0, length))
     hashes = np.zeros(len(padded) - length, np.uint64)
     for depth in range(length):
@@ -27,6 +30,40 @@ def window_hashes(
     return [part[: max(len(part) - length + 1, 0)] for part in parts]
 
 
+class Sieve(NamedTuple):
+    """A set of hashes in bounded space. It passes all of them, and more others as it fills up."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> Sieve:
+        bits = np.zeros(1 << _SIEVE_POWER, bool)
+        bits[hashes >> 64 - _SIEVE_POWER] = True
+        return cls(bits)
+
+    @classmethod
+    def of_words(cls, places: np.ndarray, words: np.ndarray) -> Sieve:
+        all_words = np.zeros((1 << _SIEVE_POWER) // 64, "<i8")
+        all_words[places] = words
+        return cls(np.unpackbits(all_words.view(np.uint8)).view(bool))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Sieve:
+        return cls(np.unpackbits(np.frombuffer(zstandard.decompress(packed), np.uint8)).view(bool))
+
+    def packed(self) -> bytes:
+        return zstandard.compress(np.packbits(self.bits).tobytes())
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of the words in use. Sieves are united by a bitwise or of them."""
+        all_words = np.packbits(self.bits).view("<i8")
+        places = np.flatnonzero(all_words)
+        return places, all_words[places]
+
+    def passed(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes[self.bits[hashes >> 64 - _SIEVE_POWER]]
+
+
 class WindowCounts(NamedTuple):
     """Distinct hashes in ascending order, each with the number of streams that have it."""
 

@@ -17,6 +17,7 @@ from rowrelay.llm.html_blocks import read_blocks
 from rowrelay.llm.suffix_array import stream_support, suffix_array
 from tests.llm.corpus import prose, supplied, with_clashes
 from tests.support.datasets import assert_same_rows, frame, grouped, pick, rows_of
+from tests.test_scaling import records_counted
 
 PAGES = schema_of(page_id=BIGINT, url=TEXT, html=TEXT)
 
@@ -144,6 +145,30 @@ def test_no_column_depends_on_how_hosts_are_split(spark):
         assert_same_rows(rows_of(extract_main_text(pages, Extraction(**limit))), whole)
 
 
+def test_splitting_a_host_adds_little_to_the_shuffle_and_still_finds_teasers(spark, store):
+    articles = [prose(number, 1_000).split("\n") for number in range(200)]
+    rows = [
+        {
+            "page_id": number,
+            "url": "http://site.example/",
+            "html": f"<article>{paragraphs([*blocks, prose(500, 12)])}</article>"
+            f"<aside>{' '.join(max(articles[number - 1], key=len).split()[:8])}</aside>",
+        }
+        for number, blocks in enumerate(articles)
+    ]
+    pages = store.save("pages", frame(spark, rows, PAGES).coalesce(1))
+    expected = {number: ("\n\n".join(blocks), 2) for number, blocks in enumerate(articles)}
+
+    def shuffled_bytes(group_pages):
+        def extract():
+            found = extract_main_text(pages, Extraction(group_pages=group_pages)).collect()
+            assert {row.page_id: (row.text, row.n_repeats_removed) for row in found} == expected
+
+        return records_counted(spark, extract, "shuffleWriteBytes")
+
+    assert shuffled_bytes(group_pages=50) < 1.5 * shuffled_bytes(group_pages=200)
+
+
 def test_markup_decides_on_odd_and_solitary_pages(spark):
     long_text = " ".join(prose(1, 50_000).split())
     texts = {
