Look up only late changes when changelog_publish appends

Symptom: Each append cost more than the one before, as the log grew; appending 56 changes to a log of 1.19 million shuffled 27 MB.
Evidence: Every append shuffled the log's stored keys, read and deduplicated its own changes twice, and shuffled them a third time for the anti-join. With 0.12 and 1.2 million changes: 32.6 and 347.8 MB shuffled (x10.7), 4.1 and 27.9 CPU seconds, 19.7 million rows read at the larger size.
Fix: Write the changes once, then look up only the keys at or below their publisher's greatest stored seq. If one is already logged, as on a retry, the new folder is rewritten without it before the commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 421 s, shuffle 4.36 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 3.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2868 -> 1409 s, shuffle 25.88 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 40.44 -> 20.30 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 679 -> 433 s, shuffle 4.42 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 3.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -46,9 +46,11 @@ def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of the rows, which have distinct keys, whose key the stored table lacks."""
-    known = with_keys(stored.select(*key), rows.select(*key))
+def not_yet_in(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """Those of the ``count`` rows, which have distinct keys, whose key the stored table lacks."""
+    known = with_keys(stored.select(*key), rows.select(*key), count)
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 

@@ -8,22 +8,33 @@ from rowrelay.functions.times import COMMIT_DATE
 from rowrelay.operators.acknowledgements import mark_confirmed
 from rowrelay.operators.changelog import ChangeLog, stamp
 from rowrelay.operators.frames import aggregate, extend
+from rowrelay.operators.joins import lookup_join
 from rowrelay.operators.lookups import not_yet_in
-from rowrelay.sources.scratch import checkpoint
-from rowrelay.sources.store import DELETED, Store
+from rowrelay.sources.scratch import checkpoint, checkpoint_counted
+from rowrelay.sources.store import DELETED, Snapshot, Store, Transaction
 
 CHANGE_LOG = "change_log"
 
+_HIGH_WATER = "change_log.high_water"
 _DAY = ["publisher_id", "commit_date"]
 
 
 def append_changes(store: Store, log: ChangeLog) -> None:
-    """Stamp the changes and append, in one commit, those that the log does not hold yet."""
-    changes, key = log.distinct().rows, ["publisher_id", "seq", *log.spec.identity]
+    """Stamp the changes and append, in one commit, those that the log does not hold yet.
+
+    The changes are written first, so that they are read and shuffled once. Only late ones can be
+    in the log already. If any of them is, the new folder is rewritten before it is committed.
+    """
+    before, key = store.snapshot(), ["publisher_id", "seq", *log.spec.identity]
     with store.transaction() as transaction:
-        if transaction.has(CHANGE_LOG):
-            changes = not_yet_in(changes, transaction.read(CHANGE_LOG), key)
-        transaction.append(CHANGE_LOG, stamp(changes, log.spec))
+        written = transaction.append(CHANGE_LOG, stamp(log.distinct().rows, log.spec))
+        if before.folders(CHANGE_LOG):
+            logged, marks = before.read(CHANGE_LOG), _high_water(before, transaction)
+            marked = lookup_join(written, marks, ["publisher_id"], lookup_rows=marks.count())
+            late, count = checkpoint_counted(marked.where("seq <= _greatest_seq").select(*key))
+            if count and not_yet_in(late, logged, key, count).count() < count:
+                transaction.take_back(CHANGE_LOG)
+                transaction.append(CHANGE_LOG, not_yet_in(written, logged, key))
         transaction.tidy(CHANGE_LOG, key)
 
 
@@ -51,3 +62,16 @@ def purge_confirmed(store: Store, subscriptions: DataFrame) -> DataFrame:
         "coalesce(kept, 0) AS kept_changes",
         "first_kept_seq",
     )
+
+
+def _high_water(before: Snapshot, transaction: Transaction) -> DataFrame:
+    """Each publisher's ``_greatest_seq`` so far. It is stored, so only newer folders are read."""
+    added = before.appended_since(CHANGE_LOG, before.progress.get(_HIGH_WATER, 0))
+    if added is None:
+        return before.read(_HIGH_WATER)
+    seqs = added.selectExpr("publisher_id", "seq AS _greatest_seq")
+    if before.has(_HIGH_WATER):
+        seqs = seqs.unionByName(before.read(_HIGH_WATER))
+    transaction.progress[_HIGH_WATER] = before.version
+    marks = aggregate(seqs, ["publisher_id"], _greatest_seq="max(_greatest_seq)")
+    return transaction.replace(_HIGH_WATER, marks)

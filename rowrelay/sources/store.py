@@ -146,6 +146,10 @@ class Transaction(Snapshot):
             return self.upsert(table, rows, entry["key"]).drop(DELETED)
         return self._write(table, entry, rows)
 
+    def take_back(self, table: str) -> None:
+        """Leave the folder just appended to the table out of the commit. Its files stay."""
+        self._tables[table]["folders"].pop()
+
     def append_unseen(self, table: str, rows: DataFrame, duplicate: str) -> None:
         """Add the same files to a table and its ``duplicate``, under keys that neither ever had."""
         self._write(table, self._tables[table], rows)
