@@ -14,7 +14,7 @@ from rowrelay.functions.sql import quoted, struct_of
 from rowrelay.functions.times import week_start
 from rowrelay.operators.apply import as_structs
 from rowrelay.operators.changelog import ChangeLog
-from rowrelay.operators.lookups import with_keys
+from rowrelay.operators.lookups import narrowed_to
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.sources.store import DELETED, Store
 from rowrelay.spec import TableSpec
@@ -44,10 +44,13 @@ def merge_run(store: Store, run: date, log: ChangeLog) -> None:
         return list(runs.values())[-1]["row_count"] if runs else replica.rows(before).count()
 
     with store.transaction() as transaction:
-        merge = partial(replica.merge, transaction, log)
-        count_changes = log.distinct(with_values=False).rows.count
+        recorded = replica.record(transaction, log)
+        merge = partial(replica.merge, transaction, recorded, is_recorded=True)
+        received = ChangeLog(log.spec, recorded.rows.selectExpr(*quoted(log.rows.columns)))
+        count_changes = received.distinct(with_values=False).rows.count
         touched, changes, rows = in_parallel(store.spark, [merge, count_changes, rows_before])
-        figures = _compare(replica.rows(before), touched, log.spec)
+        narrow = partial(narrowed_to, keys=touched.select(*log.spec.identity), count=changes)
+        figures = _compare(replica.rows(before, narrow), touched, log.spec)
         rows += figures["rows_added"] - figures["rows_removed"]
         figures |= {"new_changes": changes, "row_count": rows}
         transaction.progress["runs"] = runs | {run.isoformat(): figures}
@@ -62,7 +65,7 @@ def recorded_runs(store: Store) -> DataFrame:
 
 
 def _compare(before: DataFrame, touched: DataFrame, spec: TableSpec) -> dict[str, int]:
-    old = as_structs(with_keys(before, touched.select(*spec.identity)), spec, "_old")
+    old = as_structs(before, spec, "_old")
     new = touched.selectExpr(
         *quoted(spec.identity), f"IF({DELETED}, NULL, {struct_of(spec.columns)}) AS _new"
     )

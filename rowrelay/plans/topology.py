@@ -24,6 +24,7 @@ from rowrelay.plans.publisher import Publisher
 from rowrelay.plans.replicas import LiveReplica
 from rowrelay.plans.subscriber import DEAD_LETTERS, REGISTRY, Subscriber
 from rowrelay.sales import REPLICATED
+from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.store import Store, Transaction
 from rowrelay.sources.tables import Inputs
 from rowrelay.spec import TableSpec
@@ -98,7 +99,8 @@ def replicate(
     log order. Nothing of the other subscribers is written again.
     """
     inputs = Inputs(subscriptions.sparkSession, source)
-    publisher, subscriber = open_stores(subscriptions, target, specs)
+    routes = checkpoint(subscriptions.select("publisher_id", "subscriber_id"))
+    publisher, subscriber = open_stores(routes, target, specs)
 
     def send() -> None:
         layouts, statements = Layouts.from_catalog(inputs.catalog()), inputs.statements()
@@ -107,7 +109,7 @@ def replicate(
         publisher.announce(layouts.versions)
         publisher.publish(statements, {spec: inputs.transitions(spec) for spec in specs}, layouts)
 
-    names = names_in(subscriptions, "subscriber_id")
+    names = names_in(routes, "subscriber_id")
     seed = partial(seed_missing, subscriber, names, inputs.starting_copy)
     in_parallel(inputs.spark, [send, seed])
     publisher.retire(subscriber.follow(publisher.store))
