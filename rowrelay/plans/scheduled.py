@@ -16,11 +16,22 @@ from rowrelay.operators.apply import as_structs
 from rowrelay.operators.changelog import ChangeLog
 from rowrelay.operators.lookups import narrowed_to
 from rowrelay.plans.replicas import LiveReplica
+from rowrelay.sources.scratch import checkpoint
 from rowrelay.sources.store import DELETED, Store
 from rowrelay.spec import TableSpec
 
 _FIGURES = ("new_changes", "row_count", "rows_added", "rows_removed", "rows_changed")
 
+# A run is small if the replica's rows and the earlier changes both outnumber it this many times.
+SMALL_RUN_FACTOR = 10
+
+
+class _SparselyTouchedReplica(LiveReplica):
+    """A replay reads its changes three times, so a few are first picked out of the journal."""
+
+    def _replayed(self, start: DataFrame, journal: DataFrame) -> DataFrame:
+        return super()._replayed(start, checkpoint(journal))
+
 
 def by_week_received(log: ChangeLog) -> Iterator[tuple[date, ChangeLog]]:
     """The Monday and the changes of each week of ``received_at`` that has any, earliest first."""
@@ -45,10 +56,13 @@ def merge_run(store: Store, run: date, log: ChangeLog) -> None:
 
     with store.transaction() as transaction:
         recorded = replica.record(transaction, log)
-        merge = partial(replica.merge, transaction, recorded, is_recorded=True)
         received = ChangeLog(log.spec, recorded.rows.selectExpr(*quoted(log.rows.columns)))
-        count_changes = received.distinct(with_values=False).rows.count
-        touched, changes, rows = in_parallel(store.spark, [merge, count_changes, rows_before])
+        changes = received.distinct(with_values=False).rows.count()
+        earlier_changes = sum(earlier["new_changes"] for earlier in runs.values())
+        if runs and changes * SMALL_RUN_FACTOR < min(earlier_changes, rows_before()):
+            replica = _SparselyTouchedReplica(log.spec)
+        merge = partial(replica.merge, transaction, recorded, is_recorded=True)
+        touched, rows = in_parallel(store.spark, [merge, rows_before])
         narrow = partial(narrowed_to, keys=touched.select(*log.spec.identity), count=changes)
         figures = _compare(replica.rows(before, narrow), touched, log.spec)
         rows += figures["rows_added"] - figures["rows_removed"]

@@ -11,6 +11,7 @@ from rowrelay import TableSpec
 from rowrelay.functions.types import BIGINT, schema_of
 from rowrelay.operators import joins, lookups
 from rowrelay.operators.changelog import ChangeLog
+from rowrelay.plans import scheduled
 from rowrelay.plans.replicas import LiveReplica, seed_replicas
 from rowrelay.plans.scheduled import merge_run, recorded_runs
 from rowrelay.sources import store as store_module
@@ -46,10 +47,22 @@ def test_a_run_reads_its_source_once_and_shuffles_only_what_it_touches(spark, st
     assert figures(store) == [(SIZE, SIZE, 0, 0, SIZE), *[(20, SIZE, 0, 0, 20)] * 2]
 
 
+def test_a_small_run_scans_a_journal_of_mixed_operations_once(spark, store):
+    seed_replicas(spark.range(1).selectExpr("id", "0L AS value"), COUNTS, [store.root])
+    op = "CASE id % 3 WHEN 0 THEN 'U' WHEN 1 THEN 'I' ELSE 'D' END AS op"
+    run(store, 1, spark.range(SIZE).selectExpr("id", "1L AS value", op, "1 AS seq"))
+    few = spark.range(3).selectExpr("id", "2L AS value", "'U' AS op", "2 AS seq")
+    # The journal, and the replica with its patch.
+    assert records_read(spark, partial(run, store, 2, few)) < 2.1 * SIZE
+    assert figures(store)[-1] == (3, SIZE // 3 + 1, 0, 0, 2)
+
+
+@pytest.mark.parametrize("small_run_factor", [0, scheduled.SMALL_RUN_FACTOR], ids=["small", "bulk"])
 @pytest.mark.parametrize(("max_broadcast_rows", "max_folders"), [(0, 2), (100, 16)])
 def test_runs_with_null_repeated_and_unusable_rows(
-    spark, store, monkeypatch, max_broadcast_rows, max_folders
+    spark, store, monkeypatch, max_broadcast_rows, max_folders, small_run_factor
 ):
+    monkeypatch.setattr(scheduled, "SMALL_RUN_FACTOR", small_run_factor)
     for module in (joins, lookups):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
